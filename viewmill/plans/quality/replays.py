@@ -1,0 +1,142 @@
+"""Views that were sent again under a fresh id, which removing repeated ids cannot catch.
+
+A view is a point (start, end) in the plane of its campaign and banner, and its matches lie in a square
+around it. The plane is cut into cells of the square's size, so a square touches four cells, and cells are
+grouped into tiles. Matches in a tile with few views are found by comparing with each. Matches in a crowded
+tile are counted without ever forming a pair, so a view that is replayed a billion times costs a sort.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from viewmill.functions.clock import floor_div
+from viewmill.functions.measures import all_present
+from viewmill.operators.running import with_preceding
+from viewmill.scratch import materialize, materialize_measuring
+from viewmill.sources.tables import read_views
+
+TOLERANCE_MICROS = 2_000_000
+CROWD = 500
+
+_CELL = 2 * TOLERANCE_MICROS + 1
+_CELLS_PER_TILE = 4
+_TILE = _CELLS_PER_TILE * _CELL
+
+_AXES = ("start", "end")
+_PLANE = ["campaign_id", "banner_id"]
+_TILE_KEY = [*_PLANE, "start_tile", "end_tile"]
+_CORNER_KEY = [*_PLANE, "start_cell", "end_cell", "start_side", "end_side"]
+_NODE_KEY = [*_CORNER_KEY, "start_node", "end_node"]
+
+
+def _arrival() -> Column:
+    return F.struct("received_at", "view_id")
+
+
+def _compare_directly(views: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row per view and earlier match among ``candidates``, of which no tile has more than a crowd."""
+    for axis in _AXES:
+        reach = (floor_div(F.col(axis) + shift, _TILE) for shift in (-TOLERANCE_MICROS, TOLERANCE_MICROS))
+        views = views.withColumn(f"{axis}_tile", F.explode(F.sequence(*reach)))
+    others = candidates.select(
+        *_TILE_KEY, *(F.col(axis).alias(f"other_{axis}") for axis in _AXES), _arrival().alias("original")
+    )
+    close = [F.abs(F.col(axis) - F.col(f"other_{axis}")) <= TOLERANCE_MICROS for axis in _AXES]
+    matched = views.join(others, _TILE_KEY).where(close[0] & close[1] & (F.col("original") < _arrival()))
+    return matched.select("view_id", *_PLANE, F.lit(1).cast("long").alias("matches"), "original")
+
+
+def _corner_marks(views: DataFrame, is_candidate: int) -> DataFrame:
+    """Four marks per view, with keys such that a candidate matches an asker if both of its keys are lower.
+
+    On each axis an asker's square covers the top of one cell (side 0) and the bottom of the next (side 1).
+    An asker is marked in the four cells that it touches, and a candidate under all four sides of its own.
+    """
+    marks = views.withColumn("is_candidate", F.lit(is_candidate).cast("long"))
+    for axis in _AXES:
+        side = F.col(f"{axis}_side")
+        position = F.col(axis) if is_candidate else F.col(axis) - TOLERANCE_MICROS + side * _CELL
+        marks = marks.withColumn(f"{axis}_side", F.explode(F.lit([0, 1]))).withColumns(
+            {
+                f"{axis}_cell": floor_div(position, _CELL),
+                f"{axis}_tile": floor_div(position, _TILE),
+                f"{axis}_key": (2 * F.pmod(position, _CELL) + is_candidate) * (2 * side - 1),
+            }
+        )
+    return marks.drop(*_AXES)
+
+
+def _with_nodes(points: DataFrame) -> DataFrame:
+    """Spread distinct marks over nodes so that a candidate and an asker share one if they match, else none.
+
+    One rank is below another if it has a 0 at the highest bit in which they differ. So a candidate goes
+    to a node for each 0 in its key's rank and an asker to one for each 1, named by the bit and those above.
+    """
+    corner = Window.partitionBy(*_CORNER_KEY)
+    for axis in _AXES:
+        points = points.withColumn(f"{axis}_rank", F.dense_rank().over(corner.orderBy(f"{axis}_key")) - 1)
+        points = points.withColumn(f"{axis}_bits", F.length(F.bin(F.max(f"{axis}_rank").over(corner))))
+    for axis in _AXES:
+        upper_bits = F.call_function("shiftright", F.col(f"{axis}_rank").cast("long"), F.col("bit"))
+        points = (
+            points.withColumn("bit", F.explode(F.sequence(F.lit(0), F.col(f"{axis}_bits") - 1)))
+            .where(upper_bits.bitwiseAND(1) != F.col("is_candidate"))
+            .withColumn(f"{axis}_node", upper_bits.bitwiseOR(1) * 32 + F.col("bit"))
+        )
+    return points
+
+
+def _count_by_rank(views: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Rows per view whose ``matches`` add up to its earlier matches in the crowded tiles."""
+    marks = _corner_marks(views, is_candidate=0).unionByName(_corner_marks(views, is_candidate=1))
+    marks = marks.join(crowded, _TILE_KEY, "left_semi")
+    point_key = [*_CORNER_KEY, "start_key", "end_key", "is_candidate"]
+    node = Window.partitionBy(*_NODE_KEY)
+    nodes = (
+        _with_nodes(marks.groupBy(*point_key).agg(F.min(_arrival()).alias("earliest")))
+        .withColumn("original", F.min(F.when(F.col("is_candidate") == 1, F.col("earliest"))).over(node))
+        .withColumn("is_asked", F.min("is_candidate").over(node) == 0)
+        .where(F.col("is_asked") & F.col("original").isNotNull())
+        .select(*point_key, "start_node", "end_node", "original")
+    )
+    counted = with_preceding(
+        marks.join(materialize(nodes), point_key),
+        "matches",
+        F.sum,
+        "is_candidate",
+        keys=_NODE_KEY,
+        order=["received_at", "view_id", "is_candidate"],
+        block=F.unix_seconds("received_at"),
+    )
+    askers = counted.where((F.col("is_candidate") == 0) & (F.col("matches") > 0))
+    return askers.select("view_id", *_PLANE, "matches", "original")
+
+
+def find_replays(views: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """For each view with earlier matches, how many there are and which came first.
+
+    Views match if campaign and banner are equal and both their starts and their ends are within two
+    seconds. ``crowd`` only decides which of the two exact methods a tile gets.
+    """
+    views = materialize(
+        views.where(all_present(*_PLANE, "start_timestamp", "end_timestamp")).select(
+            "view_id", "received_at", *_PLANE, *(F.unix_micros(f"{axis}_timestamp").alias(axis) for axis in _AXES)
+        )
+    )
+    tiled = views.withColumns({f"{axis}_tile": floor_div(F.col(axis), _TILE) for axis in _AXES})
+    crowded, found = materialize_measuring(
+        tiled.groupBy(*_TILE_KEY).count().where(F.col("count") > crowd), tiles=F.count("*")
+    )
+    if found["tiles"]:
+        matches = _compare_directly(views, tiled.join(crowded, _TILE_KEY, "left_anti"))
+        matches = matches.unionByName(_count_by_rank(views, crowded))
+    else:
+        matches = _compare_directly(views, tiled)
+    return matches.groupBy("view_id", *_PLANE).agg(
+        F.sum("matches").alias("earlier_matches"), F.min("original")["view_id"].alias("original_view_id")
+    )
+
+
+def replayed_view_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find views sent again under a fresh id, which removing repeated ids cannot catch."""
+    return find_replays(read_views(spark, data_dir))
