@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import secrets
 import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -11,10 +12,11 @@ from types import NoneType, UnionType
 from pyspark.sql import SparkSession
 
 from viewmill import jobs, schemas
-from viewmill.plans.archive.publishing import generate_views, publish_views
 from viewmill.session import build_session
 from viewmill.settings import Settings, SettingsError, parse_flag
-from viewmill.streaming import landing, report, runtime, silences, totals, windows
+from viewmill.sinks.topic import publish_views
+from viewmill.sources.generator import generate_views
+from viewmill.streaming import landing, load, report, runtime, silences, totals, windows
 
 logger = logging.getLogger("viewmill")
 
@@ -29,6 +31,7 @@ STREAMS = {
     "approx-view-counts": windows.start_approx_view_counts,
     "campaign-totals": totals.start_campaign_totals,
     "silence-alerts": silences.start_silence_alerts,
+    "load": load.start_load,
 }
 
 
@@ -74,10 +77,9 @@ def _publish(spark: SparkSession, settings: Settings, arguments: argparse.Namesp
     if arguments.views:
         views = spark.read.schema(schemas.VIEW).parquet(arguments.views)
     else:
-        now = datetime.now(UTC)
         # Equal seeds give equal ids, which the report would take for repeats.
-        seed = int(now.timestamp() * 1_000_000) if arguments.seed is None else arguments.seed
-        views = generate_views(spark, arguments.generate, now, seed)
+        seed = secrets.randbits(63) if arguments.seed is None else arguments.seed
+        views = generate_views(spark, arguments.generate, datetime.now(UTC), seed)
     publish_views(views, settings)
 
 
@@ -91,13 +93,16 @@ def _run(spark: SparkSession, _settings: Settings, arguments: argparse.Namespace
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("viewmill", description="Reports over advertising view logs.")
+    parser.set_defaults(output_name=Settings.output_name)
     commands = parser.add_subparsers(dest="command", required=True)
 
     stream = commands.add_parser("stream", help="run a streaming job; settings come from the environment")
     stream.set_defaults(action=_stream)
     choices = stream.add_subparsers(metavar="JOB", required=True)
     for name, job in STREAMS.items():
-        _add_job(choices, name, job)
+        # Jobs that share an environment must not share a checkpoint.
+        output_name = Settings.output_name if job is report.start_report else name.replace("-", "_")
+        _add_job(choices, name, job).set_defaults(output_name=output_name)
 
     publish = commands.add_parser("publish", help="send views to the topic that the environment names")
     publish.set_defaults(action=_publish)
@@ -121,7 +126,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
-        settings = Settings.from_environment()
+        settings = Settings.from_environment(output_name=arguments.output_name)
     except SettingsError as problem:
         logger.error("invalid setting %s", problem)
         return 2

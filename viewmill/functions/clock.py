@@ -31,6 +31,11 @@ def period_start(instant: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_seconds(second - F.pmod(second, seconds))
 
 
+def period_end(instant: Column | str, seconds: int) -> Column:
+    """The epoch second at which the period of this length that holds the instant ends."""
+    return (period_no(instant, seconds) + 1) * seconds
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of the instant."""
     return F.date_from_unix_date(period_no(instant, DAY).cast("int"))

@@ -22,6 +22,11 @@ def all_present(*names: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
+def is_countable() -> Column:
+    """Whether the record has what the report needs to count it: an id, a campaign and an end."""
+    return all_present("view_id", "campaign_id", "end_timestamp")
+
+
 def view_duration() -> Column:
     """End minus start, each floored to whole seconds. Negative durations stay negative."""
     return F.unix_seconds("end_timestamp") - F.unix_seconds("start_timestamp")

@@ -1,5 +1,7 @@
 """The JSON payload of a view message, in both directions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,12 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # A JSON string, with everything after its opening quote as group 1. It may be cut off.
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
+# The form in which nearly all messages come: the declared fields in order, with plain values.
+_USUAL_TYPES = dict(zip(schemas.VIEW.names, ("string", "string", "string", "number", "number")))
+_PLAIN_VALUES = {"string": r'"[\w:.+-]*+"', "number": "[1-9][0-9]{0,9}+"}
+_USUAL_FIELDS = ", ?".join(f'"{name}": ?{_PLAIN_VALUES[kind]}' for name, kind in _USUAL_TYPES.items())
+_USUAL_PAYLOAD = rf"\A\{{{_USUAL_FIELDS}\}}\z"
+
 
 def payload_text(value: Column) -> Column:
     """Message bytes as text, or null if they are not UTF-8."""
@@ -37,37 +45,36 @@ def format_view() -> Column:
     return F.to_json(view, {"ignoreNullFields": "false"})
 
 
-def _parse_only_value(text: Column, data_type: str) -> Column:
-    """Parse text that must be one JSON value and no more.
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
 
-    ``from_json`` stops after the first value. In brackets, anything that follows is an error or a second
-    element.
-    """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{data_type}>", _STANDARD_JSON)
-    return F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))[0]
 
-
-def is_json_object(text: Column) -> Column:
-    """Whether the whole text is one well-formed JSON object."""
-    return _parse_only_value(text, "map<string,string>").isNotNull()
+def _object_list(text: Column) -> Column:
+    return F.from_json(text, "array<map<string,string>>", _STANDARD_JSON)
 
 
-def tagged_fields(text: Column) -> Column:
-    """The top-level fields of a JSON object as a map, or null for any other text.
+def _whole_object(text: Column) -> Column:
+    """The top-level fields as a map to their text, or null unless the text is one JSON object and no more.
 
-    Read as text, the number 5 and the string "5" look alike, so every string gets a leading ``s`` before
-    parsing. ``field_name`` and ``field_type`` read the keys and values.
+    ``from_json`` stops after the first value. In brackets, anything that follows is an error or a second
+    element.
     """
-    return _parse_only_value(F.regexp_replace(text, _JSON_STRING, '"s$1'), "map<string,string>")
+    values = _object_list(F.concat(F.lit("["), text, F.lit("]")))
+    return _using(values, lambda found: F.when(F.size(found) == 1, F.get(found, 0)))
+
 
+def json_objects(text: Column) -> Column:
+    """The objects in a JSON array of objects, or a lone object, each as a map of its fields to their text."""
+    return F.when(text.rlike(r"\A\s*\["), _object_list(text)).otherwise(F.array(_whole_object(text)))
 
-def field_name(tagged_key: Column) -> Column:
-    """The name behind a key of ``tagged_fields``."""
-    return F.substr(tagged_key, F.lit(2))
+
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one well-formed JSON object."""
+    return _whole_object(text).isNotNull()
 
 
-def field_type(tagged_value: Column) -> Column:
-    """The JSON type behind a value of ``tagged_fields``, or behind its first character."""
+def _json_type(tagged_value: Column) -> Column:
     first = F.substring(tagged_value, 1, 1)
     return (
         F.when(first.isNull(), "null")
@@ -77,3 +84,23 @@ def field_type(tagged_value: Column) -> Column:
         .when(first.isin("t", "f"), "boolean")
         .otherwise("number")
     )
+
+
+def _typed_field(name: Column, json_type: Column) -> Column:
+    return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+
+
+def field_types(text: Column) -> Column:
+    """The field_name and json_type of each distinct top-level name in a JSON object; null for other text.
+
+    Parsed as text, the number 5 and the string "5" look alike, so every string is first tagged with a
+    leading ``s``. A payload of the usual form is recognised by a pattern and not parsed at all.
+    """
+
+    def describe(tagged: Column) -> Column:
+        keys = F.array_distinct(F.map_keys(tagged))
+        return F.transform(keys, lambda key: _typed_field(F.substr(key, F.lit(2)), _using(tagged[key], _json_type)))
+
+    usual = F.array(*(_typed_field(F.lit(name), F.lit(kind)) for name, kind in _USUAL_TYPES.items()))
+    parsed = _using(_whole_object(F.regexp_replace(text, _JSON_STRING, '"s$1')), describe)
+    return F.when(text.rlike(_USUAL_PAYLOAD), usual).otherwise(parsed)

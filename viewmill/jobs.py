@@ -9,26 +9,20 @@ from viewmill.plans.archive.views import (
     enriched_view_facts,
     views_clustered_by_campaign,
 )
-from viewmill.plans.audience.banners import (
-    approx_banner_reach,
-    approx_heavy_banners,
-    top_banners_per_campaign,
-)
-from viewmill.plans.audience.durations import (
-    approx_duration_quantiles,
-    banner_duration_lift,
-    duration_retention_curve,
-)
+from viewmill.plans.audience.banners import approx_banner_reach, approx_heavy_banners, top_banners_per_campaign
+from viewmill.plans.audience.drift import banner_wearout, campaign_duration_drift
+from viewmill.plans.audience.durations import approx_duration_quantiles, banner_duration_lift, duration_retention_curve
 from viewmill.plans.audience.exposure import campaign_peak_concurrency, watch_seconds_per_minute
 from viewmill.plans.audience.sharing import campaign_banner_overlap, campaign_families
-from viewmill.plans.audience.totals import (
-    campaign_daily_standing,
-    network_daypart_profile,
-    view_totals_by_level,
-)
+from viewmill.plans.audience.totals import campaign_daily_standing, network_daypart_profile, view_totals_by_level
 from viewmill.plans.audience.trends import campaign_hourly_trend, campaign_traffic_anomalies
 from viewmill.plans.campaigns.current import campaign_coverage, campaign_upsert, load_campaign_csv
-from viewmill.plans.campaigns.history import campaign_file_check, campaign_history, network_daily_as_of
+from viewmill.plans.campaigns.history import (
+    campaign_file_check,
+    campaign_history,
+    network_daily_as_of,
+    unlisted_campaign_views,
+)
 from viewmill.plans.models.effects import banner_campaign_effects
 from viewmill.plans.models.forecast import forecast_network_views
 from viewmill.plans.models.long_views import predict_long_views
@@ -37,19 +31,23 @@ from viewmill.plans.models.rhythms import campaign_daypart_clusters
 from viewmill.plans.quality.messages import payload_field_census, quarantine_bad_messages
 from viewmill.plans.quality.records import duplicate_view_audit, view_log_rule_check
 from viewmill.plans.quality.replays import replayed_view_suspects
+from viewmill.plans.quality.salvage import salvage_rejected_messages
 from viewmill.plans.reports.backfill import report_backfill, report_configured_windows, report_in_sender_zone
 from viewmill.plans.reports.incremental import report_incremental_upsert
 from viewmill.plans.reports.losses import message_fate_ledger, report_late_corrections
+from viewmill.plans.reports.rebuild import report_from_landed_views
 from viewmill.plans.reports.rollup import report_hourly_rollup
 from viewmill.plans.reports.upkeep import report_compaction, report_slice_read
+from viewmill.plans.topic.backlog import consumer_backlog_tradeoff
 from viewmill.plans.topic.health import topic_offset_gaps, topic_partition_load
 from viewmill.plans.topic.horizons import dedup_horizon_tradeoff
-from viewmill.plans.topic.lateness import arrival_lag_percentiles, watermark_delay_tradeoff
+from viewmill.plans.topic.lateness import arrival_lag_percentiles, report_completeness_curve, watermark_delay_tradeoff
 from viewmill.streaming.landing import stream_dedup_bounded_memory, stream_land_views
 from viewmill.streaming.report_replays import (
     report_stream,
     report_stream_after_data_loss,
     report_stream_campaign_reload,
+    report_stream_clock_guard,
     report_stream_from_broker,
     report_stream_from_latest,
     report_stream_from_offsets,
@@ -75,10 +73,12 @@ __all__ = [
     "arrival_lag_percentiles",
     "banner_campaign_effects",
     "banner_duration_lift",
+    "banner_wearout",
     "campaign_banner_overlap",
     "campaign_coverage",
     "campaign_daily_standing",
     "campaign_daypart_clusters",
+    "campaign_duration_drift",
     "campaign_families",
     "campaign_file_check",
     "campaign_history",
@@ -87,6 +87,7 @@ __all__ = [
     "campaign_traffic_anomalies",
     "campaign_upsert",
     "campaign_view_sample",
+    "consumer_backlog_tradeoff",
     "decode_view_messages",
     "dedup_horizon_tradeoff",
     "dedup_views",
@@ -107,7 +108,9 @@ __all__ = [
     "replayed_view_suspects",
     "report_backfill",
     "report_compaction",
+    "report_completeness_curve",
     "report_configured_windows",
+    "report_from_landed_views",
     "report_hourly_rollup",
     "report_in_sender_zone",
     "report_incremental_upsert",
@@ -116,11 +119,13 @@ __all__ = [
     "report_stream",
     "report_stream_after_data_loss",
     "report_stream_campaign_reload",
+    "report_stream_clock_guard",
     "report_stream_from_broker",
     "report_stream_from_latest",
     "report_stream_from_offsets",
     "report_stream_live",
     "report_stream_restart",
+    "salvage_rejected_messages",
     "stream_approx_view_counts",
     "stream_banner_runs",
     "stream_campaign_silences",
@@ -134,6 +139,7 @@ __all__ = [
     "top_banners_per_campaign",
     "topic_offset_gaps",
     "topic_partition_load",
+    "unlisted_campaign_views",
     "view_log_rule_check",
     "view_totals_by_level",
     "views_clustered_by_campaign",

@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# File systems that move a folder in one operation. Object stores move its files one by one.
+_ATOMIC_SCHEMES = ("file", "hdfs", "webhdfs", "swebhdfs")
+
 
 class SharedPath:
     """A file or folder behind the Hadoop file system API, named by a path or URI."""
@@ -29,6 +32,10 @@ class SharedPath:
         """Whether the path is on a mounted file system, not on HDFS or an object store."""
         return self._fs.getUri().getScheme() == "file"
 
+    def moves_atomically(self) -> bool:
+        """Whether a reader is sure to see all of a moved folder or none of it."""
+        return self._fs.getUri().getScheme() in _ATOMIC_SCHEMES
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -56,7 +63,7 @@ class SharedPath:
         return OwnFolder(self, purpose)
 
     def move_to(self, target: SharedPath) -> None:
-        """Rename to a path that is still free. Readers see all of the contents or none."""
+        """Rename to a path that is still free."""
         if target.exists():
             raise FileExistsError(f"{target} exists already")
         if not self._fs.rename(self._path, target._path):

@@ -2,79 +2,25 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.functions.measures import LONGEST_VIEW_SECONDS
-from viewmill.operators.codec import encode_views
-from viewmill.schemas import LAST_BANNER_ID
 from viewmill.scratch import output_folder
 from viewmill.settings import Settings
+from viewmill.sinks.topic import publish_views
 from viewmill.sources.folder_topic import FolderTopic
+from viewmill.sources.generator import generate_views
 from viewmill.sources.tables import read_view_log
-from viewmill.sources.topic import open_topic
-
-# The campaigns that generated views belong to: 10, 20, up to 140.
-GENERATED_CAMPAIGNS = range(10, 141, 10)
-
-_ROWS_PER_TASK = 5_000_000
 
 _PAYLOAD_AS_WRITTEN = "view_id string, start_timestamp string, end_timestamp string, banner_id int, campaign_id int"
 
 
-def _random_bits(seed: int, purpose: str) -> Column:
-    """64 bits that depend only on seed, purpose and row number, and differ for any two row numbers."""
-    return F.xxhash64(F.lit(f"{seed} {purpose}"), "id")
-
-
-def _one_to(highest: Column | int, seed: int, purpose: str) -> Column:
-    return (F.pmod(_random_bits(seed, purpose), highest) + 1).cast("int")
-
-
-def _uuid(seed: int) -> Column:
-    """A version-4 UUID. It holds all bits of its first draw, so no two rows get the same one."""
-    first, second = (F.lpad(F.hex(_random_bits(seed, part)), 16, "0") for part in ("id head", "id tail"))
-    variant = F.hex(_one_to(4, seed, "id variant") + 7)
-    groups = [
-        first.substr(1, 8),
-        first.substr(9, 4),
-        F.concat(F.lit("4"), first.substr(13, 3)),
-        F.concat(variant, first.substr(16, 1), second.substr(1, 2)),
-        second.substr(3, 12),
-    ]
-    return F.lower(F.concat_ws("-", *groups))
-
-
-def generate_views(spark: SparkSession, count: int, as_of: datetime, seed: int = 0) -> DataFrame:
-    """Valid views that began in the half hour before ``as_of`` and had ended by then.
-
-    Values are hashes of the row number, not draws from a task's generator, so they are the same on any
-    cluster and after any retry.
-    """
-    tasks = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
-    age = _one_to(LONGEST_VIEW_SECONDS, seed, "age")
-    start = F.unix_seconds(F.lit(as_of)) - age
-    campaign_no = _one_to(len(GENERATED_CAMPAIGNS), seed, "campaign")
-    return spark.range(count, numPartitions=tasks).select(
-        _uuid(seed).alias("view_id"),
-        F.timestamp_seconds(start).alias("start_timestamp"),
-        F.timestamp_seconds(start + _one_to(age, seed, "duration")).alias("end_timestamp"),
-        _one_to(LAST_BANNER_ID, seed, "banner").alias("banner_id"),
-        F.element_at(F.lit(list(GENERATED_CAMPAIGNS)), campaign_no).alias("campaign_id"),
-    )
-
-
 def generate_view_records(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Make a reproducible table of valid views, as large as the archive and as of its last receipt."""
     count, latest = read_view_log(spark, data_dir).agg(F.count("*"), F.unix_seconds(F.max("received_at"))).first()
     return generate_views(spark, count, datetime.fromtimestamp(latest or 0, UTC), seed)
 
 
-def publish_views(views: DataFrame, settings: Settings) -> None:
-    """Send one message per row to the topic that the settings name. Raises unless all are stored."""
-    open_topic(views.sparkSession, settings).publish(encode_views(views))
-
-
 def publish_view_messages(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
     """Publish every archived record to a folder topic, and list the stored messages with what they hold."""
     settings = Settings(source="folder", source_path=str(output_folder(spark, topic_dir, "topic")))

@@ -111,3 +111,41 @@ def credit_networks_as_of(views: DataFrame, files: DataFrame) -> DataFrame:
 def network_daily_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each view to the network its campaign had at the time, and count those that today's list moves."""
     return credit_networks_as_of(read_views(spark, data_dir), read_campaign_files(spark, data_dir))
+
+
+def explain_unlisted(views: DataFrame, files: DataFrame) -> DataFrame:
+    """Per campaign, the views that ended while the file in force did not list it, by why it did not."""
+    stretches = (
+        with_file_in_force(views.where(all_present("campaign_id", "end_timestamp")), files)
+        .groupBy("campaign_id", "saved_at")
+        .agg(
+            F.count("*").alias("view_count"),
+            F.min("end_timestamp").alias("first_end"),
+            F.max("end_timestamp").alias("last_end"),
+        )
+    )
+    entries = final_entries(files).select("saved_at", "campaign_id")
+    listings = entries.groupBy("campaign_id").agg(
+        F.min("saved_at").alias("first_listed"), F.max("saved_at").alias("last_listed")
+    )
+    cause = (
+        F.when(F.isnull("first_listed"), "never_listed")
+        .when(F.col("last_end") < F.col("first_listed"), "not_yet_listed")
+        .when(F.col("last_end") < F.col("last_listed"), "dropped_for_a_time")
+        .otherwise("no_longer_listed")
+    )
+    return (
+        stretches.join(entries, ["saved_at", "campaign_id"], "left_anti")
+        .join(listings, "campaign_id", "left")
+        .groupBy("campaign_id", cause.alias("cause"))
+        .agg(
+            F.sum("view_count").alias("view_count"),
+            F.min("first_end").alias("first_end"),
+            F.max("last_end").alias("last_end"),
+        )
+    )
+
+
+def unlisted_campaign_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the views that the live report lost because the campaign file was behind, cut off or pruned."""
+    return explain_unlisted(read_views(spark, data_dir), read_campaign_files(spark, data_dir))

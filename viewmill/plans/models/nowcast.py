@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewmill.functions.clock import MINUTE, period_no, utc_date
+from viewmill.functions.clock import MINUTE, period_end, utc_date
 from viewmill.functions.measures import all_present, shrunk_share
 from viewmill.operators.deliveries import DELAY_SECONDS
 from viewmill.scratch import materialize_measuring
@@ -22,7 +22,7 @@ def nowcast_days(views: DataFrame, first_day: date, delay_seconds: int = DELAY_S
 
     That share is learned from the views received before ``first_day``.
     """
-    deadline = (period_no("end_timestamp", MINUTE) + 1) * MINUTE + delay_seconds
+    deadline = period_end("end_timestamp", MINUTE) + delay_seconds
     prompt = F.unix_seconds("received_at") < deadline
     trains = F.col("received_at") < datetime.combine(first_day, time(), UTC)
     days, overall = materialize_measuring(
@@ -36,8 +36,8 @@ def nowcast_days(views: DataFrame, first_day: date, delay_seconds: int = DELAY_S
         ),
         share=shrunk_share(F.sum("known_prompt"), F.sum("known"), prior=1.0, prior_weight=1),
     )
-    campaign = Window.partitionBy("campaign_id")
-    share = shrunk_share(F.sum("known_prompt").over(campaign), F.sum("known").over(campaign), overall["share"], PRIOR_VIEWS)
+    known_prompt, known = (F.sum(name).over(Window.partitionBy("campaign_id")) for name in ("known_prompt", "known"))
+    share = shrunk_share(known_prompt, known, overall["share"], PRIOR_VIEWS)
     return (
         days.withColumn("estimated_count", F.col("prompt_count") / share)
         .where((F.col("view_day") >= first_day) & (F.col("prompt_count") > 0))

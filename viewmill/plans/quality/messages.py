@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewmill import schemas
 from viewmill.functions.measures import view_duration
-from viewmill.functions.payload import field_name, field_type, is_json_object, payload_text, tagged_fields
+from viewmill.functions.payload import field_types, is_json_object, payload_text
 from viewmill.operators.campaign_list import listed_campaigns
 from viewmill.operators.codec import decode_messages
 from viewmill.operators.joins import broadcast_if_small
@@ -16,12 +16,13 @@ from viewmill.sources.tables import read_current_campaigns, read_messages
 
 def judge_messages(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Decode each message and add the first ``reason`` to reject it, or null if there is none."""
-    text = payload_text(F.col("msg_value"))
-    # A message that gave an id and ends at its only closing brace needs no second parse.
-    plain_object = F.col("view_id").isNotNull() & (F.instr(text, "}") == F.length(text))
+    raw = F.col("msg_value").cast("string")
+    # A message that gave an id and ends at its only closing brace needs no second look.
+    ends_at_first_brace = F.octet_length(F.substring_index(raw, "}", 1)) == F.octet_length(raw) - 1
+    doubtful = F.isnull("view_id") | ~ends_at_first_brace
     reason = (
-        F.when(F.isnull("msg_value") | F.col("msg_value").cast("string").rlike(r"\A[ \t\r\n]*+\z"), "empty")
-        .when(~(plain_object | is_json_object(text)), "not_object")
+        F.when(doubtful & (F.isnull(raw) | raw.rlike(r"\A[ \t\r\n]*+\z")), "empty")
+        .when(doubtful & ~is_json_object(payload_text(F.col("msg_value"))), "not_object")
         .when(F.isnull("view_id"), "no_view_id")
         .when(F.isnull("end_timestamp"), "no_end")
         .when(F.isnull("start_timestamp"), "no_start")
@@ -54,22 +55,15 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, table_dir: str |
 
 def count_payload_fields(messages: DataFrame) -> DataFrame:
     """Count messages per top-level field name and JSON type. A name that an object repeats counts once."""
-    objects = messages.select(
-        "msg_timestamp", F.explode(F.array(tagged_fields(payload_text(F.col("msg_value"))))).alias("fields")
-    )
-    names = F.array_distinct(F.map_keys("fields"))
-    once_each = F.map_from_arrays(names, F.transform(names, lambda name: F.col("fields")[name]))
-    fields = F.when(F.size(names) == F.size("fields"), F.col("fields")).otherwise(once_each)
+    fields = field_types(payload_text(F.col("msg_value")))
     return (
-        objects.select("msg_timestamp", F.explode(fields))
-        .groupBy("key", field_type(F.col("value")).alias("json_type"))
+        messages.select("msg_timestamp", F.inline(fields))
+        .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("message_count"),
             F.min("msg_timestamp").alias("first_seen"),
             F.max("msg_timestamp").alias("last_seen"),
         )
-        .withColumn("key", field_name(F.col("key")))
-        .withColumnRenamed("key", "field_name")
         .withColumn("declared", F.col("field_name").isin(schemas.VIEW.names))
     )
 

@@ -43,7 +43,7 @@ class HourlyReport:
         if blocking:
             raise ValueError(f"loads must be finished in order, and {load_no} conflicts with {blocking}")
         if load_no not in seen:
-            known = self.seen.read(before=load_no).select("view_id")
+            known = self.seen.read().select("view_id")
             self.seen.publish(identified_views(view_log).join(known, "view_id", "left_anti"), load_no)
 
         additions = (

@@ -1,5 +1,6 @@
 WITH ${decoded},
 consumed AS (FROM decoded),
+${kept},
 ${live_report}
 SELECT decoded.slot_start,
        CASE WHEN judged.msg_offset IS NULL THEN 'duplicate'

@@ -1,5 +1,6 @@
 WITH ${decoded},
 consumed AS (FROM decoded),
+${kept},
 ${live_report},
 complete AS (
     SELECT campaign_id, minute_start, count(view_id) AS full_count, ${mean_duration} AS full_avg

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewmill.functions.clock import label_instant
 from viewmill.plans.reports.backfill import report_backfill
 from viewmill.scratch import output_folder
-from viewmill.sinks.tables import store
+from viewmill.sinks.tables import read_snapshot, store
 
 
 def roll_up_to_hours(report: DataFrame) -> DataFrame:
@@ -31,8 +31,12 @@ def roll_up_to_hours(report: DataFrame) -> DataFrame:
     return hours.withColumn("hour_label", hour_start).withColumnRenamed("hour_label", "hour_start")
 
 
-def report_hourly_rollup(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Store the archive's minute report, and from that store alone an hourly table."""
-    folder = output_folder(spark, table_dir, "rollup")
-    minutes = report_backfill(spark, data_dir, str(folder / "minutes"))
-    return store(roll_up_to_hours(minutes), folder / "hours")
+def report_hourly_rollup(
+    spark: SparkSession, data_dir: str, backfill_dir: str | None = None, table_dir: str | None = None
+) -> DataFrame:
+    """Roll a stored minute report up to an hourly table, without going back to the views.
+
+    ``backfill_dir`` is the table of an earlier backfill. Without it, the archive is backfilled first.
+    """
+    minutes = read_snapshot(spark, backfill_dir) if backfill_dir else report_backfill(spark, data_dir)
+    return store(roll_up_to_hours(minutes), output_folder(spark, table_dir, "hours"))

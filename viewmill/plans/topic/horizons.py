@@ -29,9 +29,8 @@ def _holdings(horizons: Sequence[int]) -> Column:
         for sign, after in ((1, 0), (-1, horizon)):
             at = F.col("first_at") + after * _MICROS
             bucket = at - F.pmod(at, _bucket_seconds(horizon) * _MICROS)
-            moves.append(
-                F.struct(F.lit(horizon).alias("horizon"), bucket.alias("bucket"), at.alias("at"), F.lit(sign).alias("sign"))
-            )
+            move = {"horizon": F.lit(horizon), "bucket": bucket, "at": at, "sign": F.lit(sign)}
+            moves.append(F.struct(*(value.alias(name) for name, value in move.items())))
     return F.inline(F.array(*moves))
 
 

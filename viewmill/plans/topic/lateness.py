@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.functions.clock import HOUR, MINUTE, floor_div, period_no
+from viewmill.functions.clock import DAY, HOUR, MINUTE, floor_div, period_end, utc_date
 from viewmill.functions.measures import all_present
 from viewmill.operators.codec import decode_messages
 from viewmill.operators.dedup import TOPIC_ORDER, first_arrived
@@ -16,6 +16,7 @@ from viewmill.scratch import materialize
 from viewmill.sources.tables import read_messages, read_views
 
 CANDIDATE_DELAYS = (0, 10, 30, 60, 300, 900, 1800)
+CANDIDATE_WAITS = (10, 60, 300, 1800, HOUR, DAY, 4 * DAY)
 
 
 def measure_arrival_lag(views: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
@@ -43,7 +44,7 @@ def losses_by_delay(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAY
     """
     records = decode_messages(messages, TOPIC_ORDER).drop("start_timestamp", "banner_id")
     views = first_arrived(records.where(all_present("view_id"))).where(all_present("campaign_id", "end_timestamp"))
-    minute_end = (period_no("end_timestamp", MINUTE) + 1) * MINUTE
+    minute_end = period_end("end_timestamp", MINUTE)
     arrivals = materialize(
         views.groupBy(F.unix_seconds("msg_timestamp").alias("second"), "campaign_id", minute_end.alias("minute_end"))
         .agg(F.count("*").alias("views"), F.max(F.unix_seconds("end_timestamp")).alias("latest_end"))
@@ -78,3 +79,31 @@ def watermark_delay_tradeoff(
 ) -> DataFrame:
     """Show how many of the topic's views each candidate watermark delay, in seconds, would lose."""
     return losses_by_delay(read_messages(spark, data_dir), delays)
+
+
+def trace_completeness(views: DataFrame, waits: Sequence[int] = CANDIDATE_WAITS) -> DataFrame:
+    """Per day and wait after a minute's end: the views that have arrived, and the minutes that lack none."""
+    waits = sorted(set(waits))
+    minute_end = period_end("end_timestamp", MINUTE)
+    waited = F.unix_seconds("received_at") - minute_end
+    minutes = (
+        views.where(all_present("campaign_id", "end_timestamp"))
+        .groupBy(utc_date("end_timestamp").alias("view_day"), "campaign_id", minute_end)
+        .agg(F.count("*").alias("views"), *(F.count_if(waited < wait).alias(f"within_{wait}") for wait in waits))
+    )
+    points = [
+        F.struct(
+            F.lit(wait).alias("wait_seconds"),
+            F.sum("views").alias("view_count"),
+            F.sum(f"within_{wait}").alias("arrived_views"),
+            F.count("*").alias("campaign_minutes"),
+            F.count_if(F.col(f"within_{wait}") == F.col("views")).alias("complete_minutes"),
+        )
+        for wait in waits
+    ]
+    return minutes.groupBy("view_day").agg(F.array(*points).alias("curve")).select("view_day", F.inline("curve"))
+
+
+def report_completeness_curve(spark: SparkSession, data_dir: str, waits: Sequence[int] = CANDIDATE_WAITS) -> DataFrame:
+    """Show how complete each day's report is after waiting so many seconds, to choose when to backfill."""
+    return trace_completeness(read_views(spark, data_dir), waits)

@@ -2,29 +2,42 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
+_OPTIONS_LOCK = RLock()
+
 
 def build_session(name: str, log_level: str = "INFO") -> SparkSession:
     """A session in UTC. Cluster, memory, packages and partitions are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(f"viewmill {name}").config("spark.sql.session.timeZone", "UTC")
-    spark = builder.getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"viewmill {name}")
+        .config("spark.sql.session.timeZone", "UTC")
+        # Spark's default for stored times has no statistics by which a reader could skip row groups.
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     spark.sparkContext.setLogLevel("WARN" if log_level == "INFO" else log_level)
     return spark
 
 
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
-    """Set SQL options for the length of a block and then put back what was there."""
-    before = {key: spark.conf.get(key, None) for key in options}
-    try:
-        for key, value in options.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Set SQL options for the length of a short block and then put back what was there.
+
+    Threads take turns, so that jobs started side by side don't get each other's options.
+    """
+    with _OPTIONS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in options}
+        try:
+            for key, value in options.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

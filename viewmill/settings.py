@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, fields
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from viewmill.durations import parse_duration, window_seconds
 from viewmill.sources.position import StartPosition
 
-SOURCES = ("kafka", "folder", "recording")
-LOG_LEVELS = ("DEBUG", "INFO", "WARN", "ERROR")
+
+class SettingsError(ValueError):
+    """A setting has a value with which no job can run."""
 
 
 def parse_flag(text: str) -> bool:
@@ -20,34 +22,45 @@ def parse_flag(text: str) -> bool:
     return text.lower() == "true"
 
 
-# The environment variable behind each setting, and how its text is read.
-_VARIABLES: dict[str, tuple[str, Callable]] = {
-    "source": ("SOURCE", str),
-    "source_path": ("SOURCE_PATH", str),
-    "kafka_server": ("KAFKA_SERVER", str),
-    "topic": ("TOPIC_NAME", str),
-    "starting_offsets": ("STARTING_OFFSETS", str),
-    "fail_on_data_loss": ("FAIL_ON_DATA_LOSS", parse_flag),
-    "max_offsets_per_trigger": ("MAX_OFFSETS_PER_TRIGGER", int),
-    "window": ("WINDOW_DURATION", str),
-    "watermark_delay": ("WATERMARK_DELAY", str),
-    "sender_zone": ("SENDER_TIME_ZONE", str),
-    "trigger_interval": ("PROCESSING_TIME", str),
-    "run_once": ("RUN_ONCE", parse_flag),
-    "flush_when_idle": ("FLUSH_WHEN_IDLE", parse_flag),
-    "state_partitions": ("STATE_PARTITIONS", int),
-    "base_dir": ("BASE_DATA_LOC_CONTAINER", str),
-    "send_retries": ("MAX_RETRIES", int),
-    "retry_delay_seconds": ("RETRY_DELAY", int),
-    "log_level": ("LOG_LEVEL", str.upper),
-}
+def _not_empty(text: str | None) -> None:
+    if not (text or "").strip():
+        raise ValueError("must not be empty")
 
 
-class SettingsError(ValueError):
-    """A setting has a value with which no job can run."""
+def _known_zone(name: str) -> None:
+    try:
+        ZoneInfo(name)
+    except (ZoneInfoNotFoundError, OSError):
+        raise ValueError(f"{name!r} is not a time zone such as UTC or Asia/Kolkata") from None
+
+
+def _one_of(*choices: str) -> Callable[[str], None]:
+    def check(value: str) -> None:
+        if value not in choices:
+            raise ValueError(f"{value!r} is not one of {', '.join(choices)}")
+
+    return check
+
+
+def _at_least(bound: int) -> Callable[[int], None]:
+    def check(value: int) -> None:
+        if value < bound:
+            raise ValueError(f"must be at least {bound}")
+
+    return check
+
+
+def _setting(variable: str, default, check: Callable | None = None, read: Callable = str):
+    """A field that ``read`` takes from an environment variable and that, unless None, must pass ``check``."""
+    return field(default=default, metadata={"variable": variable, "check": check, "read": read})
+
 
-    def __init__(self, setting: str, problem: object):
-        super().__init__(f"{_VARIABLES[setting][0]}: {problem}")
+@contextmanager
+def _blaming(variable: str) -> Iterator[None]:
+    try:
+        yield
+    except ValueError as problem:
+        raise SettingsError(f"{variable}: {problem}") from None
 
 
 @dataclass(frozen=True)
@@ -57,59 +70,56 @@ class Settings:
     The README describes each setting under the name of its environment variable.
     """
 
-    source: str = "kafka"
-    source_path: str | None = None
-    kafka_server: str = "broker:9092"
-    topic: str = "view_log"
-    starting_offsets: str = "latest"
-    fail_on_data_loss: bool = False
-    max_offsets_per_trigger: int | None = None
-    window: str = "1 minute"
-    watermark_delay: str = "10 seconds"
-    sender_zone: str = "UTC"
-    trigger_interval: str = "0 seconds"
-    run_once: bool = False
-    flush_when_idle: bool = False
-    state_partitions: int | None = None
-    base_dir: str = "/app/data"
-    send_retries: int = 5
-    retry_delay_seconds: int = 3
-    log_level: str = "INFO"
+    source: str = _setting("SOURCE", "kafka", _one_of("kafka", "folder", "recording"))
+    source_path: str | None = _setting("SOURCE_PATH", None)
+    kafka_server: str = _setting("KAFKA_SERVER", "broker:9092", _not_empty)
+    topic: str = _setting("TOPIC_NAME", "view_log", _not_empty)
+    starting_offsets: str = _setting("STARTING_OFFSETS", "latest")
+    fail_on_data_loss: bool = _setting("FAIL_ON_DATA_LOSS", False, read=parse_flag)
+    max_offsets_per_trigger: int | None = _setting("MAX_OFFSETS_PER_TRIGGER", None, _at_least(1), int)
+
+    window: str = _setting("WINDOW_DURATION", "1 minute", window_seconds)
+    watermark_delay: str = _setting("WATERMARK_DELAY", "10 seconds", parse_duration)
+    sender_zone: str = _setting("SENDER_TIME_ZONE", "UTC", _known_zone)
+    max_clock_lead: str | None = _setting("MAX_CLOCK_LEAD", None, parse_duration)
+
+    trigger_interval: str = _setting("PROCESSING_TIME", "0 seconds", parse_duration)
+    run_once: bool = _setting("RUN_ONCE", False, read=parse_flag)
+    flush_when_idle: bool = _setting("FLUSH_WHEN_IDLE", False, read=parse_flag)
+    state_partitions: int | None = _setting("STATE_PARTITIONS", None, _at_least(1), int)
+    count_known_ids: bool = _setting("COUNT_KNOWN_IDS", False, read=parse_flag)
+
+    base_dir: str = _setting("BASE_DATA_LOC_CONTAINER", "/app/data", _not_empty)
+    output_name: str = _setting("OUTPUT_NAME", "output_data", _not_empty)
+    log_level: str = _setting("LOG_LEVEL", "INFO", _one_of("DEBUG", "INFO", "WARN", "ERROR"), str.upper)
+
+    send_retries: int = _setting("MAX_RETRIES", 5, _at_least(0), int)
+    retry_delay_seconds: int = _setting("RETRY_DELAY", 3, _at_least(0), int)
+    load_interval_seconds: int = _setting("PRODUCER_INTERVAL", 1, _at_least(0), int)
+    load_tasks: int = _setting("THREAD_COUNT", 5, _at_least(1), int)
+    load_views_per_task: int = _setting("BATCH_SIZE", 30, _at_least(1), int)
 
     def __post_init__(self):
-        for name, choices in (("source", SOURCES), ("log_level", LOG_LEVELS)):
-            if getattr(self, name) not in choices:
-                raise SettingsError(name, f"{getattr(self, name)!r} is not one of {', '.join(choices)}")
-        for name in ("base_dir", "topic", "kafka_server" if self.source == "kafka" else "source_path"):
-            if not (getattr(self, name) or "").strip():
-                raise SettingsError(name, "must not be empty")
-        least = {"max_offsets_per_trigger": 1, "state_partitions": 1, "send_retries": 0, "retry_delay_seconds": 0}
-        for name, bound in least.items():
-            if getattr(self, name) is not None and getattr(self, name) < bound:
-                raise SettingsError(name, f"must be at least {bound}")
-        parsers = {
-            "window": window_seconds,
-            "watermark_delay": parse_duration,
-            "trigger_interval": parse_duration,
-            "sender_zone": ZoneInfo,
-            "starting_offsets": lambda text: StartPosition.parse(text, self.topic),
-        }
-        for name, parse in parsers.items():
-            try:
-                parse(getattr(self, name))
-            except (ValueError, ZoneInfoNotFoundError) as problem:
-                raise SettingsError(name, problem) from None
+        for setting in fields(self):
+            value, check = getattr(self, setting.name), setting.metadata["check"]
+            if check and value is not None:
+                with _blaming(setting.metadata["variable"]):
+                    check(value)
+        with _blaming("STARTING_OFFSETS"):
+            StartPosition.parse(self.starting_offsets, self.topic)
+        if self.source != "kafka":
+            with _blaming("SOURCE_PATH"):
+                _not_empty(self.source_path)
 
     @classmethod
-    def from_environment(cls, environment: Mapping[str, str] = os.environ) -> Settings:
-        """Settings from environment variables; those that are unset keep their default."""
-        values = {}
-        for name, (variable, read) in _VARIABLES.items():
+    def from_environment(cls, environment: Mapping[str, str] = os.environ, **defaults) -> Settings:
+        """Settings from environment variables; those that are unset keep their default or the one given."""
+        values = dict(defaults)
+        for setting in fields(cls):
+            variable = setting.metadata["variable"]
             if variable in environment:
-                try:
-                    values[name] = read(environment[variable])
-                except ValueError as problem:
-                    raise SettingsError(name, problem) from None
+                with _blaming(variable):
+                    values[setting.name] = setting.metadata["read"](environment[variable])
         return cls(**values)
 
     @property
@@ -118,7 +128,7 @@ class Settings:
 
     @property
     def output_dir(self) -> str:
-        return f"{self.base_dir}/output_data"
+        return f"{self.base_dir}/{self.output_name}"
 
     @property
     def checkpoint_dir(self) -> str:

@@ -1 +1 @@
-"""Where rows go: the per-minute report store and tables that are published atomically."""
+"""Where rows go: the per-minute report store, tables that are published atomically, and the topic."""

@@ -7,7 +7,7 @@ again without effect. Published steps are never changed or removed. A table has
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from viewmill.paths import SharedPath
@@ -57,8 +57,9 @@ class _SteppedTable:
     def read_steps(self, steps: Sequence[int]) -> DataFrame:
         return self._read_folders([f"{self.folder}/step={step}" for step in steps])
 
-    def _steps_before(self, before: int | None) -> list[int]:
-        return [step for step in self.steps() if before is None or step < before]
+    def read_previous(self, step: int) -> DataFrame:
+        """The rows of the step numbered one less, or none before step 0. No other step is listed."""
+        return self.read_steps([step - 1] if step else [])
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.names)
@@ -67,9 +68,9 @@ class _SteppedTable:
 class SnapshotTable(_SteppedTable):
     """A table in which every step replaces the one before."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current just before a step."""
-        return self.read_steps(self._steps_before(before)[-1:])
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.read_steps(self.steps()[-1:])
 
 
 class AppendTable(_SteppedTable):
@@ -78,9 +79,9 @@ class AppendTable(_SteppedTable):
     def __init__(self, folder: SharedPath, schema: StructType | str):
         super().__init__(folder, schema)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those added before a step."""
-        return self.read_steps(self._steps_before(before))
+    def read(self) -> DataFrame:
+        """The rows of all steps that are published now. Later steps don't show in the result."""
+        return self.read_steps(self.steps())
 
 
 def store(rows: DataFrame, folder: SharedPath, **layout) -> DataFrame:
@@ -88,3 +89,11 @@ def store(rows: DataFrame, folder: SharedPath, **layout) -> DataFrame:
     table = SnapshotTable(folder, rows.schema, **layout)
     table.publish(rows)
     return table.read()
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the snapshot table that a job has stored at ``path``, whatever its columns."""
+    steps = SharedPath(spark, path).numbers("step")
+    if not steps:
+        raise FileNotFoundError(f"no table has been published in {path}")
+    return spark.read.parquet(f"{path}/step={steps[-1]}")

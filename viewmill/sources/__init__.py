@@ -1 +1 @@
-"""Where rows come from: the four input tables, the campaign file and the message topic."""
+"""Where rows come from: the four input tables, the campaign file, the message topic and the generator."""

@@ -1,6 +1,5 @@
-${kept},
 ${entries},
--- The report on the consumed records with one delivery per slot.
+-- The report on the kept records, with one delivery per slot of the consumed ones.
 watermarks AS (
     SELECT slot_start,
            (SELECT max(end_timestamp) FROM kept

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewmill import schemas
 from viewmill.functions.clock import utc_date
-from viewmill.functions.measures import all_present
+from viewmill.functions.measures import all_present, is_countable
 from viewmill.operators.dedup import thin_repeats
 from viewmill.settings import Settings
+from viewmill.streaming.inputs import decoded_stream, trusted_stream, watermarked
 from viewmill.streaming.replay import TimedReplay
-from viewmill.streaming.runtime import append_to_files, decoded_stream, watermarked
+from viewmill.streaming.runtime import append_to_files
 
 _LANDED = """
     msg_partition int, msg_offset bigint, view_id string, start_timestamp timestamp, end_timestamp timestamp,
@@ -26,7 +27,7 @@ def start_landing(spark: SparkSession, settings: Settings) -> StreamingQuery:
     stores share one commit, so no failure can leave a record in both or in neither.
     """
     records = decoded_stream(spark, settings, ["msg_partition", "msg_offset", "msg_timestamp", "msg_value"])
-    usable = all_present("view_id", "end_timestamp", "campaign_id")
+    usable = is_countable()
     landed = records.select(
         "msg_partition",
         "msg_offset",
@@ -61,7 +62,7 @@ def start_bounded_dedup(spark: SparkSession, settings: Settings) -> StreamingQue
     end counts as a view of its own.
     """
     identity = ["view_id", "end_timestamp"]
-    views = thin_repeats(decoded_stream(spark, settings).where(all_present(*identity)), identity)
+    views = thin_repeats(trusted_stream(spark, settings).where(all_present(*identity)), identity)
     return append_to_files(watermarked(views, settings).dropDuplicates(identity), settings)
 
 

@@ -1,0 +1,32 @@
+"""A steady flow of generated views, for trying out or load-testing a deployment."""
+
+import secrets
+from dataclasses import replace
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from viewmill.settings import Settings
+from viewmill.sinks.topic import publish_views
+from viewmill.sources.generator import numbered_views
+from viewmill.streaming.runtime import start
+
+
+def start_load(spark: SparkSession, settings: Settings) -> StreamingQuery:
+    """Keep sending generated views of the last half hour to the topic, a fixed number per interval."""
+    # Equal seeds give equal ids, which the report would take for repeats.
+    seed = secrets.randbits(63)
+    numbers = (
+        spark.readStream.format("rate-micro-batch")
+        .option("rowsPerBatch", settings.load_tasks * settings.load_views_per_task)
+        .option("numPartitions", settings.load_tasks)
+        .load()
+        .withColumnRenamed("value", "id")
+    )
+
+    def send(batch: DataFrame, _batch_id: int) -> None:
+        publish_views(numbered_views(batch, datetime.now(UTC), seed), settings)
+
+    paced = replace(settings, trigger_interval=f"{settings.load_interval_seconds} seconds")
+    return start(spark, numbers.writeStream.foreachBatch(send), paced)

@@ -16,20 +16,21 @@ logger = logging.getLogger(__name__)
 WRITTEN = "written"
 
 _SCHEMA = """
-    delivery_no int, input_records bigint, known_ids bigint, watermark_at timestamp,
+    delivery_no int, input_records bigint, new_ids bigint, known_ids bigint, watermark_at timestamp,
     written_rows bigint, elapsed_ms bigint
 """
 
 
-def _entry(progress: dict) -> dict:
-    remembered = [state for state in progress["stateOperators"] if state["operatorName"] == "dedupe"]
+def _entry(progress: dict, count_known_ids: bool) -> dict:
+    ids = next((state for state in progress["stateOperators"] if state["operatorName"] == "dedupe"), {})
     watermark = progress.get("eventTime", {}).get("watermark")
     # Spark shows a watermark that no record has set yet as the epoch.
     is_set = watermark and datetime.fromisoformat(watermark).timestamp() > 0
     return {
         "delivery_no": progress["batchId"] + 1,
         "input_records": progress["numInputRows"],
-        "known_ids": remembered[0]["numRowsTotal"] if remembered else None,
+        "new_ids": ids.get("numRowsUpdated"),
+        "known_ids": ids.get("numRowsTotal") if count_known_ids else None,
         "watermark_at": watermark if is_set else None,
         "written_rows": progress.get("observedMetrics", {}).get(WRITTEN, {}).get("rows"),
         "elapsed_ms": progress["durationMs"]["triggerExecution"],
@@ -41,6 +42,7 @@ class ProgressLog:
 
     def __init__(self, spark: SparkSession, settings: Settings):
         self._folder = (SharedPath(spark, settings.progress_dir) / "batches").make_folder()
+        self._count_known_ids = settings.count_known_ids
         self._last_batch = -1
 
     def catch_up(self, query: StreamingQuery) -> None:
@@ -49,7 +51,7 @@ class ProgressLog:
             if report.batchId <= self._last_batch or "addBatch" not in report.durationMs:
                 continue
             self._last_batch = report.batchId
-            entry = json.dumps(_entry(json.loads(report.json)))
+            entry = json.dumps(_entry(json.loads(report.json), self._count_known_ids))
             logger.info("processed %s", entry)
             file = self._folder / f"{report.batchId:012d}.json"
             if not file.exists():

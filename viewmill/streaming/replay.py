@@ -4,7 +4,10 @@ A replay shows what a job would have written, and lets a team rehearse restarts
 traffic. The records are passed on unchanged; a replay only decides when each one becomes visible.
 """
 
+from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import UTC, datetime, timedelta
+from typing import Self
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +24,22 @@ from viewmill.streaming.runtime import StreamJob, run, running
 
 SLOT = timedelta(seconds=SLOT_SECONDS)
 
-_RECORDED_BYTES_PER_STATE_PARTITION = 2**30
+# The least and the most of a recording that one partition of streaming state is given.
+_LEAST_PARTITION_BYTES = 2**19
+_MOST_PARTITION_BYTES = 2**27
 
 # Parsing JSON costs far more than reading it, so deliveries have small row groups that many tasks share.
 _DELIVERY_ROW_GROUP_BYTES = 4 * 2**20
 
 
+def state_partitions_for(recorded_bytes: int, cores: int) -> int:
+    """One per core, but fewer if they would be nearly empty and more if they would be large."""
+    return max(2, min(cores, 1 + recorded_bytes // _LEAST_PARTITION_BYTES), recorded_bytes // _MOST_PARTITION_BYTES)
+
+
 class _Replay:
+    settings: Settings
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.folder = new_folder(spark, "replay")
@@ -35,11 +47,11 @@ class _Replay:
         self._recording = table_path(data_dir, "view_messages")
 
     def _settings(self, **chosen) -> Settings:
-        by_size = SharedPath(self.spark, self._recording).size() // _RECORDED_BYTES_PER_STATE_PARTITION
+        recorded_bytes = SharedPath(self.spark, self._recording).size()
         defaults = {
             "base_dir": str(self.folder),
             "starting_offsets": "earliest",
-            "state_partitions": max(self.spark.sparkContext.defaultParallelism, by_size),
+            "state_partitions": state_partitions_for(recorded_bytes, self.spark.sparkContext.defaultParallelism),
         }
         return Settings(**{**defaults, **chosen})
 
@@ -53,7 +65,7 @@ class _Replay:
         else:
             target.write_text(f"{HEADER}\n")
 
-    def with_current_campaigns(self):
+    def with_current_campaigns(self) -> Self:
         """Give the job the newest saved campaign file."""
         newest = newest_file(read_campaign_files(self.spark, self._data_dir))
         exported = export_campaign_files(newest, self.folder / "campaign_files")
@@ -116,11 +128,20 @@ class TimedReplay(_Replay):
             if slot < before:
                 self._copy.remove(self._topic.step_folder(step))
 
-    def run(self, job: StreamJob, before: datetime | None = None) -> str:
-        """Start or resume the job, let it commit each delivery in turn, stop it and return its output folder."""
+    def run(
+        self, job: StreamJob, before: datetime | None = None, prepare: Callable[[datetime], None] | None = None
+    ) -> str:
+        """Start or resume the job, let it commit each delivery in turn, stop it and return its output folder.
+
+        ``prepare`` is called with the start of each slot just before its delivery. On an object store the
+        job could see half of a delivery, so there it is paused while one arrives.
+        """
         with running(self.spark, job, self.settings) as active:
             active.drain()
-            for _ in self.slots(before):
-                self.deliver_next()
+            for slot in self.slots(before):
+                with nullcontext() if self._copy.moves_atomically() else active.paused():
+                    if prepare:
+                        prepare(slot)
+                    self.deliver_next()
                 active.drain()
         return self.settings.output_dir

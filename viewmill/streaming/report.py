@@ -10,7 +10,8 @@ from viewmill.operators.report import campaign_report
 from viewmill.settings import Settings
 from viewmill.sinks.report_store import report_writer
 from viewmill.sources.campaign_csv import watch_campaign_csv
-from viewmill.streaming.runtime import counted, decoded_stream, start, watermarked
+from viewmill.streaming.inputs import trusted_stream, watermarked
+from viewmill.streaming.runtime import counted, start
 
 
 def start_report(spark: SparkSession, settings: Settings) -> StreamingQuery:
@@ -20,7 +21,7 @@ def start_report(spark: SparkSession, settings: Settings) -> StreamingQuery:
     remembered for the life of the checkpoint, and a view that comes too late still uses up its id.
     """
     campaigns = watch_campaign_csv(spark, settings.campaign_file)
-    views = drop_repeats(decoded_stream(spark, settings).drop("banner_id")).where(all_present("campaign_id"))
+    views = drop_repeats(trusted_stream(spark, settings).drop("banner_id")).where(all_present("campaign_id"))
     report = campaign_report(
         watermarked(views, settings), campaigns, window_seconds(settings.window), settings.sender_zone
     )

@@ -7,7 +7,7 @@ chosen for; pass others for another recording.
 import json
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.scratch import materialize
@@ -18,7 +18,6 @@ from viewmill.sources.tables import read_campaign_files, read_messages
 from viewmill.streaming.progress import ProgressLog
 from viewmill.streaming.replay import SLOT, TimedReplay, WholeReplay
 from viewmill.streaming.report import start_report
-from viewmill.streaming.runtime import running
 
 TWENTY_PAST = datetime(2025, 3, 17, 0, 20, tzinfo=UTC)
 HALF_PAST = datetime(2025, 3, 17, 0, 30, tzinfo=UTC)
@@ -102,32 +101,32 @@ def report_stream_campaign_reload(spark: SparkSession, data_dir: str) -> DataFra
     replay = TimedReplay(spark, data_dir)
     upcoming = export_campaign_files(read_campaign_files(spark, data_dir), replay.folder / "campaign_files")
     replay.install_campaign_file(None)
-    with running(spark, start_report, replay.settings) as active:
-        for slot_start in replay.slots():
-            slot_end = slot_start + SLOT
-            saved = [upcoming.pop(saved_at) for saved_at in sorted(upcoming) if saved_at < slot_end]
-            if saved:
-                replay.install_campaign_file(saved[-1])
-            replay.deliver_next()
-            active.drain()
-    return read_report(spark, replay.settings.output_dir)
+
+    def install_file_in_force(slot_start: datetime) -> None:
+        saved = [upcoming.pop(saved_at) for saved_at in sorted(upcoming) if saved_at < slot_start + SLOT]
+        if saved:
+            replay.install_campaign_file(saved[-1])
+
+    return read_report(spark, replay.run(start_report, prepare=install_file_in_force))
+
+
+def report_stream_clock_guard(spark: SparkSession, data_dir: str, max_clock_lead: str = "5 seconds") -> DataFrame:
+    """Run the live report without the records whose sender's clock is ahead, which close minutes too early."""
+    replay = TimedReplay(spark, data_dir, max_clock_lead=max_clock_lead)
+    return read_report(spark, replay.with_current_campaigns().run(start_report))
 
 
 def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the live report's intake, removed repeats, remembered ids, watermark and output per delivery."""
-    replay = TimedReplay(spark, data_dir).with_current_campaigns()
+    replay = TimedReplay(spark, data_dir, count_known_ids=True).with_current_campaigns()
     replay.run(start_report)
-    new_ids = F.col("known_ids") - F.lag("known_ids", default=0).over(Window.orderBy("delivery_no"))
-    return (
-        ProgressLog(spark, replay.settings)
-        .read()
-        .select(
-            "delivery_no",
-            "input_records",
-            "known_ids",
-            (F.col("input_records") - new_ids).alias("removed_repeats"),
-            "watermark_at",
-            "written_rows",
-            "elapsed_ms",
-        )
+    log = ProgressLog(spark, replay.settings).read()
+    return log.select(
+        "delivery_no",
+        "input_records",
+        "known_ids",
+        (F.col("input_records") - F.col("new_ids")).alias("removed_repeats"),
+        "watermark_at",
+        "written_rows",
+        "elapsed_ms",
     )

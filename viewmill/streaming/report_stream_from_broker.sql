@@ -1,4 +1,5 @@
 WITH ${decoded},
 consumed AS (FROM decoded),
+${kept},
 ${live_report}
 SELECT * EXCLUDE (written_in) FROM report

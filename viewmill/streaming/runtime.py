@@ -1,22 +1,19 @@
-"""What all streaming jobs share: their input, how they start, and how they are watched."""
+"""What all streaming jobs share: how they start, store their output and are watched."""
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewmill.durations import spark_interval
-from viewmill.functions.measures import all_present
-from viewmill.operators.codec import decode_messages
-from viewmill.operators.dedup import drop_repeats
 from viewmill.paths import SharedPath
 from viewmill.session import session_options
 from viewmill.settings import Settings
 from viewmill.sinks.tables import AppendTable, SnapshotTable
-from viewmill.sources.topic import open_topic
 from viewmill.streaming.progress import WRITTEN, ProgressLog
 
 logger = logging.getLogger(__name__)
@@ -43,22 +40,6 @@ _MOUNTED_CHECKPOINT_OPTIONS = {
 _PROGRESS_POLL_SECONDS = 5
 
 
-def decoded_stream(spark: SparkSession, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
-    """Every record of the topic as a view, with the message columns in ``keep``."""
-    return decode_messages(open_topic(spark, settings).read_stream(), keep, settings.sender_zone)
-
-
-def watermarked(views: DataFrame, settings: Settings) -> DataFrame:
-    """Let event time follow the latest end_timestamp, less the configured delay."""
-    return views.withWatermark("end_timestamp", spark_interval(settings.watermark_delay))
-
-
-def countable_views(spark: SparkSession, settings: Settings, needs: Sequence[str] = ()) -> DataFrame:
-    """The watermarked stream of distinct views that have an id, a campaign, an end and ``needs``."""
-    views = drop_repeats(decoded_stream(spark, settings).where(all_present("view_id")))
-    return watermarked(views.where(all_present("campaign_id", "end_timestamp", *needs)), settings)
-
-
 def counted(rows: DataFrame) -> DataFrame:
     """The same rows, with their number per micro-batch reported to the progress log."""
     return rows.observe(WRITTEN, F.count("*").alias("rows"))
@@ -74,6 +55,8 @@ def start(
     options = {
         **_STATE_OPTIONS,
         "spark.sql.streaming.noDataMicroBatches.enabled": settings.flush_when_idle,
+        # Counting costs one more lookup for every row of state that is written.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": settings.count_known_ids,
         **(options or {}),
     }
     if settings.state_partitions:
@@ -114,27 +97,13 @@ def publish_batches(
     return start(rows.sparkSession, rows.writeStream.foreachBatch(publish), settings)
 
 
-@contextmanager
-def running(spark: SparkSession, job: StreamJob, settings: Settings) -> Iterator["RunningJob"]:
-    """Keep a job running for the length of a block. A failure is logged and raised again."""
-    try:
-        active = RunningJob(job(spark, settings), ProgressLog(spark, settings))
-        logger.info("started; writing to %s", settings.output_dir)
-        try:
-            yield active
-        finally:
-            active.stop()
-    except Exception as problem:
-        logger.error("the job that writes to %s failed: %s", settings.output_dir, problem)
-        raise
-
-
 class RunningJob:
-    """A started query whose progress is logged while somebody waits for it."""
+    """A started job whose progress is logged while somebody waits for it."""
 
-    def __init__(self, query: StreamingQuery, log: ProgressLog):
-        self.query = query
-        self._log = log
+    def __init__(self, spark: SparkSession, job: StreamJob, settings: Settings):
+        self._start = partial(job, spark, settings)
+        self.query = self._start()
+        self._log = ProgressLog(spark, settings)
 
     def drain(self) -> None:
         """Wait until everything that is in the topic has been processed and committed."""
@@ -150,6 +119,28 @@ class RunningJob:
         self.query.stop()
         self._log.catch_up(self.query)
 
+    @contextmanager
+    def paused(self) -> Iterator[None]:
+        """Stop the job for the length of a block, and then resume it from its checkpoint."""
+        self.stop()
+        yield
+        self.query = self._start()
+
+
+@contextmanager
+def running(spark: SparkSession, job: StreamJob, settings: Settings) -> Iterator[RunningJob]:
+    """Keep a job running for the length of a block. A failure is logged and raised again."""
+    try:
+        active = RunningJob(spark, job, settings)
+        logger.info("started; writing to %s", settings.output_dir)
+        try:
+            yield active
+        finally:
+            active.stop()
+    except Exception as problem:
+        logger.error("the job that writes to %s failed: %s", settings.output_dir, problem)
+        raise
+
 
 def run(spark: SparkSession, job: StreamJob, settings: Settings) -> None:
     """Run a job until it is stopped or fails, or with ``run_once`` until it has caught up."""

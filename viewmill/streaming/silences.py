@@ -14,8 +14,9 @@ from viewmill.functions.measures import all_present
 from viewmill.paths import SharedPath
 from viewmill.settings import Settings
 from viewmill.sinks.tables import AppendTable
+from viewmill.streaming.inputs import decoded_stream
 from viewmill.streaming.replay import TimedReplay
-from viewmill.streaming.runtime import decoded_stream, start
+from viewmill.streaming.runtime import start
 
 SILENCE_SECONDS = 180
 
@@ -26,8 +27,8 @@ def _alert_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(SharedPath(spark, path), _ALERTS)
 
 
-def _last_signs(table: AppendTable) -> DataFrame:
-    return table.read_steps(table.steps()[-1:]).where(F.isnull("resumed_at"))
+def _last_signs(step: DataFrame) -> DataFrame:
+    return step.where(F.isnull("resumed_at"))
 
 
 def _active_spans(signs: DataFrame, seconds: int) -> DataFrame:
@@ -63,7 +64,8 @@ def start_silence_alerts(
     def update_alerts(batch: DataFrame, batch_id: int) -> None:
         if table.step_folder(batch_id).exists():
             return
-        carried = _last_signs(table).select("campaign_id", F.col("silent_since").alias("seen_at"))
+        earlier = _last_signs(table.read_previous(batch_id))
+        carried = earlier.select("campaign_id", F.col("silent_since").alias("seen_at"))
         spans = _active_spans(batch.unionByName(carried), seconds).persist()
         try:
             table.publish(_alert_step(spans, seconds), batch_id)
@@ -77,7 +79,8 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The alerts as they stand. Open ones have no resumed_at."""
     table = _alert_table(spark, path)
     closed = table.read().where(all_present("resumed_at"))
-    return closed.unionByName(_last_signs(table).where("is_alert")).drop("is_alert")
+    still_open = _last_signs(table.read_previous(table.next_step())).where("is_alert")
+    return closed.unionByName(still_open).drop("is_alert")
 
 
 def stream_campaign_silences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH ${decoded},
 consumed AS (FROM decoded),
+${kept},
 ${live_report},
 deliveries AS (
     SELECT slot_start, watermark,

@@ -10,8 +10,9 @@ from viewmill.operators.deliveries import arrival_slot
 from viewmill.paths import SharedPath
 from viewmill.settings import Settings
 from viewmill.sinks.tables import SnapshotTable
+from viewmill.streaming.inputs import decoded_stream
 from viewmill.streaming.replay import TimedReplay
-from viewmill.streaming.runtime import decoded_stream, publish_batches
+from viewmill.streaming.runtime import publish_batches
 
 _TOTALS = "campaign_id int, total_count bigint, total_seconds bigint, last_end timestamp, updated_slot timestamp"
 
@@ -47,7 +48,7 @@ def start_campaign_totals(spark: SparkSession, settings: Settings) -> StreamingQ
     views = drop_repeats(records.drop("banner_id")).where(all_present("campaign_id"))
     table = totals_table(spark, settings.output_dir)
     return publish_batches(
-        views, table, settings, lambda batch, batch_id: add_to_totals(table.read(before=batch_id), batch)
+        views, table, settings, lambda batch, batch_id: add_to_totals(table.read_previous(batch_id), batch)
     )
 
 

@@ -4,20 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewmill.functions.measures import SKETCH_PRECISION, all_present, mean_duration, tally
+from viewmill.functions.measures import SKETCH_PRECISION, is_countable, mean_duration, tally
 from viewmill.operators.campaign_list import campaign_networks
 from viewmill.paths import SharedPath
 from viewmill.settings import Settings
 from viewmill.sinks.tables import AppendTable
 from viewmill.sources.campaign_csv import watch_campaign_csv
+from viewmill.streaming.inputs import countable_views, trusted_stream, watermarked
 from viewmill.streaming.replay import WholeReplay
-from viewmill.streaming.runtime import (
-    append_to_files,
-    countable_views,
-    decoded_stream,
-    publish_batches,
-    watermarked,
-)
+from viewmill.streaming.runtime import append_to_files, publish_batches
 
 _SLIDING = "campaign_id int, window_start timestamp, total_count bigint, avg_duration double"
 _ROLLUP = "network_id int, window_start timestamp, campaign_minutes bigint, total_count bigint, peak_count bigint"
@@ -127,7 +122,7 @@ def start_approx_view_counts(
     spark: SparkSession, settings: Settings, length: str = "10 minutes"
 ) -> StreamingQuery:
     """Append records and estimated distinct views per window. State is one sketch per open window."""
-    records = decoded_stream(spark, settings).where(all_present("view_id", "campaign_id", "end_timestamp"))
+    records = trusted_stream(spark, settings).where(is_countable())
     # The sketch would skip the empty string, which is an id like any other, so it gets the ids' hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("view_id"), SKETCH_PRECISION)
     windows = (
