@@ -13,7 +13,10 @@ def parse_duration(text: str) -> timedelta:
     if not _DURATION.fullmatch(spelled):
         raise ValueError(f"{text!r} is not a duration such as '10 seconds' or '7 minutes'")
     terms = (timedelta(**{f"{unit}s": float(amount)}) for amount, unit in re.findall(_TERM, spelled))
-    return sum(terms, timedelta())
+    try:
+        return sum(terms, timedelta())
+    except OverflowError:
+        raise ValueError(f"{text!r} is too long a duration") from None
 
 
 def window_seconds(text: str) -> int:

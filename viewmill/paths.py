@@ -15,13 +15,10 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str | SharedPath):
         self.spark = spark
-        self._text = str(path).rstrip("/")
-        self._path = self._hadoop("Path")(self._text)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._text = self._path.toString().rstrip("/")
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _hadoop(self, class_name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
-
     def __str__(self) -> str:
         return self._text
 

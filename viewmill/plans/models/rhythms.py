@@ -27,7 +27,8 @@ def _learn_centres(profiles: DataFrame, campaigns: int, groups: int) -> list[lis
         .persist()
     )
     try:
-        fits = [KMeans(k=groups, seed=seed, tol=1e-9, maxIter=300).fit(features) for seed in _SEEDS]
+        # The block solver fails if there are fewer distinct profiles than groups.
+        fits = [KMeans(k=groups, seed=seed, tol=1e-9, maxIter=300, solver="row").fit(features) for seed in _SEEDS]
     finally:
         features.unpersist()
     best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 9))

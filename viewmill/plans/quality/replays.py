@@ -24,7 +24,8 @@ _TILE = _CELLS_PER_TILE * _CELL
 
 _AXES = ("start", "end")
 _PLANE = ["campaign_id", "banner_id"]
-_TILE_KEY = [*_PLANE, "start_tile", "end_tile"]
+# The column with the most values leads, because sorts are quickest when it settles most comparisons.
+_TILE_KEY = ["start_tile", "end_tile", *_PLANE]
 _CORNER_KEY = [*_PLANE, "start_cell", "end_cell", "start_side", "end_side"]
 _NODE_KEY = [*_CORNER_KEY, "start_node", "end_node"]
 

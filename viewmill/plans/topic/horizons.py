@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.clock import DAY, floor_div
 from viewmill.functions.measures import all_present
+from viewmill.operators.joins import broadcast_if_small
 from viewmill.operators.running import with_preceding
 from viewmill.scratch import materialize, materialize_measuring
 from viewmill.sources.tables import read_view_log
@@ -22,36 +23,34 @@ def _bucket_seconds(horizon: int) -> int:
     return max(width for width in range(1, min(math.isqrt(horizon), 60) + 1) if horizon % width == 0)
 
 
-def _holdings(horizons: Sequence[int]) -> Column:
-    """From first_at, two rows per horizon: the id is taken in (sign 1), and it is forgotten (sign -1)."""
-    moves = []
-    for horizon in horizons:
-        for sign, after in ((1, 0), (-1, horizon)):
-            at = F.col("first_at") + after * _MICROS
-            bucket = at - F.pmod(at, _bucket_seconds(horizon) * _MICROS)
-            move = {"horizon": F.lit(horizon), "bucket": bucket, "at": at, "sign": F.lit(sign)}
-            moves.append(F.struct(*(value.alias(name) for name, value in move.items())))
-    return F.inline(F.array(*moves))
+def _moves(horizons: Sequence[int]) -> Column:
+    """Two rows per horizon: an id is taken in (sign 1), and ``after`` that long it is forgotten (sign -1)."""
+    moves = [
+        {"horizon": horizon, "width": _bucket_seconds(horizon), "sign": sign, "after": after}
+        for horizon in horizons
+        for sign, after in ((1, 0), (-1, horizon))
+    ]
+    return F.inline(F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in move.items())) for move in moves)))
 
 
-def _levels_near_peak(ids: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """Numbers of ids ``held`` under each horizon, of which the greatest is the exact peak.
+def _contending_buckets(ids: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """The buckets of time in which a horizon's peak may lie, each with the ids held just ``before`` it.
 
-    Counts per bucket of time give the level at every bucket's end, and a ceiling for the level inside it.
-    Only the buckets whose ceiling reaches the best level at an end are then followed instant by instant.
+    Counts per bucket give the level at its end and a ceiling for the level inside it. A bucket contends
+    if its ceiling reaches the best level at any end.
     """
-    whole_second = F.col("first_at") - F.pmod("first_at", _MICROS)
+    moved_at = F.col("second") + F.col("after")
     buckets = materialize(
-        ids.groupBy(whole_second.alias("first_at"))
+        ids.groupBy("second")
         .count()
-        .select("count", _holdings(horizons))
-        .groupBy("horizon", "bucket")
+        .select("second", "count", _moves(horizons))
+        .groupBy("horizon", "width", (moved_at - F.pmod(moved_at, "width")).alias("bucket"))
         .agg(
             F.sum(F.col("sign") * F.col("count")).alias("change"),
             F.sum(F.when(F.col("sign") == 1, F.col("count"))).alias("taken_in"),
         )
     )
-    day = floor_div(F.col("bucket"), DAY * _MICROS)
+    day = floor_div(F.col("bucket"), DAY)
     levels = with_preceding(buckets, "before", F.sum, "change", keys=["horizon"], order=["bucket"], block=day)
     level_after = F.col("before") + F.col("change")
     levels, reached = materialize_measuring(
@@ -59,11 +58,23 @@ def _levels_near_peak(ids: DataFrame, horizons: Sequence[int]) -> DataFrame:
         **{str(horizon): F.max(F.when(F.col("horizon") == horizon, level_after)) for horizon in horizons},
     )
     floor = F.create_map(*(F.lit(value) for horizon in horizons for value in (horizon, reached[str(horizon)] or 0)))
-    contenders = levels.where(F.col("before") + F.col("taken_in") >= floor[F.col("horizon")])
+    return levels.where(F.col("before") + F.col("taken_in") >= floor[F.col("horizon")])
+
+
+def _levels_near_peak(ids: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """Numbers of ids ``held`` at each instant of the contending buckets; the greatest is the exact peak."""
+    ids = ids.select("first_at", floor_div(F.col("first_at"), _MICROS).alias("second"))
+    after = F.when(F.col("sign") == 1, 0).otherwise(F.col("horizon")).cast("long")
+    first_second = F.col("bucket") - after
+    feeding = (
+        _contending_buckets(ids, horizons)
+        .withColumn("sign", F.explode(F.lit([1, -1])))
+        .withColumn("second", F.explode(F.sequence(first_second, first_second + F.col("width") - 1)))
+        .select("second", "horizon", "bucket", "before", "sign")
+    )
     instants = (
-        ids.select(_holdings(horizons))
-        .join(materialize(contenders.select("horizon", "bucket", "before")), ["horizon", "bucket"])
-        .groupBy("horizon", "bucket", "before", "at")
+        ids.join(broadcast_if_small(feeding), "second")
+        .groupBy("horizon", "bucket", "before", (F.col("first_at") + after * _MICROS).alias("at"))
         .agg(F.sum("sign").alias("change"))
     )
     held = F.col("before") + F.sum("change").over(Window.partitionBy("horizon", "bucket").orderBy("at"))
@@ -72,6 +83,9 @@ def _levels_near_peak(ids: DataFrame, horizons: Sequence[int]) -> DataFrame:
 
 def weigh_horizons(view_log: DataFrame, horizons: Sequence[int] = CANDIDATE_HORIZONS) -> DataFrame:
     """For ids that are held for a horizon from their first receipt: the repeats missed and the most held."""
+    horizons = sorted(set(horizons))
+    if not horizons or horizons[0] < 1:
+        raise ValueError("horizons must be positive numbers of seconds")
     receipts = view_log.where(all_present("view_id")).select("view_id", F.unix_micros("received_at").alias("at"))
     ids, counted = materialize_measuring(
         receipts.groupBy("view_id")

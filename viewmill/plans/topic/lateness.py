@@ -42,6 +42,7 @@ def losses_by_delay(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAY
     A view's minute is ``overdue`` by the time from its end to the latest end that arrived in an earlier
     second. Every delay up to that loses the view, so one pass answers for all delays.
     """
+    delays = sorted(set(delays))
     records = decode_messages(messages, TOPIC_ORDER).drop("start_timestamp", "banner_id")
     views = first_arrived(records.where(all_present("view_id"))).where(all_present("campaign_id", "end_timestamp"))
     minute_end = period_end("end_timestamp", MINUTE)

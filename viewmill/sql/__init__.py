@@ -11,11 +11,13 @@ from collections.abc import Callable
 from pathlib import Path
 
 
-def _expand(file: Path) -> str:
+def expand(statement: str) -> str:
+    """The statement with every shared definition that it names written out."""
+
     def include(mention: re.Match) -> str:
-        return _expand(Path(__file__).with_name(f"{mention[1]}.sql")).strip()
+        return expand(Path(__file__).with_name(f"{mention[1]}.sql").read_text(encoding="utf-8")).strip()
 
-    return re.sub(r"\$\{(\w+)\}", include, file.read_text(encoding="utf-8"))
+    return re.sub(r"\$\{(\w+)\}", include, statement)
 
 
 def _file_of(job: Callable) -> Path:
@@ -28,4 +30,4 @@ def has_sql(job: Callable) -> bool:
 
 def sql_for(job: Callable) -> str:
     """The statement that returns what the job returns with its default arguments."""
-    return _expand(_file_of(job))
+    return expand(_file_of(job).read_text(encoding="utf-8"))

@@ -47,11 +47,10 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_land_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every topic record exactly once, as a view or in quarantine, with a stop and restart halfway."""
-    replay = TimedReplay(spark, data_dir)
-    slots = replay.slots()
-    if slots:
-        replay.run(start_landing, before=slots[len(slots) // 2])
-    landed = read_landed(spark, replay.run(start_landing))
+    with TimedReplay(spark, data_dir) as replay:
+        if slots := replay.slots():
+            replay.run(start_landing, before=slots[len(slots) // 2])
+        landed = read_landed(spark, replay.run(start_landing))
     return landed.select("msg_partition", "msg_offset", "destination", *schemas.ARCHIVED_VIEW.names)
 
 
@@ -68,5 +67,5 @@ def start_bounded_dedup(spark: SparkSession, settings: Settings) -> StreamingQue
 
 def stream_dedup_bounded_memory(spark: SparkSession, data_dir: str, horizon: str = "10 minutes") -> DataFrame:
     """Remove repeated views from the stream with state that does not grow over time."""
-    output = TimedReplay(spark, data_dir, watermark_delay=horizon).run(start_bounded_dedup)
-    return spark.read.schema(schemas.VIEW).parquet(output)
+    with TimedReplay(spark, data_dir, watermark_delay=horizon) as replay:
+        return spark.read.schema(schemas.VIEW).parquet(replay.run(start_bounded_dedup))

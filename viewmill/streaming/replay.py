@@ -89,23 +89,33 @@ class WholeReplay(_Replay):
 
 
 class TimedReplay(_Replay):
-    """The recording as a topic that fills over time: one delivery per arrival slot, in order."""
+    """The recording as a topic that fills over time: one delivery per arrival slot, in order.
+
+    Use it in a ``with`` block. The topic is a copy of the recording and lasts as long as the block; what
+    the job wrote stays.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, **settings):
         super().__init__(spark, data_dir)
         self._copy = self.folder.new_subfolder("records")
         self.settings = self._settings(source="folder", source_path=f"{self._copy}/topic", **settings)
         self._topic = FolderTopic(spark, self.settings).deliveries
-        self._copy.remove_at_exit()
         self._waiting = self._copy / "waiting"
+        self._slots: list[datetime] = []
+        self._delivered = 0
+
+    def __enter__(self) -> Self:
         (
-            read_messages(spark, data_dir)
+            read_messages(self.spark, self._data_dir)
             .withColumn("slot", F.unix_seconds(arrival_slot()))
             .write.option("parquet.block.size", _DELIVERY_ROW_GROUP_BYTES)
             .parquet(str(self._waiting), partitionBy="slot")
         )
         self._slots = [datetime.fromtimestamp(slot, UTC) for slot in self._waiting.numbers("slot")]
-        self._delivered = 0
+        return self
+
+    def __exit__(self, *_failure) -> None:
+        self._copy.remove(self._copy)
 
     def slots(self, before: datetime | None = None) -> list[datetime]:
         """The starts of the slots that have not been delivered yet."""

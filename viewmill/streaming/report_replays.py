@@ -30,7 +30,8 @@ def report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_stream_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report as the topic fills: minutes close as the watermark passes, and late views drop."""
-    return read_report(spark, TimedReplay(spark, data_dir).with_current_campaigns().run(start_report))
+    with TimedReplay(spark, data_dir) as replay:
+        return read_report(spark, replay.with_current_campaigns().run(start_report))
 
 
 def report_stream_from_broker(spark: SparkSession, data_dir: str, interval: str = "250 milliseconds") -> DataFrame:
@@ -38,17 +39,17 @@ def report_stream_from_broker(spark: SparkSession, data_dir: str, interval: str
 
     A folder takes the broker's place here. ``viewmill stream report`` runs the same job against Kafka.
     """
-    replay = TimedReplay(spark, data_dir, starting_offsets="latest", trigger_interval=interval)
-    return read_report(spark, replay.with_current_campaigns().run(start_report))
+    with TimedReplay(spark, data_dir, starting_offsets="latest", trigger_interval=interval) as replay:
+        return read_report(spark, replay.with_current_campaigns().run(start_report))
 
 
 def report_stream_restart(spark: SparkSession, data_dir: str, stop_at: datetime = HALF_PAST) -> DataFrame:
     """Stop the live report and resume it from its checkpoint; run_no says which run wrote each row."""
-    replay = TimedReplay(spark, data_dir).with_current_campaigns()
-    at_stop = read_report(spark, replay.run(start_report, before=stop_at))
-    # All rows of a minute are written together, so the minute tells the run.
-    first_run = materialize(at_stop.select("minute_timestamp", F.lit(1).alias("run_no")).distinct())
-    report = read_report(spark, replay.run(start_report))
+    with TimedReplay(spark, data_dir) as replay:
+        at_stop = read_report(spark, replay.with_current_campaigns().run(start_report, before=stop_at))
+        # All rows of a minute are written together, so the minute tells the run.
+        first_run = materialize(at_stop.select("minute_timestamp", F.lit(1).alias("run_no")).distinct())
+        report = read_report(spark, replay.run(start_report))
     return report.join(first_run, "minute_timestamp", "left").select(
         *report.columns, F.coalesce("run_no", F.lit(2)).alias("run_no")
     )
@@ -58,11 +59,11 @@ def report_stream_from_latest(
     spark: SparkSession, data_dir: str, first_start: datetime = TWENTY_PAST
 ) -> DataFrame:
     """Start at ``latest``: the backlog is skipped, but records that arrive during a later stop are not."""
-    replay = TimedReplay(spark, data_dir, starting_offsets="latest", flush_when_idle=True)
-    replay.with_current_campaigns().deliver(before=first_start)
-    replay.run(start_report, before=first_start)
-    replay.deliver()
-    return read_report(spark, replay.run(start_report))
+    with TimedReplay(spark, data_dir, starting_offsets="latest", flush_when_idle=True) as replay:
+        replay.with_current_campaigns().deliver(before=first_start)
+        replay.run(start_report, before=first_start)
+        replay.deliver()
+        return read_report(spark, replay.run(start_report))
 
 
 def middle_offsets(messages: DataFrame, topic: str) -> str:
@@ -87,39 +88,39 @@ def report_stream_after_data_loss(
     fail_on_data_loss: bool = False,
 ) -> DataFrame:
     """Resume the live report after unread records have expired: warn and carry on, or fail if so set."""
-    replay = TimedReplay(spark, data_dir, fail_on_data_loss=fail_on_data_loss).with_current_campaigns()
-    replay.run(start_report, before=stop_at)
-    replay.deliver(before=expired_before)
-    # Retention never empties a topic, so one newer delivery is there when the job comes back.
-    replay.deliver_next()
-    replay.expire(before=expired_before)
-    return read_report(spark, replay.run(start_report))
+    with TimedReplay(spark, data_dir, fail_on_data_loss=fail_on_data_loss) as replay:
+        replay.with_current_campaigns().run(start_report, before=stop_at)
+        replay.deliver(before=expired_before)
+        # Retention never empties a topic, so one newer delivery is there when the job comes back.
+        replay.deliver_next()
+        replay.expire(before=expired_before)
+        return read_report(spark, replay.run(start_report))
 
 
 def report_stream_campaign_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live report while its campaign file is replaced, as it was when the topic was recorded."""
-    replay = TimedReplay(spark, data_dir)
-    upcoming = export_campaign_files(read_campaign_files(spark, data_dir), replay.folder / "campaign_files")
-    replay.install_campaign_file(None)
+    with TimedReplay(spark, data_dir) as replay:
+        upcoming = export_campaign_files(read_campaign_files(spark, data_dir), replay.folder / "campaign_files")
 
-    def install_file_in_force(slot_start: datetime) -> None:
-        saved = [upcoming.pop(saved_at) for saved_at in sorted(upcoming) if saved_at < slot_start + SLOT]
-        if saved:
-            replay.install_campaign_file(saved[-1])
+        def install_file_in_force(slot_start: datetime) -> None:
+            saved = [upcoming.pop(saved_at) for saved_at in sorted(upcoming) if saved_at < slot_start + SLOT]
+            if saved:
+                replay.install_campaign_file(saved[-1])
 
-    return read_report(spark, replay.run(start_report, prepare=install_file_in_force))
+        replay.install_campaign_file(None)
+        return read_report(spark, replay.run(start_report, prepare=install_file_in_force))
 
 
 def report_stream_clock_guard(spark: SparkSession, data_dir: str, max_clock_lead: str = "5 seconds") -> DataFrame:
     """Run the live report without the records whose sender's clock is ahead, which close minutes too early."""
-    replay = TimedReplay(spark, data_dir, max_clock_lead=max_clock_lead)
-    return read_report(spark, replay.with_current_campaigns().run(start_report))
+    with TimedReplay(spark, data_dir, max_clock_lead=max_clock_lead) as replay:
+        return read_report(spark, replay.with_current_campaigns().run(start_report))
 
 
 def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the live report's intake, removed repeats, remembered ids, watermark and output per delivery."""
-    replay = TimedReplay(spark, data_dir, count_known_ids=True).with_current_campaigns()
-    replay.run(start_report)
+    with TimedReplay(spark, data_dir, count_known_ids=True) as replay:
+        replay.with_current_campaigns().run(start_report)
     log = ProgressLog(spark, replay.settings).read()
     return log.select(
         "delivery_no",

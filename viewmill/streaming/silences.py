@@ -85,4 +85,5 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_campaign_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a campaign stays silent for over three minutes, and close it when views return."""
-    return read_alerts(spark, TimedReplay(spark, data_dir).run(start_silence_alerts))
+    with TimedReplay(spark, data_dir) as replay:
+        return read_alerts(spark, replay.run(start_silence_alerts))

@@ -54,4 +54,5 @@ def start_campaign_totals(spark: SparkSession, settings: Settings) -> StreamingQ
 
 def stream_campaign_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each campaign's totals to date in a table that is updated after every delivery."""
-    return totals_table(spark, TimedReplay(spark, data_dir).run(start_campaign_totals)).read()
+    with TimedReplay(spark, data_dir) as replay:
+        return totals_table(spark, replay.run(start_campaign_totals)).read()
