@@ -3,7 +3,12 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.deployment import Deployment
 from tests.odd_tables import write_odd_tables
+from tests.support import write_tables
+
+# The tests run thousands of tiny plans, so quick compilation pays more than fast code.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +17,8 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.ui.enabled", "false")
@@ -37,6 +44,17 @@ def odd_dir(tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Tables without a row."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def deployment(spark, tmp_path) -> Deployment:
+    return Deployment(spark, tmp_path)

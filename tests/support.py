@@ -3,10 +3,13 @@
 import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pandas
 import pyarrow
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from viewmill import schemas
+from viewmill.sql import expand
 
 TABLES = {
     "view_messages": schemas.MESSAGE,
@@ -107,3 +111,23 @@ def assert_same_rows(actual: DataFrame | pyarrow.Table, expected: DataFrame | py
         same = len(found_row) == len(wanted_row) and all(map(_close, found_row, wanted_row))
         assert same, f"found {found_row}, expected {wanted_row}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+def data_files(folder: Path | str) -> list[Path]:
+    """The Parquet files below a folder, relative to it."""
+    return sorted(file.relative_to(folder) for file in Path(folder).rglob("*.parquet"))
+
+
+def archive_rows(data_dir: str) -> pandas.DataFrame:
+    return run_sql(data_dir, expand("WITH ${records} FROM records")).to_pandas()
+
+
+def archive_views(data_dir: str) -> pandas.DataFrame:
+    """The first archived record of each view, with its duration and with times in UTC."""
+    return run_sql(data_dir, expand("WITH ${views} FROM views")).to_pandas()
