@@ -1,5 +1,8 @@
 """Every job whose rows are fixed returns what its SQL statement returns."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow
 import pytest
 
 from tests.support import assert_same_rows, run_sql
@@ -33,20 +36,37 @@ DELICATE_WHEN_EMPTY = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The result of each selected job and tables. They run side by side, since one leaves most cores idle."""
+
+    def run(name: str, data_dir: str) -> pyarrow.Table:
+        return getattr(jobs, name)(spark, data_dir).drop("elapsed_ms").toArrow()
+
+    def submit(name: str, tables: str) -> Future:
+        return pool.submit(run, name, request.getfixturevalue(tables))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): submit(**case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_returns_the_rows_of_its_statement(spark, data_dir, name):
-    job = getattr(jobs, name)
-    result, expected = job(spark, data_dir).drop("elapsed_ms"), run_sql(data_dir, sql_for(job))
-    assert result.columns == expected.column_names
+def test_job_returns_the_rows_of_its_statement(request, results, name, tables):
+    result = results[name, tables].result()
+    expected = run_sql(request.getfixturevalue(tables), sql_for(getattr(jobs, name)))
+    assert result.column_names == expected.column_names
     assert len(expected) > 0
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", DELICATE_WHEN_EMPTY)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    job = getattr(jobs, name)
-    result = job(spark, empty_dir)
+def test_job_copes_with_empty_tables(request, results, name, tables):
+    result, job = results[name, tables].result(), getattr(jobs, name)
     if has_sql(job):
-        assert_same_rows(result, run_sql(empty_dir, sql_for(job)))
+        assert_same_rows(result, run_sql(request.getfixturevalue(tables), sql_for(job)))
     else:
-        assert result.isEmpty()
+        assert len(result) == 0

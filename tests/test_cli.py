@@ -1,8 +1,11 @@
+import signal
+
 import pytest
 
 from tests.support import assert_same_rows, payload
 from viewmill import cli, jobs
 from viewmill.streaming.landing import read_landed
+from viewmill.streaming.progress import ProgressLog
 
 
 @pytest.fixture
@@ -38,6 +41,16 @@ def test_two_streams_in_one_environment_both_get_all_published_views(spark, depl
     assert read_landed(spark, f"{deployment.settings.base_dir}/landing").count() == 200
 
 
+@pytest.mark.parametrize("kind", [signal.SIGINT, signal.SIGTERM])
+def test_a_signal_stops_an_endless_stream_cleanly(spark, environment, monkeypatch, kind):
+    environment("RUN_ONCE", "false")
+    monkeypatch.setattr(ProgressLog, "catch_up", lambda log, query: signal.raise_signal(kind))
+    handler = signal.getsignal(kind)
+    assert cli.main(["stream", "landing"]) == 0
+    assert spark.streams.active == []
+    assert signal.getsignal(kind) == handler
+
+
 def test_an_invalid_setting_stops_everything_before_it_starts(deployment, environment, caplog):
     environment("WATERMARK_DELAY", "a while")
     assert cli.main(["stream", "report"]) == 2

@@ -24,7 +24,8 @@ def exact_factors(views: pandas.DataFrame) -> list[tuple]:
     views = views[views.campaign_id.notna() & views.banner_id.between(1, 100_000) & views.duration.between(1, 1_800)]
     design = pandas.concat({kind: pandas.get_dummies(views[f"{kind}_id"]) for kind in ("banner", "campaign")}, axis=1)
     matrix, logs = design.to_numpy(float), numpy.log(views.duration.to_numpy())
-    effects = numpy.linalg.solve(matrix.T @ matrix + PENALTY * numpy.eye(matrix.shape[1]), matrix.T @ (logs - logs.mean()))
+    equations = matrix.T @ matrix + PENALTY * numpy.eye(matrix.shape[1])
+    effects = numpy.linalg.solve(equations, matrix.T @ (logs - logs.mean()))
     return [
         (*entity, design[entity].sum(), pytest.approx(factor, rel=0.005))
         for entity, factor in zip(design.columns, numpy.exp(effects))

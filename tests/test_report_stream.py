@@ -117,7 +117,11 @@ def test_a_replaced_campaign_file_takes_effect_without_a_restart(deployment):
         deployment.list_campaigns("2,20,Summer", "2,21,A file that is longer than the first", "7,10,Moved", "3,30,New")
         deployment.deliver(payload("c", 60, 62, 10), payload("d", 60, 63, 30), closer(130))
         active.drain()
-    assert deployment.report() == [(10, 1, "00-00-00", 1.0, 1), (10, 7, "00-01-00", 2.0, 1), (30, 3, "00-01-00", 3.0, 1)]
+    assert deployment.report() == [
+        (10, 1, "00-00-00", 1.0, 1),
+        (10, 7, "00-01-00", 2.0, 1),
+        (30, 3, "00-01-00", 3.0, 1),
+    ]
 
 
 @pytest.mark.parametrize("max_clock_lead, expected", [(None, []), ("2 minutes", [(10, 1, "00-00-00", 9.0, 1)])])

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import UTC, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ MINUTES = ["2025-03-16_23-59-00", "2025-03-17_00-15-00", "2025-03-17_00-44-00",
 @pytest.fixture
 def report_dir(spark, tmp_path):
     """A per-minute store of two networks and the null one, in which each row is there twice."""
-    rows = [(campaign, network, minute, 1.5, 2) for campaign in range(20) for network in (2, 10, None) for minute in MINUTES]
+    rows = [(*key, 1.5, 2) for key in product(range(20), (2, 10, None), MINUTES)]
     report_writer(frame(spark, rows * 2, schemas.REPORT)).save(str(tmp_path / "report"))
     return tmp_path / "report"
 

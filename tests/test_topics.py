@@ -34,7 +34,9 @@ def test_the_producer_waits_for_all_replicas():
 
 
 def test_connector_rows_become_messages(spark):
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    columns = """
+        key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int
+    """
     messages = as_messages(frame(spark, [(None, b"{}", "view_log", 3, 2**32, at(5), 0)], columns))
     assert messages.schema == schemas.MESSAGE
     assert rows_of(messages) == [message(2**32, 5, b"{}", partition=3)]

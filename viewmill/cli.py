@@ -4,9 +4,12 @@ import argparse
 import inspect
 import logging
 import secrets
+import signal
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from threading import Event
 from types import NoneType, UnionType
 
 from pyspark.sql import SparkSession
@@ -69,8 +72,21 @@ def _call_job(arguments: argparse.Namespace, *inputs):
     return arguments.job(*inputs, **options)
 
 
+@contextmanager
+def _stop_signals() -> Iterator[Event]:
+    """An event that Ctrl-C or a termination signal sets, instead of ending the process in mid-call."""
+    stop_request = Event()
+    before = {kind: signal.signal(kind, lambda *_: stop_request.set()) for kind in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield stop_request
+    finally:
+        for kind, handler in before.items():
+            signal.signal(kind, handler)
+
+
 def _stream(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
-    runtime.run(spark, lambda *inputs: _call_job(arguments, *inputs), settings)
+    with _stop_signals() as stop_request:
+        runtime.run(spark, lambda *inputs: _call_job(arguments, *inputs), settings, stop_request)
 
 
 def _publish(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:

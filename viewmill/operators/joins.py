@@ -1,23 +1,29 @@
 """Joining views to lookup tables without moving the views."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
+_WORD_BYTES = 8
+
+
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in data_type), F.lit(_WORD_BYTES))
+    if isinstance(data_type, StringType | BinaryType):
+        return _WORD_BYTES + F.zeroifnull(F.octet_length(value))
+    if isinstance(data_type, AtomicType):
+        return F.lit(_WORD_BYTES)
+    raise TypeError(f"cannot measure a column of type {data_type.simpleString()}")
+
 
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure a flat lookup table and mark it for broadcast if it fits the limit.
+    """Measure a lookup table and mark it for broadcast if it fits the limit.
 
-    A larger one comes back unmarked. Spark then shuffles both sides, and adaptive execution splits the
-    partitions of hot keys.
+    A larger one is marked for a shuffle join, in which adaptive execution splits the partitions of hot
+    keys. Left unmarked, Spark would go by its size on disk, which compression can make far too small.
     """
-    row_bytes = F.lit(8 * (len(lookup.columns) + 1))
-    for field in lookup.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"cannot measure the nested column {field.name}")
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(lookup) if size <= limit_bytes else lookup
+    size = lookup.agg(F.sum(_bytes_of(F.struct(*lookup.columns), lookup.schema))).first()[0] or 0
+    return F.broadcast(lookup) if size <= limit_bytes else lookup.hint("merge")

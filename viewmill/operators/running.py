@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmill.functions.clock import floor_div
+from viewmill.scratch import materialize
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -22,14 +23,18 @@ def with_preceding(
     value: str,
     *,
     order: Sequence[str],
-    block: Column,
     keys: Sequence[str] = (),
+    block: Column | None = None,
 ) -> DataFrame:
     """Add the sum, min or max of ``value`` over all earlier rows of the same key; null for the first.
 
-    ``block`` must never fall as ``order`` rises. The rows are read twice.
+    ``block`` must never fall as ``order`` rises. Without it, one more shuffle cuts the rows into blocks of
+    equal size, however they are distributed. The rows are read twice.
     """
-    rows = rows.withColumn("block", block)
+    if block is None:
+        rows = materialize(rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))
+    else:
+        rows = rows.withColumn("block", block)
     earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(*_EARLIER_ROWS)
     carried = (
         rows.groupBy(*keys, "block")

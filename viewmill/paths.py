@@ -25,6 +25,9 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self._text}/{name}")
 
+    def parent(self) -> SharedPath:
+        return SharedPath(self.spark, self._path.getParent().toString())
+
     def is_local(self) -> bool:
         """Whether the path is on a mounted file system, not on HDFS or an object store."""
         return self._fs.getUri().getScheme() == "file"
@@ -63,6 +66,7 @@ class SharedPath:
         """Rename to a path that is still free."""
         if target.exists():
             raise FileExistsError(f"{target} exists already")
+        target.parent().make_folder()
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
@@ -75,7 +79,7 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Create a small file that is never seen half written. It must not exist yet."""
-        draft = SharedPath(self.spark, self._path.getParent().toString()) / f"_draft-{uuid4().hex}"
+        draft = self.parent() / f"_draft-{uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -90,8 +94,9 @@ class OwnFolder(SharedPath):
     def __init__(self, parent: SharedPath, purpose: str):
         super().__init__(parent.spark, f"{parent}/{purpose}-{uuid4().hex}")
 
-    def remove(self, inner: SharedPath) -> None:
-        """Remove this folder, or a file or folder that the run has put in it."""
+    def remove(self, inner: SharedPath | None = None) -> None:
+        """Remove this folder, or only a file or folder that the run has put in it."""
+        inner = inner or self
         if not f"{inner}/".startswith(f"{self}/"):
             raise ValueError(f"{inner} lies outside {self}")
         self._fs.delete(inner._path, True)

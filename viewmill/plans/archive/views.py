@@ -13,10 +13,12 @@ from viewmill.operators.joins import broadcast_if_small
 from viewmill.paths import SharedPath
 from viewmill.scratch import output_folder
 from viewmill.sinks.tables import AppendTable, store
-from viewmill.sources.tables import read_campaigns, read_messages, read_view_log, read_views
+from viewmill.sources.tables import read_campaigns, read_messages, read_view_log, read_views, table_path
 
 BUCKETS = 30
 
+_BUCKET_FILE_BYTES = 64 * 2**20
+
 
 def decode_view_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode raw message bytes into typed view records, never failing on a bad message."""
@@ -52,15 +54,14 @@ def campaign_bucket(campaign_id: Column) -> Column:
     return F.pmod(F.hash(campaign_id.cast("int")), BUCKETS)
 
 
-def store_in_buckets(view_log: DataFrame, folder: SharedPath) -> DataFrame:
+def store_in_buckets(view_log: DataFrame, folder: SharedPath, tasks: int) -> DataFrame:
     """Store every row in the folder of its campaign's bucket, and read the store back.
 
-    Rebalancing lets many tasks write the bucket of a hot campaign. Sorting lets a reader skip the row
-    groups of the bucket's other campaigns.
+    Nothing is shuffled: each task sorts its share of the archive into one file per bucket, so a hot
+    campaign weighs on all tasks alike. Sorting lets a reader skip the bucket's other campaigns.
     """
-    bucketed = view_log.withColumn("bucket_no", campaign_bucket(F.col("campaign_id")))
-    laid_out = bucketed.hint("rebalance", "bucket_no").sortWithinPartitions("bucket_no", "campaign_id")
-    return store(laid_out, folder, partition_by=["bucket_no"])
+    bucketed = view_log.coalesce(tasks).withColumn("bucket_no", campaign_bucket(F.col("campaign_id")))
+    return store(bucketed.sortWithinPartitions("bucket_no", "campaign_id"), folder, partition_by=["bucket_no"])
 
 
 def one_campaign(bucketed: DataFrame, campaign_id: int | None) -> DataFrame:
@@ -71,7 +72,9 @@ def one_campaign(bucketed: DataFrame, campaign_id: int | None) -> DataFrame:
 
 def views_clustered_by_campaign(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Lay the archive out in buckets by campaign, and list where each campaign went."""
-    bucketed = store_in_buckets(read_view_log(spark, data_dir), output_folder(spark, table_dir, "buckets"))
+    archive_bytes = SharedPath(spark, table_path(data_dir, "view_log")).size()
+    tasks = max(spark.sparkContext.defaultParallelism, archive_bytes // (BUCKETS * _BUCKET_FILE_BYTES))
+    bucketed = store_in_buckets(read_view_log(spark, data_dir), output_folder(spark, table_dir, "buckets"), tasks)
     return bucketed.groupBy("campaign_id", "bucket_no").agg(
         F.count("*").alias("row_count"),
         F.min("received_at").alias("first_received"),

@@ -4,7 +4,9 @@ dated AS (
     SELECT campaign_id, end_timestamp, saved_at FROM views ASOF LEFT JOIN files ON end_timestamp >= saved_at
     WHERE campaign_id IS NOT NULL AND end_timestamp IS NOT NULL
 ),
-listings AS (SELECT campaign_id, min(saved_at) AS first_listed, max(saved_at) AS last_listed FROM final_entries GROUP BY 1)
+listings AS (
+    SELECT campaign_id, min(saved_at) AS first_listed, max(saved_at) AS last_listed FROM final_entries GROUP BY 1
+)
 SELECT campaign_id,
        CASE WHEN first_listed IS NULL THEN 'never_listed'
             WHEN end_timestamp < first_listed THEN 'not_yet_listed'

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.clock import floor_div
 from viewmill.functions.measures import all_present
+from viewmill.operators.joins import broadcast_if_small
 from viewmill.operators.running import with_preceding
 from viewmill.scratch import materialize, materialize_measuring
 from viewmill.sources.tables import read_views
@@ -34,16 +35,21 @@ def _arrival() -> Column:
     return F.struct("received_at", "view_id")
 
 
-def _compare_directly(views: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row per view and earlier match among ``candidates``, of which no tile has more than a crowd."""
+def _in_reached_tiles(views: DataFrame) -> DataFrame:
+    """Each view once for every tile that its square touches."""
     for axis in _AXES:
         reach = (floor_div(F.col(axis) + shift, _TILE) for shift in (-TOLERANCE_MICROS, TOLERANCE_MICROS))
         views = views.withColumn(f"{axis}_tile", F.explode(F.sequence(*reach)))
+    return views
+
+
+def _compare_directly(askers: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row per asker and earlier match among ``candidates``, of which no tile has more than a crowd."""
     others = candidates.select(
         *_TILE_KEY, *(F.col(axis).alias(f"other_{axis}") for axis in _AXES), _arrival().alias("original")
     )
     close = [F.abs(F.col(axis) - F.col(f"other_{axis}")) <= TOLERANCE_MICROS for axis in _AXES]
-    matched = views.join(others, _TILE_KEY).where(close[0] & close[1] & (F.col("original") < _arrival()))
+    matched = askers.join(others, _TILE_KEY).where(close[0] & close[1] & (F.col("original") < _arrival()))
     return matched.select("view_id", *_PLANE, F.lit(1).cast("long").alias("matches"), "original")
 
 
@@ -100,14 +106,14 @@ def _count_by_rank(views: DataFrame, crowded: DataFrame) -> DataFrame:
         .where(F.col("is_asked") & F.col("original").isNotNull())
         .select(*point_key, "start_node", "end_node", "original")
     )
+    in_order = ["received_at", "view_id", "is_candidate"]
     counted = with_preceding(
-        marks.join(materialize(nodes), point_key),
+        marks.join(broadcast_if_small(materialize(nodes)), point_key).select(*_NODE_KEY, *in_order, "original"),
         "matches",
         F.sum,
         "is_candidate",
         keys=_NODE_KEY,
-        order=["received_at", "view_id", "is_candidate"],
-        block=F.unix_seconds("received_at"),
+        order=in_order,
     )
     askers = counted.where((F.col("is_candidate") == 0) & (F.col("matches") > 0))
     return askers.select("view_id", *_PLANE, "matches", "original")
@@ -128,11 +134,13 @@ def find_replays(views: DataFrame, crowd: int = CROWD) -> DataFrame:
     crowded, found = materialize_measuring(
         tiled.groupBy(*_TILE_KEY).count().where(F.col("count") > crowd), tiles=F.count("*")
     )
+    askers = _in_reached_tiles(views)
     if found["tiles"]:
-        matches = _compare_directly(views, tiled.join(crowded, _TILE_KEY, "left_anti"))
+        crowded = broadcast_if_small(crowded.select(*_TILE_KEY))
+        matches = _compare_directly(*(side.join(crowded, _TILE_KEY, "left_anti") for side in (askers, tiled)))
         matches = matches.unionByName(_count_by_rank(views, crowded))
     else:
-        matches = _compare_directly(views, tiled)
+        matches = _compare_directly(askers, tiled)
     return matches.groupBy("view_id", *_PLANE).agg(
         F.sum("matches").alias("earlier_matches"), F.min("original")["view_id"].alias("original_view_id")
     )

@@ -17,7 +17,7 @@ def _field(name: str) -> Column:
 
 
 def _whole_number(text: Column) -> Column:
-    return F.regexp_extract(text, r"\A(-?[0-9]{1,10})(?:\.0+)?\z", 1).try_cast("long")
+    return F.when(text.rlike(r"\A-?[0-9]{1,10}(\.0+)?\z"), F.substring_index(text, ".", 1).try_cast("long"))
 
 
 def _instant(text: Column) -> Column:

@@ -11,6 +11,9 @@ from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 from viewmill.durations import parse_duration, window_seconds
 from viewmill.sources.position import StartPosition
 
+# Where the campaign list lies within the base folder.
+CAMPAIGN_FILE = "input_data/campaigns.csv"
+
 
 class SettingsError(ValueError):
     """A setting has a value with which no job can run."""
@@ -124,7 +127,7 @@ class Settings:
 
     @property
     def campaign_file(self) -> str:
-        return f"{self.base_dir}/input_data/campaigns.csv"
+        return f"{self.base_dir}/{CAMPAIGN_FILE}"
 
     @property
     def output_dir(self) -> str:

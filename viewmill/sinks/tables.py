@@ -52,7 +52,7 @@ class _SteppedTable:
                 check(self._read_folders([f"{draft}/rows"]))
             (draft / "rows").move_to(self.step_folder(self.next_step() if step is None else step))
         finally:
-            draft.remove(draft)
+            draft.remove()
 
     def read_steps(self, steps: Sequence[int]) -> DataFrame:
         return self._read_folders([f"{self.folder}/step={step}" for step in steps])
@@ -62,6 +62,8 @@ class _SteppedTable:
         return self.read_steps([step - 1] if step else [])
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.folder.spark.createDataFrame([], self.schema).limit(0)
         return self.folder.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.names)
 
 

@@ -39,8 +39,8 @@ class StartPosition:
 
     def admits(self, is_new: Column) -> Column:
         """Whether a record is to be read. ``is_new`` says if it arrived after the job's first start."""
-        start = F.lit(self.default)
-        if self.offsets:
-            by_partition = F.map_from_arrays(F.lit(list(self.offsets)), F.lit(list(self.offsets.values())))
-            start = F.coalesce(F.try_element_at(by_partition, "msg_partition"), start)
+        if not self.offsets:
+            return is_new if self.default == LATEST else F.lit(True)
+        by_partition = F.map_from_arrays(F.lit(list(self.offsets)), F.lit(list(self.offsets.values())))
+        start = F.coalesce(F.try_element_at(by_partition, "msg_partition"), F.lit(self.default))
         return F.when(start == LATEST, is_new).otherwise((start == EARLIEST) | (F.col("msg_offset") >= start))

@@ -16,7 +16,7 @@ from viewmill.operators.campaign_list import newest_file
 from viewmill.operators.deliveries import SLOT_SECONDS, arrival_slot
 from viewmill.paths import SharedPath
 from viewmill.scratch import new_folder
-from viewmill.settings import Settings
+from viewmill.settings import CAMPAIGN_FILE, Settings
 from viewmill.sources.campaign_csv import HEADER, export_campaign_files
 from viewmill.sources.folder_topic import FolderTopic
 from viewmill.sources.tables import read_campaign_files, read_messages, table_path
@@ -49,16 +49,14 @@ class _Replay:
     def _settings(self, **chosen) -> Settings:
         recorded_bytes = SharedPath(self.spark, self._recording).size()
         defaults = {
-            "base_dir": str(self.folder),
             "starting_offsets": "earliest",
             "state_partitions": state_partitions_for(recorded_bytes, self.spark.sparkContext.defaultParallelism),
         }
-        return Settings(**{**defaults, **chosen})
+        return Settings(base_dir=str(self.folder), **(defaults | chosen))
 
     def install_campaign_file(self, file: SharedPath | None) -> None:
         """Move a CSV file to where the job looks for the campaign list. None stands for an empty list."""
-        (self.folder / "input_data").make_folder()
-        target = SharedPath(self.spark, self.settings.campaign_file)
+        target = self.folder / CAMPAIGN_FILE
         self.folder.remove(target)
         if file:
             file.move_to(target)
@@ -115,7 +113,7 @@ class TimedReplay(_Replay):
         return self
 
     def __exit__(self, *_failure) -> None:
-        self._copy.remove(self._copy)
+        self._copy.remove()
 
     def slots(self, before: datetime | None = None) -> list[datetime]:
         """The starts of the slots that have not been delivered yet."""

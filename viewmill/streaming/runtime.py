@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ _MOUNTED_CHECKPOINT_OPTIONS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
 }
 
-_PROGRESS_POLL_SECONDS = 5
+_POLL_SECONDS = 2
 
 
 def counted(rows: DataFrame) -> DataFrame:
@@ -110,9 +111,9 @@ class RunningJob:
         self.query.processAllAvailable()
         self._log.catch_up(self.query)
 
-    def wait(self) -> None:
-        """Wait until the query ends. Raises if it ends with an error."""
-        while not self.query.awaitTermination(_PROGRESS_POLL_SECONDS):
+    def wait(self, stop_request: Event) -> None:
+        """Wait until a stop is requested or the query ends. Raises if it ends with an error."""
+        while not stop_request.is_set() and not self.query.awaitTermination(_POLL_SECONDS):
             self._log.catch_up(self.query)
 
     def stop(self) -> None:
@@ -142,7 +143,10 @@ def running(spark: SparkSession, job: StreamJob, settings: Settings) -> Iterator
         raise
 
 
-def run(spark: SparkSession, job: StreamJob, settings: Settings) -> None:
-    """Run a job until it is stopped or fails, or with ``run_once`` until it has caught up."""
+def run(spark: SparkSession, job: StreamJob, settings: Settings, stop_request: Event | None = None) -> None:
+    """Run a job until it fails or is asked to stop, or with ``run_once`` until it has caught up.
+
+    A micro-batch that a stop interrupts runs again after the next start.
+    """
     with running(spark, job, settings) as active:
-        active.wait()
+        active.wait(stop_request or Event())
