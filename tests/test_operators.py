@@ -16,8 +16,9 @@ from viewmill.operators.joins import broadcast_if_small
 from viewmill.operators.quantiles import cumulative_counts, median, percentile
 from viewmill.operators.running import interval_load, with_preceding
 from viewmill.plans.audience.sharing import measure_overlap
-from viewmill.plans.quality.replays import find_replays
+from viewmill.plans.quality.suspects import find_replays
 from viewmill.plans.topic.health import find_offset_gaps
+from viewmill.session import session_options
 from viewmill.sources.tables import read_view_log
 
 
@@ -51,15 +52,15 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark):
     assert "broadcast" not in plan_of(broadcast_if_small(lookup, limit_bytes=1_000), "extended")
 
 
+@pytest.mark.parametrize("block_length", [7, None])
 @pytest.mark.parametrize("aggregate, plain", [(F.sum, sum), (F.max, max)])
-def test_running_aggregates_carry_over_blocks(spark, aggregate, plain):
+def test_running_aggregates_carry_over_blocks(spark, aggregate, plain, block_length):
     random = Random(1)
     rows = [(key, at, random.randint(-9, 9)) for key in (1, None) for at in random.sample(range(-50, 50), 40)]
     series = frame(spark, rows, "key int, at long, value long")
-    found = with_preceding(
-        series, "before", aggregate, "value", keys=["key"], order=["at"], block=floor_div(F.col("at"), 7)
-    )
-    results = rows_of(found)
+    block = block_length and floor_div(F.col("at"), block_length)
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        results = rows_of(with_preceding(series, "before", aggregate, "value", keys=["key"], order=["at"], block=block))
     assert len(results) == len(rows)
     for key, at, _, before in results:
         earlier = [value for other_key, other_at, value in rows if other_key == key and other_at < at]

@@ -9,7 +9,7 @@ from viewmill import jobs
 from viewmill.operators.dedup import first_received
 from viewmill.operators.report import campaign_report
 from viewmill.plans.archive.views import enrich
-from viewmill.session import session_options
+from viewmill.session import session_options, shuffle_partitions_for, size_shuffles
 from viewmill.sources.tables import read_campaigns, read_view_log, read_views
 
 # Jobs that are one lazy plan, and the columns that each may read from the large table.
@@ -60,3 +60,14 @@ def test_each_task_cuts_a_ranking_before_the_shuffle(spark, odd_dir, name):
 def test_a_filter_on_decoded_fields_does_not_parse_again(spark, sample_dir):
     views = jobs.decode_view_messages(spark, sample_dir).where("view_id is not null and campaign_id > 0")
     assert plan_of(views).count("from_json") == 1
+
+
+def test_shuffles_grow_with_the_input_unless_the_user_has_sized_them(spark):
+    assert [shuffle_partitions_for(size, cores=400) for size in (0, 2**40, 2**47)] == [400, 16_384, 100_000]
+    key = "spark.sql.shuffle.partitions"
+    with session_options(spark, {key: 5}):
+        size_shuffles(spark, 2**40)
+        assert spark.conf.get(key) == "5"
+        spark.conf.unset(key)
+        size_shuffles(spark, 2**40)
+        assert spark.conf.get(key) == "16384"

@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_same_rows, at, data_files, payload, rows_of, run_sql
 from viewmill import jobs
 from viewmill.paths import SharedPath
+from viewmill.sinks.report_store import read_report_slice
 from viewmill.sources.folder_topic import DataLossError
 from viewmill.sql import sql_for
 from viewmill.streaming.progress import ProgressLog
@@ -67,6 +68,14 @@ def test_the_store_is_gzip_parquet_by_network_and_minute_with_its_checkpoint_ins
     assert [row[:2] for row in deployment.report()] == [(10, 1), (20, 1), (20, None)]
 
 
+def test_a_slice_of_the_live_store_ignores_files_that_were_never_committed(spark, deployment):
+    deployment.run(*TRACE[:4])
+    committed = deployment.output / data_files(deployment.output)[0]
+    shutil.copy(committed, committed.with_name("part-of-a-failed-task.parquet"))
+    found = read_report_slice(spark, str(deployment.output), 1, "2025-03-17_00-00-00", "2025-03-17_00-01-00")
+    assert rows_of(found) == [(10, 1, "2025-03-17_00-00-00", 35.0, 2)]
+
+
 def test_a_batch_that_is_repeated_after_a_crash_is_written_once(deployment):
     deployment.run(*TRACE[:3])
     deployment.lose_commit(2)
@@ -138,5 +147,5 @@ def test_a_replay_on_an_object_store_gives_the_same_report(spark, odd_dir, monke
 
 
 def test_state_partitions_follow_the_size_of_the_recording():
-    sizes = [0, 2**30, 2**40]
-    assert [state_partitions_for(size, cores=400) for size in sizes] == [2, 400, 8_192]
+    sizes = [0, 2**30, 2**37, 2**47]
+    assert [state_partitions_for(size, cores=400) for size in sizes] == [2, 400, 1_024, 1_600]

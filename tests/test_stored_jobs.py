@@ -55,10 +55,11 @@ def test_a_window_must_be_a_positive_duration(spark, odd_dir, windows):
         jobs.report_configured_windows(spark, odd_dir, windows)
 
 
-def test_a_slice_opens_only_its_own_files(spark, empty_dir, report_dir):
+def test_a_slice_lists_and_opens_only_its_own_files(spark, empty_dir, report_dir):
     spoil(report_dir, keep=[f"network_id=2/minute_timestamp={minute}" for minute in MINUTES[1:3]])
-    found = rows_of(jobs.report_slice_read(spark, empty_dir, str(report_dir)))
-    assert Counter(row[1:3] for row in found) == {(2, MINUTES[1]): 40, (2, MINUTES[2]): 40}
+    found = jobs.report_slice_read(spark, empty_dir, str(report_dir))
+    assert len(found.inputFiles()) == 2
+    assert Counter(row[1:3] for row in rows_of(found)) == {(2, MINUTES[1]): 40, (2, MINUTES[2]): 40}
 
 
 def test_compaction_leaves_one_file_per_network_and_day_and_can_be_repeated(spark, report_dir, tmp_path):

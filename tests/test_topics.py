@@ -5,10 +5,12 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, message, rows_of
+from tests.fake_connector import CONNECTOR_COLUMNS, FakeConnector
+from tests.support import at, frame, message, record, rows_of
 from viewmill import schemas
 from viewmill.settings import Settings
 from viewmill.sinks.topic import publish_views
+from viewmill.sources import kafka
 from viewmill.sources.folder_topic import FolderTopic
 from viewmill.sources.generator import generate_views
 from viewmill.sources.kafka import as_messages, consumer_options, producer_options
@@ -34,14 +36,21 @@ def test_the_producer_waits_for_all_replicas():
 
 
 def test_connector_rows_become_messages(spark):
-    columns = """
-        key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int
-    """
-    messages = as_messages(frame(spark, [(None, b"{}", "view_log", 3, 2**32, at(5), 0)], columns))
+    messages = as_messages(frame(spark, [(None, b"{}", "view_log", 3, 2**32, at(5), 0)], CONNECTOR_COLUMNS))
     assert messages.schema == schemas.MESSAGE
     assert rows_of(messages) == [message(2**32, 5, b"{}", partition=3)]
 
 
+def test_views_reach_the_report_through_the_connector(spark, deployment, tmp_path, monkeypatch):
+    spark.dataSource.register(FakeConnector)
+    monkeypatch.setattr(kafka, "CONNECTOR", FakeConnector.name())
+    deployment.configure(source="kafka", kafka_server=str(tmp_path), flush_when_idle=True)
+    views = [record("a", 0, 4, 10), record("a", 0, 4, 10), record("b", 0, 7, 10), record("c", 0, 70, 20)]
+    publish_views(frame(spark, views, schemas.ARCHIVED_VIEW).coalesce(1), deployment.settings)
+    deployment.run()
+    assert deployment.report() == [(10, 1, "00-00-00", 5.5, 2)]
+
+
 def test_each_partition_starts_at_its_own_position(spark):
     records = [message(offset, 0, None, partition) for partition in range(4) for offset in (1, 2**32 + 5)]
     position = StartPosition.parse('{"view_log": {"0": 4294967296, "1": -2, "2": -1}}', "view_log")

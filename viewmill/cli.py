@@ -15,7 +15,8 @@ from types import NoneType, UnionType
 from pyspark.sql import SparkSession
 
 from viewmill import jobs, schemas
-from viewmill.session import build_session
+from viewmill.paths import SharedPath
+from viewmill.session import build_session, size_shuffles
 from viewmill.settings import Settings, SettingsError, parse_flag
 from viewmill.sinks.topic import publish_views
 from viewmill.sources.generator import generate_views
@@ -100,6 +101,7 @@ def _publish(spark: SparkSession, settings: Settings, arguments: argparse.Namesp
 
 
 def _run(spark: SparkSession, _settings: Settings, arguments: argparse.Namespace) -> None:
+    size_shuffles(spark, SharedPath(spark, arguments.data_dir).size())
     result = _call_job(arguments, spark, arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)

@@ -1,9 +1,10 @@
 """The JSON payload of a view message, in both directions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewmill import schemas
 from viewmill.functions.clock import iso_text
@@ -25,12 +26,13 @@ def payload_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def parse_view(text: Column, zone: str = "UTC") -> Column:
-    """The view in a payload, as a struct. Times without a zone are read in ``zone``.
+def parse_view(text: Column, zone: str = "UTC", skip: Collection[str] = ()) -> Column:
+    """The view in a payload, as a struct less the fields to ``skip``. Times without a zone are read in ``zone``.
 
     An unusable value makes its own field null. Text that is no JSON object makes all fields null.
     """
-    return F.from_json(text, schemas.VIEW, {**_STANDARD_JSON, "timeZone": zone})
+    fields = StructType([field for field in schemas.VIEW if field.name not in skip])
+    return F.from_json(text, fields, {**_STANDARD_JSON, "timeZone": zone})
 
 
 def format_view() -> Column:

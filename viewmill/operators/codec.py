@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from viewmill.functions.payload import format_view, parse_view, payload_text
 
 
-def decode_messages(messages: DataFrame, keep: Sequence[str] = (), zone: str = "UTC") -> DataFrame:
-    """One row per message: the ``keep`` columns and the five view fields. A bad message gives nulls.
+def decode_messages(
+    messages: DataFrame, keep: Sequence[str] = (), zone: str = "UTC", skip: Sequence[str] = ()
+) -> DataFrame:
+    """One row per message: the ``keep`` columns and the view's fields. A bad message gives nulls.
 
-    ``inline`` stops the optimizer from copying the JSON parse into every later filter.
+    ``inline`` stops the optimizer from copying the JSON parse into every later filter. It also stops it
+    from pruning the parse, so callers name the fields that they can ``skip``.
     """
-    view = parse_view(payload_text(F.col("msg_value")), zone)
+    view = parse_view(payload_text(F.col("msg_value")), zone, skip)
     return messages.select(*keep, F.inline(F.array(view)))
 
 

@@ -41,7 +41,7 @@ def _is_closed_by(latest_end: Column, delay_seconds: int) -> Column:
 
 def closed_minutes(messages: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
     """Tallies of the minutes that the report writes if it gets all messages at once."""
-    views = decode_messages(messages).drop("banner_id").dropDuplicates(["view_id"])
+    views = decode_messages(messages, skip=["banner_id"]).dropDuplicates(["view_id"])
     minutes, measured = materialize_measuring(
         _tally_minutes(views.where(all_present("campaign_id"))), latest_end=F.max("latest_end")
     )
@@ -55,8 +55,8 @@ def delivered_minutes(messages: DataFrame, delay_seconds: int = DELAY_SECONDS) -
     whose minute was closed two deliveries earlier, and ``is_written`` minutes that were closed before the
     last delivery.
     """
-    records = decode_messages(messages.withColumn("slot_start", arrival_slot()), ["slot_start"])
-    kept = keep_first(records.drop("banner_id"), "view_id", ["slot_start"])
+    records = decode_messages(messages.withColumn("slot_start", arrival_slot()), ["slot_start"], skip=["banner_id"])
+    kept = keep_first(records, "view_id", ["slot_start"])
     minutes = materialize(_tally_minutes(kept, "slot_start"))
 
     ends = minutes.where(all_present("campaign_id")).select("slot_start", "latest_end")

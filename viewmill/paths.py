@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,10 +16,13 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str | SharedPath):
         self.spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._path = self._hadoop("Path")(str(path))
         self._text = self._path.toString().rstrip("/")
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _hadoop(self, class_name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
     def __str__(self) -> str:
         return self._text
 
@@ -47,8 +51,8 @@ class SharedPath:
         """The folder's entries that start with ``prefix``; none if the folder is missing."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if name.startswith(prefix))
+        wanted = self._hadoop("GlobFilter")(f"{re.escape(prefix)}*")
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path, wanted))
 
     def numbers(self, key: str) -> list[int]:
         """The numbers of the subfolders called ``key=number``, ascending."""

@@ -83,6 +83,7 @@ def views_clustered_by_campaign(spark: SparkSession, data_dir: str, table_dir: s
 
 
 def view_table(folder: SharedPath) -> AppendTable:
+    """One row per view, with the origin of its record: the archive or the topic."""
     return AppendTable(folder, StructType(list(schemas.ARCHIVED_VIEW)).add("origin", StringType()))
 
 

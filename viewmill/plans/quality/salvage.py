@@ -32,7 +32,7 @@ def salvage(messages: DataFrame) -> DataFrame:
     of objects, which element_no counts from 1. Missing values are never guessed.
     """
     position = ["msg_partition", "msg_offset"]
-    lost = decode_messages(messages, [*position, "msg_value"]).where(~is_countable())
+    records = decode_messages(messages, [*position, "msg_value"], skip=["start_timestamp", "banner_id"])
     objects = F.posexplode(json_objects(payload_text(F.col("msg_value")))).alias("index", "fields")
     view = F.struct(
         _field("view_id").alias("view_id"),
@@ -40,7 +40,8 @@ def salvage(messages: DataFrame) -> DataFrame:
         *(_whole_number(_field(name)).try_cast("int").alias(name) for name in ("banner_id", "campaign_id")),
     )
     return (
-        lost.select(*position, objects)
+        records.where(~is_countable())
+        .select(*position, objects)
         .select(*position, (F.col("index") + 1).alias("element_no"), F.inline(F.array(view)))
         .where(is_countable())
     )

@@ -58,7 +58,7 @@ def report_in_sender_zone(
     Windows still count from the UTC epoch, so an hour can be labelled half past.
     """
     settings = Settings(sender_zone=zone, window=window)
-    records = decode_messages(read_messages(spark, data_dir), TOPIC_ORDER, settings.sender_zone)
-    views = first_arrived(records.drop("banner_id"))
+    records = decode_messages(read_messages(spark, data_dir), TOPIC_ORDER, settings.sender_zone, skip=["banner_id"])
+    views = first_arrived(records)
     campaigns = read_current_campaigns(spark, data_dir)
     return campaign_report(views, campaigns, window_seconds(settings.window), settings.sender_zone)

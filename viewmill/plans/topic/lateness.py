@@ -43,7 +43,7 @@ def losses_by_delay(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAY
     second. Every delay up to that loses the view, so one pass answers for all delays.
     """
     delays = sorted(set(delays))
-    records = decode_messages(messages, TOPIC_ORDER).drop("start_timestamp", "banner_id")
+    records = decode_messages(messages, TOPIC_ORDER, skip=["start_timestamp", "banner_id"])
     views = first_arrived(records.where(all_present("view_id"))).where(all_present("campaign_id", "end_timestamp"))
     minute_end = period_end("end_timestamp", MINUTE)
     arrivals = materialize(

@@ -6,11 +6,16 @@ from threading import RLock
 
 from pyspark.sql import SparkSession
 
+_INPUT_BYTES_PER_SHUFFLE_PARTITION = 64 * 2**20
+
+# Beyond this many, tracking the shuffle's blocks costs more than spilling larger partitions does.
+_MOST_SHUFFLE_PARTITIONS = 100_000
+
 _OPTIONS_LOCK = RLock()
 
 
 def build_session(name: str, log_level: str = "INFO") -> SparkSession:
-    """A session in UTC. Cluster, memory, packages and partitions are left to ``spark-submit``."""
+    """A session in UTC. Cluster, memory and packages are left to ``spark-submit``."""
     spark = (
         SparkSession.builder.appName(f"viewmill {name}")
         .config("spark.sql.session.timeZone", "UTC")
@@ -23,6 +28,20 @@ def build_session(name: str, log_level: str = "INFO") -> SparkSession:
     return spark
 
 
+def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
+    return max(cores, min(input_bytes // _INPUT_BYTES_PER_SHUFFLE_PARTITION, _MOST_SHUFFLE_PARTITIONS))
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input, unless the user has set it.
+
+    Adaptive execution merges them again for the smaller shuffles that follow the first.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        partitions = shuffle_partitions_for(input_bytes, spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
     """Set SQL options for the length of a short block and then put back what was there.

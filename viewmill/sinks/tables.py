@@ -5,6 +5,7 @@ step, a failed job leaves the table as it was, and a job that numbers its steps
 again without effect. Published steps are never changed or removed. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,15 @@ from pyspark.sql.types import StructType
 
 from viewmill.paths import SharedPath
 
+logger = logging.getLogger(__name__)
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
+    """The Parquet rows in the folders, of which there may be none, with columns in the schema's order."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).options(**options).parquet(*folders).select(*schema.names)
+
 
 class _SteppedTable:
     def __init__(
@@ -43,29 +53,26 @@ class _SteppedTable:
 
         ``check`` gets the written rows before anyone can see them, and raises to withhold them.
         """
+        target = self.step_folder(self.next_step() if step is None else step)
         draft = self.folder.new_subfolder("_draft")
         try:
             rows.select(*self.schema.names).write.parquet(
                 f"{draft}/rows", partitionBy=self._partition_by, compression=self._compression
             )
             if check:
-                check(self._read_folders([f"{draft}/rows"]))
-            (draft / "rows").move_to(self.step_folder(self.next_step() if step is None else step))
+                check(read_folders(self.folder.spark, [f"{draft}/rows"], self.schema))
+            (draft / "rows").move_to(target)
         finally:
             draft.remove()
+        logger.info("published %s", target)
 
     def read_steps(self, steps: Sequence[int]) -> DataFrame:
-        return self._read_folders([f"{self.folder}/step={step}" for step in steps])
+        return read_folders(self.folder.spark, [f"{self.folder}/step={step}" for step in steps], self.schema)
 
     def read_previous(self, step: int) -> DataFrame:
         """The rows of the step numbered one less, or none before step 0. No other step is listed."""
         return self.read_steps([step - 1] if step else [])
 
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.folder.spark.createDataFrame([], self.schema).limit(0)
-        return self.folder.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.names)
-
 
 class SnapshotTable(_SteppedTable):
     """A table in which every step replaces the one before."""

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from viewmill import schemas
 from viewmill.settings import Settings
 
+CONNECTOR = "kafka"
+
 # The connector's columns under the names that the library uses.
 _MESSAGE_NAMES = {
     "offset": "msg_offset",
@@ -18,6 +20,7 @@ _MESSAGE_NAMES = {
 
 
 def consumer_options(settings: Settings) -> dict[str, str]:
+    """The connector's options for reading the topic."""
     options = {
         "kafka.bootstrap.servers": settings.kafka_server,
         "subscribe": settings.topic,
@@ -33,6 +36,7 @@ def consumer_options(settings: Settings) -> dict[str, str]:
 
 
 def producer_options(settings: Settings) -> dict[str, str]:
+    """The connector's options for writing to the topic."""
     retry_delay_ms = str(1_000 * settings.retry_delay_seconds)
     return {
         "kafka.bootstrap.servers": settings.kafka_server,
@@ -58,10 +62,10 @@ class KafkaTopic:
         self._settings = settings
 
     def read_stream(self) -> DataFrame:
-        reader = self._spark.readStream.format("kafka").options(**consumer_options(self._settings))
+        reader = self._spark.readStream.format(CONNECTOR).options(**consumer_options(self._settings))
         return as_messages(reader.load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send every msg_value without a key. Fails unless all replicas in sync confirm each one."""
         values = messages.select(F.col("msg_value").alias("value"))
-        values.write.format("kafka").options(**producer_options(self._settings)).mode("append").save()
+        values.write.format(CONNECTOR).options(**producer_options(self._settings)).mode("append").save()

@@ -14,22 +14,24 @@ from viewmill.settings import Settings
 from viewmill.sources.topic import open_topic
 
 
-def decoded_stream(spark: SparkSession, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
-    """Every record of the topic as a view, with the message columns in ``keep``."""
-    return decode_messages(open_topic(spark, settings).read_stream(), keep, settings.sender_zone)
+def decoded_stream(
+    spark: SparkSession, settings: Settings, keep: Sequence[str] = (), skip: Sequence[str] = ()
+) -> DataFrame:
+    """Every record of the topic as a view, with the message columns to ``keep`` and no fields to ``skip``."""
+    return decode_messages(open_topic(spark, settings).read_stream(), keep, settings.sender_zone, skip)
 
 
-def trusted_stream(spark: SparkSession, settings: Settings) -> DataFrame:
+def trusted_stream(spark: SparkSession, settings: Settings, skip: Sequence[str] = ()) -> DataFrame:
     """The records that may move a watermark: all of them, unless ``max_clock_lead`` is set.
 
     One view that ends next year would make every other view late until then. With the setting, a record
     is left out if it claims to end longer than that after it reached the broker.
     """
     if settings.max_clock_lead is None:
-        return decoded_stream(spark, settings)
+        return decoded_stream(spark, settings, skip=skip)
     allowed = parse_duration(settings.max_clock_lead) // timedelta(microseconds=1)
     believable = F.unix_micros("end_timestamp") <= F.unix_micros("msg_timestamp") + allowed
-    records = decoded_stream(spark, settings, ["msg_timestamp"])
+    records = decoded_stream(spark, settings, ["msg_timestamp"], skip)
     return records.where(F.isnull("end_timestamp") | believable).drop("msg_timestamp")
 
 
@@ -38,7 +40,7 @@ def watermarked(views: DataFrame, settings: Settings) -> DataFrame:
     return views.withWatermark("end_timestamp", spark_interval(settings.watermark_delay))
 
 
-def countable_views(spark: SparkSession, settings: Settings, needs: Sequence[str] = ()) -> DataFrame:
-    """The watermarked stream of distinct views that have an id, a campaign, an end and ``needs``."""
-    views = drop_repeats(trusted_stream(spark, settings).where(all_present("view_id")))
-    return watermarked(views.where(all_present("campaign_id", "end_timestamp", *needs)), settings)
+def countable_views(spark: SparkSession, settings: Settings, skip: Sequence[str] = ()) -> DataFrame:
+    """The distinct views that have an id, a campaign and an end."""
+    views = drop_repeats(trusted_stream(spark, settings, skip).where(all_present("view_id")))
+    return views.where(all_present("campaign_id", "end_timestamp"))

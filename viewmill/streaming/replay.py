@@ -24,17 +24,22 @@ from viewmill.streaming.runtime import StreamJob, run, running
 
 SLOT = timedelta(seconds=SLOT_SECONDS)
 
-# The least and the most of a recording that one partition of streaming state is given.
+# How much of a recording makes a partition of streaming state worthwhile, and how much makes it large.
 _LEAST_PARTITION_BYTES = 2**19
-_MOST_PARTITION_BYTES = 2**27
+_LARGE_PARTITION_BYTES = 2**27
 
 # Parsing JSON costs far more than reading it, so deliveries have small row groups that many tasks share.
 _DELIVERY_ROW_GROUP_BYTES = 4 * 2**20
 
 
 def state_partitions_for(recorded_bytes: int, cores: int) -> int:
-    """One per core, but fewer if they would be nearly empty and more if they would be large."""
-    return max(2, min(cores, 1 + recorded_bytes // _LEAST_PARTITION_BYTES), recorded_bytes // _MOST_PARTITION_BYTES)
+    """One per core, but fewer if they would be nearly empty and more if they would be large.
+
+    Each partition keeps a store open on its executor, so a large cluster gets at most four per core.
+    """
+    worthwhile = min(cores, 1 + recorded_bytes // _LEAST_PARTITION_BYTES)
+    needed = min(recorded_bytes // _LARGE_PARTITION_BYTES, max(4 * cores, 200))
+    return max(2, worthwhile, needed)
 
 
 class _Replay:

@@ -21,7 +21,7 @@ def start_report(spark: SparkSession, settings: Settings) -> StreamingQuery:
     remembered for the life of the checkpoint, and a view that comes too late still uses up its id.
     """
     campaigns = watch_campaign_csv(spark, settings.campaign_file)
-    views = drop_repeats(trusted_stream(spark, settings).drop("banner_id")).where(all_present("campaign_id"))
+    views = drop_repeats(trusted_stream(spark, settings, skip=["banner_id"])).where(all_present("campaign_id"))
     report = campaign_report(
         watermarked(views, settings), campaigns, window_seconds(settings.window), settings.sender_zone
     )

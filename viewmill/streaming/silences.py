@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from viewmill import schemas
 from viewmill.functions.clock import period_no
 from viewmill.functions.measures import all_present
 from viewmill.paths import SharedPath
@@ -57,7 +58,8 @@ def start_silence_alerts(
 
     Any record that names a campaign is a sign of life at its arrival time, even a repeat.
     """
-    records = decoded_stream(spark, settings, ["msg_timestamp"]).where(all_present("campaign_id"))
+    unneeded = [name for name in schemas.VIEW.names if name != "campaign_id"]
+    records = decoded_stream(spark, settings, ["msg_timestamp"], unneeded).where(all_present("campaign_id"))
     signs = records.select("campaign_id", F.col("msg_timestamp").alias("seen_at"))
     table = _alert_table(spark, settings.output_dir)
 

@@ -18,6 +18,7 @@ _TOTALS = "campaign_id int, total_count bigint, total_seconds bigint, last_end t
 
 
 def totals_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """The table that the stream keeps at ``path``, one step per micro-batch."""
     return SnapshotTable(SharedPath(spark, path), _TOTALS)
 
 
@@ -44,8 +45,8 @@ def add_to_totals(totals: DataFrame, views: DataFrame) -> DataFrame:
 
 def start_campaign_totals(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Update the totals after every micro-batch. There is no watermark, so late views count too."""
-    records = decoded_stream(spark, settings, ["msg_timestamp"]).where(all_present("view_id"))
-    views = drop_repeats(records.drop("banner_id")).where(all_present("campaign_id"))
+    records = decoded_stream(spark, settings, ["msg_timestamp"], skip=["banner_id"]).where(all_present("view_id"))
+    views = drop_repeats(records).where(all_present("campaign_id"))
     table = totals_table(spark, settings.output_dir)
     return publish_batches(
         views, table, settings, lambda batch, batch_id: add_to_totals(table.read_previous(batch_id), batch)

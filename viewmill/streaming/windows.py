@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from viewmill.functions.measures import SKETCH_PRECISION, is_countable, mean_duration, tally
+from viewmill.functions.measures import SKETCH_PRECISION, all_present, is_countable, mean_duration, tally
 from viewmill.operators.campaign_list import campaign_networks
 from viewmill.paths import SharedPath
 from viewmill.settings import Settings
@@ -20,20 +21,22 @@ _TOP = "window_start timestamp, campaign_rank int, campaign_id int, view_count b
 _RUNS = "campaign_id int, banner_id int, first_end timestamp, last_end timestamp, view_count bigint"
 _ESTIMATES = "campaign_id int, window_start timestamp, record_count bigint, estimated_views bigint"
 
+_NOT_FOR_COUNTING = ("start_timestamp", "banner_id")
+
+
+def _append_windows(windows: DataFrame, schema: str, settings: Settings) -> StreamingQuery:
+    """Append each closed window's rows in one file, instead of one per partition of the state."""
+    rows = windows.withColumn("window_start", F.col("window.start")).select(StructType.fromDDL(schema).names)
+    return append_to_files(rows.repartition("window_start"), settings)
+
 
 def start_sliding_report(
     spark: SparkSession, settings: Settings, length: str = "5 minutes", every: str = "1 minute"
 ) -> StreamingQuery:
     """Append each campaign's view count and mean duration over overlapping windows."""
-    views = countable_views(spark, settings)
+    views = watermarked(countable_views(spark, settings, skip=["banner_id"]), settings)
     windows = views.groupBy("campaign_id", F.window("end_timestamp", length, every)).agg(*tally())
-    rows = windows.select(
-        "campaign_id",
-        F.col("window.start").alias("window_start"),
-        "total_count",
-        mean_duration().alias("avg_duration"),
-    )
-    return append_to_files(rows, settings)
+    return _append_windows(windows.withColumn("avg_duration", mean_duration()), _SLIDING, settings)
 
 
 def stream_sliding_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +47,7 @@ def stream_sliding_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_network_rollup(spark: SparkSession, settings: Settings, length: str = "10 minutes") -> StreamingQuery:
     """Count views per campaign and minute, and roll the closed minutes up per network in a second step."""
     networks = watch_campaign_csv(spark, settings.campaign_file, prepare=campaign_networks)
-    views = countable_views(spark, settings)
+    views = watermarked(countable_views(spark, settings, skip=_NOT_FOR_COUNTING), settings)
     minutes = views.groupBy("campaign_id", F.window("end_timestamp", "1 minute")).count()
     slots = (
         minutes.join(networks, "campaign_id")
@@ -55,7 +58,7 @@ def start_network_rollup(spark: SparkSession, settings: Settings, length: str =
             F.max("count").alias("peak_count"),
         )
     )
-    return append_to_files(slots.withColumn("window_start", F.col("window.start")).drop("window"), settings)
+    return _append_windows(slots, _ROLLUP, settings)
 
 
 def stream_network_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +75,7 @@ def start_top_campaigns(
     All counts of a window are released in the same micro-batch, so ranking that batch is enough.
     """
     counts = (
-        countable_views(spark, settings)
+        watermarked(countable_views(spark, settings, skip=_NOT_FOR_COUNTING), settings)
         .groupBy("campaign_id", F.window("end_timestamp", length))
         .agg(F.count("*").alias("view_count"))
         .select(F.col("window.start").alias("window_start"), "campaign_id", "view_count")
@@ -98,8 +101,9 @@ def stream_top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_banner_runs(spark: SparkSession, settings: Settings, gap: str = "60 seconds") -> StreamingQuery:
     """Append each run of a banner: views whose ends follow each other by no more than ``gap``."""
+    views = countable_views(spark, settings, skip=["start_timestamp"]).where(all_present("banner_id"))
     runs = (
-        countable_views(spark, settings, needs=["banner_id"])
+        watermarked(views, settings)
         .groupBy("campaign_id", "banner_id", F.session_window("end_timestamp", gap))
         .agg(
             F.min("end_timestamp").alias("first_end"),
@@ -122,7 +126,7 @@ def start_approx_view_counts(
     spark: SparkSession, settings: Settings, length: str = "10 minutes"
 ) -> StreamingQuery:
     """Append records and estimated distinct views per window. State is one sketch per open window."""
-    records = trusted_stream(spark, settings).where(is_countable())
+    records = trusted_stream(spark, settings, skip=_NOT_FOR_COUNTING).where(is_countable())
     # The sketch would skip the empty string, which is an id like any other, so it gets the ids' hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("view_id"), SKETCH_PRECISION)
     windows = (
@@ -130,7 +134,7 @@ def start_approx_view_counts(
         .groupBy("campaign_id", F.window("end_timestamp", length))
         .agg(F.count("*").alias("record_count"), F.hll_sketch_estimate(sketch).alias("estimated_views"))
     )
-    return append_to_files(windows.withColumn("window_start", F.col("window.start")).drop("window"), settings)
+    return _append_windows(windows, _ESTIMATES, settings)
 
 
 def stream_approx_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
