@@ -42,6 +42,25 @@ def test_a_failed_write_or_check_leaves_no_trace(spark, folder):
     assert rows_of(table.read()) == [(0,)]
 
 
+def test_a_step_that_an_object_store_moved_only_in_part_is_never_read(spark, folder, monkeypatch):
+    move = SharedPath.move_to
+
+    def move_one_file(source, target):
+        name = source.names("part-")[0]
+        move(source / name, target / name)
+        raise OSError("lost the connection")
+
+    monkeypatch.setattr(SharedPath, "moves_atomically", lambda path: False)
+    table = SnapshotTable(folder, "id long")
+    table.publish(spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(SharedPath, "move_to", move_one_file)
+        table.publish(spark.range(10, 20, numPartitions=2))
+    assert rows_of(table.read()) == rows_of(read_snapshot(spark, str(folder))) == [(0,)]
+    table.publish(spark.range(5, 6))
+    assert (table.steps(), rows_of(table.read())) == ([0, 2], [(5,)])
+
+
 def test_a_published_step_is_never_replaced(spark, folder):
     table = AppendTable(folder, "id long")
     table.publish(spark.range(1), step=4)

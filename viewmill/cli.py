@@ -26,6 +26,7 @@ logger = logging.getLogger("viewmill")
 
 STREAMS = {
     "report": report.start_report,
+    "recording": landing.start_recording,
     "landing": landing.start_landing,
     "bounded-dedup": landing.start_bounded_dedup,
     "sliding-report": windows.start_sliding_report,

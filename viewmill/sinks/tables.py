@@ -1,8 +1,8 @@
 """Parquet tables that change in atomic steps.
 
-Each step is written to a hidden folder and then renamed to ``step=<number>``. Readers never see half a
-step, a failed job leaves the table as it was, and a job that numbers its steps by its input can be run
-again without effect. Published steps are never changed or removed. A table has one writer at a time.
+Each step is written to a hidden folder, renamed to ``step=<number>`` and marked as complete. Readers never
+see half a step, a failed job leaves the table as it was, and a job that numbers its steps by its input can
+be run again without effect. Published steps are never changed or removed. A table has one writer at a time.
 """
 
 import logging
@@ -15,6 +15,8 @@ from viewmill.paths import SharedPath
 
 logger = logging.getLogger(__name__)
 
+_COMPLETE = "_COMPLETE"
+
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
     """The Parquet rows in the folders, of which there may be none, with columns in the schema's order."""
@@ -23,6 +25,24 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     return spark.read.schema(schema).options(**options).parquet(*folders).select(*schema.names)
 
 
+def _is_complete(table: SharedPath, step: int) -> bool:
+    return (table / f"step={step}/{_COMPLETE}").exists()
+
+
+def _newest_step(table: SharedPath) -> int | None:
+    return next((step for step in reversed(table.numbers("step")) if _is_complete(table, step)), None)
+
+
+def _move_and_mark(written: SharedPath, target: SharedPath) -> None:
+    """An object store moves files one by one, so there the mark must come last."""
+    if target.moves_atomically():
+        (written / _COMPLETE).write_text("")
+        written.move_to(target)
+    else:
+        written.move_to(target)
+        (target / _COMPLETE).write_text("")
+
+
 class _SteppedTable:
     def __init__(
         self,
@@ -36,12 +56,16 @@ class _SteppedTable:
         self._partition_by = list(partition_by)
         self._compression = compression
 
+    def has_step(self, step: int) -> bool:
+        return _is_complete(self.folder, step)
+
     def steps(self) -> list[int]:
         """The numbers of the published steps, ascending."""
-        return self.folder.numbers("step")
+        return [step for step in self.folder.numbers("step") if self.has_step(step)]
 
     def next_step(self) -> int:
-        return max(self.steps(), default=-1) + 1
+        """The number after every step that was begun."""
+        return max(self.folder.numbers("step"), default=-1) + 1
 
     def step_folder(self, step: int) -> SharedPath:
         return self.folder / f"step={step}"
@@ -61,7 +85,7 @@ class _SteppedTable:
             )
             if check:
                 check(read_folders(self.folder.spark, [f"{draft}/rows"], self.schema))
-            (draft / "rows").move_to(target)
+            _move_and_mark(draft / "rows", target)
         finally:
             draft.remove()
         logger.info("published %s", target)
@@ -79,7 +103,8 @@ class SnapshotTable(_SteppedTable):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.read_steps(self.steps()[-1:])
+        newest = _newest_step(self.folder)
+        return self.read_steps([] if newest is None else [newest])
 
 
 class AppendTable(_SteppedTable):
@@ -102,7 +127,7 @@ def store(rows: DataFrame, folder: SharedPath, **layout) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the snapshot table that a job has stored at ``path``, whatever its columns."""
-    steps = SharedPath(spark, path).numbers("step")
-    if not steps:
+    newest = _newest_step(SharedPath(spark, path))
+    if newest is None:
         raise FileNotFoundError(f"no table has been published in {path}")
-    return spark.read.parquet(f"{path}/step={steps[-1]}")
+    return spark.read.parquet(f"{path}/step={newest}")

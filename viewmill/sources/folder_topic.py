@@ -68,13 +68,16 @@ class FolderTopic:
             .drop("step")
         )
 
+    def _present_steps(self) -> set[int]:
+        return set(self.deliveries.folder.numbers("step"))
+
     def _first_start(self) -> dict:
         """The start position and the topic's extent when the job first ran, kept in its checkpoint."""
         saved = SharedPath(self._spark, self._settings.checkpoint_dir) / "first_start.json"
         if not saved.exists():
             first_start = {
                 "starting_offsets": self._settings.starting_offsets,
-                "oldest_step": min(self.deliveries.steps(), default=0),
+                "oldest_step": min(self._present_steps(), default=0),
                 "next_step": self.deliveries.next_step(),
             }
             saved.write_text(json.dumps(first_start))
@@ -91,7 +94,7 @@ class FolderTopic:
         return entries.agg(F.coalesce(F.max(step), F.lit(-1))).first()[0]
 
     def _check_for_loss(self, first_wanted: int) -> None:
-        present = set(self.deliveries.steps())
+        present = self._present_steps()
         unread = range(max(first_wanted, self._last_step_read() + 1), max(present, default=0))
         lost = [step for step in unread if step not in present]
         if not lost:
@@ -110,12 +113,15 @@ class RecordedTopic:
         self._settings = settings
 
     def read_stream(self) -> DataFrame:
-        path = self._settings.source_path.rstrip("/")
-        if not SharedPath(self._spark, path).exists():
-            raise FileNotFoundError(f"the recording {path} is missing")
+        recording = SharedPath(self._spark, self._settings.source_path)
+        if not recording.exists():
+            raise FileNotFoundError(f"the recording {recording} is missing")
+        path = str(recording)
+        if not recording.is_folder():
+            # The file source refuses the path of a single file, but takes a pattern that matches only it.
+            path = f"{path[:-1]}[{path[-1]}]"
         position = StartPosition.parse(self._settings.starting_offsets, self._settings.topic)
-        # The file source refuses the path of a single file, but takes a pattern that matches only it.
-        records = self._spark.readStream.schema(schemas.MESSAGE).parquet(f"{path[:-1]}[{path[-1]}]")
+        records = self._spark.readStream.schema(schemas.MESSAGE).parquet(path).select(*schemas.MESSAGE.names)
         return records.where(position.admits(is_new=F.lit(False)))
 
     def publish(self, messages: DataFrame) -> None:

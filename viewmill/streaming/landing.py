@@ -9,6 +9,7 @@ from viewmill.functions.clock import utc_date
 from viewmill.functions.measures import all_present, is_countable
 from viewmill.operators.dedup import thin_repeats
 from viewmill.settings import Settings
+from viewmill.sources.topic import open_topic
 from viewmill.streaming.inputs import decoded_stream, trusted_stream, watermarked
 from viewmill.streaming.replay import TimedReplay
 from viewmill.streaming.runtime import append_to_files
@@ -20,6 +21,11 @@ _LANDED = """
 """
 
 
+def start_recording(spark: SparkSession, settings: Settings) -> StreamingQuery:
+    """Append every broker record unchanged. The output is a recording that replays and checks can read."""
+    return append_to_files(open_topic(spark, settings).read_stream(), settings)
+
+
 def start_landing(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Land each record in ``destination=views`` or ``destination=quarantine``, by arrival date.
 

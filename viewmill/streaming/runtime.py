@@ -46,6 +46,13 @@ def counted(rows: DataFrame) -> DataFrame:
     return rows.observe(WRITTEN, F.count("*").alias("rows"))
 
 
+def _tuning(spark: SparkSession, settings: Settings) -> dict[str, object]:
+    """Options that change no result. Where the user has set one, that value stays."""
+    mounted = SharedPath(spark, settings.checkpoint_dir).is_local()
+    defaults = _STATE_OPTIONS | (_MOUNTED_CHECKPOINT_OPTIONS if mounted else {})
+    return {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, settings: Settings, options: Mapping | None = None
 ) -> StreamingQuery:
@@ -54,7 +61,7 @@ def start(
     A query copies the session's options as it starts, so the caller's session is left as it was.
     """
     options = {
-        **_STATE_OPTIONS,
+        **_tuning(spark, settings),
         "spark.sql.streaming.noDataMicroBatches.enabled": settings.flush_when_idle,
         # Counting costs one more lookup for every row of state that is written.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": settings.count_known_ids,
@@ -62,8 +69,6 @@ def start(
     }
     if settings.state_partitions:
         options["spark.sql.shuffle.partitions"] = settings.state_partitions
-    if SharedPath(spark, settings.checkpoint_dir).is_local():
-        options.update(_MOUNTED_CHECKPOINT_OPTIONS)
     if settings.run_once:
         writer = writer.trigger(availableNow=True)
     else:
@@ -89,7 +94,7 @@ def publish_batches(
     """Publish ``build(batch, batch_id)`` as one step of a table per micro-batch, exactly once."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if table.step_folder(batch_id).exists():
+        if table.has_step(batch_id):
             # Published just before a failure. The batch still has to run for its state to be saved.
             batch.write.format("noop").mode("append").save()
         else:
@@ -109,6 +114,8 @@ class RunningJob:
     def drain(self) -> None:
         """Wait until everything that is in the topic has been processed and committed."""
         self.query.processAllAvailable()
+        if not self.query.isActive:
+            raise RuntimeError("the job was stopped before it had caught up")
         self._log.catch_up(self.query)
 
     def wait(self, stop_request: Event) -> None:

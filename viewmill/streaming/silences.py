@@ -35,16 +35,22 @@ def _last_signs(step: DataFrame) -> DataFrame:
 def _active_spans(signs: DataFrame, seconds: int) -> DataFrame:
     """Each campaign's first and last sign per period of ``seconds``; no silence fits inside one."""
     return signs.groupBy("campaign_id", period_no("seen_at", seconds).alias("period")).agg(
-        F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen")
+        F.min("seen_at").alias("first_seen"),
+        F.max("seen_at").alias("last_seen"),
+        F.max("judged_until").alias("judged_until"),
     )
 
 
 def _alert_step(spans: DataFrame, seconds: int) -> DataFrame:
     now = spans.agg(F.max(F.unix_micros("last_seen"))).first()[0]
-    gaps = spans.select(
+    campaign = Window.partitionBy("campaign_id")
+    # A lagging topic partition brings signs from a time that earlier batches have judged already.
+    is_stale = F.coalesce(F.col("last_seen") < F.max("judged_until").over(campaign), F.lit(False))
+    current = spans.withColumn("is_stale", is_stale).where(~F.col("is_stale"))
+    gaps = current.select(
         "campaign_id",
         F.col("last_seen").alias("silent_since"),
-        F.lead("first_seen").over(Window.partitionBy("campaign_id").orderBy("period")).alias("resumed_at"),
+        F.lead("first_seen").over(campaign.orderBy("period")).alias("resumed_at"),
     )
     micros = F.coalesce(F.unix_micros("resumed_at"), F.lit(now)) - F.unix_micros("silent_since")
     flagged = gaps.withColumn("is_alert", micros > seconds * 1_000_000)
@@ -64,11 +70,12 @@ def start_silence_alerts(
     table = _alert_table(spark, settings.output_dir)
 
     def update_alerts(batch: DataFrame, batch_id: int) -> None:
-        if table.step_folder(batch_id).exists():
+        if table.has_step(batch_id):
             return
-        earlier = _last_signs(table.read_previous(batch_id))
-        carried = earlier.select("campaign_id", F.col("silent_since").alias("seen_at"))
-        spans = _active_spans(batch.unionByName(carried), seconds).persist()
+        carried = _last_signs(table.read_previous(batch_id)).select(
+            "campaign_id", *(F.col("silent_since").alias(name) for name in ("seen_at", "judged_until"))
+        )
+        spans = _active_spans(batch.unionByName(carried, allowMissingColumns=True), seconds).persist()
         try:
             table.publish(_alert_step(spans, seconds), batch_id)
         finally:
@@ -80,8 +87,9 @@ def start_silence_alerts(
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The alerts as they stand. Open ones have no resumed_at."""
     table = _alert_table(spark, path)
-    closed = table.read().where(all_present("resumed_at"))
-    still_open = _last_signs(table.read_previous(table.next_step())).where("is_alert")
+    steps = table.steps()
+    closed = table.read_steps(steps).where(all_present("resumed_at"))
+    still_open = _last_signs(table.read_steps(steps[-1:])).where("is_alert")
     return closed.unionByName(still_open).drop("is_alert")
 
 
