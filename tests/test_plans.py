@@ -41,7 +41,7 @@ def test_the_report_aggregates_before_each_shuffle_of_views_and_joins_last(spark
         r"Exchange hashpartitioning\(campaign_id#\d+, window",
         "partial_count",
         r"Exchange hashpartitioning\(view_id",
-        "partial_min",
+        "partial_max",
     ]
     assert re.search(".*".join(from_top_down), plan, re.DOTALL)
 

@@ -6,19 +6,36 @@ each task before it shuffles.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, TimestampType
 
 ARCHIVE_ORDER = ("received_at", "start_timestamp", "end_timestamp", "banner_id", "campaign_id")
 TOPIC_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
 
 
+def _mirrored(value: Column, data_type: DataType) -> Column:
+    """Reverses the order of integers or instants without overflow. Applied twice, it gives the value back."""
+    if isinstance(data_type, TimestampType):
+        return F.timestamp_micros(F.bitwise_not(F.unix_micros(value)))
+    if isinstance(data_type, IntegralType):
+        return F.bitwise_not(value)
+    raise TypeError(f"rows can be ordered by integers and instants, not by {data_type.simpleString()}")
+
+
 def keep_first(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row that comes first by ``order``, ascending with nulls last."""
-    ranking = [part for name in order for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
-    carried = [name for name in rows.columns if name != key and name not in order]
-    firsts = rows.groupBy(key).agg(F.min(F.struct(*ranking, *carried)).alias("first"))
-    return firsts.select(*(name if name == key else f"first.{name}" for name in rows.columns))
+    """Per key, the whole row that comes first by ``order``, ascending with nulls last.
+
+    In a struct, null is the least value. So the row wanted is the greatest once its values are mirrored,
+    and no flags for nulls have to be sorted and shuffled along.
+    """
+
+    def mirror(value: Column, name: str) -> Column:
+        return (_mirrored(value, rows.schema[name].dataType) if name in order else value).alias(name)
+
+    names = [*order, *(name for name in rows.columns if name != key and name not in order)]
+    firsts = rows.groupBy(key).agg(F.max(F.struct(*(mirror(F.col(name), name) for name in names))).alias("first"))
+    return firsts.select(*(key if name == key else mirror(F.col("first")[name], name) for name in rows.columns))
 
 
 def first_received(view_log: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """The campaign list as it stands: loading it, merging it into a table and checking it against the views."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from viewmill import schemas
 from viewmill.functions.measures import all_present
 from viewmill.operators.campaign_list import final_entries, newest_file
-from viewmill.operators.dedup import keep_first
 from viewmill.paths import SharedPath
 from viewmill.scratch import new_folder, output_folder
 from viewmill.sinks.tables import SnapshotTable
@@ -28,6 +27,13 @@ def campaign_table(folder: SharedPath) -> SnapshotTable:
     return SnapshotTable(folder, StructType(list(schemas.CAMPAIGN)).add("outcome", StringType()))
 
 
+def one_entry_each(campaigns: DataFrame) -> DataFrame:
+    """Each listed campaign's first entry by network and name, nulls last."""
+    preferred = Window.partitionBy("campaign_id").orderBy(*map(F.asc_nulls_last, ("network_id", "campaign_name")))
+    numbered = campaigns.where(all_present("campaign_id")).withColumn("entry_no", F.row_number().over(preferred))
+    return numbered.where(F.col("entry_no") == 1).drop("entry_no")
+
+
 def merge_campaigns(stored: DataFrame, source: DataFrame) -> DataFrame:
     """Let the source's entries replace or join the stored ones. Both have one row per campaign."""
     entry = F.struct("network_id", "campaign_name")
@@ -48,9 +54,7 @@ def campaign_upsert(spark: SparkSession, data_dir: str, table_dir: str | None =
     """Merge the newest campaign file into the stored campaign table, which starts as the archive's list."""
     table = campaign_table(output_folder(spark, table_dir, "campaigns"))
     if not table.steps():
-        listed = read_campaigns(spark, data_dir).where(all_present("campaign_id"))
-        initial = keep_first(listed, "campaign_id", ["network_id", "campaign_name"])
-        table.publish(initial.withColumn("outcome", F.lit("inserted")))
+        table.publish(one_entry_each(read_campaigns(spark, data_dir)).withColumn("outcome", F.lit("inserted")))
     merged = merge_campaigns(table.read(), final_entries(newest_file(read_campaign_files(spark, data_dir))))
     table.publish(merged)
     return table.read().select(*merged.columns)
