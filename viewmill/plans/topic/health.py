@@ -64,8 +64,8 @@ def measure_partition_load(messages: DataFrame) -> DataFrame:
         F.max(size).alias("largest_value_bytes"),
     )
     partitions = messages.agg(F.count_distinct("msg_partition")).scalar()
-    share = F.col("record_count") / F.sum("record_count").over(Window.partitionBy("minute_start"))
-    return minutes.withColumn("load_ratio", share * partitions)
+    even_share = F.sum("record_count").over(Window.partitionBy("minute_start")) / partitions
+    return minutes.withColumn("load_ratio", F.col("record_count") / even_share)
 
 
 def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:

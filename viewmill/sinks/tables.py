@@ -12,19 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from viewmill.paths import SharedPath
+from viewmill.sinks.files import read_folders
 
 logger = logging.getLogger(__name__)
 
 _COMPLETE = "_COMPLETE"
 
 
-def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
-    """The Parquet rows in the folders, of which there may be none, with columns in the schema's order."""
-    if not folders:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).options(**options).parquet(*folders).select(*schema.names)
-
-
 def _is_complete(table: SharedPath, step: int) -> bool:
     return (table / f"step={step}/{_COMPLETE}").exists()
 

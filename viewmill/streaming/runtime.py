@@ -1,6 +1,7 @@
 """What all streaming jobs share: how they start, store their output and are watched."""
 
 import logging
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -39,6 +40,7 @@ _MOUNTED_CHECKPOINT_OPTIONS = {
 }
 
 _POLL_SECONDS = 2
+_STOP_GRACE_SECONDS = 5
 
 
 def counted(rows: DataFrame) -> DataFrame:
@@ -123,7 +125,15 @@ class RunningJob:
         while not stop_request.is_set() and not self.query.awaitTermination(_POLL_SECONDS):
             self._log.catch_up(self.query)
 
+    def _is_busy(self) -> bool:
+        status = self.query.status
+        return status["isTriggerActive"] and status["isDataAvailable"]
+
     def stop(self) -> None:
+        """Stop between two micro-batches if such a moment comes soon, and else in the middle of one."""
+        deadline = time.monotonic() + _STOP_GRACE_SECONDS
+        while self._is_busy() and time.monotonic() < deadline:
+            time.sleep(0.01)
         self.query.stop()
         self._log.catch_up(self.query)
 

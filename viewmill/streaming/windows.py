@@ -9,6 +9,7 @@ from viewmill.functions.measures import SKETCH_PRECISION, all_present, is_counta
 from viewmill.operators.campaign_list import campaign_networks
 from viewmill.paths import SharedPath
 from viewmill.settings import Settings
+from viewmill.sinks.files import one_file_per
 from viewmill.sinks.tables import AppendTable
 from viewmill.sources.campaign_csv import watch_campaign_csv
 from viewmill.streaming.inputs import countable_views, trusted_stream, watermarked
@@ -27,7 +28,7 @@ _NOT_FOR_COUNTING = ("start_timestamp", "banner_id")
 def _append_windows(windows: DataFrame, schema: str, settings: Settings) -> StreamingQuery:
     """Append each closed window's rows in one file, instead of one per partition of the state."""
     rows = windows.withColumn("window_start", F.col("window.start")).select(StructType.fromDDL(schema).names)
-    return append_to_files(rows.repartition("window_start"), settings)
+    return append_to_files(one_file_per(rows, "window_start"), settings)
 
 
 def start_sliding_report(
