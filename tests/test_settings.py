@@ -82,5 +82,5 @@ def test_durations(text, seconds):
 def test_start_positions():
     assert StartPosition.parse("Latest", "views") == StartPosition(LATEST)
     assert StartPosition.parse("earliest", "views") == StartPosition(EARLIEST)
-    offsets = '{"views": {"0": 5000000000, "3": -1}}'
-    assert StartPosition.parse(offsets, "views") == StartPosition(EARLIEST, {0: 5_000_000_000, 3: LATEST})
+    offsets = '{"views": {"0": 5000000000, "-3": -1}}'
+    assert StartPosition.parse(offsets, "views") == StartPosition(EARLIEST, {0: 5_000_000_000, -3: LATEST})

@@ -33,7 +33,8 @@ class StartPosition:
         if not isinstance(topics, dict) or list(topics) != [topic] or not isinstance(topics[topic], dict):
             raise ValueError(f"expected offsets by partition for the topic {topic!r} alone, got {text!r}")
         for partition, offset in topics[topic].items():
-            if not partition.isdecimal() or type(offset) is not int or not EARLIEST <= offset < 2**63:
+            is_offset = type(offset) is int and EARLIEST <= offset < 2**63
+            if not (partition.removeprefix("-").isdecimal() and is_offset):
                 raise ValueError(f"{partition!r}: {offset!r} is not a partition number with an offset")
         return cls(EARLIEST, {int(partition): offset for partition, offset in topics[topic].items()})
 
