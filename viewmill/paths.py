@@ -29,6 +29,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self._text}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, for clients that don't know Hadoop's default file system."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def parent(self) -> SharedPath:
         return SharedPath(self.spark, self._path.getParent().toString())
 
