@@ -3,16 +3,37 @@
 Results are digests that are cheap to store and to compare between runs. The operators give the full outputs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.llm.bpe import Vocabulary, encode_texts
+from viewmill.llm.capture_index import find_captures, write_index
 from viewmill.llm.language import identify_language, train_language_model
+from viewmill.llm.neighbours import build_index, search
 from viewmill.llm.packing import first_line_bytes, pack_examples
+from viewmill.llm.pii.detection import find_personal_data, train_span_classifier
+from viewmill.llm.pii.spans import BASE_KINDS
+from viewmill.llm.quality import BASE_RULES, judge_quality
 from viewmill.llm.repeats import remove_repeats
+from viewmill.llm.sharding import assign_shards, regular_layout, shard_of
 from viewmill.llm.simhash import near_duplicate_groups
-from viewmill.llm.tables import BYTE_RANKS, WORD_TOKENIZER, read_documents, tokenizer_file
+from viewmill.llm.tables import (
+    BYTE_RANKS,
+    WORD_TOKENIZER,
+    read_documents,
+    read_spread,
+    read_table,
+    store,
+    tokenizer_file,
+)
+from viewmill.llm.warc import read_captures, write_archives
 from viewmill.llm.words import ID_TYPE
+from viewmill.scratch import output_folder
+
+SHARDS = 24
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -35,6 +56,20 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every document through the cascade of quality rules, and report its main measures beside the verdict."""
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(read_documents(spark, data_dir), report=measures)
+    base_failed = reduce(or_, (rule.rejects(*map(F.col, rule.measures)) for rule in BASE_RULES))
+    return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
+
+
+def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the 20 nearest of each one whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document by byte-level BPE, decode it again, and give the digests of both."""
     vocabulary = Vocabulary.load(tokenizer_file(BYTE_RANKS, tokenizer_dir))
@@ -58,3 +93,45 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the least id that it reaches in steps of two bits."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every document by its id on one of 24 shards in three regions, and tell where a 25th would put it."""
+    content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    size, checksum = F.length(content).cast("long") + 8, F.crc32(content)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
+    grown = shard_of(F.col("doc_id"), regular_layout(SHARDS + 1))
+    return assign_shards(store(docs), regular_layout(SHARDS)).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard")
+    )
+
+
+def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write all pages to WARC archives with a capture index, then find each through the index and read it back."""
+    pages = read_spread(spark, data_dir, "pages", "page_id")
+    root = output_folder(spark, archive_dir, "web-archive")
+    archives, index = str(root / "archives"), str(root / "index")
+    write_index(write_archives(pages, archives), index)
+    records = read_captures(find_captures(pages, index, match="page"), archives)
+    size = F.length("payload").cast("long").alias("payload_bytes")
+    return records.select("page_id", size, "payload_digest", "record_type", "refers_to")
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def _count_of(kind: str, spans: Column) -> Column:
+    return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+
+def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spans of personal data in every document, and count those that the fixed patterns find."""
+    docs = read_documents(spark, data_dir)
+    base = F.filter("spans", lambda span: span.is_base)
+    return find_personal_data(docs, train_span_classifier(docs)).select(
+        "doc_id",
+        *(_count_of(kind, base) for kind in BASE_KINDS),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
