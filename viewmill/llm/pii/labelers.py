@@ -16,8 +16,8 @@ _USUAL_FORMS = {
 
 # Dates, times, decimal numbers, UUIDs, web addresses and words joined into a name for a file or page.
 _HARMLESS_FORM = re.compile(
-    r"[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{1,4}|[0-9]{1,2}:[0-9]{2}.*|[0-9]+\.[0-9]+"
-    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?:https?:)?//.*|(?:(?:[a-z]+|[0-9]+)[_-]){2,}[a-z0-9]+"
+    r"(?:[0-9]{1,2}|[0-9]{4})([./-])[0-9]{1,2}\1[0-9]{1,4}|[0-9]{1,2}:[0-9]{2}.*|[0-9]+\.[0-9]+"
+    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?:https?:)?//.*|[a-z]+(?:[_-](?:[a-z]+|[0-9]+)){2,}"
 )
 
 # Common given names and surnames in English, French, German and Spanish.
