@@ -29,6 +29,17 @@ FIELD_CASES = [
     ("end_timestamp", "2025-03-17", at(0)),
     ("end_timestamp", "2025-02-30T00:00:00", None),
     ("end_timestamp", int(at(30).timestamp()), at(30)),
+    ("end_timestamp", "2025-03-17 00:00:30", at(30)),
+    ("end_timestamp", "2025-03-17T01:30+0130", at(0)),
+    ("end_timestamp", "00:00:30", None),
+    ("end_timestamp", "T00:00:30", None),
+    ("end_timestamp", "123456", None),
+    ("end_timestamp", "now", None),
+    ("end_timestamp", 1_742_169_600_000_000, None),
+    ("start_timestamp", -(2**63), None),
+    ("start_timestamp", 10**30, None),
+    ("view_id", 1_742_169_600_000_000, "1742169600000000"),
+    ("view_id", 'end_timestamp": 1742169600000000', 'end_timestamp": 1742169600000000'),
     ("banner_id", -(2**31), -(2**31)),
     ("banner_id", {"campaign_id": 7}, None),
     ("banner_id", [1], None),
@@ -61,9 +72,10 @@ def test_order_spacing_and_other_fields_do_not_matter(spark):
     assert decode(spark, [json.dumps(fields, indent=2, sort_keys=True).encode()]) == [USUAL]
 
 
-def test_a_message_that_is_no_view_gives_a_row_without_id_or_campaign(spark):
-    decoded = decode(spark, NOT_VIEWS)
-    assert [(view["view_id"], view["campaign_id"]) for view in decoded] == [(None, None)] * len(NOT_VIEWS)
+def test_a_message_that_is_no_view_gives_a_row_of_nulls(spark):
+    nulls = dict.fromkeys(schemas.VIEW.names)
+    expected = [nulls | {"end_timestamp": at(32_400)} if b"T09:00" in (value or b"") else nulls for value in NOT_VIEWS]
+    assert decode(spark, NOT_VIEWS) == expected
 
 
 def test_the_sender_zone_applies_only_to_times_without_one(spark):
@@ -89,9 +101,12 @@ def test_published_messages_decode_to_the_archive(spark, data_dir):
 
 def test_text_after_an_object_is_not_an_object(spark):
     usual = changed()
-    values = [usual, usual + b" \n", usual + b" x", usual + usual, usual + b"," + usual, usual[:-1]]
+    endings = [b" x", usual, b"," + usual, b"] junk", b',{"seal": ""}] junk']
+    values = [usual, usual + b" \n", changed(end_timestamp="00:00:30"), usual[:-1], *(usual + end for end in endings)]
     judged = judge_messages(messages(spark, values), frame(spark, [(1, 10, "Spring")], schemas.CAMPAIGN))
-    assert [reason for _, reason in rows_of(judged.select("msg_offset", "reason"))] == [None] * 2 + ["not_object"] * 4
+    reasons = [reason for _, reason in rows_of(judged.select("msg_offset", "reason"))]
+    assert reasons == [None, None, "no_end"] + ["not_object"] * 6
+    assert count_payload_fields(messages(spark, values[3:])).count() == 0
 
 
 def test_the_census_counts_a_repeated_name_once_and_tells_quoted_numbers_from_numbers(spark):
@@ -103,6 +118,7 @@ def test_the_census_counts_a_repeated_name_once_and_tells_quoted_numbers_from_nu
 def test_salvage_recovers_slips_but_guesses_nothing(spark):
     shouted = json.dumps({name.upper(): value for name, value in json.loads(changed()).items()}).encode()
     recoverable = [changed(campaign_id="10"), changed(campaign_id=10.0), shouted, b"[{}, " + changed() + b"]"]
+    recoverable.append(changed().replace(b'"', b"'"))
     others = [changed(), changed(campaign_id=10.5), changed(campaign_id=2**31), changed(end_timestamp="soon"), b"[1]"]
     found = rows_of(salvage(messages(spark, recoverable + others)).drop("msg_partition"))
-    assert found == [(offset, element_no, *USUAL.values()) for offset, element_no in enumerate([1, 1, 1, 2])]
+    assert found == [(offset, element_no, *USUAL.values()) for offset, element_no in enumerate([1, 1, 1, 2, 1])]

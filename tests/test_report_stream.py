@@ -54,6 +54,13 @@ def test_late_views_repeats_and_a_restart(spark, deployment):
     ]
 
 
+def test_a_bare_time_or_an_overflowing_number_makes_no_view_late(deployment):
+    ends = [b'"00:00:30"', b"1742169600000000"]
+    broken = [b'{"view_id": %b, "campaign_id": 10, "end_timestamp": %b}' % (end, end) for end in ends]
+    deployment.run(TRACE[0] + broken, *TRACE[1:])
+    assert deployment.report() == TRACE_REPORT
+
+
 def test_the_store_is_gzip_parquet_by_network_and_minute_with_its_checkpoint_inside(deployment):
     deployment.list_campaigns("1,10,Spring", "1,20,Summer", ",20,No network")
     deployment.configure(flush_when_idle=True)

@@ -11,6 +11,15 @@ from viewmill.functions.clock import iso_text
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# ISO 8601 only. Spark's default would also take a bare time, and give it the date on which the job runs.
+_ISO_TIMES = {
+    "timestampFormat": "yyyy-MM-dd['T'HH:mm[:ss][.SSSSSSSSS]][ HH:mm[:ss][.SSSSSSSSS]][XXX][X]",
+    "enableDateTimeParsingFallback": "false",
+}
+
+# A time of 13 digits or more is no count of seconds. Spark would let it overflow into some other instant.
+_OVERLONG_TIME = r'(_timestamp"\s*+:\s*+)-?[1-9][0-9]{12,}+(?![.eE])'
+
 # A JSON string, with everything after its opening quote as group 1. It may be cut off.
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
@@ -32,7 +41,8 @@ def parse_view(text: Column, zone: str = "UTC", skip: Collection[str] = ()) -> C
     An unusable value makes its own field null. Text that is no JSON object makes all fields null.
     """
     fields = StructType([field for field in schemas.VIEW if field.name not in skip])
-    return F.from_json(text, fields, {**_STANDARD_JSON, "timeZone": zone})
+    text = F.regexp_replace(text, _OVERLONG_TIME, "$1null")
+    return F.from_json(text, fields, {**_STANDARD_JSON, **_ISO_TIMES, "timeZone": zone})
 
 
 def format_view() -> Column:
@@ -52,23 +62,28 @@ def _using(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _object_list(text: Column) -> Column:
-    return F.from_json(text, "array<map<string,string>>", _STANDARD_JSON)
+def _object_list(text: Column, options: dict[str, str]) -> Column:
+    return F.from_json(text, "array<map<string,string>>", options)
 
 
-def _whole_object(text: Column) -> Column:
+def _whole_object(text: Column, options: dict[str, str] = _STANDARD_JSON) -> Column:
     """The top-level fields as a map to their text, or null unless the text is one JSON object and no more.
 
-    ``from_json`` stops after the first value. In brackets, anything that follows is an error or a second
-    element.
+    ``from_json`` stops after the first value. So the text is put in a list before a seal, which the parser reaches
+    as the second element only if nothing follows the object. No text can hold its own seal, which is its digest.
     """
-    values = _object_list(F.concat(F.lit("["), text, F.lit("]")))
-    return _using(values, lambda found: F.when(F.size(found) == 1, F.get(found, 0)))
+    seal = F.md5(text)
+    values = _object_list(F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]')), options)
+    return _using(values, lambda found: F.when(F.get(found, 1)["seal"] == seal, F.get(found, 0)))
 
 
 def json_objects(text: Column) -> Column:
-    """The objects in a JSON array of objects, or a lone object, each as a map of its fields to their text."""
-    return F.when(text.rlike(r"\A\s*\["), _object_list(text)).otherwise(F.array(_whole_object(text)))
+    """The objects in a JSON array of objects, or a lone object, each as a map of its fields to their text.
+
+    Strings may be in single quotes too.
+    """
+    options = _STANDARD_JSON | {"allowSingleQuotes": "true"}
+    return F.when(text.rlike(r"\A\s*\["), _object_list(text, options)).otherwise(F.array(_whole_object(text, options)))
 
 
 def is_json_object(text: Column) -> Column:

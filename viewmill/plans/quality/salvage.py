@@ -28,8 +28,8 @@ def _instant(text: Column) -> Column:
 def salvage(messages: DataFrame) -> DataFrame:
     """The countable views that a lenient reading finds in messages in which the strict one finds none.
 
-    Names may be in any case, whole numbers may be quoted or end in ``.0``, and a message may be an array
-    of objects, which element_no counts from 1. Missing values are never guessed.
+    Names may be in any case, strings in single quotes, and whole numbers quoted or ending in ``.0``. A message
+    may be an array of objects, which element_no counts from 1. Missing values are never guessed.
     """
     position = ["msg_partition", "msg_offset"]
     records = decode_messages(messages, [*position, "msg_value"], skip=["start_timestamp", "banner_id"])
