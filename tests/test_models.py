@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import archive_views, assert_same_rows, frame, record, rows_of, run_sql
 from viewmill import jobs, schemas
+from viewmill.plans.models import rhythms
 from viewmill.plans.models.effects import PENALTY, fit_effects
 from viewmill.plans.models.forecast import FIRST_FORECAST_DAY, forecast_hours
 from viewmill.plans.models.long_views import TRAIN_BEFORE, score_long_views
@@ -75,6 +76,12 @@ def test_campaigns_with_one_and_the_same_rhythm_form_one_group(spark, campaigns)
     assert found == [(campaign_id, 20, 1, 0.0) for campaign_id in range(campaigns)]
 
 
+def test_groups_that_have_not_settled_are_refused(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(rhythms, "_MOST_PASSES", 1)
+    with pytest.raises(RuntimeError, match="still changing"):
+        jobs.campaign_daypart_clusters(spark, odd_dir)
+
+
 def networked_views(data_dir: str) -> pandas.DataFrame:
     statement = "WITH ${views}, ${networks} FROM views JOIN networks USING (campaign_id) WHERE end_timestamp NOT NULL"
     views = run_sql(data_dir, expand(statement)).to_pandas()
@@ -97,6 +104,15 @@ def test_the_forecast_beats_a_flat_one(spark, sample_dir):
     assert (found.forecast_views - found.actual_views).abs().sum() <= 0.8 * (flat - found.actual_views).abs().sum()
 
 
+def test_days_without_views_count_as_zero_and_age_has_no_limit(spark):
+    days_ago = {10: [3], 20: [1, 2, 3, 4, 5, 6, 7, 8, 9], 30: [20_000]}
+    rows = [record("a", 0, -86_400 * day, campaign) for campaign, days in days_ago.items() for day in days] * 100
+    campaigns = frame(spark, [(campaign, campaign, None) for campaign in days_ago], schemas.CAMPAIGN)
+    found = forecast_hours(frame(spark, rows, schemas.ARCHIVED_VIEW), campaigns, date(2025, 3, 17), 1)
+    # For a Monday, Sunday weighs 1, Saturday 0.5 ** (1 / 5), and Friday, a working day, 2 * 0.5 ** (2 / 5).
+    assert rows_of(found.groupBy("network_id").max("forecast_views")) == [(10, 44.761), (20, 100.0), (30, 0.0)]
+
+
 def test_the_forecast_ignores_views_that_were_not_known_yet(spark, odd_dir):
     views, campaigns = read_views(spark, odd_dir), read_campaigns(spark, odd_dir)
     known = views.where("greatest(end_timestamp, received_at) < timestamp '2025-03-15 00:00:00Z'")

@@ -18,21 +18,30 @@ HALF_LIFE_DAYS = 5
 # A weekend day counts this many times as much towards a weekend, and a working day towards a working day.
 LIKE_DAY_WEIGHT = 2.0
 
-# Days older than this all weigh the same, so that no weight falls to zero.
-_OLDEST_AGE_DAYS = 365
+_WEEKLY_DECAY = 0.5 ** (7 / HALF_LIFE_DAYS)
 
 
-def _weight(past_day: str, target_day: str) -> Column:
-    age = F.least(F.date_diff(target_day, past_day), F.lit(_OLDEST_AGE_DAYS))
-    alike = (F.weekday(past_day) >= 5) == (F.weekday(target_day) >= 5)
+def _weight(past_day: Column, newest_day: date) -> Column:
+    """How much a past day counts towards the day in the column ``target``."""
+    alike = (F.weekday(past_day) >= 5) == (F.weekday("target") >= 5)
+    age = F.date_diff(F.lit(newest_day), past_day)
     return F.pow(0.5, age / HALF_LIFE_DAYS) * F.when(alike, LIKE_DAY_WEIGHT).otherwise(1.0)
 
 
+def _total_weight(oldest_day: Column, newest_day: date) -> Column:
+    """The weight of all days between the two, with or without views: one geometric series per weekday."""
+    total = F.lit(0.0)
+    for day in (F.lit(newest_day - timedelta(days=age)) for age in range(7)):
+        weeks = F.floor(F.date_diff(day, oldest_day) / 7) + 1
+        total += _weight(day, newest_day) * (1 - F.pow(_WEEKLY_DECAY, weeks)) / (1 - _WEEKLY_DECAY)
+    return total
+
+
 def forecast_hours(views: DataFrame, campaigns: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Forecast each hour as a weighted mean of the same hour on the network's earlier days.
+    """Forecast each hour as a weighted mean of the same hour on every day since the network's first view.
 
-    Recent days and days of the same kind weigh more. Only views that had ended and arrived before
-    ``first_day`` are used; all views count towards actual_views.
+    Recent days and days of the same kind weigh more, and a day without views counts as zero. Only views that had
+    ended and arrived before ``first_day`` are used; all views count towards actual_views.
     """
     known = F.greatest("end_timestamp", "received_at") < datetime.combine(first_day, time(), UTC)
     hours = materialize(
@@ -41,7 +50,7 @@ def forecast_hours(views: DataFrame, campaigns: DataFrame, first_day: date, days
         .agg(F.count_if(known).alias("known_views"), F.count("*").alias("actual_views"))
     )
     targets = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)))
-    weight = _weight("day", "target")
+    newest_day = first_day - timedelta(days=1)
     past_views = F.zeroifnull(F.try_element_at("by_hour", "hour"))
     forecasts = (
         hours.where(F.col("known_views") > 0)
@@ -50,7 +59,8 @@ def forecast_hours(views: DataFrame, campaigns: DataFrame, first_day: date, days
         .withColumn("target", F.explode(targets))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .groupBy("network_id", "target", "hour")
-        .agg(F.round(F.sum(weight * past_views) / F.sum(weight), 3).alias("forecast_views"))
+        .agg(F.sum(_weight(F.col("day"), newest_day) * past_views).alias("weighted"), F.min("day").alias("oldest_day"))
+        .withColumn("forecast_views", F.round(F.col("weighted") / _total_weight(F.col("oldest_day"), newest_day), 3))
         .withColumnRenamed("target", "day")
     )
     return forecasts.join(hours, ["network_id", "day", "hour"], "left").select(

@@ -16,6 +16,9 @@ LEAST_VIEWS = 20
 _SEEDS = (1, 2)
 _PROFILES_PER_TASK = 100_000
 
+# Every pass lowers the cost, so a fit ends long before this. One that doesn't is refused, never used as it is.
+_MOST_PASSES = 100_000
+
 
 def _learn_centres(profiles: DataFrame, campaigns: int, groups: int) -> list[list[float]]:
     """The best of several k-means fits, each run until no campaign changes its group."""
@@ -28,9 +31,12 @@ def _learn_centres(profiles: DataFrame, campaigns: int, groups: int) -> list[lis
     )
     try:
         # The block solver fails if there are fewer distinct profiles than groups.
-        fits = [KMeans(k=groups, seed=seed, tol=1e-9, maxIter=300, solver="row").fit(features) for seed in _SEEDS]
+        k_means = KMeans(k=groups, tol=1e-9, maxIter=_MOST_PASSES, solver="row")
+        fits = [k_means.setSeed(seed).fit(features) for seed in _SEEDS]
     finally:
         features.unpersist()
+    if any(fit.summary.numIter >= _MOST_PASSES for fit in fits):
+        raise RuntimeError(f"the groups were still changing after {_MOST_PASSES} passes")
     best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 9))
     centres = [centre.round(12).tolist() for centre in best.clusterCenters()]
     return sorted(centres, key=lambda centre: (centre.index(max(centre)), centre))
