@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import StreamingQueryException
 
-from tests.support import HEADER, plan_of, rows_of
+from tests.support import HEADER, payload, rows_of
 from viewmill import jobs
-from viewmill.sources.campaign_csv import read_campaign_csv, watch_campaign_csv
+from viewmill.operators.joins import BROADCAST_LIMIT_BYTES
+from viewmill.sources.campaign_csv import read_campaign_csv
 
 # Made-up lines with the mistakes of a hand-kept file, and the row that each gives.
 LINES = {
@@ -13,6 +16,7 @@ LINES = {
     "4,40,Name,extra": (4, 40, "Name"),
     "5,99999999999,Large": (5, None, "Large"),
     "n/a,60,春": (None, 60, "春"),
+    "\t": (None, None, None),
 }
 
 
@@ -23,9 +27,20 @@ def file(tmp_path):
     return path
 
 
-@pytest.mark.parametrize("read", [read_campaign_csv, watch_campaign_csv])
-def test_a_bad_field_is_null_and_blank_lines_are_skipped(spark, file, read):
-    assert rows_of(read(spark, str(file))) == list(LINES.values())
+def test_a_bad_field_is_null_and_blank_lines_are_skipped(spark, file):
+    assert rows_of(read_campaign_csv(spark, str(file))) == list(LINES.values())
+
+
+@pytest.mark.parametrize(
+    "text, row",
+    [
+        ('\ufeff"Campaign_Name",note,CAMPAIGN_ID,network_id\n"a, \\"b\\"","x,y",10,1', (1, 10, 'a, "b"')),
+        ("campaign_id,network_id\n10,1,Unnamed", (1, 10, None)),
+    ],
+)
+def test_columns_are_found_by_their_names(spark, file, text, row):
+    file.write_text(text, encoding="utf-8")
+    assert rows_of(read_campaign_csv(spark, str(file))) == [row]
 
 
 def test_types_can_be_inferred_from_a_clean_file(spark, file):
@@ -33,14 +48,13 @@ def test_types_can_be_inferred_from_a_clean_file(spark, file):
     assert read_campaign_csv(spark, str(file), infer_types=True).dtypes == read_campaign_csv(spark, str(file)).dtypes
 
 
-@pytest.mark.parametrize("read", [read_campaign_csv, watch_campaign_csv])
-def test_a_missing_or_empty_file_is_named_in_the_error(spark, tmp_path, read):
+def test_a_missing_or_empty_file_is_named_in_the_error(spark, tmp_path):
     path = tmp_path / "list.csv"
     with pytest.raises(FileNotFoundError, match="list.csv is missing"):
-        read(spark, str(path))
+        read_campaign_csv(spark, str(path))
     path.touch()
     with pytest.raises(ValueError, match="list.csv is empty"):
-        read(spark, str(path))
+        read_campaign_csv(spark, str(path))
 
 
 def test_loading_fails_if_no_file_was_ever_saved(spark, empty_dir):
@@ -48,15 +62,22 @@ def test_loading_fails_if_no_file_was_ever_saved(spark, empty_dir):
         jobs.load_campaign_csv(spark, empty_dir)
 
 
-def test_a_file_over_the_limit_is_joined_without_a_broadcast(spark, file):
-    views = spark.range(100).withColumnRenamed("id", "campaign_id")
-    joined = views.join(watch_campaign_csv(spark, str(file), limit_bytes=10), "campaign_id")
-    assert "Broadcast" not in plan_of(joined)
-    assert joined.count() == 5
-
-
-def test_a_broadcast_file_may_not_outgrow_the_limit(spark, file):
-    watched = watch_campaign_csv(spark, str(file), limit_bytes=1_000)
-    file.write_text(HEADER + "\n1,10,Spring" * 100)
-    with pytest.raises(PySparkException, match="too large to broadcast"):
-        watched.collect()
+def test_a_running_report_takes_a_replacement_that_is_too_large_to_broadcast(deployment):
+    deployment.configure(flush_when_idle=True)
+    with deployment.running() as active:
+        deployment.list_campaigns(*[f"3,30,{'x' * 2**16}"] * (BROADCAST_LIMIT_BYTES // 2**16), "7,10,Moved")
+        deployment.deliver(payload("a", 0, 5, 10), payload("b", 0, 70, 10))
+        active.drain()
+    assert deployment.report() == [(10, 7, "00-00-00", 5.0, 1)]
+
+
+@pytest.mark.parametrize("text", ["", "1,10,Spring\n", f"{HEADER},Campaign_ID\n1,10,Spring,20\n"])
+def test_an_unusable_replacement_fails_the_batch_and_loses_no_minute(deployment, text):
+    deployment.configure(flush_when_idle=True)
+    with pytest.raises(StreamingQueryException, match="needs a header"), deployment.running() as active:
+        Path(deployment.settings.campaign_file).write_text(text)
+        deployment.deliver(payload("a", 0, 5, 10), payload("b", 0, 70, 10))
+        active.drain()
+    deployment.list_campaigns("1,10,Spring")
+    deployment.run()
+    assert deployment.report() == [(10, 1, "00-00-00", 5.0, 1)]

@@ -64,6 +64,15 @@ def mean_duration(seconds: Column | str = "total_seconds", count: Column | str =
     return F.round(F.try_divide(seconds, count), 2)
 
 
+def distinct_estimate(sketch: Column) -> Column:
+    """The number of distinct values in a HyperLogLog sketch, whatever their order, repeats or split over tasks.
+
+    A sketch that was filled value by value keeps a running estimate, which depends on that history. A merged one
+    is estimated from its registers alone, so the sketch is merged with itself first.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def shrunk_share(hits: Column, trials: Column, prior: Column | float, prior_weight: float) -> Column:
     """Hits over trials, as if ``prior_weight`` more trials had gone as the prior says. Null counts as 0."""
     return (F.zeroifnull(hits) + prior * prior_weight) / (F.zeroifnull(trials) + prior_weight)

@@ -1,21 +1,56 @@
 """Reading the hand-kept campaign list, in which a campaign may be repeated or lack a network."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmill import schemas
 from viewmill.functions.measures import all_present
 from viewmill.operators.joins import broadcast_if_small
 
+# One field of a CSV line, quotes included, and the comma after it.
+_FIELD = r'("(?:[^"\\]++|\\.)*+"|[^,]*+),'
+
+_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def _fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+
+
+def column_places(header: Column) -> Column:
+    """Where a header names each campaign column, counted from 1, in any ASCII case; 0 for a missing name.
+
+    The result is null if the header lacks an id column or has one of the three names twice.
+    """
+    names = F.transform(
+        _fields(F.translate(header, _CAPITALS, _CAPITALS.lower())),
+        lambda field: F.regexp_replace(field, r'\A"(.*)"\z', "$1"),
+    )
+    places = [F.array_position(names, name).cast("int") for name in schemas.CAMPAIGN.names]
+    known = F.filter(names, lambda name: name.isin(schemas.CAMPAIGN.names))
+    is_sound = (places[0] > 0) & (places[1] > 0) & (F.size(known) == F.size(F.array_distinct(known)))
+    return F.when(is_sound, F.array(*places))
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither the header nor empty nor only spaces."""
+    return lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
+
+
+def in_standard_order(lines: DataFrame) -> DataFrame:
+    """The data lines with just the three campaign fields, found at the ``places`` that each row names."""
+    fields = _fields(F.col("line_text"))
+    chosen = (F.coalesce(F.get(fields, F.col("places")[number] - 1), F.lit("")) for number in range(3))
+    return data_lines(lines).withColumn("line_text", F.concat_ws(",", *chosen)).drop("places")
+
 
 def parse_campaign_lines(lines: DataFrame) -> DataFrame:
-    """Replace line_text by the three typed campaign fields, skipping the header and blank lines.
+    """Replace the line_text of the data lines by the three typed campaign fields.
 
     Missing and unusable fields are null, and fields after the third are ignored.
     """
-    data = lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
     fields = F.from_csv("line_text", schemas.CAMPAIGN.simpleString())
-    return data.select(*(name for name in lines.columns if name != "line_text"), F.inline(F.array(fields)))
+    return data_lines(lines).select(*(name for name in lines.columns if name != "line_text"), F.inline(F.array(fields)))
 
 
 def newest_file(files: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmill.functions.clock import utc_date
-from viewmill.functions.measures import SKETCH_PRECISION, all_present, mean_duration, tally
+from viewmill.functions.measures import SKETCH_PRECISION, all_present, distinct_estimate, mean_duration, tally
 from viewmill.scratch import materialize, output_folder
 from viewmill.sinks.tables import store
 from viewmill.sources.tables import read_view_log, read_views
@@ -59,13 +59,13 @@ def sketch_banners(view_log: DataFrame) -> DataFrame:
 
 def reach_from_sketches(sketches: DataFrame) -> DataFrame:
     """Distinct banners on each sketched day, and over the seven calendar days that end with it."""
-    own_day = F.when(F.col("days_ago") == 0, F.hll_sketch_estimate("sketch"))
+    own_day = F.when(F.col("days_ago") == 0, distinct_estimate(F.col("sketch")))
     return (
         sketches.withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy("campaign_id", F.date_add("view_day", "days_ago").alias("view_day"))
         .agg(
             F.max(own_day).alias("day_banners"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("week_banners"),
+            distinct_estimate(F.hll_union_agg("sketch")).alias("week_banners"),
         )
         .where(all_present("day_banners"))
     )

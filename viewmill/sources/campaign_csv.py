@@ -1,66 +1,47 @@
 """The campaign list as a CSV file with a header."""
 
-from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmill import schemas
-from viewmill.operators.campaign_list import parse_campaign_lines
-from viewmill.operators.joins import BROADCAST_LIMIT_BYTES
+from viewmill.operators.campaign_list import column_places, in_standard_order, parse_campaign_lines
 from viewmill.paths import SharedPath
 
 HEADER = ",".join(schemas.CAMPAIGN.names)
 
 
-def _checked_size(spark: SparkSession, path: str) -> int:
-    file = SharedPath(spark, path)
-    if not file.exists():
-        raise FileNotFoundError(f"the campaign file {path} is missing")
-    size = file.size()
-    if size == 0:
-        raise ValueError(f"the campaign file {path} is empty; it needs at least the header {HEADER}")
-    return size
-
-
 def read_campaign_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """Read the file as it is now.
+    """The list as the file has it whenever the result is computed, so anew in every micro-batch of a stream.
 
-    With the declared types, an id that is no integer becomes null. ``infer_types`` takes names and types
-    from the file instead, at the price of a second pass; one bad id then turns its column into text.
+    Columns are found by their names in the header. A file that is empty or lacks an id column fails the
+    computation, since an empty list would silently drop every view. An id that is no integer becomes null.
+    ``infer_types`` instead reads the file once, with its own names and types; one bad id then turns its column
+    into text.
     """
-    _checked_size(spark, path)
+    file, needs_header = SharedPath(spark, path), f"it needs a header such as {HEADER}"
+    if not file.exists():
+        raise FileNotFoundError(f"the campaign file {path} is missing")
+    if file.size() == 0:
+        raise ValueError(f"the campaign file {path} is empty; {needs_header}")
     if infer_types:
         return spark.read.csv(path, header=True, inferSchema=True)
-    return spark.read.csv(path, header=True, schema=schemas.CAMPAIGN)
+    # A CSV scan keeps the length that the file had when it was planned, and would cut off a longer replacement.
+    text = spark.read.text(path, wholetext=True).select(F.split("value", r"\r\n|\r|\n").alias("lines"))
+    header = F.regexp_replace(F.col("lines")[0], "\\A\N{BYTE ORDER MARK}", "")
+    places = F.coalesce(column_places(header), F.raise_error(f"the campaign file {path} is unusable; {needs_header}"))
+    lines = text.withColumn("places", F.explode(F.array(places))).select("places", F.posexplode("lines"))
+    lines = lines.select("places", (F.col("pos") + 1).alias("line_no"), F.col("col").alias("line_text"))
+    return parse_campaign_lines(in_standard_order(lines)).drop("line_no")
 
 
-def watch_campaign_csv(
-    spark: SparkSession,
-    path: str,
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
-    limit_bytes: int = BROADCAST_LIMIT_BYTES,
-) -> DataFrame:
-    """The list for joining to a stream: every micro-batch sees the file as it is at that moment.
+def for_stream_join(campaigns: DataFrame) -> DataFrame:
+    """Keep a list that may be replaced by one of any size from being broadcast.
 
-    A CSV scan keeps the length that the file had at the start and would cut off a longer replacement,
-    so the file is read to its end as text. It is broadcast if it starts within ``limit_bytes``. If it
-    later outgrows the limit the stream stops, and a restart carries on with a shuffle join.
-    ``prepare`` may reduce the list before it is broadcast.
+    Streams join it only to closed windows, of which there are few, so a shuffle costs little.
     """
-    small = _checked_size(spark, path) <= limit_bytes
-    text = F.col("value")
-    if small:
-        outgrown = F.raise_error(f"the campaign file {path} has grown too large to broadcast; restart the job")
-        text = F.when(F.octet_length(text) <= limit_bytes, text).otherwise(outgrown)
-    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split(text, r"\r\n|\r|\n")))
-    campaigns = parse_campaign_lines(
-        lines.select((F.col("pos") + 1).alias("line_no"), F.col("col").alias("line_text"))
-    ).drop("line_no")
-    if prepare:
-        campaigns = prepare(campaigns)
-    return F.broadcast(campaigns) if small else campaigns.hint("merge")
+    return campaigns.hint("merge")
 
 
 def export_campaign_files(files: DataFrame, folder: SharedPath) -> dict[datetime, SharedPath]:

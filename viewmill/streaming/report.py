@@ -9,7 +9,7 @@ from viewmill.operators.dedup import drop_repeats
 from viewmill.operators.report import campaign_report
 from viewmill.settings import Settings
 from viewmill.sinks.report_store import report_writer
-from viewmill.sources.campaign_csv import watch_campaign_csv
+from viewmill.sources.campaign_csv import for_stream_join, read_campaign_csv
 from viewmill.streaming.inputs import trusted_stream, watermarked
 from viewmill.streaming.runtime import counted, start
 
@@ -18,9 +18,10 @@ def start_report(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Append each window to the report once the watermark has passed its end.
 
     Repeats are removed before the watermark is taken. So a repeat never moves event time, an id is
-    remembered for the life of the checkpoint, and a view that comes too late still uses up its id.
+    remembered for the life of the checkpoint, and a view that comes too late still uses up its id. The
+    watermark starts at 1970, so a view that ends before then is always late.
     """
-    campaigns = watch_campaign_csv(spark, settings.campaign_file)
+    campaigns = for_stream_join(read_campaign_csv(spark, settings.campaign_file))
     views = drop_repeats(trusted_stream(spark, settings, skip=["banner_id"])).where(all_present("campaign_id"))
     report = campaign_report(
         watermarked(views, settings), campaigns, window_seconds(settings.window), settings.sender_zone

@@ -5,13 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from viewmill.functions.measures import SKETCH_PRECISION, all_present, is_countable, mean_duration, tally
+from viewmill.functions.measures import (
+    SKETCH_PRECISION,
+    all_present,
+    distinct_estimate,
+    is_countable,
+    mean_duration,
+    tally,
+)
 from viewmill.operators.campaign_list import campaign_networks
 from viewmill.paths import SharedPath
 from viewmill.settings import Settings
 from viewmill.sinks.files import one_file_per
 from viewmill.sinks.tables import AppendTable
-from viewmill.sources.campaign_csv import watch_campaign_csv
+from viewmill.sources.campaign_csv import for_stream_join, read_campaign_csv
 from viewmill.streaming.inputs import countable_views, trusted_stream, watermarked
 from viewmill.streaming.replay import WholeReplay
 from viewmill.streaming.runtime import append_to_files, publish_batches
@@ -47,7 +54,7 @@ def stream_sliding_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_network_rollup(spark: SparkSession, settings: Settings, length: str = "10 minutes") -> StreamingQuery:
     """Count views per campaign and minute, and roll the closed minutes up per network in a second step."""
-    networks = watch_campaign_csv(spark, settings.campaign_file, prepare=campaign_networks)
+    networks = for_stream_join(campaign_networks(read_campaign_csv(spark, settings.campaign_file)))
     views = watermarked(countable_views(spark, settings, skip=_NOT_FOR_COUNTING), settings)
     minutes = views.groupBy("campaign_id", F.window("end_timestamp", "1 minute")).count()
     slots = (
@@ -133,7 +140,7 @@ def start_approx_view_counts(
     windows = (
         watermarked(records, settings)
         .groupBy("campaign_id", F.window("end_timestamp", length))
-        .agg(F.count("*").alias("record_count"), F.hll_sketch_estimate(sketch).alias("estimated_views"))
+        .agg(F.count("*").alias("record_count"), distinct_estimate(sketch).alias("estimated_views"))
     )
     return _append_windows(windows, _ESTIMATES, settings)
 
