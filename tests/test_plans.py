@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 from viewmill import jobs
-from viewmill.operators.dedup import first_received
+from viewmill.operators.dedup import first_received, unseen_views
+from viewmill.operators.joins import narrow_to_keys
 from viewmill.operators.report import campaign_report
 from viewmill.plans.archive.views import enrich
 from viewmill.session import session_options, shuffle_partitions_for, size_shuffles
@@ -62,12 +63,24 @@ def test_a_filter_on_decoded_fields_does_not_parse_again(spark, sample_dir):
     assert plan_of(views).count("from_json") == 1
 
 
-def test_shuffles_grow_with_the_input_unless_the_user_has_sized_them(spark):
+def test_shuffles_grow_with_the_input_unless_the_user_has_sized_them(spark, sample_dir):
     assert [shuffle_partitions_for(size, cores=400) for size in (0, 2**40, 2**47)] == [400, 16_384, 100_000]
     key = "spark.sql.shuffle.partitions"
     with session_options(spark, {key: 5}):
-        size_shuffles(spark, 2**40)
+        size_shuffles(spark, lambda: 2**40)
         assert spark.conf.get(key) == "5"
         spark.conf.unset(key)
-        size_shuffles(spark, 2**40)
-        assert spark.conf.get(key) == "16384"
+        jobs.dedup_views(spark, sample_dir)
+        assert spark.conf.get(key) == str(spark.sparkContext.defaultParallelism)
+        for size in (2**40, 0):
+            size_shuffles(spark, lambda: size)
+            assert spark.conf.get(key) == "16384"
+
+
+def test_a_small_load_does_not_shuffle_the_stored_ids(spark):
+    stored, load = (spark.range(*ids).selectExpr("string(id) AS view_id") for ids in [(200_000,), (199_500, 200_500)])
+    assert narrow_to_keys(stored, load, "view_id").count() == 500
+    unseen = unseen_views(load, stored)
+    assert rows_of(unseen) == [(str(number),) for number in range(200_000, 200_500)]
+    below_the_filter = re.search(r"BroadcastHashJoin .*LeftSemi(.*)Range", plan_of(unseen), re.DOTALL)[1]
+    assert "Exchange" not in below_the_filter

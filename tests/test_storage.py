@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows_of
 from viewmill.paths import SharedPath
 from viewmill.scratch import materialize_measuring, new_folder
-from viewmill.sinks.tables import AppendTable, SnapshotTable, read_snapshot
+from viewmill.sinks.tables import AppendTable, BatchTable, SnapshotTable, read_snapshot
 
 
 @pytest.fixture
@@ -70,6 +70,14 @@ def test_a_published_step_is_never_replaced(spark, folder):
     assert rows_of(table.read()) == [(0,)]
 
 
+@pytest.mark.parametrize("batches", [1, 2, 3, 64, 65, 1_000_000])
+def test_the_newest_of_many_batches_is_found_in_a_few_looks(folder, monkeypatch, batches):
+    table, looks = BatchTable(folder, "id long"), []
+    monkeypatch.setattr(table, "has_step", lambda step: looks.append(step) or step < batches)
+    assert table.newest_step() == batches - 1
+    assert len(looks) <= 45
+
+
 def test_reading_a_table_that_was_never_published_fails(spark, folder):
     with pytest.raises(FileNotFoundError):
         read_snapshot(spark, str(folder))

@@ -7,7 +7,18 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, data_files, frame, record, rows_of
+from tests.support import (
+    assert_same_rows,
+    at,
+    campaign_file,
+    data_files,
+    frame,
+    message,
+    payload,
+    record,
+    rows_of,
+    write_tables,
+)
 from viewmill import jobs, schemas
 from viewmill.paths import SharedPath
 from viewmill.plans.archive.views import BUCKETS, one_campaign
@@ -131,7 +142,7 @@ def test_a_load_counts_once_even_if_it_failed_halfway_or_comes_twice(spark, tmp_
     late = [record("a", 0, 99, 20, received=9_000), record("b", 0, 5, 10, received=9_000)]
     second = frame(spark, late, schemas.ARCHIVED_VIEW)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(report.hours, "publish", crash)
+        patch.setattr(report.hours, "replace", crash)
         report.apply(2, second)
     with pytest.raises(ValueError, match="in order"):
         report.apply(3, second)
@@ -140,6 +151,16 @@ def test_a_load_counts_once_even_if_it_failed_halfway_or_comes_twice(spark, tmp_
     assert rows_of(report.read()) == [(10, at(0), 2, 7.5, 1, 2)]
 
 
+def test_a_load_rewrites_only_the_days_that_it_touches(spark, tmp_path):
+    report = HourlyReport(SharedPath(spark, str(tmp_path)))
+    loads = [[record("a", 0, 10, 10), record("b", 86_400, 86_404, 10)], [record("c", 86_400, 86_402, 10)], []]
+    for load_no, load in enumerate(loads, start=1):
+        report.apply(load_no, frame(spark, load, schemas.ARCHIVED_VIEW))
+    written = {file.parent.as_posix() for file in data_files(tmp_path / "hours")}
+    assert written == {"step=1/part=20164", "step=1/part=20165", "step=2/part=20165"}
+    assert rows_of(report.read()) == [(10, at(0), 1, 10.0, 1, 1), (10, at(86_400), 2, 3.0, 1, 2)]
+
+
 def test_where_loads_are_cut_does_not_change_the_figures(spark, odd_dir):
     in_two = jobs.report_incremental_upsert(spark, odd_dir, cuts=[datetime(2025, 3, 9, tzinfo=UTC)])
     at_once = jobs.report_incremental_upsert(spark, odd_dir, cuts=[])
@@ -162,3 +183,21 @@ def test_a_repair_replaces_the_listed_minutes_only_and_can_be_repeated(spark, od
 
     jobs.report_late_corrections(spark, odd_dir, table_dir=str(tmp_path / "of_recording"))
     assert_same_rows(read_snapshot(spark, str(tmp_path / "of_recording/report")), repaired)
+
+
+def test_a_repair_finds_what_a_run_with_short_batches_has_lost(spark, deployment, tmp_path):
+    views = [("a", 0, 10, 10), ("b", 60, 80, 10), ("c", 120, 135, 20), ("d", 130, 136, 20), ("late", 0, 30, 10)]
+    values = [payload(*view) for view in [*views, ("late and alone", 0, 7, 20)]]
+    deployment.run(*([value] for value in values))
+    assert deployment.report() == [(10, 1, "00-00-00", 10.0, 1), (10, 1, "00-01-00", 20.0, 1)]
+
+    data_dir = write_tables(
+        tmp_path / "tables",
+        view_messages=[message(offset, 140, value) for offset, value in enumerate(values)],
+        campaign_files=campaign_file(0, "1,10,Spring", "2,20,Summer"),
+    )
+    corrections = jobs.report_late_corrections(spark, data_dir, str(deployment.output), str(tmp_path / "repair"))
+    first, second = "2025-03-17_00-00-00", "2025-03-17_00-01-00"
+    assert rows_of(corrections) == [(10, first, 1, 10.0, 2, 20.0), (20, first, 0, None, 1, 7.0)]
+    repaired = read_snapshot(spark, str(tmp_path / "repair/report"))
+    assert rows_of(repaired) == [(10, 1, first, 20.0, 2), (10, 1, second, 20.0, 1), (20, 2, first, 7.0, 1)]

@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, TimestampType
 
+from viewmill.operators.joins import narrow_to_keys
+from viewmill.scratch import materialize
+
 ARCHIVE_ORDER = ("received_at", "start_timestamp", "end_timestamp", "banner_id", "campaign_id")
 TOPIC_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
 
@@ -53,6 +56,12 @@ def first_arrived(records: DataFrame) -> DataFrame:
     return keep_first(records, "view_id", TOPIC_ORDER)
 
 
+def unseen_views(load: DataFrame, stored: DataFrame) -> DataFrame:
+    """The views of a load whose ids aren't stored yet. Of the stored ids, only likely matches are shuffled."""
+    load = materialize(load)
+    return load.join(narrow_to_keys(stored.select("view_id"), load, "view_id"), "view_id", "left_anti")
+
+
 def thin_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key in each Arrow batch, without a shuffle.
 

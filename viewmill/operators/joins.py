@@ -8,6 +8,10 @@ BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 _WORD_BYTES = 8
 
+# A Bloom filter has at most this many rows of two words each, which is the broadcast limit.
+_FILTER_ROWS = BROADCAST_LIMIT_BYTES // (2 * _WORD_BYTES)
+_FILTER_BITS_PER_KEY = 4
+
 
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
@@ -27,3 +31,20 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
     """
     size = lookup.agg(F.sum(_bytes_of(F.struct(*lookup.columns), lookup.schema))).first()[0] or 0
     return F.broadcast(lookup) if size <= limit_bytes else lookup.hint("merge")
+
+
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is among the wanted ones, and few others, without shuffling the rows.
+
+    The wanted keys are broadcast as a Bloom filter of bounded size: each sets four bits in one 64-bit word. It
+    lets through about one other row in 2,000 for ten million keys, and more as it fills up. An exact join follows.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(hashed, F.lit(_FILTER_ROWS))
+    bits = F.lit(0).cast("long")
+    for number in range(_FILTER_BITS_PER_KEY):
+        place = F.shiftright(hashed, 32 + 6 * number).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (F.col("filter_word") == word) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")

@@ -8,7 +8,7 @@ from viewmill import schemas
 from viewmill.functions.clock import MINUTE, period_start, window_label
 from viewmill.functions.measures import all_present, view_duration
 from viewmill.operators.codec import decode_messages
-from viewmill.operators.dedup import TOPIC_ORDER, first_arrived, first_received
+from viewmill.operators.dedup import TOPIC_ORDER, first_arrived, first_received, unseen_views
 from viewmill.operators.joins import broadcast_if_small
 from viewmill.paths import SharedPath
 from viewmill.scratch import output_folder
@@ -91,8 +91,7 @@ def merge_messages(table: AppendTable, messages: DataFrame) -> None:
     """Append, in one atomic step, the views whose ids the table lacks. Stored rows are never rewritten."""
     records = decode_messages(messages, TOPIC_ORDER).where(all_present("view_id"))
     views = first_arrived(records).withColumnRenamed("msg_timestamp", "received_at")
-    new_views = views.join(table.read().select("view_id"), "view_id", "left_anti")
-    table.publish(new_views.withColumn("origin", F.lit("topic")))
+    table.publish(unseen_views(views, table.read()).withColumn("origin", F.lit("topic")))
 
 
 def archive_merge_new_views(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

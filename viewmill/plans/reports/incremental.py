@@ -1,5 +1,6 @@
 """An hourly report that is kept current load by load."""
 
+import json
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from itertools import pairwise
@@ -7,12 +8,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.functions.clock import HOUR, period_start
+from viewmill.functions.clock import DAY, HOUR, period_no, period_start
 from viewmill.functions.measures import add_tallies, all_present, mean_duration, tally
-from viewmill.operators.dedup import identified_views
+from viewmill.operators.dedup import identified_views, unseen_views
 from viewmill.paths import SharedPath
-from viewmill.scratch import output_folder
-from viewmill.sinks.tables import AppendTable, SnapshotTable
+from viewmill.scratch import materialize_measuring, output_folder
+from viewmill.sinks.tables import AppendTable, PartitionedTable
 from viewmill.sources.tables import read_view_log
 
 LOAD_CUTS = (datetime(2025, 3, 10, tzinfo=UTC), datetime(2025, 3, 14, tzinfo=UTC))
@@ -25,17 +26,17 @@ _HOURS = """
 
 
 class HourlyReport:
-    """Two tables: the views that each load was the first to bring, and the hours after each load.
+    """Two tables: the views that each load was the first to bring, and the hours, in parts of one day.
 
     Both are numbered by load, so a load that failed between the two or is applied twice counts once.
     """
 
     def __init__(self, folder: SharedPath):
         self.seen = AppendTable(folder / "seen_views", _SEEN)
-        self.hours = SnapshotTable(folder / "hours", _HOURS)
+        self.hours = PartitionedTable(folder / "hours", _HOURS)
 
     def apply(self, load_no: int, view_log: DataFrame) -> None:
-        """Count a load's new views, inserting new hours and correcting old ones."""
+        """Count a load's new views, inserting new hours and correcting old ones. Only their days are rewritten."""
         seen, counted = self.seen.steps(), self.hours.steps()
         if load_no in counted:
             return
@@ -43,8 +44,7 @@ class HourlyReport:
         if blocking:
             raise ValueError(f"loads must be finished in order, and {load_no} conflicts with {blocking}")
         if load_no not in seen:
-            known = self.seen.read().select("view_id")
-            self.seen.publish(identified_views(view_log).join(known, "view_id", "left_anti"), load_no)
+            self.seen.publish(unseen_views(identified_views(view_log), self.seen.read_steps(seen)), load_no)
 
         additions = (
             self.seen.read_steps([load_no])
@@ -52,12 +52,15 @@ class HourlyReport:
             .groupBy("campaign_id", period_start("end_timestamp", HOUR).alias("hour_start"))
             .agg(*tally(), F.lit(load_no).alias("first_load"), F.lit(load_no).alias("last_load"))
         )
+        day = period_no("hour_start", DAY)
+        additions, touched = materialize_measuring(additions, days=F.to_json(F.collect_set(day)))
+        days = set(json.loads(touched["days"]))
         merged = (
-            additions.unionByName(self.hours.read().drop("avg_duration"))
+            additions.unionByName(self.hours.read(days).drop("avg_duration"))
             .groupBy("campaign_id", "hour_start")
             .agg(*add_tallies(), F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load"))
         )
-        self.hours.publish(merged.withColumn("avg_duration", mean_duration()), load_no)
+        self.hours.replace(days, merged.withColumns({"avg_duration": mean_duration(), "part": day}), load_no)
 
     def read(self) -> DataFrame:
         return self.hours.read().drop("timed_count", "total_seconds")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.functions.clock import window_label
+from viewmill.functions.clock import label_instant, window_label
 from viewmill.functions.measures import TALLY_COLUMNS, add_tallies, mean_duration
 from viewmill.operators.campaign_list import listed_campaigns
 from viewmill.operators.deliveries import delivered_minutes, slot_sizes
@@ -64,6 +64,36 @@ def find_corrections(minutes: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_store(minutes: DataFrame, report: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Like ``find_corrections``, but for the minutes in which a stored report falls short of the full figures.
+
+    That needs no knowledge of how the live run was cut into batches. All minutes up to the newest stored one are
+    closed. One with more stored views than recorded ones is left alone, since then the recording is incomplete.
+    """
+    live = report.groupBy("campaign_id", "minute_timestamp").agg(
+        F.max("total_count").alias("live_count"), F.max("avg_duration").alias("live_avg")
+    )
+    full = (
+        minutes.where(F.col("window_start") <= report.agg(F.max(label_instant("minute_timestamp"))).scalar())
+        .groupBy("campaign_id", window_label("window_start").alias("minute_timestamp"))
+        .agg(*add_tallies())
+        .join(campaigns, "campaign_id", "left_semi")
+    )
+    other_mean = (F.col("total_count") == F.col("live_count")) & ~mean_duration().eqNullSafe(F.col("live_avg"))
+    return (
+        full.join(live, ["campaign_id", "minute_timestamp"], "left")
+        .where(F.isnull("live_count") | (F.col("total_count") > F.col("live_count")) | other_mean)
+        .select(
+            "campaign_id",
+            "minute_timestamp",
+            F.zeroifnull("live_count").alias("live_count"),
+            "live_avg",
+            F.col("total_count").alias("full_count"),
+            mean_duration().alias("full_avg"),
+        )
+    )
+
+
 def apply_corrections(report: DataFrame, corrections: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The report with corrected minutes replaced or added. Applying them again changes nothing."""
     corrected = corrections.join(campaigns, "campaign_id").withColumnsRenamed(
@@ -78,16 +108,19 @@ def report_late_corrections(
 ) -> DataFrame:
     """Store the live report repaired with the views that it dropped as late, and list the corrected minutes.
 
-    ``report_dir`` is the live report's store. Without it, the live rows are worked out from the recording.
+    ``report_dir`` is the live report's store. Without it, the live rows are worked out from the recording,
+    as if it had been delivered in ten-minute slots.
     """
     folder = output_folder(spark, table_dir, "repair")
     campaigns = read_current_campaigns(spark, data_dir)
     minutes = delivered_minutes(read_messages(spark, data_dir))
     if report_dir:
         live = read_report(spark, report_dir)
+        corrections = compare_with_store(minutes, live, campaigns)
     else:
         counted = minutes.where(F.col("is_written") & ~F.col("is_late"))
         live = match_campaigns(counted.groupBy("campaign_id", "window_start").agg(*add_tallies()), campaigns)
-    corrections = store(find_corrections(minutes, campaigns), folder / "corrections")
+        corrections = find_corrections(minutes, campaigns)
+    corrections = store(corrections, folder / "corrections")
     store(apply_corrections(live, corrections, campaigns), folder / "report", compression="gzip")
     return corrections

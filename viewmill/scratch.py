@@ -5,13 +5,14 @@ import tempfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from viewmill.paths import OwnFolder, SharedPath
+from viewmill.session import runs_on_one_machine
 
 
 def _shared_root(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not runs_on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="viewmill-"))
         root = context.getCheckpointDir()

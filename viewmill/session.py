@@ -1,6 +1,6 @@
 """The Spark session of the command line, and temporary changes to any session's options."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import RLock
 
@@ -11,13 +11,19 @@ _INPUT_BYTES_PER_SHUFFLE_PARTITION = 64 * 2**20
 # Beyond this many, tracking the shuffle's blocks costs more than spilling larger partitions does.
 _MOST_SHUFFLE_PARTITIONS = 100_000
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Tells a number that the library has chosen from one that the user has.
+_FITTED_PARTITIONS = "spark.viewmill.fittedShufflePartitions"
+
 _OPTIONS_LOCK = RLock()
 
 
-def build_session(name: str, log_level: str = "INFO") -> SparkSession:
-    """A session in UTC. Cluster, memory and packages are left to ``spark-submit``."""
+def build_session(name: str, log_level: str = "INFO", packages: Sequence[str] = ()) -> SparkSession:
+    """A session in UTC. Cluster and memory are left to ``spark-submit``, and under it so are the ``packages``."""
     spark = (
         SparkSession.builder.appName(f"viewmill {name}")
+        .config(map={"spark.jars.packages": ",".join(packages)} if packages else {})
         .config("spark.sql.session.timeZone", "UTC")
         # Spark's default for stored times has no statistics by which a reader could skip row groups.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
@@ -28,18 +34,26 @@ def build_session(name: str, log_level: str = "INFO") -> SparkSession:
     return spark
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
     return max(cores, min(input_bytes // _INPUT_BYTES_PER_SHUFFLE_PARTITION, _MOST_SHUFFLE_PARTITIONS))
 
 
-def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
-    """Fit the number of shuffle partitions to the input, unless the user has set it.
+def size_shuffles(spark: SparkSession, input_bytes: Callable[[], int]) -> None:
+    """Fit the number of shuffle partitions to the largest input so far, unless the user has set it.
 
-    Adaptive execution merges them again for the smaller shuffles that follow the first.
+    Adaptive execution merges them again for smaller shuffles. The input is measured only if that is of use.
     """
-    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        partitions = shuffle_partitions_for(input_bytes, spark.sparkContext.defaultParallelism)
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    with _OPTIONS_LOCK:
+        current = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+        if current is None or current == spark.conf.get(_FITTED_PARTITIONS, None):
+            needed = shuffle_partitions_for(input_bytes(), spark.sparkContext.defaultParallelism)
+            for key in (_SHUFFLE_PARTITIONS, _FITTED_PARTITIONS):
+                spark.conf.set(key, max(needed, int(current or 0)))
 
 
 @contextmanager

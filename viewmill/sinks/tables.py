@@ -5,11 +5,13 @@ see half a step, a failed job leaves the table as it was, and a job that numbers
 be run again without effect. Published steps are never changed or removed. A table has one writer at a time.
 """
 
+import json
 import logging
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from viewmill.paths import SharedPath
 from viewmill.sinks.files import read_folders
@@ -17,6 +19,7 @@ from viewmill.sinks.files import read_folders
 logger = logging.getLogger(__name__)
 
 _COMPLETE = "_COMPLETE"
+_MANIFEST = "_parts.json"
 
 
 def _is_complete(table: SharedPath, step: int) -> bool:
@@ -65,11 +68,16 @@ class _SteppedTable:
         return self.folder / f"step={step}"
 
     def publish(
-        self, rows: DataFrame, step: int | None = None, check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        step: int | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+        annotate: Callable[[SharedPath], None] | None = None,
     ) -> None:
         """Store rows as the given step, or as the next one.
 
         ``check`` gets the written rows before anyone can see them, and raises to withhold them.
+        ``annotate`` gets their folder, and may add files that are published with them.
         """
         target = self.step_folder(self.next_step() if step is None else step)
         draft = self.folder.new_subfolder("_draft")
@@ -79,6 +87,8 @@ class _SteppedTable:
             )
             if check:
                 check(read_folders(self.folder.spark, [f"{draft}/rows"], self.schema))
+            if annotate:
+                annotate(draft / "rows")
             _move_and_mark(draft / "rows", target)
         finally:
             draft.remove()
@@ -112,6 +122,64 @@ class AppendTable(_SteppedTable):
         return self.read_steps(self.steps())
 
 
+class BatchTable(_SteppedTable):
+    """A table that gains a step with every micro-batch, so its steps are many and numbered without gaps."""
+
+    def newest_step(self) -> int | None:
+        """Found by bisection. The folder is listed only if retention has removed the first step."""
+        if not self.has_step(0):
+            return _newest_step(self.folder)
+        beyond = 1
+        while self.has_step(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=lambda step: not self.has_step(step)) - 1
+
+    def read(self) -> DataFrame:
+        """The rows of the newest step."""
+        newest = self.newest_step()
+        return self.read_steps([] if newest is None else [newest])
+
+
+class PartitionedTable(_SteppedTable):
+    """A table in which a step replaces only some parts, such as a few days of many.
+
+    Published rows name theirs in an integer column ``part``. Each step lists which step holds each part.
+    """
+
+    def __init__(self, folder: SharedPath, schema: str):
+        self._row_schema = StructType.fromDDL(schema)
+        super().__init__(folder, StructType(list(self._row_schema)).add("part", LongType()), ["part"])
+
+    def _holders(self) -> dict[int, int]:
+        newest = _newest_step(self.folder)
+        return {} if newest is None else dict(json.loads((self.step_folder(newest) / _MANIFEST).read_text()))
+
+    def parts(self) -> set[int]:
+        return set(self._holders())
+
+    def replace(self, parts: Container[int], rows: DataFrame, step: int) -> None:
+        """Put rows in place of the given parts. A part that gets no rows is gone."""
+
+        def list_holders(written: SharedPath) -> None:
+            kept = {part: holder for part, holder in self._holders().items() if part not in parts}
+            holders = kept | dict.fromkeys(written.numbers("part"), step)
+            (written / _MANIFEST).write_text(json.dumps(sorted(holders.items())))
+
+        self.publish(rows, step, annotate=list_holders)
+
+    def superseded(self) -> list[SharedPath]:
+        """The folders of parts that have been replaced or dropped, which no new reader needs."""
+        holders = self._holders()
+        stored = ((step, part) for step in self.steps() for part in self.step_folder(step).numbers("part"))
+        return [self.step_folder(step) / f"part={part}" for step, part in stored if holders.get(part) != step]
+
+    def read(self, parts: Container[int] | None = None) -> DataFrame:
+        """The current rows of all parts, or of the given ones."""
+        holders = [(part, step) for part, step in self._holders().items() if parts is None or part in parts]
+        folders = [f"{self.folder}/step={step}/part={part}" for part, step in holders]
+        return read_folders(self.folder.spark, folders, self._row_schema)
+
+
 def store(rows: DataFrame, folder: SharedPath, **layout) -> DataFrame:
     """Make rows the contents of the snapshot table in ``folder``, and read them back from it."""
     table = SnapshotTable(folder, rows.schema, **layout)

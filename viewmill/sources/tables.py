@@ -1,24 +1,33 @@
 """The four input tables, each a Parquet file or folder called ``<name>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from viewmill import schemas
 from viewmill.operators.campaign_list import newest_file, parse_campaign_lines
 from viewmill.operators.dedup import identified_views
+from viewmill.paths import SharedPath
+from viewmill.session import size_shuffles
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def _read_growing(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(path)
+    size_shuffles(spark, lambda: SharedPath(spark, path).size())
+    return rows
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recording of the topic: one row per broker record."""
-    return spark.read.schema(schemas.MESSAGE).parquet(table_path(data_dir, "view_messages"))
+    return _read_growing(spark, table_path(data_dir, "view_messages"), schemas.MESSAGE)
 
 
 def read_view_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive: one decoded, uncleaned row per received record, repeats included."""
-    return spark.read.schema(schemas.ARCHIVED_VIEW).parquet(table_path(data_dir, "view_log"))
+    return _read_growing(spark, table_path(data_dir, "view_log"), schemas.ARCHIVED_VIEW)
 
 
 def read_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:

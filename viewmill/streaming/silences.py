@@ -1,8 +1,10 @@
 """Alerts for campaigns that stop sending views.
 
-The alert table gains one step per micro-batch. A step holds the silences that ended in that batch, and
-for every campaign its last sign of life, flagged if it is so old that an alert is open. The next batch
-needs only that step, so the cost of a batch does not grow with the history of alerts.
+The alert table gains one step per micro-batch. A step holds every campaign's last sign of life, flagged if it
+is so old that an alert is open. It also holds the *past* of a stretch of batches: the silences that ended in
+them, and signs that came too late to prevent an alert. The stretch of the n-th batch is as long as the greatest
+power of two that divides n. So any number of batches is covered by a few steps, one per binary digit, and neither
+a batch nor a reader slows down with the history.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +16,7 @@ from viewmill.functions.clock import period_no
 from viewmill.functions.measures import all_present
 from viewmill.paths import SharedPath
 from viewmill.settings import Settings
-from viewmill.sinks.tables import AppendTable
+from viewmill.sinks.tables import BatchTable
 from viewmill.streaming.inputs import decoded_stream
 from viewmill.streaming.replay import TimedReplay
 from viewmill.streaming.runtime import start
@@ -24,14 +26,23 @@ SILENCE_SECONDS = 180
 _ALERTS = "campaign_id int, silent_since timestamp, resumed_at timestamp, is_alert boolean"
 
 
-def _alert_table(spark: SparkSession, path: str) -> AppendTable:
-    return AppendTable(SharedPath(spark, path), _ALERTS)
+def _alert_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(SharedPath(spark, path), _ALERTS)
 
 
 def _last_signs(step: DataFrame) -> DataFrame:
     return step.where(F.isnull("resumed_at"))
 
 
+def _past(table: BatchTable, since: int, until: int) -> DataFrame:
+    """The past of the batches from ``since`` up to, not including, ``until``."""
+    steps = []
+    while until > since:
+        steps.append(until - 1)
+        until &= until - 1
+    return table.read_steps(steps).where(all_present("resumed_at"))
+
+
 def _active_spans(signs: DataFrame, seconds: int) -> DataFrame:
     """Each campaign's first and last sign per period of ``seconds``; no silence fits inside one."""
     return signs.groupBy("campaign_id", period_no("seen_at", seconds).alias("period")).agg(
@@ -45,8 +56,9 @@ def _alert_step(spans: DataFrame, seconds: int) -> DataFrame:
     now = spans.agg(F.max(F.unix_micros("last_seen"))).first()[0]
     campaign = Window.partitionBy("campaign_id")
     # A lagging topic partition brings signs from a time that earlier batches have judged already.
-    is_stale = F.coalesce(F.col("last_seen") < F.max("judged_until").over(campaign), F.lit(False))
-    current = spans.withColumn("is_stale", is_stale).where(~F.col("is_stale"))
+    spans = spans.withColumn("judged_until", F.max("judged_until").over(campaign))
+    late = spans.where(F.col("first_seen") < F.col("judged_until"))
+    current = spans.where(F.isnull("judged_until") | (F.col("last_seen") >= F.col("judged_until")))
     gaps = current.select(
         "campaign_id",
         F.col("last_seen").alias("silent_since"),
@@ -54,7 +66,8 @@ def _alert_step(spans: DataFrame, seconds: int) -> DataFrame:
     )
     micros = F.coalesce(F.unix_micros("resumed_at"), F.lit(now)) - F.unix_micros("silent_since")
     flagged = gaps.withColumn("is_alert", micros > seconds * 1_000_000)
-    return flagged.where(F.col("is_alert") | F.isnull("resumed_at"))
+    no_silence = late.select("campaign_id", "first_seen", "last_seen", F.lit(False))
+    return flagged.where(F.col("is_alert") | F.isnull("resumed_at")).union(no_silence)
 
 
 def start_silence_alerts(
@@ -76,21 +89,40 @@ def start_silence_alerts(
             "campaign_id", *(F.col("silent_since").alias(name) for name in ("seen_at", "judged_until"))
         )
         spans = _active_spans(batch.unionByName(carried, allowMissingColumns=True), seconds).persist()
+        stretch = _past(table, since=batch_id & (batch_id + 1), until=batch_id)
         try:
-            table.publish(_alert_step(spans, seconds), batch_id)
+            table.publish(_alert_step(spans, seconds).unionByName(stretch), batch_id)
         finally:
             spans.unpersist()
 
     return start(spark, signs.writeStream.foreachBatch(update_alerts), settings)
 
 
-def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """The alerts as they stand. Open ones have no resumed_at."""
+def _ended_silences(past: DataFrame, seconds: int) -> DataFrame:
+    """What is left of the ended silences, and still long enough, once late signs of life are cut out of them."""
+    weight = F.when(F.col("is_alert"), 1).otherwise(-1)
+    edges = F.array(
+        F.struct(F.col("silent_since").alias("at"), weight.alias("change")),
+        F.struct(F.col("resumed_at").alias("at"), (-weight).alias("change")),
+    )
+    in_order = Window.partitionBy("campaign_id").orderBy("at", "change")
+    pieces = past.select("campaign_id", F.inline(edges)).select(
+        "campaign_id",
+        F.col("at").alias("silent_since"),
+        F.lead("at").over(in_order).alias("resumed_at"),
+        F.sum("change").over(in_order).alias("level"),
+    )
+    micros = F.unix_micros("resumed_at") - F.unix_micros("silent_since")
+    return pieces.where((F.col("level") == 1) & (micros > seconds * 1_000_000)).drop("level")
+
+
+def read_alerts(spark: SparkSession, path: str, seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """The alerts as they stand, for a stream that was started with these ``seconds``. Open ones have no resumed_at."""
     table = _alert_table(spark, path)
-    steps = table.steps()
-    closed = table.read_steps(steps).where(all_present("resumed_at"))
-    still_open = _last_signs(table.read_steps(steps[-1:])).where("is_alert")
-    return closed.unionByName(still_open).drop("is_alert")
+    newest = table.newest_step()
+    batches = 0 if newest is None else newest + 1
+    still_open = _last_signs(table.read_previous(batches)).where("is_alert").drop("is_alert")
+    return _ended_silences(_past(table, 0, batches), seconds).unionByName(still_open)
 
 
 def stream_campaign_silences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from viewmill.operators.dedup import drop_repeats
 from viewmill.operators.deliveries import arrival_slot
 from viewmill.paths import SharedPath
 from viewmill.settings import Settings
-from viewmill.sinks.tables import SnapshotTable
+from viewmill.sinks.tables import BatchTable
 from viewmill.streaming.inputs import decoded_stream
 from viewmill.streaming.replay import TimedReplay
 from viewmill.streaming.runtime import publish_batches
@@ -17,9 +17,9 @@ from viewmill.streaming.runtime import publish_batches
 _TOTALS = "campaign_id int, total_count bigint, total_seconds bigint, last_end timestamp, updated_slot timestamp"
 
 
-def totals_table(spark: SparkSession, path: str) -> SnapshotTable:
+def totals_table(spark: SparkSession, path: str) -> BatchTable:
     """The table that the stream keeps at ``path``, one step per micro-batch."""
-    return SnapshotTable(SharedPath(spark, path), _TOTALS)
+    return BatchTable(SharedPath(spark, path), _TOTALS)
 
 
 def add_to_totals(totals: DataFrame, views: DataFrame) -> DataFrame:
