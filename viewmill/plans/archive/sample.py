@@ -5,20 +5,56 @@ from pyspark.sql import functions as F
 
 from viewmill import schemas
 from viewmill.functions.measures import all_present
+from viewmill.scratch import materialize
 from viewmill.sources.tables import read_views
 
 
+def _lowest_lots_per_task(views: DataFrame, size: int) -> DataFrame:
+    """Each task's ``size`` lowest ``lot`` per campaign, and near ties. ``seen`` still adds up to all views."""
+
+    def keep_lowest(batches):
+        import numpy
+        import pyarrow
+
+        def reduced(tables):
+            rows = pyarrow.concat_tables(tables)
+            campaigns, lots, seen = (rows[name].to_numpy() for name in ("campaign_id", "lot", "seen"))
+            order = numpy.argsort(campaigns.astype(numpy.int64) << 32 | (lots >> 32) + 2**31)
+            _, firsts, counts = numpy.unique(campaigns[order], return_index=True, return_counts=True)
+            leading = lots[order] >> 32
+            stays = leading <= numpy.repeat(leading[firsts + numpy.minimum(counts, size) - 1], counts)
+            totals = numpy.zeros_like(seen)
+            totals[firsts] = numpy.add.reduceat(seen[order], firsts)
+            return rows.take(order[stays]).set_column(rows.num_columns - 1, rows.field("seen"), [totals[stays]])
+
+        held = []
+        for batch in batches:
+            held.append(pyarrow.table(batch))
+            # Reducing only when the rows have tripled keeps the work linear, however many campaigns there are.
+            if sum(map(len, held)) > 3 * len(held[0]):
+                held = [reduced(held)]
+        if held:
+            yield from reduced(held).to_batches()
+
+    views = views.withColumn("seen", F.lit(1).cast("long"))
+    return views.mapInArrow(keep_lowest, views.schema)
+
+
 def sample_per_campaign(views: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw up to ``size`` views per campaign, all equally likely, weighted to add up to the campaign.
 
-    The views with the lowest hash of seed and id are drawn, whatever the order of the rows. Spark applies
-    the limit on the rank in every task before the shuffle, so a hot campaign sends no more than any other.
+    The views with the lowest hash of seed and id are drawn, whatever the order of the rows. Every task counts
+    its views and keeps its best draws in the same pass, so a hot campaign sends no more than any other.
     """
+    if size < 1:
+        raise ValueError("the sample size must be positive")
     views = views.where(all_present("campaign_id"))
-    by_lot = Window.partitionBy("campaign_id").orderBy(F.xxhash64(F.lit(seed), "view_id"), "view_id")
-    drawn = views.withColumn("draw", F.row_number().over(by_lot)).where(F.col("draw") <= size)
-    weight = F.count("*") / F.least(F.count("*"), F.lit(size))
-    weights = views.groupBy("campaign_id").agg(weight.alias("sample_weight"))
+    lots = views.select(*schemas.VIEW.names, F.xxhash64(F.lit(seed), "view_id").alias("lot"))
+    best = materialize(_lowest_lots_per_task(lots, size))
+    by_lot = Window.partitionBy("campaign_id").orderBy("lot", "view_id")
+    drawn = best.withColumn("draw", F.row_number().over(by_lot)).where(F.col("draw") <= size)
+    weight = F.sum("seen") / F.least(F.sum("seen"), F.lit(size))
+    weights = best.groupBy("campaign_id").agg(weight.alias("sample_weight"))
     return drawn.join(weights, "campaign_id").select(*schemas.VIEW.names, "sample_weight")
 
 

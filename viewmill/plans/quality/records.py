@@ -1,5 +1,8 @@
 """Checks on archived records."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +10,8 @@ from viewmill import schemas
 from viewmill.functions.clock import MINUTE, period_no, utc_date
 from viewmill.functions.measures import all_present, has_real_banner, view_duration
 from viewmill.operators.campaign_list import listed_campaigns
+from viewmill.operators.joins import narrow_to_keys
+from viewmill.scratch import materialize
 from viewmill.sources.tables import read_campaigns, read_view_log
 
 
@@ -43,28 +48,28 @@ def _varies(value: Column) -> Column:
     return (F.count(value) > 0) & ((F.count(value) < F.count("*")) | (F.min(value) != F.max(value)))
 
 
+def _any_varies(*values: Column) -> Column:
+    return reduce(or_, map(_varies, values))
+
+
 def audit_duplicates(view_log: DataFrame) -> DataFrame:
-    """Describe each id with several records. Identical copies are counted before anything is shuffled."""
-    variants = (
-        view_log.where(all_present("view_id"))
-        .groupBy(*schemas.VIEW.names)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
-        )
-    )
-    affects_report = (
-        _varies(F.col("campaign_id")) | _varies(view_duration()) | _varies(period_no("end_timestamp", MINUTE))
+    """Describe each id with several records. Only ids whose copies differ are shuffled a second time."""
+    ids = view_log.where(all_present("view_id")).groupBy("view_id").agg(
+        F.count("*").alias("copy_count"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+        _any_varies(*map(F.col, schemas.VIEW.names[1:])).alias("differs"),
     )
-    ids = variants.groupBy("view_id").agg(
-        F.sum("copies").alias("copy_count"),
-        F.count("*").alias("variant_count"),
-        F.min("first_received").alias("first_received"),
-        F.max("last_received").alias("last_received"),
-        affects_report.alias("affects_report"),
+    repeated = materialize(ids.where(F.col("copy_count") > 1))
+    affects_report = _any_varies(F.col("campaign_id"), view_duration(), period_no("end_timestamp", MINUTE))
+    variants = (
+        narrow_to_keys(view_log.select(*schemas.VIEW.names), repeated.where("differs"), "view_id")
+        .distinct()
+        .groupBy("view_id")
+        .agg(F.count("*").alias("variant_count"), affects_report.alias("affects_report"))
     )
-    return ids.where(F.col("copy_count") > 1)
+    audited = repeated.join(variants, "view_id", "left").fillna({"variant_count": 1, "affects_report": False})
+    return audited.select("view_id", "copy_count", "variant_count", "first_received", "last_received", "affects_report")
 
 
 def duplicate_view_audit(spark: SparkSession, data_dir: str) -> DataFrame:
