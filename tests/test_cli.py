@@ -4,6 +4,8 @@ import pytest
 
 from tests.support import assert_same_rows, payload
 from viewmill import cli, jobs
+from viewmill.sources.kafka import CONNECTOR_PACKAGE
+from viewmill.streaming import runtime
 from viewmill.streaming.landing import read_landed
 from viewmill.streaming.progress import ProgressLog
 
@@ -11,7 +13,7 @@ from viewmill.streaming.progress import ProgressLog
 @pytest.fixture
 def environment(spark, deployment, monkeypatch):
     """Points the command line at the test's session and folders, and returns a function that sets a variable."""
-    monkeypatch.setattr(cli, "build_session", lambda name, log_level: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, log_level, packages: spark)
     variables = {
         "SOURCE": "folder",
         "SOURCE_PATH": deployment.settings.source_path,
@@ -44,7 +46,7 @@ def test_two_streams_in_one_environment_both_get_all_published_views(spark, depl
 @pytest.mark.parametrize("kind", [signal.SIGINT, signal.SIGTERM])
 def test_a_signal_stops_an_endless_stream_cleanly(spark, environment, monkeypatch, kind):
     environment("RUN_ONCE", "false")
-    monkeypatch.setattr(ProgressLog, "catch_up", lambda log, query: signal.raise_signal(kind))
+    monkeypatch.setattr(ProgressLog, "catch_up", lambda log, query: signal.raise_signal(kind) or [])
     handler = signal.getsignal(kind)
     assert cli.main(["stream", "landing"]) == 0
     assert spark.streams.active == []
@@ -65,6 +67,22 @@ def test_a_failure_of_the_running_job_is_logged_and_ends_with_an_error(deploymen
     assert "stream failed" in caplog.text
 
 
+@pytest.mark.parametrize("command", [["stream", "report"], ["publish", "--generate", "1"]])
+def test_kafka_jobs_ask_for_the_connector_and_name_a_missing_one(spark, environment, monkeypatch, caplog, command):
+    asked = []
+    monkeypatch.setattr(cli, "build_session", lambda name, log_level, packages: asked.extend(packages) or spark)
+    environment("SOURCE", "kafka")
+    assert cli.main(command) == 1
+    assert asked == [f"org.apache.spark:spark-sql-kafka-0-10_2.13:{spark.version}"]
+    assert f"--packages {CONNECTOR_PACKAGE}" in caplog.text
+
+
+def test_a_local_base_folder_on_a_cluster_is_flagged(environment, monkeypatch, caplog):
+    monkeypatch.setattr(runtime, "runs_on_one_machine", lambda spark: False)
+    assert cli.main(["stream", "landing"]) == 0
+    assert "every machine of the cluster must mount it" in caplog.text
+
+
 def test_a_job_s_parameters_are_options(spark, odd_dir, environment, tmp_path):
     output = str(tmp_path / "result")
     command = ["run", "report_configured_windows", odd_dir, "--output", output, "--windows", "2 hours", "45 seconds"]

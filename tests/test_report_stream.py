@@ -1,6 +1,8 @@
 """The live report, delivery by delivery, on messages that are made up for the tests."""
 
 import shutil
+import time
+from threading import Event
 
 import pytest
 
@@ -125,6 +127,43 @@ def test_expired_records_fail_the_job_or_are_skipped_with_a_warning(deployment,
     assert deployment.report() == [(10, 1, "00-00-00", 3.0, 2)]
 
 
+def test_the_loss_of_the_newest_delivery_is_noticed_and_that_of_read_ones_is_not(deployment, caplog):
+    deployment.configure(flush_when_idle=True, fail_on_data_loss=True)
+    deployment.run([payload("read", 0, 2, 10)])
+    shutil.rmtree(deployment.topic / "step=0")
+    deployment.run()
+    deployment.deliver(payload("lost", 0, 50, 10))
+    shutil.rmtree(deployment.topic / "step=1")
+    with pytest.raises(DataLossError, match=r"deliveries \[1\] expired"):
+        deployment.run()
+
+    caplog.clear()
+    deployment.configure(fail_on_data_loss=False)
+    deployment.run([closer(70)])
+    assert caplog.text.count("deliveries [1] expired") == 1
+    assert deployment.report() == [(10, 1, "00-00-00", 2.0, 1)]
+
+
+def test_a_loss_between_two_batches_of_a_running_job_is_noticed(deployment):
+    deployment.configure(fail_on_data_loss=True, trigger_interval="1000 weeks")
+    with pytest.raises(DataLossError), deployment.running() as active:
+        while not active.query.recentProgress:
+            time.sleep(0.05)
+        deployment.deliver(payload("lost", 0, 50, 10))
+        shutil.rmtree(deployment.topic / "step=0")
+        active.wait(Event())
+
+
+def test_the_log_has_every_delivery_after_a_crash_that_follows_a_commit(spark, deployment, monkeypatch):
+    deployment.run(TRACE[0])
+    with monkeypatch.context() as crash:
+        crash.setattr(ProgressLog, "catch_up", lambda log, query: [])
+        deployment.run(TRACE[1])
+    deployment.run(TRACE[2])
+    log = ProgressLog(spark, deployment.settings).read()
+    assert rows_of(log.select("delivery_no", "input_records")) == [(1, 4), (2, None), (3, 1)]
+
+
 def test_a_replaced_campaign_file_takes_effect_without_a_restart(deployment):
     deployment.configure(flush_when_idle=True)
     with deployment.running() as active:

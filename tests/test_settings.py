@@ -50,7 +50,7 @@ def test_variables_are_typed_and_beat_given_defaults():
         ("FAIL_ON_DATA_LOSS", "maybe"),
         ("STATE_PARTITIONS", "0"),
         ("MAX_RETRIES", "-1"),
-        ("BATCH_SIZE", "many"),
+        ("MAX_RETRIES", "many"),
         ("STARTING_OFFSETS", "newest"),
         ("STARTING_OFFSETS", "[0]"),
         ("STARTING_OFFSETS", '{"view_log": {"0": 5}'),

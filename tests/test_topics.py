@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.fake_connector import CONNECTOR_COLUMNS, FakeConnector
@@ -51,6 +52,13 @@ def test_views_reach_the_report_through_the_connector(spark, deployment, tmp_pat
     assert deployment.report() == [(10, 1, "00-00-00", 5.5, 2)]
 
 
+def test_a_send_that_the_connector_cannot_deliver_raises(spark, tmp_path, monkeypatch):
+    spark.dataSource.register(FakeConnector)
+    monkeypatch.setattr(kafka, "CONNECTOR", FakeConnector.name())
+    with pytest.raises(PySparkException, match="unreachable"):
+        publish_views(generate_views(spark, 1, at(0)), Settings(kafka_server=str(tmp_path / "unreachable")))
+
+
 def test_each_partition_starts_at_its_own_position(spark):
     records = [message(offset, 0, None, partition) for partition in range(4) for offset in (1, 2**32 + 5)]
     position = StartPosition.parse('{"view_log": {"0": 4294967296, "1": -2, "2": -1}}', "view_log")

@@ -15,12 +15,12 @@ from types import NoneType, UnionType
 from pyspark.sql import SparkSession
 
 from viewmill import jobs, schemas
-from viewmill.paths import SharedPath
-from viewmill.session import build_session, size_shuffles
+from viewmill.session import build_session
 from viewmill.settings import Settings, SettingsError, parse_flag
 from viewmill.sinks.topic import publish_views
 from viewmill.sources.generator import generate_views
-from viewmill.streaming import landing, load, report, runtime, silences, totals, windows
+from viewmill.sources.kafka import CONNECTOR_PACKAGE
+from viewmill.streaming import landing, report, runtime, silences, totals, windows
 
 logger = logging.getLogger("viewmill")
 
@@ -36,7 +36,6 @@ STREAMS = {
     "approx-view-counts": windows.start_approx_view_counts,
     "campaign-totals": totals.start_campaign_totals,
     "silence-alerts": silences.start_silence_alerts,
-    "load": load.start_load,
 }
 
 
@@ -102,7 +101,6 @@ def _publish(spark: SparkSession, settings: Settings, arguments: argparse.Namesp
 
 
 def _run(spark: SparkSession, _settings: Settings, arguments: argparse.Namespace) -> None:
-    size_shuffles(spark, SharedPath(spark, arguments.data_dir).size())
     result = _call_job(arguments, spark, arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -150,8 +148,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         logger.error("invalid setting %s", problem)
         return 2
     logger.setLevel(settings.log_level)
+    packages = [CONNECTOR_PACKAGE] if settings.source == "kafka" and arguments.command in ("stream", "publish") else []
     try:
-        arguments.action(build_session(arguments.command, settings.log_level), settings, arguments)
+        arguments.action(build_session(arguments.command, settings.log_level, packages), settings, arguments)
     except Exception:
         logger.exception("%s failed", arguments.command)
         return 1

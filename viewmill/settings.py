@@ -98,9 +98,6 @@ class Settings:
 
     send_retries: int = _setting("MAX_RETRIES", 5, _at_least(0), int)
     retry_delay_seconds: int = _setting("RETRY_DELAY", 3, _at_least(0), int)
-    load_interval_seconds: int = _setting("PRODUCER_INTERVAL", 1, _at_least(0), int)
-    load_tasks: int = _setting("THREAD_COUNT", 5, _at_least(1), int)
-    load_views_per_task: int = _setting("BATCH_SIZE", 30, _at_least(1), int)
 
     def __post_init__(self):
         for setting in fields(self):

@@ -2,6 +2,8 @@
 
 import json
 import logging
+from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,25 +20,49 @@ logger = logging.getLogger(__name__)
 # monotonically_increasing_id counts the rows of a task in its low 33 bits.
 _ROWS_PER_TASK = 2**33
 
+# The name under which a stream observes which deliveries each micro-batch has read.
+_READ = "deliveries_read"
+
 
 class DataLossError(RuntimeError):
     """Records left the topic before the job had read them."""
 
 
+def _mark(folder: SharedPath, step: int) -> None:
+    if not (folder / f"step={step}").exists():
+        (folder / f"step={step}").write_text("")
+
+
+def _after_marks(folder: SharedPath) -> int:
+    return max(folder.numbers("step"), default=-1) + 1
+
+
 class FolderTopic:
     """A folder that gains one numbered subfolder of broker records per delivery.
 
-    Retention may remove old deliveries, but must leave the newest so that numbering carries on.
+    Retention may remove any delivery. Each leaves an empty mark in ``_published``, by which numbering carries on
+    and a job can tell what it has missed.
     """
 
     def __init__(self, spark: SparkSession, settings: Settings):
         self._spark = spark
         self._settings = settings
         self.deliveries = AppendTable(SharedPath(spark, settings.source_path).make_folder(), schemas.MESSAGE)
+        self._published = self.deliveries.folder / "_published"
+        self._read = SharedPath(spark, settings.checkpoint_dir) / _READ
+
+    def _next_step(self) -> int:
+        return max(self.deliveries.next_step(), _after_marks(self._published))
+
+    def add_delivery(self, records: SharedPath) -> None:
+        """Move a folder of broker records into the topic."""
+        step = self._next_step()
+        records.move_to(self.deliveries.step_folder(step))
+        _mark(self._published, step)
 
     def publish(self, messages: DataFrame) -> None:
         """Add every msg_value, without a key, as one delivery. Nothing appears unless all were stored."""
-        step = self.deliveries.next_step()
+        step = self._next_step()
         sent = Observation()
         records = messages.observe(sent, F.count("*").alias("messages")).select(
             (F.monotonically_increasing_id() % _ROWS_PER_TASK + step * _ROWS_PER_TASK).alias("msg_offset"),
@@ -54,17 +80,19 @@ class FolderTopic:
                 raise OSError(f"{expected} messages were sent, but {found} are stored")
 
         self.deliveries.publish(records, step, check=confirm)
+        _mark(self._published, step)
 
     def read_stream(self) -> DataFrame:
         """The records from the start position on. After a restart, the checkpoint decides instead."""
         first_start = self._first_start()
         position = StartPosition.parse(first_start["starting_offsets"], self._settings.topic)
-        self._check_for_loss(first_start["next_step" if position.default == LATEST else "oldest_step"])
+        self.check_for_loss()
         return (
             self._spark.readStream.schema(StructType(list(schemas.MESSAGE)).add("step", LongType()))
             .option("ignoreMissingFiles", not self._settings.fail_on_data_loss)
             .parquet(str(self.deliveries.folder))
             .where(position.admits(is_new=F.col("step") >= first_start["next_step"]))
+            .observe(_READ, F.to_json(F.collect_set("step")).alias("steps"))
             .drop("step")
         )
 
@@ -77,32 +105,33 @@ class FolderTopic:
         if not saved.exists():
             first_start = {
                 "starting_offsets": self._settings.starting_offsets,
-                "oldest_step": min(self._present_steps(), default=0),
-                "next_step": self.deliveries.next_step(),
+                "oldest_step": min(self._present_steps(), default=self._next_step()),
+                "next_step": self._next_step(),
             }
             saved.write_text(json.dumps(first_start))
         return json.loads(saved.read_text())
 
-    def _last_step_read(self) -> int:
-        """The newest delivery in the file source's own list of the files that it has taken, or -1."""
-        taken = SharedPath(self._spark, self._settings.checkpoint_dir) / "sources/0"
-        batches = {int(name.partition(".")[0]): name for name in taken.names() if name[0].isdigit()}
-        if not batches:
-            return -1
-        entries = self._spark.read.text(str(taken / batches[max(batches)]))
-        step = F.regexp_extract("value", r'step=(\d+)/[^/]*"', 1).try_cast("long")
-        return entries.agg(F.coalesce(F.max(step), F.lit(-1))).first()[0]
-
-    def _check_for_loss(self, first_wanted: int) -> None:
-        present = self._present_steps()
-        unread = range(max(first_wanted, self._last_step_read() + 1), max(present, default=0))
-        lost = [step for step in unread if step not in present]
-        if not lost:
-            return
-        problem = f"deliveries {lost} expired from {self.deliveries.folder} before they were read"
-        if self._settings.fail_on_data_loss:
-            raise DataLossError(problem)
-        logger.warning("%s; carrying on without them", problem)
+    def _first_unread(self) -> int:
+        first_start = self._first_start()
+        skips_backlog = StartPosition.parse(first_start["starting_offsets"], self._settings.topic).default == LATEST
+        return max(first_start["next_step" if skips_backlog else "oldest_step"], _after_marks(self._read))
+
+    def check_for_loss(self, batches: Sequence[dict] = ()) -> None:
+        """Note what these committed micro-batches have read, and warn or fail if an unread delivery has expired.
+
+        The job's position is a mark in its checkpoint. A crash just before the mark is set can make a delivery that
+        was read look lost, but never hides a loss.
+        """
+        observed = (batch.get("observedMetrics", {}).get(_READ, {}).get("steps", "[]") for batch in batches)
+        read = {step for steps in observed for step in json.loads(steps)}
+        unread, accounted = range(self._first_unread(), self._next_step()), read | self._present_steps()
+        if lost := [step for step in unread if step not in accounted]:
+            problem = f"deliveries {lost} expired from {self.deliveries.folder} before they were read"
+            if self._settings.fail_on_data_loss:
+                raise DataLossError(problem)
+            logger.warning("%s; carrying on without them", problem)
+        if passed := read.union(takewhile(lambda step: step not in accounted, unread)):
+            _mark(self._read, max(passed))
 
 
 class RecordedTopic:
@@ -124,5 +153,8 @@ class RecordedTopic:
         records = self._spark.readStream.schema(schemas.MESSAGE).parquet(path).select(*schemas.MESSAGE.names)
         return records.where(position.admits(is_new=F.lit(False)))
 
+    def check_for_loss(self, batches: Sequence[dict] = ()) -> None:
+        """Nothing expires from a recording."""
+
     def publish(self, messages: DataFrame) -> None:
         raise ValueError("a recording is read-only; publish to kafka or to a folder")

@@ -1,5 +1,10 @@
 """The view topic on a Kafka broker. Needs the ``spark-sql-kafka-0-10`` package of the running Spark."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+import pyspark
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +13,9 @@ from viewmill.settings import Settings
 
 CONNECTOR = "kafka"
 
+# The connector must match the running Spark, every release of which since 4.0 is built for Scala 2.13.
+CONNECTOR_PACKAGE = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
+
 # The connector's columns under the names that the library uses.
 _MESSAGE_NAMES = {
     "offset": "msg_offset",
@@ -54,8 +62,18 @@ def as_messages(records: DataFrame) -> DataFrame:
     return records.withColumnsRenamed(_MESSAGE_NAMES).select(*schemas.MESSAGE.names)
 
 
+@contextmanager
+def _needing_connector() -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as problem:
+        if "Failed to find data source" not in str(problem):
+            raise
+        raise RuntimeError(f"Spark has no Kafka connector; start it with --packages {CONNECTOR_PACKAGE}") from problem
+
+
 class KafkaTopic:
-    """The connector itself keeps the start position in the checkpoint and notices expired offsets."""
+    """The connector itself keeps the start position in the checkpoint."""
 
     def __init__(self, spark: SparkSession, settings: Settings):
         self._spark = spark
@@ -63,9 +81,14 @@ class KafkaTopic:
 
     def read_stream(self) -> DataFrame:
         reader = self._spark.readStream.format(CONNECTOR).options(**consumer_options(self._settings))
-        return as_messages(reader.load())
+        with _needing_connector():
+            return as_messages(reader.load())
+
+    def check_for_loss(self, batches: Sequence[dict] = ()) -> None:
+        """The connector notices expired offsets as it reads."""
 
     def publish(self, messages: DataFrame) -> None:
         """Send every msg_value without a key. Fails unless all replicas in sync confirm each one."""
         values = messages.select(F.col("msg_value").alias("value"))
-        values.write.format(CONNECTOR).options(**producer_options(self._settings)).mode("append").save()
+        with _needing_connector():
+            values.write.format(CONNECTOR).options(**producer_options(self._settings)).mode("append").save()

@@ -8,6 +8,6 @@ from viewmill.sources.kafka import KafkaTopic
 
 
 def open_topic(spark: SparkSession, settings: Settings) -> KafkaTopic | FolderTopic | RecordedTopic:
-    """A topic with ``read_stream()`` and ``publish(messages)``."""
+    """A topic with ``read_stream()``, ``check_for_loss(batches)`` and ``publish(messages)``."""
     kinds = {"kafka": KafkaTopic, "folder": FolderTopic, "recording": RecordedTopic}
     return kinds[settings.source](spark, settings)

@@ -4,7 +4,8 @@ ${entries},
 minutes AS (
     SELECT campaign_id, minute_start, ${mean_duration} AS avg_duration, count(view_id) AS total_count
     FROM kept
-    WHERE minute_start + INTERVAL 1 MINUTE
+    WHERE minute_start >= '1970-01-01'
+      AND minute_start + INTERVAL 1 MINUTE
           <= (SELECT max(end_timestamp) FROM kept WHERE campaign_id IS NOT NULL) - INTERVAL 10 SECOND
     GROUP BY campaign_id, minute_start
 ),

@@ -1,9 +1,10 @@
 """The streams of views that the jobs start from."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.durations import parse_duration, spark_interval
@@ -12,6 +13,10 @@ from viewmill.operators.codec import decode_messages
 from viewmill.operators.dedup import drop_repeats
 from viewmill.settings import Settings
 from viewmill.sources.topic import open_topic
+from viewmill.streaming.progress import SHIFTED
+
+# No decoded time lies further back than this from 1970.
+_EARLIEST_SECONDS = 10**12
 
 
 def decoded_stream(
@@ -40,6 +45,27 @@ def watermarked(views: DataFrame, settings: Settings) -> DataFrame:
     return views.withWatermark("end_timestamp", spark_interval(settings.watermark_delay))
 
 
+class ShiftedClock:
+    """Event time that runs ahead of the views' ends by a whole number of windows.
+
+    Spark's watermark starts at 1970, which would make every earlier end late. No shifted time is that early.
+    """
+
+    def __init__(self, *window_lengths: str):
+        period = math.lcm(1_000, *(parse_duration(length) // timedelta(milliseconds=1) for length in window_lengths))
+        self._seconds = (1_000 * _EARLIEST_SECONDS // period + 1) * period // 1_000
+
+    def watermarked(self, views: DataFrame, settings: Settings) -> DataFrame:
+        """Add the column event_time, and let the watermark follow it."""
+        shifted = F.timestamp_micros(F.unix_micros("end_timestamp") + self._seconds * 1_000_000)
+        views = views.withColumn("event_time", shifted).observe(SHIFTED, F.lit(self._seconds).alias("seconds"))
+        return views.withWatermark("event_time", spark_interval(settings.watermark_delay))
+
+    def window_start(self) -> Column:
+        """When the row's window of event time really starts."""
+        return F.timestamp_micros(F.unix_micros("window.start") - self._seconds * 1_000_000).alias("window_start")
+
+
 def countable_views(spark: SparkSession, settings: Settings, skip: Sequence[str] = ()) -> DataFrame:
     """The distinct views that have an id, a campaign and an end."""
     views = drop_repeats(trusted_stream(spark, settings, skip).where(all_present("view_id")))

@@ -10,7 +10,7 @@ from viewmill.functions.measures import all_present, is_countable
 from viewmill.operators.dedup import thin_repeats
 from viewmill.settings import Settings
 from viewmill.sources.topic import open_topic
-from viewmill.streaming.inputs import decoded_stream, trusted_stream, watermarked
+from viewmill.streaming.inputs import ShiftedClock, decoded_stream, trusted_stream
 from viewmill.streaming.replay import TimedReplay
 from viewmill.streaming.runtime import append_to_files
 
@@ -68,7 +68,8 @@ def start_bounded_dedup(spark: SparkSession, settings: Settings) -> StreamingQue
     """
     identity = ["view_id", "end_timestamp"]
     views = thin_repeats(trusted_stream(spark, settings).where(all_present(*identity)), identity)
-    return append_to_files(watermarked(views, settings).dropDuplicates(identity), settings)
+    distinct = ShiftedClock().watermarked(views, settings).dropDuplicates(["view_id", "event_time"])
+    return append_to_files(distinct.drop("event_time"), settings)
 
 
 def stream_dedup_bounded_memory(spark: SparkSession, data_dir: str, horizon: str = "10 minutes") -> DataFrame:

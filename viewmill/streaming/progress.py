@@ -2,9 +2,9 @@
 
 import json
 import logging
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewmill.paths import SharedPath
@@ -15,47 +15,78 @@ logger = logging.getLogger(__name__)
 # The name under which a job observes how many rows it writes; file sinks don't report that.
 WRITTEN = "written"
 
+# The name under which a job observes by how many seconds its event time runs ahead of the views' ends.
+SHIFTED = "shifted"
+
 _SCHEMA = """
     delivery_no int, input_records bigint, new_ids bigint, known_ids bigint, watermark_at timestamp,
-    written_rows bigint, elapsed_ms bigint
+    shift_seconds bigint, written_rows bigint, elapsed_ms bigint
 """
 
 
-def _entry(progress: dict, count_known_ids: bool) -> dict:
-    ids = next((state for state in progress["stateOperators"] if state["operatorName"] == "dedupe"), {})
+def _watermark(progress: dict) -> str | None:
     watermark = progress.get("eventTime", {}).get("watermark")
     # Spark shows a watermark that no record has set yet as the epoch.
-    is_set = watermark and datetime.fromisoformat(watermark).timestamp() > 0
+    return None if not watermark or watermark.startswith("1970-01-01T00:00:00.000") else watermark
+
+
+def _entry(progress: dict, count_known_ids: bool) -> dict:
+    ids = next((state for state in progress["stateOperators"] if state["operatorName"] == "dedupe"), {})
+    observed = progress.get("observedMetrics", {})
     return {
-        "delivery_no": progress["batchId"] + 1,
         "input_records": progress["numInputRows"],
         "new_ids": ids.get("numRowsUpdated"),
         "known_ids": ids.get("numRowsTotal") if count_known_ids else None,
-        "watermark_at": watermark if is_set else None,
-        "written_rows": progress.get("observedMetrics", {}).get(WRITTEN, {}).get("rows"),
+        "watermark_at": _watermark(progress),
+        "shift_seconds": observed.get(SHIFTED, {}).get("seconds"),
+        "written_rows": observed.get(WRITTEN, {}).get("rows"),
         "elapsed_ms": progress["durationMs"]["triggerExecution"],
     }
 
 
 class ProgressLog:
-    """One small JSON file per micro-batch, named by its number, so no batch is logged twice."""
+    """One small JSON file per micro-batch, named by its number, so no batch is logged twice.
+
+    Spark reports on a batch only after committing it. A crash between the two loses the figures, but not the row:
+    the next run adds it with nulls.
+    """
 
     def __init__(self, spark: SparkSession, settings: Settings):
         self._folder = (SharedPath(spark, settings.progress_dir) / "batches").make_folder()
         self._count_known_ids = settings.count_known_ids
-        self._last_batch = -1
+        self._next_batch = 0
+
+    def _file(self, batch_id: int) -> SharedPath:
+        return self._folder / f"{batch_id:012d}.json"
+
+    def _write(self, batch_id: int, figures: dict) -> None:
+        entry = json.dumps({"delivery_no": batch_id + 1, **figures})
+        logger.info("processed %s", entry)
+        self._file(batch_id).write_text(entry)
+
+    def _fill_gap_before(self, batch_id: int) -> None:
+        first_missing = batch_id
+        while first_missing > self._next_batch and not self._file(first_missing - 1).exists():
+            first_missing -= 1
+        for missing in range(first_missing, batch_id):
+            self._write(missing, {})
+        self._next_batch = batch_id
 
-    def catch_up(self, query: StreamingQuery) -> None:
-        """Append the micro-batches that have finished since the last call."""
+    def catch_up(self, query: StreamingQuery) -> list[dict]:
+        """Append the micro-batches that have finished since the last call, and return Spark's reports on them."""
+        finished = []
         for report in query.recentProgress:
-            if report.batchId <= self._last_batch or "addBatch" not in report.durationMs:
+            if report.batchId < self._next_batch:
                 continue
-            self._last_batch = report.batchId
-            entry = json.dumps(_entry(json.loads(report.json), self._count_known_ids))
-            logger.info("processed %s", entry)
-            file = self._folder / f"{report.batchId:012d}.json"
-            if not file.exists():
-                file.write_text(entry)
+            self._fill_gap_before(report.batchId)
+            if "addBatch" in report.durationMs:
+                finished.append(json.loads(report.json))
+                if not self._file(report.batchId).exists():
+                    self._write(report.batchId, _entry(finished[-1], self._count_known_ids))
+                self._next_batch += 1
+        return finished
 
     def read(self) -> DataFrame:
-        return self._folder.spark.read.schema(_SCHEMA).json(str(self._folder))
+        log = self._folder.spark.read.schema(_SCHEMA).json(str(self._folder))
+        watermark = F.timestamp_micros(F.unix_micros("watermark_at") - F.zeroifnull("shift_seconds") * 1_000_000)
+        return log.withColumn("watermark_at", watermark).drop("shift_seconds")

@@ -102,7 +102,7 @@ class TimedReplay(_Replay):
         super().__init__(spark, data_dir)
         self._copy = self.folder.new_subfolder("records")
         self.settings = self._settings(source="folder", source_path=f"{self._copy}/topic", **settings)
-        self._topic = FolderTopic(spark, self.settings).deliveries
+        self._topic = FolderTopic(spark, self.settings)
         self._waiting = self._copy / "waiting"
         self._slots: list[datetime] = []
         self._delivered = 0
@@ -127,7 +127,7 @@ class TimedReplay(_Replay):
     def deliver_next(self) -> None:
         """Put the records of one more slot on the topic, if any are left."""
         for slot in self.slots()[:1]:
-            (self._waiting / f"slot={slot.timestamp():.0f}").move_to(self._topic.step_folder(self._delivered))
+            self._topic.add_delivery(self._waiting / f"slot={slot.timestamp():.0f}")
             self._delivered += 1
 
     def deliver(self, before: datetime | None = None) -> None:
@@ -139,7 +139,7 @@ class TimedReplay(_Replay):
         """Remove old deliveries from this replay's copy of the topic, as retention would."""
         for step, slot in enumerate(self._slots[: self._delivered]):
             if slot < before:
-                self._copy.remove(self._topic.step_folder(step))
+                self._copy.remove(self._topic.deliveries.step_folder(step))
 
     def run(
         self, job: StreamJob, before: datetime | None = None, prepare: Callable[[datetime], None] | None = None

@@ -91,8 +91,6 @@ def report_stream_after_data_loss(
     with TimedReplay(spark, data_dir, fail_on_data_loss=fail_on_data_loss) as replay:
         replay.with_current_campaigns().run(start_report, before=stop_at)
         replay.deliver(before=expired_before)
-        # Retention never empties a topic, so one newer delivery is there when the job comes back.
-        replay.deliver_next()
         replay.expire(before=expired_before)
         return read_report(spark, replay.run(start_report))
 

@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from functools import partial
 from threading import Event
@@ -13,9 +14,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewmill.durations import spark_interval
 from viewmill.paths import SharedPath
-from viewmill.session import session_options
+from viewmill.session import runs_on_one_machine, session_options
 from viewmill.settings import Settings
-from viewmill.sinks.tables import AppendTable, SnapshotTable
+from viewmill.sinks.tables import AppendTable, BatchTable
+from viewmill.sources.topic import open_topic
 from viewmill.streaming.progress import WRITTEN, ProgressLog
 
 logger = logging.getLogger(__name__)
@@ -39,7 +41,10 @@ _MOUNTED_CHECKPOINT_OPTIONS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
 }
 
+# Spark's reports on micro-batches are fetched this often. It keeps far more of them than can finish in that time.
 _POLL_SECONDS = 2
+_REPORTS_KEPT = 100
+
 _STOP_GRACE_SECONDS = 5
 
 
@@ -62,8 +67,11 @@ def start(
 
     A query copies the session's options as it starts, so the caller's session is left as it was.
     """
+    if not runs_on_one_machine(spark) and SharedPath(spark, settings.base_dir).is_local():
+        logger.warning("%s is a local path; every machine of the cluster must mount it", settings.base_dir)
     options = {
         **_tuning(spark, settings),
+        "spark.sql.streaming.numRecentProgressUpdates": _REPORTS_KEPT,
         "spark.sql.streaming.noDataMicroBatches.enabled": settings.flush_when_idle,
         # Counting costs one more lookup for every row of state that is written.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": settings.count_known_ids,
@@ -89,7 +97,7 @@ def append_to_files(
 
 def publish_batches(
     rows: DataFrame,
-    table: AppendTable | SnapshotTable,
+    table: AppendTable | BatchTable,
     settings: Settings,
     build: Callable[[DataFrame, int], DataFrame],
 ) -> StreamingQuery:
@@ -106,24 +114,32 @@ def publish_batches(
 
 
 class RunningJob:
-    """A started job whose progress is logged while somebody waits for it."""
+    """A started job whose progress is logged, and whose topic is checked for losses, while somebody waits for it."""
 
     def __init__(self, spark: SparkSession, job: StreamJob, settings: Settings):
         self._start = partial(job, spark, settings)
         self.query = self._start()
         self._log = ProgressLog(spark, settings)
+        self._topic = open_topic(spark, settings)
+
+    def _catch_up(self) -> None:
+        self._topic.check_for_loss(self._log.catch_up(self.query))
 
     def drain(self) -> None:
         """Wait until everything that is in the topic has been processed and committed."""
-        self.query.processAllAvailable()
+        with ThreadPoolExecutor(1) as pool:
+            drained = pool.submit(self.query.processAllAvailable)
+            while not wait([drained], _POLL_SECONDS).done:
+                self._catch_up()
+        drained.result()
         if not self.query.isActive:
             raise RuntimeError("the job was stopped before it had caught up")
-        self._log.catch_up(self.query)
+        self._catch_up()
 
     def wait(self, stop_request: Event) -> None:
         """Wait until a stop is requested or the query ends. Raises if it ends with an error."""
         while not stop_request.is_set() and not self.query.awaitTermination(_POLL_SECONDS):
-            self._log.catch_up(self.query)
+            self._catch_up()
 
     def _is_busy(self) -> bool:
         status = self.query.status
@@ -135,7 +151,7 @@ class RunningJob:
         while self._is_busy() and time.monotonic() < deadline:
             time.sleep(0.01)
         self.query.stop()
-        self._log.catch_up(self.query)
+        self._catch_up()
 
     @contextmanager
     def paused(self) -> Iterator[None]:

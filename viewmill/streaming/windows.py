@@ -19,7 +19,7 @@ from viewmill.settings import Settings
 from viewmill.sinks.files import one_file_per
 from viewmill.sinks.tables import AppendTable
 from viewmill.sources.campaign_csv import for_stream_join, read_campaign_csv
-from viewmill.streaming.inputs import countable_views, trusted_stream, watermarked
+from viewmill.streaming.inputs import ShiftedClock, countable_views, trusted_stream
 from viewmill.streaming.replay import WholeReplay
 from viewmill.streaming.runtime import append_to_files, publish_batches
 
@@ -32,9 +32,9 @@ _ESTIMATES = "campaign_id int, window_start timestamp, record_count bigint, esti
 _NOT_FOR_COUNTING = ("start_timestamp", "banner_id")
 
 
-def _append_windows(windows: DataFrame, schema: str, settings: Settings) -> StreamingQuery:
+def _append_windows(windows: DataFrame, clock: ShiftedClock, schema: str, settings: Settings) -> StreamingQuery:
     """Append each closed window's rows in one file, instead of one per partition of the state."""
-    rows = windows.withColumn("window_start", F.col("window.start")).select(StructType.fromDDL(schema).names)
+    rows = windows.withColumn("window_start", clock.window_start()).select(StructType.fromDDL(schema).names)
     return append_to_files(one_file_per(rows, "window_start"), settings)
 
 
@@ -42,9 +42,10 @@ def start_sliding_report(
     spark: SparkSession, settings: Settings, length: str = "5 minutes", every: str = "1 minute"
 ) -> StreamingQuery:
     """Append each campaign's view count and mean duration over overlapping windows."""
-    views = watermarked(countable_views(spark, settings, skip=["banner_id"]), settings)
-    windows = views.groupBy("campaign_id", F.window("end_timestamp", length, every)).agg(*tally())
-    return _append_windows(windows.withColumn("avg_duration", mean_duration()), _SLIDING, settings)
+    clock = ShiftedClock(every)
+    views = clock.watermarked(countable_views(spark, settings, skip=["banner_id"]), settings)
+    windows = views.groupBy("campaign_id", F.window("event_time", length, every)).agg(*tally())
+    return _append_windows(windows.withColumn("avg_duration", mean_duration()), clock, _SLIDING, settings)
 
 
 def stream_sliding_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +56,9 @@ def stream_sliding_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_network_rollup(spark: SparkSession, settings: Settings, length: str = "10 minutes") -> StreamingQuery:
     """Count views per campaign and minute, and roll the closed minutes up per network in a second step."""
     networks = for_stream_join(campaign_networks(read_campaign_csv(spark, settings.campaign_file)))
-    views = watermarked(countable_views(spark, settings, skip=_NOT_FOR_COUNTING), settings)
-    minutes = views.groupBy("campaign_id", F.window("end_timestamp", "1 minute")).count()
+    clock = ShiftedClock("1 minute", length)
+    views = clock.watermarked(countable_views(spark, settings, skip=_NOT_FOR_COUNTING), settings)
+    minutes = views.groupBy("campaign_id", F.window("event_time", "1 minute")).count()
     slots = (
         minutes.join(networks, "campaign_id")
         .groupBy("network_id", F.window("window", length))
@@ -66,7 +68,7 @@ def start_network_rollup(spark: SparkSession, settings: Settings, length: str =
             F.max("count").alias("peak_count"),
         )
     )
-    return _append_windows(slots, _ROLLUP, settings)
+    return _append_windows(slots, clock, _ROLLUP, settings)
 
 
 def stream_network_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +84,12 @@ def start_top_campaigns(
 
     All counts of a window are released in the same micro-batch, so ranking that batch is enough.
     """
+    clock = ShiftedClock(length)
     counts = (
-        watermarked(countable_views(spark, settings, skip=_NOT_FOR_COUNTING), settings)
-        .groupBy("campaign_id", F.window("end_timestamp", length))
+        clock.watermarked(countable_views(spark, settings, skip=_NOT_FOR_COUNTING), settings)
+        .groupBy("campaign_id", F.window("event_time", length))
         .agg(F.count("*").alias("view_count"))
-        .select(F.col("window.start").alias("window_start"), "campaign_id", "view_count")
+        .select(clock.window_start(), "campaign_id", "view_count")
     )
 
     def rank(closed: DataFrame, _batch_id: int) -> DataFrame:
@@ -111,8 +114,9 @@ def start_banner_runs(spark: SparkSession, settings: Settings, gap: str = "60 se
     """Append each run of a banner: views whose ends follow each other by no more than ``gap``."""
     views = countable_views(spark, settings, skip=["start_timestamp"]).where(all_present("banner_id"))
     runs = (
-        watermarked(views, settings)
-        .groupBy("campaign_id", "banner_id", F.session_window("end_timestamp", gap))
+        ShiftedClock()
+        .watermarked(views, settings)
+        .groupBy("campaign_id", "banner_id", F.session_window("event_time", gap))
         .agg(
             F.min("end_timestamp").alias("first_end"),
             F.max("end_timestamp").alias("last_end"),
@@ -137,12 +141,13 @@ def start_approx_view_counts(
     records = trusted_stream(spark, settings, skip=_NOT_FOR_COUNTING).where(is_countable())
     # The sketch would skip the empty string, which is an id like any other, so it gets the ids' hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("view_id"), SKETCH_PRECISION)
+    clock = ShiftedClock(length)
     windows = (
-        watermarked(records, settings)
-        .groupBy("campaign_id", F.window("end_timestamp", length))
+        clock.watermarked(records, settings)
+        .groupBy("campaign_id", F.window("event_time", length))
         .agg(F.count("*").alias("record_count"), distinct_estimate(sketch).alias("estimated_views"))
     )
-    return _append_windows(windows, _ESTIMATES, settings)
+    return _append_windows(windows, clock, _ESTIMATES, settings)
 
 
 def stream_approx_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
