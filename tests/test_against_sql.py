@@ -13,18 +13,23 @@ STATED_JOBS = [name for name in jobs.__all__ if has_sql(getattr(jobs, name))]
 
 # Jobs that steer by a figure measured on their input, or that read back what they stored.
 DELICATE_WHEN_EMPTY = [
+    "archive_retention",
     "banner_campaign_effects",
     "campaign_daypart_clusters",
     "campaign_families",
+    "campaign_view_sample",
     "consumer_backlog_tradeoff",
     "dedup_horizon_tradeoff",
+    "drain_open_minutes",
     "generate_view_records",
     "network_daily_as_of",
     "nowcast_final_counts",
     "predict_long_views",
     "publish_view_messages",
+    "release_campaign_files",
     "replayed_view_suspects",
     "report_compaction",
+    "report_incremental_upsert",
     "report_slice_read",
     "report_stream",
     "report_stream_from_offsets",

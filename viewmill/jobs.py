@@ -1,6 +1,7 @@
 """Every job that takes a session and the folder of the input tables, and returns a DataFrame."""
 
 from viewmill.plans.archive.publishing import generate_view_records, publish_view_messages
+from viewmill.plans.archive.retention import archive_retention
 from viewmill.plans.archive.sample import campaign_view_sample
 from viewmill.plans.archive.views import (
     archive_merge_new_views,
@@ -23,6 +24,7 @@ from viewmill.plans.campaigns.history import (
     network_daily_as_of,
     unlisted_campaign_views,
 )
+from viewmill.plans.campaigns.release import release_campaign_files
 from viewmill.plans.models.effects import banner_campaign_effects
 from viewmill.plans.models.forecast import forecast_network_views
 from viewmill.plans.models.long_views import predict_long_views
@@ -42,6 +44,7 @@ from viewmill.plans.topic.backlog import consumer_backlog_tradeoff
 from viewmill.plans.topic.health import topic_offset_gaps, topic_partition_load
 from viewmill.plans.topic.horizons import dedup_horizon_tradeoff
 from viewmill.plans.topic.lateness import arrival_lag_percentiles, report_completeness_curve, watermark_delay_tradeoff
+from viewmill.streaming.drain import drain_open_minutes
 from viewmill.streaming.landing import stream_dedup_bounded_memory, stream_land_views
 from viewmill.streaming.report_replays import (
     report_stream,
@@ -70,6 +73,7 @@ __all__ = [
     "approx_duration_quantiles",
     "approx_heavy_banners",
     "archive_merge_new_views",
+    "archive_retention",
     "arrival_lag_percentiles",
     "banner_campaign_effects",
     "banner_duration_lift",
@@ -91,6 +95,7 @@ __all__ = [
     "decode_view_messages",
     "dedup_horizon_tradeoff",
     "dedup_views",
+    "drain_open_minutes",
     "duplicate_view_audit",
     "duration_retention_curve",
     "enriched_view_facts",
@@ -105,6 +110,7 @@ __all__ = [
     "predict_long_views",
     "publish_view_messages",
     "quarantine_bad_messages",
+    "release_campaign_files",
     "replayed_view_suspects",
     "report_backfill",
     "report_compaction",

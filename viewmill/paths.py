@@ -112,6 +112,23 @@ class OwnFolder(SharedPath):
             raise ValueError(f"{inner} lies outside {self}")
         self._fs.delete(inner._path, True)
 
+    def replace(self, name: str, file: SharedPath) -> None:
+        """Move a file to ``name`` in this folder. What the run has put there before stays readable until then."""
+        target = self / name
+        if not str(target).startswith(f"{self}/"):
+            raise ValueError(f"{target} lies outside {self}")
+        target.parent().make_folder()
+        if self.is_local():
+            # Below the layer of checksum files, a rename on a mounted file system replaces in one step.
+            if not self._fs.getRawFileSystem().rename(file._path, target._path):
+                raise OSError(f"could not move {file} to {target}")
+        else:
+            modes = self._hadoop("Options$Rename")
+            overwrite = self.spark.sparkContext._gateway.new_array(modes, 1)
+            overwrite[0] = modes.OVERWRITE
+            context = self._hadoop("FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(file._path, target._path, overwrite)
+
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends; lazy DataFrames may read it until then."""
         self._fs.deleteOnExit(self._path)
