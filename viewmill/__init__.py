@@ -1,3 +1,3 @@
 """Streaming and batch reporting over advertising view logs on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
