@@ -85,7 +85,8 @@ def test_odd_rows_match_brute_force(spark, tmp_path):
 def test_results_replace_columns_of_the_same_name(spark):
     docs = with_clashes(documents(spark, [(1, "short")]))
     (row,) = judge_quality(docs, keep=docs.columns).collect()
-    assert (row.kept, row.rejected_by, row["a.b`c"], len(row)) == (False, "too_few_words", "extra", len(docs.columns) + 1)
+    assert (row.kept, row.rejected_by, row["a.b`c"]) == (False, "too_few_words", "extra")
+    assert "Kept" not in row
 
 
 def test_a_table_without_rows_gives_none_and_unknown_measures_are_refused(spark):

@@ -72,7 +72,8 @@ def test_the_id_alone_decides_the_shard(spark, sample_dir, tmp_path):
     shards = {}
     for data_dir in (sample_dir, write_table(tmp_path, "documents", odd_rows())):
         found = rows_of(shard_documents(spark, data_dir))
-        texts = [(doc_id, (text or "").encode()) for doc_id, text in stored_rows(data_dir, "documents", "doc_id", "text")]
+        rows = stored_rows(data_dir, "documents", "doc_id", "text")
+        texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
         assert [row[:4] for row in found] == in_order((i, len(text) + 8, zlib.crc32(text), "key") for i, text in texts)
         assert_gapless([row[4:6] for row in found])
         for doc_id, *_, shard, _, grown in found:

@@ -5,10 +5,11 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from viewmill.llm.columns import carried, column
+
 SLICE_BYTES = 2**21
 
 # Every row counts as at least this many bytes, which bounds the rows of a slice too.
@@ -93,17 +94,6 @@ def whole_groups(
         yield held
 
 
-def column(name: str) -> Column:
-    """A top-level column, whatever characters its name holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def carried(names: Iterable[str], added: Iterable[str]) -> list[str]:
-    """The names that stay beside added columns. An added column replaces one of the same name, in any case."""
-    taken = {name.lower() for name in added}
-    return [name for name in names if name.lower() not in taken]
-
-
 def annotate(
     rows: DataFrame,
     inputs: Sequence[Column],

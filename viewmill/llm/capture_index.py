@@ -5,7 +5,7 @@ lower level holds these lines sorted, in compressed blocks. The upper level is a
 key of each block. A lookup searches the directory by bisection and then reads only the blocks that can match.
 
 Both levels are cut by key range into parts, each a file of blocks that ends in its share of the directory. Only
-the first key of each part, of which there is at most one per shuffle partition, is ever held by the driver.
+the first key of each part, of which there is at most one per shuffle partition, is ever collected.
 """
 
 import json

@@ -118,7 +118,8 @@ class Leaderboard:
         Between directions, a cosine of at least c is a squared distance of at most 2 - 2c.
         """
         radii = (2 - 2 * self._least_cosines(rows, tile)).astype(np.float32)
-        found, columns, _ = within_radius([block[rows] for block in self.queries.blocks], tile.blocks, radii, deviations)
+        asking = [block[rows] for block in self.queries.blocks]
+        found, columns, _ = within_radius(asking, tile.blocks, radii, deviations)
         self.offer(rows[found], columns, tile, list_number)
 
     def scan_exactly(self, tile: Tile, list_number: int) -> None:

@@ -1,6 +1,7 @@
 """Files that tasks write and read by byte range, on any file system that Arrow reaches."""
 
 import hashlib
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -20,8 +21,13 @@ _COMPRESSION_LEVEL = 3
 _ROWS_AT_ONCE = 256
 
 
+def _locate(folder: str) -> tuple[FileSystem, str]:
+    """The file system and path of a Hadoop URI. Arrow has another name for S3."""
+    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", folder))
+
+
 def open_file(folder: str, name: str) -> pa.NativeFile:
-    files, path = FileSystem.from_uri(folder)
+    files, path = _locate(folder)
     return files.open_input_file(f"{path}/{name}")
 
 
@@ -38,7 +44,7 @@ class MemberFile:
     """
 
     def __init__(self, folder: str):
-        self._files, self._folder = FileSystem.from_uri(folder)
+        self._files, self._folder = _locate(folder)
         self._draft = f"{self._folder}/_draft-{uuid4().hex}"
         self._stream = self._files.open_output_stream(self._draft, compression=None, buffer_size=2**20)
         self._digest = hashlib.sha1()

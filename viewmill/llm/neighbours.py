@@ -24,6 +24,7 @@ from viewmill.operators.joins import broadcast_if_small
 
 _LOG = logging.getLogger(__name__)
 
+_VECTOR = "vec_id long, embedding array<double>"
 _TILE = "cell long, list int, ids binary, vectors binary, lengths binary, blocks array<binary>"
 _FOUND = "query_id long, vec_id long, score double, list int"
 
@@ -155,7 +156,7 @@ def build_index(
     lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST))
     centroids = _cluster(unit_vectors(sample)[0], lists, random) if len(sample) else np.eye(1, dimensions)
 
-    listed = store(rows.mapInArrow(partial(_listed, centroids=centroids), "vec_id long, embedding array<double>, list int"))
+    listed = store(rows.mapInArrow(partial(_listed, centroids=centroids), f"{_VECTOR}, list int"))
     sizes = dict(listed.groupBy("list").count().collect())
     rotation = np.linalg.qr(random.normal(size=(dimensions, dimensions)))[0]
     layout = Layout(rotation, centroids, np.array([sizes.get(n, 0) for n in range(len(centroids))]), tiles_per_cell)
@@ -237,7 +238,8 @@ def _routed(batches: Iterator[pa.RecordBatch], layout: Layout, probes: int, k: i
             cutoffs = closeness[each, last] - _ROUNDING
             rows, lists = np.nonzero(closeness >= cutoffs[:, None])
             spread = cells_per_list[lists]
-            rows, cells = np.divmod(np.unique(np.repeat(rows, spread) << 40 | ranges(first_cells[lists], spread)), 2**40)
+            visits = np.unique(np.repeat(rows, spread) << 40 | ranges(first_cells[lists], spread))
+            rows, cells = np.divmod(visits, 2**40)
             cells = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(each) + 1)).astype(np.int32), cells)
             yield batch[some].append_column("cutoff", pa.array(cutoffs)).append_column("cells", cells)
 
@@ -269,7 +271,7 @@ def search(
     layout, probes = index.layout, probes or choose_probes(index, queries, k)
     route = partial(_routed, layout=layout, probes=probes, k=k)
     queries = _one_per_id(_usable(queries), len(layout.rotation))
-    routed = store(queries.mapInArrow(route, "vec_id long, embedding array<double>, cutoff double, cells array<long>"))
+    routed = store(queries.mapInArrow(route, f"{_VECTOR}, cutoff double, cells array<long>"))
     visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
     # A cell is copied once for each block of its visitors, so a popular one is scanned by many tasks.
     demand = visits.groupBy("cell").agg(F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("copies"))
@@ -281,5 +283,8 @@ def search(
         side.drop("copies").repartition(shuffle_width(side), "cell", "copy").groupBy("cell", "copy")
         for side in (visits, tiles)
     )
-    found = visits.cogroup(tiles).applyInArrow(lambda asked, held: _scan_cell(asked, held, layout, k, deviations), _FOUND)
-    return _ranked(found, k).drop("list")
+
+    def scan(asked: pa.Table, held: pa.Table) -> pa.Table:
+        return _scan_cell(asked, held, layout, k, deviations)
+
+    return _ranked(visits.cogroup(tiles).applyInArrow(scan, _FOUND), k).drop("list")

@@ -40,8 +40,8 @@ def train_span_classifier(
     """Estimate the labelers' reliabilities from the votes on every candidate in ``text``, and fit the classifier.
 
     Only the classifier uses a sample: up to ``rows_per_pattern`` candidates for each kind and pattern of votes,
-    so that rare patterns are heard, and ``max_rows`` in all. The driver gets that sample and one count for each
-    pattern. A corpus without candidates gives a classifier that trusts all labelers alike.
+    so that rare patterns are heard, and ``max_rows`` in all. Only that sample and one count for each pattern
+    are collected. A corpus without candidates gives a classifier that trusts all labelers alike.
     """
     texts = docs.select(F.make_valid_utf8("text").alias("text"))
     voted = texts.mapInArrow(partial(_voted, labelers=labelers), "kind string, votes array<byte>, features array<int>")

@@ -36,7 +36,7 @@ SURNAMES = frozenset(
 )
 
 # The last words of street names.
-STREET_TYPES = frozenset("ave avenue blvd boulevard court drive lane place rd road square st street terrace way".split())
+STREET_TYPES = frozenset("ave avenue blvd boulevard court drive lane place rd road square st street way".split())
 
 # Words that make a capitalised phrase the name of a thing, or no name at all.
 IMPERSONAL_WORDS = frozenset(

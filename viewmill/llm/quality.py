@@ -143,7 +143,7 @@ class Estimate(NamedTuple):
 def estimate_rules(
     docs: DataFrame, rules: Sequence[Rule] = RULES, *, sample_rows: int = 5000, seed: int = 0
 ) -> list[Estimate]:
-    """Run every rule on the same sample of about ``sample_rows`` texts. Only the totals reach the driver."""
+    """Run every rule on the same sample of about ``sample_rows`` texts. Only the totals are collected."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

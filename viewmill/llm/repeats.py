@@ -29,13 +29,13 @@ from viewmill.llm.batches import (
     annotate,
     binary_array,
     byte_view,
-    column,
     offsets_of,
     ranges,
     runs_of,
     text_slices,
     whole_groups,
 )
+from viewmill.llm.columns import column
 from viewmill.llm.tables import shuffle_width, store, store_measuring
 from viewmill.operators.joins import broadcast_if_small
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmill.llm.batches import carried, column
+from viewmill.llm.columns import carried, column
 from viewmill.llm.tables import store
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from viewmill.llm.batches import annotate, column, offsets_of, portions, ranges, whole_groups
+from viewmill.llm.batches import annotate, offsets_of, portions, ranges, whole_groups
+from viewmill.llm.columns import column
 from viewmill.llm.tables import store, store_measuring
 from viewmill.llm.words import Words
 from viewmill.operators.components import connected_components
@@ -207,9 +208,9 @@ def drop_near_duplicates(
     rows that are equal in every column, one stays.
     """
     whole = F.struct(*map(column, docs.columns))
-    rank = F.struct(
-        F.isnull("doc_id").alias("lacks_id"), F.zeroifnull("doc_id").alias("id"), F.xxhash64(whole).alias("hash")
-    )
+    # Spark's hash skips nulls, so it alone would not tell a null text from one that another column holds.
+    content = F.xxhash64(whole, F.isnull("text"))
+    rank = F.struct(F.isnull("doc_id").alias("lacks_id"), F.zeroifnull("doc_id").alias("id"), content.alias("hash"))
     ranked = docs.select("text", rank.alias("rank"), whole.alias("row"))
     rows = store(fingerprint_texts(ranked, shingle_words, keep=["rank"]))
     winners = _with_leaders(rows, "rank", max_distance, cell_limit).where(F.col("rank") == F.col("leader"))
