@@ -77,9 +77,9 @@ def test_a_word_is_encoded_once_until_the_memory_is_full():
         asked.append(words.to_pylist())
         return np.array([len(word) for word in asked[-1]]), np.arange(len(words) + 1)
 
-    memo = WordMemo(lengths, capacity=50)
+    memo = WordMemo(capacity=50)
     for words in ([b"a", b"bb", b"a"], [b"bb", b"c" * 40], [b"a"]):
-        assert memo(pa.array(words, pa.large_binary()))[0].tolist() == [len(word) for word in words]
+        assert memo.look_up(pa.array(words, pa.large_binary()), lengths)[0].tolist() == [len(word) for word in words]
     assert asked == [[b"a", b"bb"], [b"c" * 40], [b"a"]]
 
 

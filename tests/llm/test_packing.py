@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,9 @@ from tests.support import plan_of, rows_of
 from viewmill.llm.packing import Limits, Piece, fill_sequences, first_line_bytes, pack_examples, padded_sequences
 from viewmill.llm.queries import pack_documents
 from viewmill.llm.tables import WORD_TOKENIZER, tokenizer_file
+from viewmill.llm.word_tokenizer import WordTokenizer, read_definition
+
+FRAGMENTS = [*"JsÉéßİЯ7.,!'=\u030c\u0338\xa0", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +31,11 @@ def ids_of(path):
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
+@pytest.fixture(scope="module")
+def word_tokenizer(path) -> WordTokenizer:
+    return WordTokenizer(read_definition(path))
+
+
 def example(doc_id: int, tokens: int, prompt: int = 0) -> Piece:
     return Piece(doc_id, tokens, 0, prompt, np.arange(tokens))
 
@@ -73,6 +82,14 @@ def test_no_limit_is_exceeded_and_no_id_is_lost(sizes, gap):
     assert sorted(found) == [(piece.doc_id, token) for piece in pool for token in piece.ids]
 
 
+@given(words=st.lists(st.lists(st.sampled_from(FRAGMENTS), min_size=1, max_size=4).map("".join), min_size=20))
+@settings(deadline=None, database=None)
+def test_words_get_the_same_ids_alone_as_in_a_text(word_tokenizer, ids_of, words):
+    ids, offsets = word_tokenizer(pa.array(words, pa.large_binary()))
+    assert [*ids, 1] == ids_of(" ".join(words))
+    assert np.diff(offsets).tolist() == [len(ids_of(word)) - 1 for word in words]
+
+
 def test_odd_rows_are_packed_whole(spark, path, ids_of):
     limits = Limits(tokens=128, segments=3, loss_tokens=100)
     docs = with_clashes(documents(spark, odd_rows())).coalesce(2)

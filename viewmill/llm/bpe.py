@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.llm.batches import annotate, binary_array, byte_view, offsets_of, portions, ranges
-from viewmill.llm.words import ID_TYPE, Encoded, WordMemo
+from viewmill.llm.words import ID_TYPE, Encoded, WordMemo, take_encoded
 
 # How the byte-level vocabularies split a text into words: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -115,12 +115,6 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, places), np.searchsorted(places, offsets)
 
 
-def _take(encoded: Encoded, chosen: np.ndarray) -> Encoded:
-    ids, offsets = encoded
-    lengths = np.diff(offsets)[chosen]
-    return ids[ranges(offsets[chosen], lengths)], offsets_of(lengths)
-
-
 class Codec:
     """One task's in-memory DuckDB database with the vocabulary loaded."""
 
@@ -136,7 +130,7 @@ class Codec:
         self._byte_tokens = np.zeros(256, np.int32)
         self._byte_tokens[data[offsets[:-1][single]]] = tokens[single]
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._memo = WordMemo(self._encode_chunks)
+        self._memo = WordMemo()
 
     def _query(self, sql: str, **tables: pa.Table) -> pa.Table:
         for name, table in tables.items():
@@ -175,7 +169,7 @@ class Codec:
         """
         begins = range(0, max(1, len(word) - stride), stride)
         parts = pa.array([word[at : at + 2 * stride] for at in begins], pa.large_binary()).dictionary_encode()
-        ids, offsets = _take(self._merge(parts.dictionary), parts.indices.to_numpy())
+        ids, offsets = take_encoded(self._merge(parts.dictionary), parts.indices.to_numpy())
         starts = offsets_of(self._token_bytes[ids])
         placed = (starts[:-1] + np.repeat(begins - starts[offsets[:-1]], np.diff(offsets))) << 32 | ids
         parts, joints = np.split(placed, offsets[1:-1]), [-1]
@@ -206,19 +200,19 @@ class Codec:
         ids = np.concatenate([whole["token"].to_numpy().astype(ID_TYPE), short_ids, *long_ids])
         lengths = [np.ones(len(whole), int), np.diff(short_offsets), np.array([len(some) for some in long_ids], int)]
         order = np.argsort(np.concatenate([whole["word"].to_numpy(), short, long]))
-        return _take((ids, offsets_of(np.concatenate(lengths))), order)
+        return take_encoded((ids, offsets_of(np.concatenate(lengths))), order)
 
     def _encode_chunks(self, chunks: pa.Array) -> Encoded:
         matches = [self._split(chunk.decode(errors="surrogateescape")) for chunk in chunks.to_pylist()]
         words = [word.encode(errors="surrogateescape") for word in chain.from_iterable(matches)]
         coded = pa.array(words, pa.large_binary()).dictionary_encode()
-        ids, offsets = _take(self._encode_words(coded.dictionary), coded.indices.to_numpy())
+        ids, offsets = take_encoded(self._encode_words(coded.dictionary), coded.indices.to_numpy())
         return ids, offsets[offsets_of(np.array([len(found) for found in matches]))]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         chunks, bounds = _chunks(texts)
-        ids, offsets = self._memo(chunks)
+        ids, offsets = self._memo.look_up(chunks, self._encode_chunks)
         return binary_array(ids, offsets[bounds])
 
     def decode(self, encoded: pa.Array) -> pa.Array:

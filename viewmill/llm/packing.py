@@ -7,9 +7,7 @@ the one whose demand has the greatest dot product with the room that is left, ea
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain, islice
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -17,16 +15,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from viewmill.llm.batches import binary_array, offsets_of, text_slices
-from viewmill.llm.words import ID_TYPE, Encoded, WordMemo, Words
+from viewmill.llm.word_tokenizer import WordTokenizer, read_definition
+from viewmill.llm.words import ID_TYPE, Words
 
 _PIECE = (
     "doc_id long, start long, length long, doc_tokens long, loss_tokens long, sequence_id long, offset long, ids binary"
 )
 
-_WORDS_PER_CALL = 256
 _SEQUENCES_PER_BATCH = 256
 
 # A sequence id is the number of its task in the high bits and its place in that task in the low ones.
@@ -105,22 +102,11 @@ def _in_pools(pieces: Iterator[Piece], limits: Limits, pool_size: int) -> Iterat
         yield last
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Encoded:
-    texts = [word.decode(errors="replace") for word in words.to_pylist()]
-    ids, lengths = [], []
-    for at in range(0, len(texts), _WORDS_PER_CALL):
-        some = texts[at : at + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, ID_TYPE))
-        lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-    return np.concatenate(ids), offsets_of(np.concatenate(lengths))
-
-
-def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, limits: Limits) -> Iterator[Piece]:
+def _pieces(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, limits: Limits) -> Iterator[Piece]:
     """Tokenise the examples, and cut those that fit no sequence."""
     encode = None
     for batch in text_slices(batches):
-        encode = encode or WordMemo(partial(_encode_words, Tokenizer.from_str(vocabulary)))
+        encode = encode or WordTokenizer(definition)
         words = Words(batch["text"])
         ids, offsets = encode(words.array())
         prompt_bytes = np.clip(batch["prompt_bytes"].to_numpy(), 0, np.diff(words.text_offsets))
@@ -152,15 +138,6 @@ def _rows(sequences: list[list[Piece]], first_id: int) -> pa.RecordBatch:
     )
 
 
-def _word_wise_vocabulary(path: str) -> str:
-    """A tokenizer's definition, checked to encode each word whatever white space surrounds it."""
-    vocabulary = Path(path).read_text(encoding="utf-8")
-    encode = partial(Tokenizer.from_str(vocabulary).encode, add_special_tokens=False)
-    if encode(" one\ttwo  three\n").ids != encode(["one", "two", "three"], is_pretokenized=True).ids:
-        raise ValueError(f"{path} keeps white space; packing needs a tokenizer that drops it")
-    return vocabulary
-
-
 def first_line_bytes(text: Column) -> Column:
     """The prompt of a plain document: its first line, if others follow."""
     return F.when(text.contains("\n"), F.octet_length(F.substring_index(text, "\n", 1)))
@@ -186,22 +163,23 @@ def pack_examples(
     so a task that is run again gives the same sequences. Sequence ids are unique but not dense.
 
     A null or empty text gives the end id alone, and a null prompt is empty. A long text is cut into as many
-    pieces as it needs. Repeated rows are each packed, and a null ``doc_id`` stays null. A table without rows
-    gives none. Other columns are ignored.
+    pieces as it needs, and bytes that aren't UTF-8 are read as replacement characters. Repeated rows are each
+    packed, and a null ``doc_id`` stays null. A table without rows gives none. Other columns are ignored.
     """
     if pool_size < 1:
         raise ValueError("pool_size must be positive")
-    vocabulary = _word_wise_vocabulary(tokenizer_path)
+    definition = read_definition(tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = _in_pools(_pieces(batches, vocabulary, end_id, limits), limits, pool_size)
+        sequences = _in_pools(_pieces(batches, definition, end_id, limits), limits, pool_size)
         next_id = TaskContext.get().partitionId() << _PLACE_BITS
         while some := list(islice(sequences, _SEQUENCES_PER_BATCH)):
             yield _rows(some, next_id)
             next_id += len(some)
 
     prompt_bytes = F.lit(0) if prompt_bytes is None else F.zeroifnull(prompt_bytes)
-    examples = docs.select("text", F.col("doc_id").cast("long"), prompt_bytes.cast("long").alias("prompt_bytes"))
+    text = F.make_valid_utf8("text").alias("text")
+    examples = docs.select(text, F.col("doc_id").cast("long"), prompt_bytes.cast("long").alias("prompt_bytes"))
     return examples.sortWithinPartitions("doc_id", "text", "prompt_bytes").mapInArrow(pack, _PIECE)
 
 

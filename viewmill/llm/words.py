@@ -38,11 +38,18 @@ class Words:
         return binary_array(self.data[self.inside], offsets_of(self.lengths))
 
 
+def take_encoded(encoded: Encoded, chosen: np.ndarray) -> Encoded:
+    """The ids of the chosen words, in the order in which they are chosen."""
+    ids, offsets = encoded
+    starts = offsets.take(chosen)
+    lengths = offsets[1:].take(chosen) - starts
+    return ids.take(ranges(starts, lengths)), offsets_of(lengths)
+
+
 class WordMemo:
     """Calls a costly encoder once for each distinct word. It starts afresh when it holds ``capacity`` bytes."""
 
-    def __init__(self, encode: Callable[[pa.Array], Encoded], capacity: int = 2**25):
-        self._encode = encode
+    def __init__(self, capacity: int = 2**25):
         self._capacity = capacity
         self._forget()
 
@@ -51,7 +58,7 @@ class WordMemo:
         self._ids = np.empty(0, ID_TYPE)
         self._offsets = np.zeros(1, np.int64)
 
-    def _places(self, distinct: pa.Array) -> np.ndarray:
+    def _places(self, distinct: pa.Array, encode: Callable[[pa.Array], Encoded]) -> np.ndarray:
         """Where each word is remembered, after learning the new ones."""
         found = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
@@ -60,19 +67,17 @@ class WordMemo:
         new = np.flatnonzero(places < 0)
         if len(new):
             words = distinct.take(new)
-            ids, offsets = self._encode(words)
+            ids, offsets = encode(words)
             places[new] = len(self._words) + np.arange(len(new))
             self._words = pa.concat_arrays([self._words, words])
             self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
             self._ids = np.concatenate([self._ids, ids.astype(ID_TYPE)])
         return places
 
-    def __call__(self, words: pa.Array) -> Encoded:
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], Encoded]) -> Encoded:
+        """The ids of the words. ``encode`` gets those that are not remembered."""
         if self._words.nbytes + self._ids.nbytes > self._capacity:
             self._forget()
         coded = words.dictionary_encode()
-        places = self._places(coded.dictionary)
-        starts = self._offsets[places]
-        codes = coded.indices.to_numpy()
-        lengths = (self._offsets[places + 1] - starts).take(codes)
-        return self._ids.take(ranges(starts.take(codes), lengths)), offsets_of(lengths)
+        places = self._places(coded.dictionary, encode)
+        return take_encoded(take_encoded((self._ids, self._offsets), places), coded.indices.to_numpy())
