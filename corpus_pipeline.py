@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.llm.language import identify_language, train_language_model
-from viewmill.llm.packing import first_line_bytes, pack_examples
+from viewmill.llm.packing import first_line_prompt, pack_examples
 from viewmill.llm.pii.detection import find_personal_data, train_span_classifier
 from viewmill.llm.repeats import remove_repeats
 from viewmill.llm.simhash import drop_near_duplicates
@@ -62,7 +62,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens, and return the pieces of ``pack_examples`` with their ids."""
-    pieces = pack_examples(docs, tokenizer_file(WORD_TOKENIZER), prompt_bytes=first_line_bytes(F.col("text")))
+    pieces = pack_examples(docs, tokenizer_file(WORD_TOKENIZER), prompts=first_line_prompt(F.col("text")))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -15,7 +15,7 @@ from viewmill.llm.queries import encode_documents
 from viewmill.llm.tables import BYTE_RANKS, tokenizer_file
 from viewmill.llm.words import WordMemo
 
-FRAGMENTS = ["the", "a", "é", "日本", "🙂", "7", "'s", "'ll", "'", ".", " ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "\0"]
+FRAGMENTS = [*"aé🙂7'. \n\t\xa0\x85\x1c\0", "the", "日本", "'s", "'ll", "  "]
 
 
 def library_encoder(vocabulary: Vocabulary):

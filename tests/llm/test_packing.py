@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, odd_rows, prose, stored_rows, with_clashes
-from tests.support import plan_of, rows_of
-from viewmill.llm.packing import Limits, Piece, fill_sequences, first_line_bytes, pack_examples, padded_sequences
+from tests.support import frame, plan_of, rows_of
+from viewmill.llm.packing import (
+    Limits,
+    Piece,
+    conversation_examples,
+    fill_sequences,
+    first_line_prompt,
+    pack_examples,
+    padded_sequences,
+)
 from viewmill.llm.queries import pack_documents
-from viewmill.llm.tables import WORD_TOKENIZER, tokenizer_file
+from viewmill.llm.tables import WORD_TOKENIZER, read_table, tokenizer_file
 from viewmill.llm.word_tokenizer import WordTokenizer, read_definition
 
 FRAGMENTS = [*"JsÉéßİЯ7.,!'=\u030c\u0338\xa0", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
@@ -37,7 +45,7 @@ def word_tokenizer(path) -> WordTokenizer:
 
 
 def example(doc_id: int, tokens: int, prompt: int = 0) -> Piece:
-    return Piece(doc_id, tokens, 0, prompt, np.arange(tokens))
+    return Piece(doc_id, tokens, 0, np.arange(tokens), np.arange(tokens) >= prompt)
 
 
 def placed(pool: list[Piece], limits: Limits) -> list[list[tuple[int, int]]]:
@@ -93,7 +101,7 @@ def test_words_get_the_same_ids_alone_as_in_a_text(word_tokenizer, ids_of, words
 def test_odd_rows_are_packed_whole(spark, path, ids_of):
     limits = Limits(tokens=128, segments=3, loss_tokens=100)
     docs = with_clashes(documents(spark, odd_rows())).coalesce(2)
-    pieces = pack_examples(docs, path, limits, prompt_bytes=first_line_bytes(F.col("text")), pool_size=7).collect()
+    pieces = pack_examples(docs, path, limits, prompts=first_line_prompt(F.col("text")), pool_size=7).collect()
     assert_within(pieces, limits)
     found = Counter(
         (piece.doc_id, piece.doc_tokens, *token)
@@ -107,13 +115,33 @@ def test_odd_rows_are_packed_whole(spark, path, ids_of):
 def test_a_prompt_bears_no_loss_and_sequences_are_padded_unless_a_power_of_two(spark, path, ids_of):
     docs = documents(spark, [(1, "one two\nthree"), (2, "one two")]).coalesce(1)
     limits = Limits(tokens=6, gap=None)
-    pieces = pack_examples(docs, path, limits, prompt_bytes=first_line_bytes(F.col("text")))
+    pieces = pack_examples(docs, path, limits, prompts=first_line_prompt(F.col("text")))
     sequences = padded_sequences(pieces, limits).orderBy(F.desc("n_tokens")).collect()
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in sequences] == [
         ids_of("one two three"),
         ids_of("one two") + [0, 0, 0],
     ]
-    assert [[piece.loss_tokens for piece in row.segments] for row in sequences] == [[2], [3]]
+    assert [list(row.loss_mask) for row in sequences] == [[0, 0, 1, 1], [1, 1, 1, 0, 0, 0]]
+
+
+def test_in_a_conversation_only_the_answers_bear_loss(spark, path, ids_of):
+    # Chat turns made up for the test.
+    said = [("user", "é one"), ("assistant", "two three"), (None, None), ("assistant", "four")]
+    rows = [(7, turn, *line) for turn, line in enumerate(said)][::-1] + [(None, 0, "user", "stray")]
+    turns = frame(spark, rows, "conv_id long, turn long, role string, text string")
+    examples = conversation_examples(with_clashes(turns))
+    (piece,) = pack_examples(examples, path, prompts=F.col("prompts")).collect()
+    ids = np.frombuffer(piece.ids, "<u4")
+    assert ids.tolist() == ids_of("user: é one assistant: two three : assistant: four")
+    assert ids[np.frombuffer(piece.loss_mask, bool)].tolist() == ids_of("two three four")
+
+
+def test_stored_conversations_come_close_to_the_tightest_of_the_three_limits(spark, sample_dir, path):
+    examples = conversation_examples(read_table(spark, sample_dir, "conversations")).coalesce(1)
+    limits = Limits(tokens=2048, segments=6, loss_tokens=1024, gap=None)
+    pieces = pack_examples(examples, path, limits, prompts=F.col("prompts")).collect()
+    demand = np.sum([(piece.length, 1, piece.loss_tokens) for piece in pieces], axis=0)
+    assert assert_within(pieces, limits) <= 1.2 * max(demand / (2048, 6, 1024))
 
 
 def test_the_order_of_rows_changes_nothing_and_nothing_is_shuffled(spark, path):

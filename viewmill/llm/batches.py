@@ -56,6 +56,12 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def flat_structs(lists: pa.Array) -> tuple[np.ndarray, ...]:
+    """From lists of structs, the row of each struct and then each of its fields. A null list is empty."""
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    return rows, *(field.to_numpy() for field in lists.flatten().flatten())
+
+
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Successive slices that weigh at most ``limit``. A heavier item gets a slice of its own."""
     offsets = offsets_of(weights)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.llm.batches import annotate, binary_array, byte_view, offsets_of, portions, ranges
-from viewmill.llm.words import ID_TYPE, Encoded, WordMemo, take_encoded
+from viewmill.llm.words import ID_BYTES, ID_TYPE, Encoded, WordMemo, take_encoded
 
 # How the byte-level vocabularies split a text into words: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -218,7 +218,7 @@ class Codec:
     def decode(self, encoded: pa.Array) -> pa.Array:
         """The bytes that each row's ids stand for. Long rows are aggregated in parts."""
         data, offsets = byte_view(encoded)
-        bounds, torn = np.divmod(offsets, ID_TYPE.itemsize)
+        bounds, torn = np.divmod(offsets, ID_BYTES)
         if torn.any():
             raise ValueError("ids must be whole 32-bit integers")
         ids = data.view(ID_TYPE)

@@ -5,24 +5,25 @@ demands tokens, one segment and loss-bearing tokens. The open sequence always ta
 the one whose demand has the greatest dot product with the room that is left, each in shares of its limit.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmill.llm.batches import binary_array, offsets_of, text_slices
+from viewmill.llm.batches import binary_array, flat_structs, offsets_of, ranges, text_slices
 from viewmill.llm.word_tokenizer import WordTokenizer, read_definition
-from viewmill.llm.words import ID_TYPE, Words
+from viewmill.llm.words import ID_BYTES, Words
 
-_PIECE = (
-    "doc_id long, start long, length long, doc_tokens long, loss_tokens long, sequence_id long, offset long, ids binary"
-)
+_PIECE = """
+    doc_id long, start long, length long, doc_tokens long, loss_tokens long, sequence_id long, offset long,
+    ids binary, loss_mask binary
+"""
 
 _SEQUENCES_PER_BATCH = 256
 
@@ -49,22 +50,23 @@ class Limits:
 
 
 class Piece(NamedTuple):
-    """Successive ids of one example. The first ``prompt`` of them bear no loss."""
+    """Successive ids of one example, and which of them bear loss."""
 
     doc_id: int | None
     doc_tokens: int
     start: int
-    prompt: int
     ids: np.ndarray
+    bears_loss: np.ndarray
 
     def demand(self) -> tuple[int, int, int]:
-        return len(self.ids), 1, len(self.ids) - self.prompt
+        return len(self.ids), 1, np.count_nonzero(self.bears_loss)
 
     def cut(self, tokens: int, loss_tokens: int) -> tuple["Piece", "Piece"]:
         """The longest head that fits the given room, and the rest."""
-        at = min(len(self.ids), tokens, self.prompt + loss_tokens)
-        head = Piece(self.doc_id, self.doc_tokens, self.start, min(self.prompt, at), self.ids[:at])
-        return head, Piece(self.doc_id, self.doc_tokens, self.start + at, self.prompt - head.prompt, self.ids[at:])
+        (bearing,) = self.bears_loss[:tokens].nonzero()
+        at = int(bearing[loss_tokens]) if len(bearing) > loss_tokens else min(tokens, len(self.ids))
+        head = Piece(self.doc_id, self.doc_tokens, self.start, self.ids[:at], self.bears_loss[:at])
+        return head, Piece(self.doc_id, self.doc_tokens, self.start + at, self.ids[at:], self.bears_loss[at:])
 
 
 def fill_sequences(pool: Iterable[Piece], limits: Limits) -> Iterator[list[Piece]]:
@@ -102,6 +104,16 @@ def _in_pools(pieces: Iterator[Piece], limits: Limits, pool_size: int) -> Iterat
         yield last
 
 
+def _loss_flags(words: Words, offsets: np.ndarray, prompts: pa.Array) -> np.ndarray:
+    """For each id, whether its word begins outside every prompt."""
+    rows, *edges = flat_structs(prompts)
+    low, high = words.text_offsets[rows], words.text_offsets[rows + 1]
+    first, beyond = (offsets[np.searchsorted(words.starts, low + np.clip(edge, 0, high - low))] for edge in edges)
+    flags = np.ones(offsets[-1], bool)
+    flags[ranges(first, beyond - first)] = False
+    return flags
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, limits: Limits) -> Iterator[Piece]:
     """Tokenise the examples, and cut those that fit no sequence."""
     encode = None
@@ -109,19 +121,18 @@ def _pieces(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, lim
         encode = encode or WordTokenizer(definition)
         words = Words(batch["text"])
         ids, offsets = encode(words.array())
-        prompt_bytes = np.clip(batch["prompt_bytes"].to_numpy(), 0, np.diff(words.text_offsets))
-        bounds = offsets[words.bounds]
-        prompts = offsets[np.searchsorted(words.starts, words.text_offsets[:-1] + prompt_bytes)] - bounds[:-1]
-        examples = np.split(np.insert(ids, bounds[1:], end_id), bounds[1:-1] + np.arange(1, batch.num_rows))
-        for doc_id, prompt, example in zip(batch["doc_id"].to_pylist(), prompts.tolist(), examples):
-            rest = Piece(doc_id, len(example), 0, prompt, example)
+        ends = offsets[words.bounds[1:]]
+        ids, flags = np.insert(ids, ends, end_id), np.insert(_loss_flags(words, offsets, batch["prompts"]), ends, True)
+        bounds = pairwise([0, *(ends + np.arange(1, len(ends) + 1)).tolist()])
+        for doc_id, (low, high) in zip(batch["doc_id"].to_pylist(), bounds):
+            rest = Piece(doc_id, high - low, 0, ids[low:high], flags[low:high])
             while len(rest.ids):
                 head, rest = rest.cut(limits.tokens, limits.loss_tokens)
                 yield head
 
 
 def _rows(sequences: list[list[Piece]], first_id: int) -> pa.RecordBatch:
-    doc_id, doc_tokens, start, prompt, ids = zip(*chain.from_iterable(sequences))
+    doc_id, doc_tokens, start, ids, bears_loss = zip(*chain.from_iterable(sequences))
     segments, lengths = np.array([len(pieces) for pieces in sequences]), np.array([len(some) for some in ids])
     offsets = offsets_of(lengths)
     return pa.record_batch(
@@ -130,17 +141,43 @@ def _rows(sequences: list[list[Piece]], first_id: int) -> pa.RecordBatch:
             "start": np.array(start),
             "length": lengths,
             "doc_tokens": np.array(doc_tokens),
-            "loss_tokens": lengths - prompt,
+            "loss_tokens": np.array([np.count_nonzero(flags) for flags in bears_loss]),
             "sequence_id": first_id + np.repeat(np.arange(len(sequences)), segments),
             "offset": offsets[:-1] - np.repeat(offsets[offsets_of(segments)[:-1]], segments),
             "ids": binary_array(np.concatenate(ids), offsets).cast(pa.binary()),
+            "loss_mask": binary_array(np.concatenate(bears_loss), offsets).cast(pa.binary()),
         }
     )
 
 
-def first_line_bytes(text: Column) -> Column:
-    """The prompt of a plain document: its first line, if others follow."""
-    return F.when(text.contains("\n"), F.octet_length(F.substring_index(text, "\n", 1)))
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"))
+
+
+def first_line_prompt(text: Column) -> Column:
+    """The prompts of a plain document: its first line, if others follow."""
+    return F.when(text.contains("\n"), F.array(_span(F.lit(0), F.octet_length(F.substring_index(text, "\n", 1)))))
+
+
+def conversation_examples(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, one example per conversation for ``pack_examples``.
+
+    Its ``text`` has a line ``role: text`` per turn, and its ``prompts`` are all but what the trained roles say. Null
+    roles and texts are empty, turns of equal number are ordered by their lines, and repeated turns stay. Turns
+    without a ``conv_id`` belong to no conversation.
+    """
+    label = F.concat(F.coalesce("role", F.lit("")), F.lit(": "))
+    line = F.make_valid_utf8(F.concat(label, F.coalesce("text", F.lit("")), F.lit("\n")))
+    prompt_bytes = F.octet_length(F.when(F.col("role").isin(list(trained_roles)), label).otherwise(line))
+    lines = turns.where(F.col("conv_id").isNotNull()).select(
+        F.col("conv_id").alias("doc_id"), "turn", line.alias("line"), prompt_bytes.alias("prompt_bytes")
+    )
+    earlier = Window.partitionBy("doc_id").orderBy("turn", "line").rowsBetween(Window.unboundedPreceding, -1)
+    placed = lines.withColumn("start", F.zeroifnull(F.sum(F.octet_length("line")).over(earlier)))
+    return placed.groupBy("doc_id").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("start", "line")))["line"], "").alias("text"),
+        F.sort_array(F.collect_list(_span(F.col("start"), F.col("start") + F.col("prompt_bytes")))).alias("prompts"),
+    )
 
 
 def pack_examples(
@@ -148,21 +185,21 @@ def pack_examples(
     tokenizer_path: str,
     limits: Limits = Limits(),
     *,
-    prompt_bytes: Column | None = None,
+    prompts: Column | None = None,
     end_id: int = 1,
     pool_size: int = 1024,
 ) -> DataFrame:
     """Tokenise each ``text``, append ``end_id``, and place every id in exactly one piece of one sequence.
 
-    Words that begin within the first ``prompt_bytes`` bytes of a text are its prompt and bear no loss. Returns
-    per piece: ``doc_id``; ``start``, the example's ids before it; ``length``; ``doc_tokens``; ``loss_tokens``,
-    which are the piece's last ones; ``sequence_id``; ``offset`` in that sequence, gapless from 0; and ``ids``
-    as little-endian unsigned 32-bit integers.
+    ``prompts`` lists for each text the byte ranges, as ``start`` and exclusive ``end``, in which words bear no loss.
+    Returns per piece: ``doc_id``; ``start``, the example's ids before it; ``length``; ``doc_tokens``;
+    ``loss_tokens``; ``sequence_id``; ``offset`` in that sequence, gapless from 0; ``ids`` as little-endian unsigned
+    32-bit integers; and ``loss_mask``, with a byte per id that is 1 if it bears loss.
 
     There is no shuffle. Each task packs its own rows in the order of their ids, ``pool_size`` pieces at a time,
     so a task that is run again gives the same sequences. Sequence ids are unique but not dense.
 
-    A null or empty text gives the end id alone, and a null prompt is empty. A long text is cut into as many
+    A null or empty text gives the end id alone, and null prompts are none. A long text is cut into as many
     pieces as it needs, and bytes that aren't UTF-8 are read as replacement characters. Repeated rows are each
     packed, and a null ``doc_id`` stays null. A table without rows gives none. Other columns are ignored.
     """
@@ -177,25 +214,26 @@ def pack_examples(
             yield _rows(some, next_id)
             next_id += len(some)
 
-    prompt_bytes = F.lit(0) if prompt_bytes is None else F.zeroifnull(prompt_bytes)
+    prompts = (F.lit(None) if prompts is None else prompts).cast("array<struct<start: long, end: long>>")
+    prompts = F.filter(prompts, lambda span: span["start"] < span["end"]).alias("prompts")
     text = F.make_valid_utf8("text").alias("text")
-    examples = docs.select(text, F.col("doc_id").cast("long"), prompt_bytes.cast("long").alias("prompt_bytes"))
-    return examples.sortWithinPartitions("doc_id", "text", "prompt_bytes").mapInArrow(pack, _PIECE)
+    examples = docs.select(text, F.col("doc_id").cast("long"), prompts)
+    return examples.sortWithinPartitions("doc_id", "text", "prompts").mapInArrow(pack, _PIECE)
 
 
 def padded_sequences(pieces: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """One row per sequence, as a trainer reads it.
 
-    ``ids`` is padded with id 0 to the token limit, unless its length is a power of two. ``segments`` lists the
-    pieces in order, from which attention and loss masks follow.
+    ``ids`` and ``loss_mask`` are padded with zeros to the token limit, unless the length is a power of two.
+    ``segments`` lists the pieces in order, from which the attention mask follows.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "loss_tokens", "ids")))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids", "loss_mask")))
     sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
-    padded = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(limits.tokens)
-    ids = F.aggregate("pieces", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece["ids"]))
-    return sequences.select(
-        "sequence_id",
-        "n_tokens",
-        F.rpad(ids, (padded * ID_TYPE.itemsize).cast("int"), F.lit(b"\0")).alias("ids"),
-        F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("segments"),
-    )
+    length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(limits.tokens).cast("int")
+
+    def padded(name: str, bytes_per_token: int) -> Column:
+        joined = F.aggregate("pieces", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece[name]))
+        return F.rpad(joined, length * bytes_per_token, F.lit(b"\0")).alias(name)
+
+    segments = F.transform("pieces", lambda piece: piece.dropFields("ids", "loss_mask")).alias("segments")
+    return sequences.select("sequence_id", "n_tokens", padded("ids", ID_BYTES), padded("loss_mask", 1), segments)

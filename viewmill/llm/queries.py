@@ -13,7 +13,7 @@ from viewmill.llm.bpe import Vocabulary, encode_texts
 from viewmill.llm.capture_index import find_captures, write_index
 from viewmill.llm.language import identify_language, train_language_model
 from viewmill.llm.neighbours import build_index, search
-from viewmill.llm.packing import first_line_bytes, pack_examples
+from viewmill.llm.packing import first_line_prompt, pack_examples
 from viewmill.llm.pii.detection import find_personal_data, train_span_classifier
 from viewmill.llm.pii.spans import BASE_KINDS
 from viewmill.llm.quality import BASE_RULES, judge_quality
@@ -30,7 +30,7 @@ from viewmill.llm.tables import (
     tokenizer_file,
 )
 from viewmill.llm.warc import read_captures, write_archives
-from viewmill.llm.words import ID_TYPE
+from viewmill.llm.words import ID_BYTES
 from viewmill.scratch import output_folder
 
 SHARDS = 24
@@ -39,7 +39,7 @@ SHARDS = 24
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, first lines being prompts, and list the pieces."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    pieces = pack_examples(read_documents(spark, data_dir), tokenizer, prompt_bytes=first_line_bytes(F.col("text")))
+    pieces = pack_examples(read_documents(spark, data_dir), tokenizer, prompts=first_line_prompt(F.col("text")))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens")
 
@@ -75,7 +75,7 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     vocabulary = Vocabulary.load(tokenizer_file(BYTE_RANKS, tokenizer_dir))
     return encode_texts(read_documents(spark, data_dir), vocabulary, decode=True).select(
         "doc_id",
-        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        (F.length("ids") / ID_BYTES).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

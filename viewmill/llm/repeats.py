@@ -29,6 +29,7 @@ from viewmill.llm.batches import (
     annotate,
     binary_array,
     byte_view,
+    flat_structs,
     offsets_of,
     ranges,
     runs_of,
@@ -86,12 +87,6 @@ def _candidates(texts: DataFrame, window: int, length: int) -> DataFrame:
     return store(runs.join(groups, "anchor").groupBy(*_ROW).agg(in_order.alias("runs")))
 
 
-def _flat(spans: pa.Array) -> tuple[np.ndarray, ...]:
-    """From lists of structs, the row of each struct and then each of its fields."""
-    rows = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
-    return rows, *(field.to_numpy() for field in spans.flatten().flatten())
-
-
 def _cut_out(
     batch: pa.RecordBatch, rows: np.ndarray, start: np.ndarray, end: np.ndarray, group: np.ndarray, window: int
 ) -> pa.RecordBatch:
@@ -110,7 +105,7 @@ def _cut_out(
 
 def _stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, 2**19):
-        rows, start, end, group = _flat(batch["runs"])
+        rows, start, end, group = flat_structs(batch["runs"])
         continues = (rows[1:] == rows[:-1]) & (start[1:] == end[:-1]) & (group[1:] == group[:-1])
         first, last = np.append(True, ~continues), np.append(~continues, True)
         yield _cut_out(batch, rows[first], start[first], end[last], group[first], window)
@@ -191,7 +186,7 @@ def _remove(texts: pa.Array, candidates: pa.Array, unmatched: pa.Array, window:
     data, offsets = byte_view(texts)
 
     def windows(spans: pa.Array) -> np.ndarray:
-        rows, start, end, *_ = _flat(spans)
+        rows, start, end, *_ = flat_structs(spans)
         return _covered(len(data), offsets[rows] + start, offsets[rows] + end)
 
     start, end = runs_of(windows(candidates) & ~windows(unmatched))

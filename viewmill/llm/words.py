@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from viewmill.llm.batches import binary_array, byte_view, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
+ID_BYTES = ID_TYPE.itemsize
 
 # The ids of many words laid end to end, and the offsets at which each word's ids begin.
 Encoded = tuple[np.ndarray, np.ndarray]
