@@ -113,8 +113,8 @@ def test_overlap_is_whole_when_a_banner_is_split_over_many_slices(spark):
     assert rows_of(found.select("campaign_a", "campaign_b", "shared_banners")) == expected
 
 
-@pytest.mark.parametrize("crowd", [0, 12, 10_000])
-def test_replays_are_counted_exactly_however_crowded_they_are(spark, crowd):
+@pytest.mark.parametrize("crowd, block_rows", [(0, 10_000), (0, 25), (12, 70), (10_000, 1)])
+def test_replays_are_counted_exactly_however_crowded_they_are(spark, crowd, block_rows):
     random = Random(6)
 
     def moment() -> float:
@@ -133,4 +133,4 @@ def test_replays_are_counted_exactly_however_crowded_they_are(spark, crowd):
         ]
         if earlier:
             expected.append((view_id, campaign_id, banner_id, len(earlier), min(earlier)[1]))
-    assert rows_of(find_replays(frame(spark, views, schemas.ARCHIVED_VIEW), crowd)) == sorted(expected)
+    assert rows_of(find_replays(frame(spark, views, schemas.ARCHIVED_VIEW), crowd, block_rows)) == sorted(expected)

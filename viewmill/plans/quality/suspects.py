@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.clock import floor_div
 from viewmill.functions.measures import all_present
+from viewmill.operators.dominance import BLOCK_ROWS, count_dominated
 from viewmill.operators.joins import broadcast_if_small
-from viewmill.operators.running import with_preceding
 from viewmill.scratch import materialize, materialize_measuring
 from viewmill.sources.tables import read_views
 
@@ -23,19 +23,15 @@ _CELL = 2 * TOLERANCE_MICROS + 1
 _CELLS_PER_TILE = 4
 _TILE = _CELLS_PER_TILE * _CELL
 
-_KEYS_PER_BLOCK = 2**15
-
 _AXES = ("start", "end")
 _PLANE = ["campaign_id", "banner_id"]
 # The column with the most values leads, because sorts are quickest when it settles most comparisons.
 _TILE_KEY = ["start_tile", "end_tile", *_PLANE]
 _CORNER_KEY = [*_PLANE, "start_cell", "end_cell", "start_side", "end_side"]
-_POINT_KEY = [*_CORNER_KEY, "start_key", "end_key", "is_candidate"]
-_NODE_KEY = [*_CORNER_KEY, "start_node", "end_node"]
 
 
 def _arrival() -> Column:
-    return F.struct("received_at", "view_id")
+    return F.struct(F.unix_micros("received_at").alias("received"), "view_id")
 
 
 def _in_reached_tiles(views: DataFrame) -> DataFrame:
@@ -76,81 +72,21 @@ def _corner_marks(views: DataFrame, is_candidate: int) -> DataFrame:
     return marks.drop(*_AXES)
 
 
-def _ranks(points: DataFrame) -> DataFrame:
-    """Per corner, axis and key: a rank that is lower for a candidate than for an asker exactly if its key is.
-
-    The rank rises only where an asker follows a candidate, which keeps ranks short. A candidate's key is odd.
-    """
-    series = [*_CORNER_KEY, "axis"]
-    keys = materialize(points.unpivot(_CORNER_KEY, [f"{axis}_key" for axis in _AXES], "axis", "key").distinct())
-    in_blocks = {"keys": series, "order": ["key"], "block": floor_div(F.col("key"), _KEYS_PER_BLOCK)}
-    follows_candidate = (F.pmod("key", 2) == 0) & (F.pmod("previous", 2) == 1)
-    keys = with_preceding(keys, "previous", F.max, "key", **in_blocks)
-    keys = materialize(keys.withColumn("rise", F.when(follows_candidate, 1).otherwise(0).cast("long")))
-    bits = materialize(keys.groupBy(*series).agg(F.length(F.bin(F.sum("rise"))).alias("bits")))
-    ranked = with_preceding(keys, "rises", F.sum, "rise", **in_blocks).join(broadcast_if_small(bits), series)
-    return materialize(ranked.select(*series, "key", (F.zeroifnull("rises") + F.col("rise")).alias("rank"), "bits"))
-
-
-def _spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal rows out before they multiply. A named count keeps Spark from merging the still small partitions."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
-
-
-def _with_nodes(points: DataFrame) -> DataFrame:
-    """Spread distinct marks over nodes so that a candidate and an asker share one if they match, else none.
-
-    One rank is below another if it has a 0 at the highest bit in which they differ. So a candidate goes
-    to a node for each 0 in its key's rank and an asker to one for each 1, named by the bit and those above.
-    """
-    ranks = _ranks(points)
-    for axis in _AXES:
-        names = {name: f"{axis}_{name}" for name in ("key", "rank", "bits")}
-        of_axis = ranks.where(F.col("axis") == names["key"]).drop("axis").withColumnsRenamed(names)
-        points = points.join(of_axis, [*_CORNER_KEY, names["key"]])
-    points = _spread(points, *_POINT_KEY)
-    for axis in _AXES:
-        upper_bits = F.call_function("shiftright", F.col(f"{axis}_rank"), F.col("bit"))
-        points = (
-            points.withColumn("bit", F.explode(F.sequence(F.lit(0), F.col(f"{axis}_bits") - 1)))
-            .where(upper_bits.bitwiseAND(1) != F.col("is_candidate"))
-            .withColumn(f"{axis}_node", upper_bits.bitwiseOR(1) * 32 + F.col("bit"))
-        )
-    return points.select(*_POINT_KEY, "start_node", "end_node", "earliest")
-
-
-def _count_by_rank(views: DataFrame, crowded: DataFrame) -> DataFrame:
+def _count_by_rank(views: DataFrame, crowded: DataFrame, block_rows: int) -> DataFrame:
     """Rows per view whose ``matches`` add up to its earlier matches in the crowded tiles."""
     marks = _corner_marks(views, is_candidate=0).unionByName(_corner_marks(views, is_candidate=1))
-    marks = materialize(_spread(marks.join(crowded, _TILE_KEY, "left_semi"), "view_id"))
-    visits = materialize(_with_nodes(materialize(marks.groupBy(*_POINT_KEY).agg(F.min(_arrival()).alias("earliest")))))
-    shared = (
-        visits.groupBy(*_NODE_KEY)
-        .agg(
-            F.min(F.when(F.col("is_candidate") == 1, F.col("earliest"))).alias("original"),
-            (F.min("is_candidate") == 0).alias("is_asked"),
-        )
-        .where(F.col("is_asked") & F.col("original").isNotNull())
-    )
-    nodes = visits.drop("earliest").join(broadcast_if_small(materialize(shared.drop("is_asked"))), _NODE_KEY)
-    in_order = ["received_at", "view_id", "is_candidate"]
-    counted = with_preceding(
-        marks.join(broadcast_if_small(materialize(nodes)), _POINT_KEY).select(*_NODE_KEY, *in_order, "original"),
-        "matches",
-        F.sum,
-        "is_candidate",
-        keys=_NODE_KEY,
-        order=in_order,
-    )
-    askers = counted.where((F.col("is_candidate") == 0) & (F.col("matches") > 0))
-    return askers.select("view_id", *_PLANE, "matches", "original")
+    marks = marks.join(crowded, _TILE_KEY, "left_semi").withColumn("arrival", _arrival())
+    counts = count_dominated(marks.withColumnsRenamed({"start_key": "x", "end_key": "y"}), _CORNER_KEY, block_rows)
+    plane = (f"group.{name}" for name in _PLANE)
+    return counts.select("arrival.view_id", *plane, "matches", F.col("first").alias("original"))
 
 
-def find_replays(views: DataFrame, crowd: int = CROWD) -> DataFrame:
+def find_replays(views: DataFrame, crowd: int = CROWD, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each view with earlier matches, how many there are and which came first.
 
     Views match if campaign and banner are equal and both their starts and their ends are within two
-    seconds. ``crowd`` only decides which of the two exact methods a tile gets.
+    seconds. ``crowd`` only decides which of the two exact methods a tile gets, and ``block_rows`` how much
+    of a crowded one a task takes.
     """
     views = materialize(
         views.where(all_present(*_PLANE, "start_timestamp", "end_timestamp")).select(
@@ -165,7 +101,7 @@ def find_replays(views: DataFrame, crowd: int = CROWD) -> DataFrame:
     if found["tiles"]:
         crowded = broadcast_if_small(crowded.select(*_TILE_KEY))
         matches = _compare_directly(*(side.join(crowded, _TILE_KEY, "left_anti") for side in (askers, tiled)))
-        matches = matches.unionByName(_count_by_rank(views, crowded))
+        matches = matches.unionByName(_count_by_rank(views, crowded, block_rows))
     else:
         matches = _compare_directly(askers, tiled)
     return matches.groupBy("view_id", *_PLANE).agg(
