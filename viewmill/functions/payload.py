@@ -11,14 +11,15 @@ from viewmill.functions.clock import iso_text
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# ISO 8601 only. Spark's default would also take a bare time, and give it the date on which the job runs.
-_ISO_TIMES = {
-    "timestampFormat": "yyyy-MM-dd['T'HH:mm[:ss][.SSSSSSSSS]][ HH:mm[:ss][.SSSSSSSSS]][XXX][X]",
-    "enableDateTimeParsingFallback": "false",
-}
+_TIME_NAME = r'_timestamp"\s*+:\s*+'
+_DATE = r'"\d\d\d\d-\d\d-\d\d'
+_UNUSUAL_TIME = rf"{_TIME_NAME}(?!{_DATE}T\d\d:\d\d:)"
 
-# A time of 13 digits or more is no count of seconds. Spark would let it overflow into some other instant.
-_OVERLONG_TIME = r'(_timestamp"\s*+:\s*+)-?[1-9][0-9]{12,}+(?![.eE])'
+# Spark gives text without a date the day on which the job runs, and lets a number of 13 digits or more overflow.
+_MISLEADING_TIME = rf'({_TIME_NAME})(?!{_DATE})(?:"[^"\\\x00-\x1f]*+"|-?[1-9][0-9]{{12,}}+(?![.eE]))'
+
+# Spark reads an offset only after the seconds.
+_MINUTE_BEFORE_OFFSET = rf"({_TIME_NAME}{_DATE}T\d\d:\d\d)(?=[-+Z])"
 
 # A JSON string, with everything after its opening quote as group 1. It may be cut off.
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
@@ -35,14 +36,19 @@ def payload_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def _with_sound_times(text: Column) -> Column:
+    """The payload without times that Spark would misread. That costs less than a strict pattern for every time."""
+    mended = F.regexp_replace(F.regexp_replace(text, _MISLEADING_TIME, "$1null"), _MINUTE_BEFORE_OFFSET, "$1:00")
+    return F.when(text.rlike(_UNUSUAL_TIME), mended).otherwise(text)
+
+
 def parse_view(text: Column, zone: str = "UTC", skip: Collection[str] = ()) -> Column:
     """The view in a payload, as a struct less the fields to ``skip``. Times without a zone are read in ``zone``.
 
     An unusable value makes its own field null. Text that is no JSON object makes all fields null.
     """
     fields = StructType([field for field in schemas.VIEW if field.name not in skip])
-    text = F.regexp_replace(text, _OVERLONG_TIME, "$1null")
-    return F.from_json(text, fields, {**_STANDARD_JSON, **_ISO_TIMES, "timeZone": zone})
+    return F.from_json(_with_sound_times(text), fields, {**_STANDARD_JSON, "timeZone": zone})
 
 
 def format_view() -> Column:
