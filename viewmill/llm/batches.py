@@ -15,6 +15,10 @@ SLICE_BYTES = 2**21
 # Every row counts as at least this many bytes, which bounds the rows of a slice too.
 _ROW_BYTES = 512
 
+# A little under four slices, so that no sliver of a fifth is left over.
+_BATCH_BYTES = 15 * SLICE_BYTES // 4
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Annotator = Callable[..., Sequence]
 
 
@@ -79,6 +83,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             lengths = np.diff(byte_view(batch.column(0))[1])
             for rows in portions(np.maximum(lengths, _ROW_BYTES), limit):
                 yield batch[rows]
+        # Arrow and NumPy each keep what they have freed, and neither can use the other's.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(
@@ -100,6 +106,16 @@ def whole_groups(
         yield held
 
 
+def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for wide rows. Unless the user has sized the session's Arrow batches, they are made small.
+
+    Both the JVM and Python hold a few batches per task, which at Spark's default size outweigh the work itself.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_OPTION, _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def annotate(
     rows: DataFrame,
     inputs: Sequence[Column],
@@ -129,4 +145,4 @@ def annotate(
             yield pa.record_batch(batch.columns[width:] + arrays, names)
 
     chosen = rows.select(*inputs, *kept)
-    return chosen.toDF(*(f"c{place}" for place in range(len(chosen.columns)))).mapInArrow(apply, schema)
+    return map_texts(chosen.toDF(*(f"c{place}" for place in range(len(chosen.columns)))), apply, schema)

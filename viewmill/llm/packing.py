@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmill.llm.batches import binary_array, flat_structs, offsets_of, ranges, text_slices
+from viewmill.llm.batches import binary_array, flat_structs, map_texts, offsets_of, ranges, text_slices
 from viewmill.llm.word_tokenizer import WordTokenizer, read_definition
 from viewmill.llm.words import ID_BYTES, Words
 
@@ -218,7 +218,7 @@ def pack_examples(
     prompts = F.filter(prompts, lambda span: span["start"] < span["end"]).alias("prompts")
     text = F.make_valid_utf8("text").alias("text")
     examples = docs.select(text, F.col("doc_id").cast("long"), prompts)
-    return examples.sortWithinPartitions("doc_id", "text", "prompts").mapInArrow(pack, _PIECE)
+    return map_texts(examples.sortWithinPartitions("doc_id", "text", "prompts"), pack, _PIECE)
 
 
 def padded_sequences(pieces: DataFrame, limits: Limits = Limits()) -> DataFrame:

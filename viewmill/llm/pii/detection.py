@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.llm.batches import annotate, text_slices
+from viewmill.llm.batches import annotate, map_texts, text_slices
 from viewmill.llm.pii.labelers import LABELERS, Labeler
 from viewmill.llm.pii.model import FEATURES_PER_SPAN, SpanClassifier, estimate_reliabilities, features_of, votes_on
 from viewmill.llm.pii.spans import KINDS, Candidate, Span, base_spans, search_texts
@@ -44,7 +44,7 @@ def train_span_classifier(
     are collected. A corpus without candidates gives a classifier that trusts all labelers alike.
     """
     texts = docs.select(F.make_valid_utf8("text").alias("text"))
-    voted = texts.mapInArrow(partial(_voted, labelers=labelers), "kind string, votes array<byte>, features array<int>")
+    voted = map_texts(texts, partial(_voted, labelers=labelers), "kind string, votes array<byte>, features array<int>")
     draw = F.xxhash64("features")
     slots = store(
         voted.groupBy("kind", "votes", F.pmod(draw, F.lit(rows_per_pattern)).alias("slot")).agg(

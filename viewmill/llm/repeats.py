@@ -30,6 +30,7 @@ from viewmill.llm.batches import (
     binary_array,
     byte_view,
     flat_structs,
+    map_texts,
     offsets_of,
     ranges,
     runs_of,
@@ -75,7 +76,7 @@ def _runs(batches: Iterator[pa.RecordBatch], window: int, length: int) -> Iterat
 
 def _candidates(texts: DataFrame, window: int, length: int) -> DataFrame:
     """Per row, the ``runs`` whose anchors occur more than once, in order and each with its group."""
-    runs = store(texts.mapInArrow(partial(_runs, window=window, length=length), _RUN))
+    runs = store(map_texts(texts, partial(_runs, window=window, length=length), _RUN))
     anchors = runs.groupBy("anchor").agg(
         F.sum(F.when(F.col("is_periodic"), 2).otherwise(1)).alias("seen"),
         F.min(F.xxhash64(*_ROW, F.floor(F.col("start") / _SECTION_BYTES))).alias("section"),
@@ -235,7 +236,7 @@ def remove_repeats(
     whole = texts.join(candidates, _ROW).select(
         "text", *_ROW, "runs", F.lit(1).cast("long").alias("copies"), F.lit(0).cast("long").alias("start")
     )
-    stretches = whole.mapInArrow(partial(_stretches, window=min_bytes), _STRETCH)
+    stretches = map_texts(whole, partial(_stretches, window=min_bytes), _STRETCH)
     unmatched = store(
         _in_small_groups(stretches, min_bytes, longer, block_bytes)
         .repartition(shuffle_width(docs), "group")
