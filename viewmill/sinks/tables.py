@@ -187,6 +187,11 @@ def store(rows: DataFrame, folder: SharedPath, **layout) -> DataFrame:
     return table.read()
 
 
+def has_snapshot(folder: SharedPath) -> bool:
+    """Whether a job has published a whole table in ``folder``."""
+    return _newest_step(folder) is not None
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the snapshot table that a job has stored at ``path``, whatever its columns."""
     newest = _newest_step(SharedPath(spark, path))
