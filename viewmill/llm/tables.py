@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from viewmill.paths import SharedPath
 from viewmill.scratch import materialize, materialize_measuring
-from viewmill.session import session_options
+from viewmill.session import session_options, size_shuffles
+from viewmill.sinks.tables import store as store_snapshot
 from viewmill.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -21,7 +22,11 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A corpus table. Unless the user has set the number of shuffle partitions, it is fitted to the table's size."""
+    path = table_path(data_dir, name)
+    rows = spark.read.parquet(path)
+    size_shuffles(spark, lambda: SharedPath(spark, path).size())
+    return rows
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
@@ -62,3 +67,9 @@ def store_measuring(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame
     """``store``, and the named aggregates over all the rows, taken in the same pass."""
     with session_options(rows.sparkSession, _FREE_SHUFFLES):
         return materialize_measuring(rows, **aggregates)
+
+
+def publish(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    """``store`` for rows that outlive the application: a snapshot table in ``folder``, never seen half written."""
+    with session_options(rows.sparkSession, _FREE_SHUFFLES):
+        return store_snapshot(rows, folder)
