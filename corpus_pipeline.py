@@ -2,17 +2,28 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents table and drop any
 others. A table without rows passes through every stage and gives none.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR WORK_DIR``. After a failure, the same command carries on.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.llm.language import identify_language, train_language_model
-from viewmill.llm.packing import first_line_prompt, pack_examples
+from viewmill.llm.packing import first_line_prompt, pack_examples, padded_sequences
 from viewmill.llm.pii.detection import find_personal_data, train_span_classifier
 from viewmill.llm.repeats import remove_repeats
 from viewmill.llm.simhash import drop_near_duplicates
-from viewmill.llm.tables import DOCUMENT_COLUMNS, WORD_TOKENIZER, read_documents, store, tokenizer_file
+from viewmill.llm.stages import run_stages
+from viewmill.llm.tables import DOCUMENT_COLUMNS, WORD_TOKENIZER, publish, tokenizer_file
+from viewmill.llm.word_tokenizer import read_definition
+from viewmill.paths import SharedPath
+from viewmill.session import build_session
+from viewmill.sinks.tables import has_snapshot, read_snapshot
 
 # A document must be in one language for the greater part.
 MIN_LANGUAGE_SCORE = 0.5
@@ -75,9 +86,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents table. Each reads what the one before wrote, as Parquet, to shared storage."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents table. Each reads what the one before wrote, as Parquet, to shared storage.
+
+    With ``work_dir``, every stage's output stays there, and a further run skips the stages that have finished.
+    """
+    return run_stages(spark, sf_dir, STAGES, work_dir)
+
+
+def write_sequences(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """Run the stages, and publish one padded row per training sequence in the subfolder ``sequences``."""
+    # Packing comes last, but a missing vocabulary should not cost the stages before it.
+    read_definition(tokenizer_file(WORD_TOKENIZER))
+    pieces, folder = run(spark, data_dir, work_dir), SharedPath(spark, work_dir) / "sequences"
+    return read_snapshot(spark, str(folder)) if has_snapshot(folder) else publish(padded_sequences(pieces), folder)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("work_dir", help="a folder for the output of each stage and for the sequences")
+    arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("viewmill").setLevel(logging.INFO)
+    write_sequences(build_session("corpus pipeline"), arguments.data_dir, arguments.work_dir)
+
+
+if __name__ == "__main__":
+    main()
