@@ -64,3 +64,13 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pa
         packed[doc_id] += np.frombuffer(ids, "<u4").tolist()
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     assert packed == {doc_id: [*tokenizer.encode(text).ids, 1] for doc_id, text in expected.items()}
+
+
+def test_the_sequences_hold_every_packed_id_and_are_written_once(spark, tmp_path):
+    data_dir, work = write_table(tmp_path, "documents", [(n, prose(n), "en") for n in range(20)]), tmp_path / "work"
+    sequences = rows_of(corpus_pipeline.write_sequences(spark, data_dir, str(work)).select("n_tokens"))
+    files = sorted(work.rglob("*"))
+    pieces = rows_of(corpus_pipeline.run(spark, data_dir, str(work)).select("length"))
+    assert np.sum(sequences) == np.sum(pieces) > 0
+    assert rows_of(corpus_pipeline.write_sequences(spark, data_dir, str(work)).select("n_tokens")) == sequences
+    assert sorted(work.rglob("*")) == files
