@@ -64,6 +64,19 @@ def test_a_hot_key_is_split_over_tasks_and_its_slots_stay_gapless(spark, tmp_pat
     assert sum(map(len, slots)) == docs.count() and max(map(len, slots)) < 1_000
 
 
+def test_the_input_is_computed_once_so_its_order_cannot_change_under_the_shuffle(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1_000).select((F.col("id") % 2).alias("doc_id")).mapInArrow(counting, "doc_id long")
+    assert_gapless(rows_of(assign_shards(rows, regular_layout(3)).select("shard", "slot")))
+    assert computed.value == 1_000
+
+
 def test_a_table_without_rows_gives_none(spark):
     assert assign_shards(documents(spark, []), regular_layout(3)).count() == 0
 

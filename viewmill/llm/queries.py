@@ -20,15 +20,7 @@ from viewmill.llm.quality import BASE_RULES, judge_quality
 from viewmill.llm.repeats import remove_repeats
 from viewmill.llm.sharding import assign_shards, regular_layout, shard_of
 from viewmill.llm.simhash import near_duplicate_groups
-from viewmill.llm.tables import (
-    BYTE_RANKS,
-    WORD_TOKENIZER,
-    read_documents,
-    read_spread,
-    read_table,
-    store,
-    tokenizer_file,
-)
+from viewmill.llm.tables import BYTE_RANKS, WORD_TOKENIZER, read_documents, read_spread, read_table, tokenizer_file
 from viewmill.llm.warc import read_captures, write_archives
 from viewmill.llm.words import ID_BYTES
 from viewmill.scratch import output_folder
@@ -101,7 +93,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     size, checksum = F.length(content).cast("long") + 8, F.crc32(content)
     docs = read_table(spark, data_dir, "documents").select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
     grown = shard_of(F.col("doc_id"), regular_layout(SHARDS + 1))
-    return assign_shards(store(docs), regular_layout(SHARDS)).select(
+    return assign_shards(docs, regular_layout(SHARDS)).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard")
     )
 

@@ -88,8 +88,10 @@ def assign_shards(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id")
         F.monotonically_increasing_id().alias("arrival"),
         F.struct(*map(column, carried(rows.columns, ["shard", "slot"]))).alias("row"),
     )
+    # A task that runs again could number its rows differently and send them to other ranges, so they are stored first.
     ranked = store(
-        placed.repartitionByRange(*order)
+        store(placed)
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("shard", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("rank"), "row")
     )
