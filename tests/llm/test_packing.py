@@ -25,6 +25,8 @@ from viewmill.llm.queries import pack_documents
 from viewmill.llm.tables import WORD_TOKENIZER, read_table, tokenizer_file
 from viewmill.llm.word_tokenizer import WordTokenizer, read_definition
 
+TURNS = "conv_id long, turn long, role string, text string"
+
 FRAGMENTS = [*"JsÉéßİЯ7.,!'=\u030c\u0338\xa0", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
@@ -128,7 +130,7 @@ def test_in_a_conversation_only_the_answers_bear_loss(spark, path, ids_of):
     # Chat turns made up for the test.
     said = [("user", "é one"), ("assistant", "two three"), (None, None), ("assistant", "four")]
     rows = [(7, turn, *line) for turn, line in enumerate(said)][::-1] + [(None, 0, "user", "stray")]
-    turns = frame(spark, rows, "conv_id long, turn long, role string, text string")
+    turns = frame(spark, rows, TURNS)
     examples = conversation_examples(with_clashes(turns))
     (piece,) = pack_examples(examples, path, prompts=F.col("prompts")).collect()
     ids = np.frombuffer(piece.ids, "<u4")
@@ -136,6 +138,21 @@ def test_in_a_conversation_only_the_answers_bear_loss(spark, path, ids_of):
     assert ids[np.frombuffer(piece.loss_mask, bool)].tolist() == ids_of("two three four")
 
 
+def test_an_endless_conversation_becomes_several_examples_and_loses_no_turn(spark):
+    # Chat turns made up for the test. The last one is stuck.
+    rows = [(7, turn, ("user", "assistant")[turn % 2], f"é {turn}") for turn in range(200)]
+    rows += rows[-1:] * 300
+    turns = frame(spark, rows[::-1], TURNS)
+    examples = conversation_examples(turns, example_bytes=500).orderBy("part").collect()
+    assert "".join(example.text for example in examples) == "".join(f"{role}: {text}\n" for *_, role, text in rows)
+    for example in examples:
+        data = example.text.encode()
+        prompts = [data[start:end].decode() for start, end in example.prompts]
+        assert prompts == [line if "user" in line else "assistant: " for line in example.text.splitlines(True)]
+        assert len(data) < 520
+    assert conversation_examples(frame(spark, [], TURNS)).count() == 0
+
+
 def test_stored_conversations_come_close_to_the_tightest_of_the_three_limits(spark, sample_dir, path):
     examples = conversation_examples(read_table(spark, sample_dir, "conversations")).coalesce(1)
     limits = Limits(tokens=2048, segments=6, loss_tokens=1024, gap=None)

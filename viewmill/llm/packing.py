@@ -13,12 +13,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.llm.batches import binary_array, flat_structs, map_texts, offsets_of, ranges, text_slices
+from viewmill.llm.tables import store
 from viewmill.llm.word_tokenizer import WordTokenizer, read_definition
 from viewmill.llm.words import ID_BYTES, Words
+from viewmill.operators.running import with_preceding
 
 _PIECE = """
     doc_id long, start long, length long, doc_tokens long, loss_tokens long, sequence_id long, offset long,
@@ -159,26 +161,45 @@ def first_line_prompt(text: Column) -> Column:
     return F.when(text.contains("\n"), F.array(_span(F.lit(0), F.octet_length(F.substring_index(text, "\n", 1)))))
 
 
-def conversation_examples(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
-    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, one example per conversation for ``pack_examples``.
+def conversation_examples(
+    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), *, example_bytes: int = 2**20
+) -> DataFrame:
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, the examples for ``pack_examples``.
+
+    An example's ``text`` has a line ``role: text`` per turn, and its ``prompts`` are all but what the trained roles
+    say. No task gathers an endless conversation: the turns that begin within each ``example_bytes`` of it make one
+    example, and ``part`` rises from 0 through the examples of one ``doc_id``. No turn is cut or left out.
 
-    Its ``text`` has a line ``role: text`` per turn, and its ``prompts`` are all but what the trained roles say. Null
-    roles and texts are empty, turns of equal number are ordered by their lines, and repeated turns stay. Turns
-    without a ``conv_id`` belong to no conversation.
+    Null roles and texts are empty, turns of equal number are ordered by a hash of their lines, and repeated turns
+    stay. Turns without a ``conv_id`` belong to no conversation. A table without rows gives none.
     """
-    label = F.concat(F.coalesce("role", F.lit("")), F.lit(": "))
-    line = F.make_valid_utf8(F.concat(label, F.coalesce("text", F.lit("")), F.lit("\n")))
-    prompt_bytes = F.octet_length(F.when(F.col("role").isin(list(trained_roles)), label).otherwise(line))
+    if example_bytes < 1:
+        raise ValueError("example_bytes must be positive")
+    label = F.make_valid_utf8(F.concat(F.coalesce("role", F.lit("")), F.lit(": ")))
+    line = F.concat(label, F.make_valid_utf8(F.coalesce("text", F.lit(""))), F.lit("\n"))
     lines = turns.where(F.col("conv_id").isNotNull()).select(
-        F.col("conv_id").alias("doc_id"), "turn", line.alias("line"), prompt_bytes.alias("prompt_bytes")
+        F.col("conv_id").alias("doc_id"),
+        "turn",
+        line.alias("line"),
+        F.xxhash64(line).alias("draw"),
+        F.monotonically_increasing_id().alias("arrival"),
+        F.octet_length(line).cast("long").alias("bytes"),
+        F.octet_length(F.when(F.col("role").isin(list(trained_roles)), label).otherwise(line)).alias("prompt_bytes"),
     )
-    earlier = Window.partitionBy("doc_id").orderBy("turn", "line").rowsBetween(Window.unboundedPreceding, -1)
-    placed = lines.withColumn("start", F.zeroifnull(F.sum(F.octet_length("line")).over(earlier)))
-    return placed.groupBy("doc_id").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("start", "line")))["line"], "").alias("text"),
-        F.sort_array(F.collect_list(_span(F.col("start"), F.col("start") + F.col("prompt_bytes")))).alias("prompts"),
+    placed = with_preceding(store(lines), "before", F.sum, "bytes", keys=["doc_id"], order=["turn", "draw", "arrival"])
+    start = F.zeroifnull("before")
+    parts = placed.groupBy("doc_id", F.floor(start / example_bytes).alias("part")).agg(
+        F.min(start).alias("origin"),
+        F.sort_array(F.collect_list(F.struct(start.alias("start"), "line", "prompt_bytes"))).alias("lines"),
     )
 
+    def prompt(turn: Column) -> Column:
+        begins = turn["start"] - F.col("origin")
+        return _span(begins, begins + turn["prompt_bytes"])
+
+    text = F.array_join("lines.line", "")
+    return parts.select("doc_id", "part", text.alias("text"), F.transform("lines", prompt).alias("prompts"))
+
 
 def pack_examples(
     docs: DataFrame,
