@@ -3,15 +3,17 @@ import gzip
 import hashlib
 import zlib
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PythonException
 
 from tests.llm.corpus import SCHEMAS, in_order, prose, stored_rows, with_clashes, write_table
 from tests.support import frame, rows_of
+from viewmill.llm import warc
 from viewmill.llm.capture_index import find_captures, url_key, write_index
 from viewmill.llm.queries import archive_pages
-from viewmill.llm.warc import parse_record, read_captures, write_archives
+from viewmill.llm.warc import format_record, parse_record, read_captures, scan_archives, write_archives
 from viewmill.session import session_options
 
 CAPTURED_AT = datetime(2025, 3, 17, tzinfo=UTC)
@@ -136,6 +138,48 @@ def test_writing_again_leaves_the_same_files_and_small_payloads_can_stay_respons
     assert rows_of(captures.where("original is not null").select("page_id")) == list(zip(range(70, 100)))
 
 
+def test_a_common_payload_is_fetched_once_for_all_its_revisits(spark, archive):
+    captures = find_captures(frame(spark, [("example.com",)], "url string"), str(archive / "index"))
+    batches = captures.select("record.*", "original").orderBy("file").toArrow().to_batches()
+    with patch.object(warc, "read_member", wraps=warc.read_member) as range_read:
+        records = list(warc.read_records(batches, (archive / "web archives").as_uri()))
+    assert [record["payload"] for record in records] == [b"the same page"] * 100
+    assert range_read.call_count == 101
+
+
+@pytest.mark.parametrize("pages", [[*PAGES, *ODD_PAGES, (7, " a.org/ ", "x")], []], ids=["odd", "empty"])
+def test_a_scan_of_the_archives_finds_the_captures_that_were_written(spark, tmp_path, pages):
+    folder = str(tmp_path / "web archives")
+    written = write_archives(frame(spark, pages, SCHEMAS["pages"]), folder, file_bytes=5_000).collect()
+    assert sorted(map(str, scan_archives(spark, folder).collect())) == sorted(map(str, written))
+    assert len(written) == len(pages)
+
+
+def test_a_crawlers_archive_is_indexed_and_read(spark, tmp_path):
+    # A crawl made up for the test. The response to its last page is missing.
+    records = [("request", "a", None), ("response", "a", None), ("revisit", "b", "<1>"), ("revisit", "c", "<9>")]
+    crawl = b""
+    for number, (kind, host, refers_to) in enumerate(records):
+        fields = {"WARC-Type": kind, "WARC-Record-ID": f"<{number}>", "WARC-Target-URI": f"http://{host}.example/"}
+        block = b"HTTP/1.1 200 OK\r\n\r\n" + b"page" * (kind == "response")
+        crawl += gzip.compress(format_record(fields | {"WARC-Refers-To": refers_to}, block))
+    folder, index = tmp_path / "crawl", str(tmp_path / "index")
+    folder.mkdir()
+    (folder / "day 1.warc.gz").write_bytes(crawl)
+    write_index(scan_archives(spark, str(folder)), index)
+
+    def fetched(*urls: str) -> list[tuple]:
+        captures = find_captures(frame(spark, zip(urls), "url string"), index)
+        return rows_of(read_captures(captures, str(folder)).select("page_id", "record_type", "payload"))
+
+    assert fetched("a.example", "b.example") == [(None, "response", b"page"), (None, "revisit", b"page")]
+    with pytest.raises(PythonException, match="is missing"):
+        fetched("c.example")
+    (folder / "day 2.warc.gz").write_bytes(crawl[:-5])
+    with pytest.raises(Exception, match="day 2.warc.gz is cut off"):
+        scan_archives(spark, str(folder))
+
+
 @pytest.mark.parametrize("pages", [ODD_PAGES, []], ids=["odd", "empty"])
 def test_odd_pages_make_the_round_trip(spark, tmp_path, pages):
     assert rows_of(archive_pages(spark, write_table(tmp_path, "pages", pages))) == expected_records(pages)

@@ -19,6 +19,8 @@ from viewmill.llm.batches import SLICE_BYTES
 _GZIP_FRAMING = 31
 _COMPRESSION_LEVEL = 3
 _ROWS_AT_ONCE = 256
+_BUFFER_BYTES = 2**20
+_INFLATED_AT_ONCE = 2**14
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:
@@ -36,6 +38,23 @@ def read_member(file: pa.NativeFile, offset: int, length: int) -> bytes:
     return zlib.decompress(file.read_at(length, offset), _GZIP_FRAMING)
 
 
+def scan_members(folder: str, name: str) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, length and content of each gzip member of a file, one at a time."""
+    files, path = _locate(folder)
+    with files.open_input_stream(f"{path}/{name}", compression=None, buffer_size=_BUFFER_BYTES) as stream:
+        offset, unused = 0, b""
+        while unused := unused or stream.read(_INFLATED_AT_ONCE):
+            member, content, length = zlib.decompressobj(_GZIP_FRAMING), [], 0
+            while not member.eof:
+                if not (chunk := unused or stream.read(_INFLATED_AT_ONCE)):
+                    raise ValueError(f"{name} is cut off in the member at {offset}")
+                content.append(member.decompress(chunk))
+                unused = member.unused_data
+                length += len(chunk) - len(unused)
+            yield offset, length, b"".join(content)
+            offset += length
+
+
 class MemberFile:
     """A new file of gzip members, each of which can be read alone.
 
@@ -46,7 +65,7 @@ class MemberFile:
     def __init__(self, folder: str):
         self._files, self._folder = _locate(folder)
         self._draft = f"{self._folder}/_draft-{uuid4().hex}"
-        self._stream = self._files.open_output_stream(self._draft, compression=None, buffer_size=2**20)
+        self._stream = self._files.open_output_stream(self._draft, compression=None, buffer_size=_BUFFER_BYTES)
         self._digest = hashlib.sha1()
         self.size = 0
 

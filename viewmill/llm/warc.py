@@ -1,4 +1,4 @@
-"""Writing web pages to WARC 1.1 archives and reading single records back by byte range.
+"""Writing web pages to WARC 1.1 archives, listing what archives hold, and reading single records by byte range.
 
 Every record is a gzip member of its own. A payload is stored once, in a response record; further captures of it
 are revisit records that refer to the response. ``capture_index`` finds the records to read.
@@ -7,24 +7,24 @@ are revisit records that refer to the response. ``capture_index`` finds the reco
 import base64
 import hashlib
 from collections.abc import Iterator
-from contextlib import ExitStack
 from datetime import UTC, datetime
+from functools import lru_cache, partial
 from itertools import chain
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewmill.llm.capture_index import capture_key, escape_url
-from viewmill.llm.files import MemberFile, batches_of, open_file, read_member, rows_by, rows_of
+from viewmill.llm.files import MemberFile, batches_of, open_file, read_member, rows_by, rows_of, scan_members
 from viewmill.llm.tables import shuffle_width, store
 from viewmill.operators.joins import broadcast_if_small
 from viewmill.paths import SharedPath
 
 _WRITTEN = (
-    "key string, page_id long, record_id string, refers_to string, is_revisited boolean,"
+    "key string, page_id long, record_id string, refers_to string, may_be_revisited boolean,"
     " file string, offset long, length long"
 )
 _RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload binary"
@@ -37,6 +37,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _RECORDS_PER_FILE = 50_000
 _BYTES_PER_READER = 2**21
 
+# A reader keeps this many revisited payloads, so that a very common one isn't fetched again for every revisit.
+_REMEMBERED_PAYLOADS = 16
+
 
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -60,7 +63,15 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _target(url: str | None) -> str:
-    return _NO_URL if url is None else escape_url(url)
+    return _NO_URL if url is None else escape_url(url.strip())
+
+
+def _url_of(fields: dict) -> str | None:
+    return None if fields["WARC-Target-URI"] == _NO_URL else fields["WARC-Target-URI"]
+
+
+def _integer(text: str | int | None) -> int | None:
+    return None if text is None else int(text)
 
 
 def _record_id(*identity: object) -> str:
@@ -92,6 +103,30 @@ def _page_record(page: dict, date: str) -> tuple[dict, bytes]:
     return fields, format_record(fields, http.encode() + payload)
 
 
+def _placed(fields: dict, offset: int, length: int, may_repeat: bool = True) -> dict:
+    """What the index needs to know of a record, but for its file."""
+    page_id = _integer(fields.get("Page-ID"))
+    return {
+        "key": capture_key(_url_of(fields), page_id),
+        "page_id": page_id,
+        "record_id": fields["WARC-Record-ID"],
+        "refers_to": fields.get("WARC-Refers-To"),
+        "may_be_revisited": may_repeat and fields["WARC-Type"] == "response",
+        "offset": offset,
+        "length": length,
+    }
+
+
+def _captures(placed: DataFrame) -> DataFrame:
+    """From stored records, where each one lies and, for a revisit, where its ``original`` does."""
+    location = F.struct("file", "offset", "length")
+    originals = placed.where("may_be_revisited").groupBy(F.col("record_id").alias("refers_to"))
+    originals = store(originals.agg(F.min(location).alias("original")))
+    captures = placed.select("key", "page_id", "refers_to", location.alias("record"))
+    revisits = captures.where(F.isnotnull("refers_to")).join(originals, "refers_to", "left")
+    return revisits.unionByName(captures.where(F.isnull("refers_to")), allowMissingColumns=True).drop("refers_to")
+
+
 def _write_files(pages: Iterator[dict], folder: str, date: str, file_bytes: int) -> Iterator[dict]:
     """Write one archive after the other, and tell where the records lie as each is published."""
     for opener in pages:
@@ -105,18 +140,7 @@ def _write_files(pages: Iterator[dict], folder: str, date: str, file_bytes: int)
         archive.append(format_record(info, b"software: viewmill\r\nformat: WARC File Format 1.1\r\n"))
         for page in chain([opener], pages):
             fields, record = _page_record(page, date)
-            offset, length = archive.append(record)
-            written.append(
-                {
-                    "key": capture_key(page["url"], page["page_id"]),
-                    "page_id": page["page_id"],
-                    "record_id": fields["WARC-Record-ID"],
-                    "refers_to": fields.get("WARC-Refers-To"),
-                    "is_revisited": page["first"] is not None and fields["WARC-Type"] == "response",
-                    "offset": offset,
-                    "length": length,
-                }
-            )
+            written.append(_placed(fields, *archive.append(record), may_repeat=page["first"] is not None))
             if archive.size >= file_bytes or len(written) >= _RECORDS_PER_FILE:
                 break
         name = archive.publish(".warc.gz")
@@ -136,8 +160,8 @@ def write_archives(
     Of records with equal payloads of at least ``min_revisit_bytes``, the one with the least ``page_id`` is the
     response and the others revisit it. Null ids come last, and URLs break ties. Rows that are equal in all three
     columns are each written, and alike. A null ``html`` is an empty payload, and a page of any length is one
-    record. URLs are percent-encoded where they must be, and a null one reads back as null. A table without rows
-    writes no archive. Other columns are ignored.
+    record. URLs are trimmed and percent-encoded where they must be, and a null one reads back as null. A table
+    without rows writes no archive. Other columns are ignored.
 
     All executors must reach ``folder``. The archives are complete when this returns.
     """
@@ -164,35 +188,58 @@ def write_archives(
         .drop("content")
         .mapInArrow(lambda batches: batches_of(_write_files(rows_of(batches), uri, date, file_bytes), schema), schema)
     )
-    location = F.struct("file", "offset", "length")
-    originals = written.where("is_revisited").groupBy(F.col("record_id").alias("refers_to"))
-    originals = store(originals.agg(F.min(location).alias("original")))
-    captures = written.select("key", "page_id", "refers_to", location.alias("record"))
-    responses = captures.where(F.isnull("refers_to"))
-    return captures.join(originals, "refers_to").unionByName(responses, allowMissingColumns=True).drop("refers_to")
+    return _captures(written)
 
 
-def _integer(text: str | None) -> int | None:
-    return None if text is None else int(text)
+def _scanned(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[dict]:
+    for archive in rows_of(batches):
+        for offset, length, record in scan_members(folder, archive["file"]):
+            fields, _ = parse_record(record)
+            if fields["WARC-Type"] in ("response", "revisit"):
+                yield _placed(fields, offset, length) | archive
+
+
+def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The captures in the ``*.warc.gz`` files of a folder, for ``write_index``, from the archives alone.
+
+    This rebuilds a lost index, or makes one over several runs or over a crawler's archives, as long as each record
+    is a gzip member. A task streams through its files and holds one record at a time. Only responses and revisits
+    count. Records without a ``Page-ID`` have a null ``page_id``. A revisit that names no response in the folder is
+    listed without ``original``. An empty folder gives no rows, and a damaged archive fails the job.
+    """
+    uri, schema = SharedPath(spark, folder).uri(), StructType.fromDDL(_WRITTEN)
+    # Spark deals the files out to tasks by their sizes. It reads no content, since only the names are asked for.
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.gz")
+    names = files.select(F.substring_index("path", "/", -1).alias("file"))
+    return _captures(store(names.mapInArrow(lambda batches: batches_of(_scanned(batches, uri), schema), schema)))
+
+
+def _payload_of(block: bytes) -> tuple[bytes, str]:
+    payload = block.partition(_BLANK_LINE)[2]
+    return payload, payload_digest(payload)
+
+
+def _fetch_payload(folder: str, file: str, offset: int, length: int) -> tuple[bytes, str]:
+    with open_file(folder, file) as archive:
+        return _payload_of(parse_record(read_member(archive, offset, length))[1])
 
 
-def _read_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[dict]:
+def read_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[dict]:
+    """One task's part of ``read_captures``, for rows of ``file``, ``offset``, ``length`` and ``original``."""
+    revisited = lru_cache(_REMEMBERED_PAYLOADS)(partial(_fetch_payload, folder))
     for name, captures in rows_by("file", batches):
         with open_file(folder, name) as archive:
             for capture in captures:
                 fields, block = parse_record(read_member(archive, capture["offset"], capture["length"]))
-                if original := capture["original"]:
-                    with ExitStack() as opened:
-                        is_near = original["file"] == name
-                        source = archive if is_near else opened.enter_context(open_file(folder, original["file"]))
-                        _, block = parse_record(read_member(source, original["offset"], original["length"]))
-                payload = block.partition(_BLANK_LINE)[2]
-                digest = payload_digest(payload)
-                if fields["WARC-Payload-Digest"] != f"sha1:{digest}":
+                if fields["WARC-Type"] == "revisit" and not capture["original"]:
+                    raise ValueError(f"the response for the revisit at {capture['offset']} in {name} is missing")
+                payload, digest = revisited(**capture["original"]) if capture["original"] else _payload_of(block)
+                algorithm, _, stated = fields.get("WARC-Payload-Digest", "").partition(":")
+                if algorithm == "sha1" and stated != digest:
                     raise ValueError(f"the payload at {capture['offset']} in {name} doesn't match its digest")
                 yield {
                     "page_id": _integer(fields.get("Page-ID")),
-                    "url": None if fields["WARC-Target-URI"] == _NO_URL else fields["WARC-Target-URI"],
+                    "url": _url_of(fields),
                     "record_type": fields["WARC-Type"],
                     "refers_to": _integer(fields.get("Refers-To-Page-ID")),
                     "payload_digest": digest,
@@ -205,12 +252,12 @@ def read_captures(captures: DataFrame, folder: str) -> DataFrame:
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to`` (a revisit's response, by page id),
     ``payload_digest`` (SHA-1 in base32) and the full ``payload``, which for a revisit is read from its response.
-    A record that is damaged or doesn't match its digest fails the job.
+    A record that is damaged, doesn't match the SHA-1 that it states, or revisits a missing response fails the job.
     """
     uri, schema = SharedPath(captures.sparkSession, folder).uri(), StructType.fromDDL(_RECORD)
     return (
         captures.select("record.*", "original")
         .repartition(shuffle_width(captures), "file", F.floor(F.col("offset") / _BYTES_PER_READER))
         .sortWithinPartitions("file", "offset")
-        .mapInArrow(lambda batches: batches_of(_read_records(batches, uri), schema), schema)
+        .mapInArrow(lambda batches: batches_of(read_records(batches, uri), schema), schema)
     )
