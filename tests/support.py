@@ -24,6 +24,8 @@ TABLES = {
     "view_log": schemas.ARCHIVED_VIEW,
     "campaigns": schemas.CAMPAIGN,
     "campaign_files": schemas.CAMPAIGN_LINE,
+    "fast_clock_messages": schemas.MESSAGE,
+    "loose_messages": schemas.MESSAGE,
 }
 
 HEADER = "network_id,campaign_id,campaign_name"
@@ -65,7 +67,7 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | st
 
 
 def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
-    """A data folder with the four input tables; those not named are empty."""
+    """A data folder with all input tables; those not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in TABLES.items():
         pyarrow.parquet.write_table(arrow_table(rows.get(name, ()), schema), folder / f"{name}.parquet")

@@ -6,7 +6,17 @@ from threading import Event
 
 import pytest
 
-from tests.support import assert_same_rows, at, data_files, payload, rows_of, run_sql
+from tests.support import (
+    assert_same_rows,
+    at,
+    campaign_file,
+    data_files,
+    message,
+    payload,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 from viewmill import jobs
 from viewmill.paths import SharedPath
 from viewmill.sinks.report_store import read_report_slice
@@ -195,3 +205,12 @@ def test_a_replay_on_an_object_store_gives_the_same_report(spark, odd_dir, monke
 def test_state_partitions_follow_the_size_of_the_recording():
     sizes = [0, 2**30, 2**37, 2**47]
     assert [state_partitions_for(size, cores=400) for size in sizes] == [2, 400, 1_024, 1_600]
+
+
+def test_a_view_from_a_fast_clock_counts_once_it_comes_with_believable_times(spark, tmp_path):
+    usual = [message(slot, 600 * slot + 20, payload(slot, 600 * slot, 600 * slot + 20, 10)) for slot in range(3)]
+    claims = [("next year", 10, 4e7), ("corrected", 10, 3_600), ("corrected", 11, 10), ("edge", 10, 15), ("no", 9, 15)]
+    fast = [message(n, arrival, payload(name, 0, end, 10), 7) for n, (name, arrival, end) in enumerate(claims)]
+    files = campaign_file(0, "1,10,Spring")
+    data_dir = write_tables(tmp_path, view_messages=usual, fast_clock_messages=fast, campaign_files=files)
+    assert rows_of(jobs.report_stream_clock_guard(spark, data_dir)) == [(10, 1, "2025-03-17_00-00-00", 15.0, 3)]

@@ -1,4 +1,6 @@
-"""The four input tables, each a Parquet file or folder called ``<name>.parquet`` in one data folder."""
+"""The input tables, each a Parquet file or folder called ``<name>.parquet`` in one data folder."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,25 +11,30 @@ from viewmill.operators.dedup import identified_views
 from viewmill.paths import SharedPath
 from viewmill.session import size_shuffles
 
+# Optional recordings of the same topic from senders with a known fault, kept apart from the main one.
+FAST_CLOCK_MESSAGES = "fast_clock_messages"
+LOOSE_MESSAGES = "loose_messages"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def _read_growing(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    rows = spark.read.schema(schema).parquet(path)
-    size_shuffles(spark, lambda: SharedPath(spark, path).size())
+def _read_growing(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(*paths)
+    size_shuffles(spark, lambda: sum(SharedPath(spark, path).size() for path in paths))
     return rows
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recording of the topic: one row per broker record."""
-    return _read_growing(spark, table_path(data_dir, "view_messages"), schemas.MESSAGE)
+def read_messages(spark: SparkSession, data_dir: str, also: Sequence[str] = ()) -> DataFrame:
+    """A recording of the topic, one row per broker record, with those of the tables ``also`` that the folder has."""
+    further = [path for name in also if SharedPath(spark, path := table_path(data_dir, name)).exists()]
+    return _read_growing(spark, [table_path(data_dir, "view_messages"), *further], schemas.MESSAGE)
 
 
 def read_view_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive: one decoded, uncleaned row per received record, repeats included."""
-    return _read_growing(spark, table_path(data_dir, "view_log"), schemas.ARCHIVED_VIEW)
+    return _read_growing(spark, [table_path(data_dir, "view_log")], schemas.ARCHIVED_VIEW)
 
 
 def read_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:

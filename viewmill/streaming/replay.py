@@ -4,7 +4,7 @@ A replay shows what a job would have written, and lets a team rehearse restarts
 traffic. The records are passed on unchanged; a replay only decides when each one becomes visible.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from datetime import UTC, datetime, timedelta
 from typing import Self
@@ -95,11 +95,12 @@ class TimedReplay(_Replay):
     """The recording as a topic that fills over time: one delivery per arrival slot, in order.
 
     Use it in a ``with`` block. The topic is a copy of the recording and lasts as long as the block; what
-    the job wrote stays.
+    the job wrote stays. ``also`` names further recordings of the same topic to mix in.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, **settings):
+    def __init__(self, spark: SparkSession, data_dir: str, also: Sequence[str] = (), **settings):
         super().__init__(spark, data_dir)
+        self._also = also
         self._copy = self.folder.new_subfolder("records")
         self.settings = self._settings(source="folder", source_path=f"{self._copy}/topic", **settings)
         self._topic = FolderTopic(spark, self.settings)
@@ -109,7 +110,7 @@ class TimedReplay(_Replay):
 
     def __enter__(self) -> Self:
         (
-            read_messages(self.spark, self._data_dir)
+            read_messages(self.spark, self._data_dir, self._also)
             .withColumn("slot", F.unix_seconds(arrival_slot()))
             .write.option("parquet.block.size", _DELIVERY_ROW_GROUP_BYTES)
             .parquet(str(self._waiting), partitionBy="slot")

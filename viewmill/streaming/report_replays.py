@@ -14,7 +14,7 @@ from viewmill.scratch import materialize
 from viewmill.settings import Settings
 from viewmill.sinks.report_store import read_report
 from viewmill.sources.campaign_csv import export_campaign_files
-from viewmill.sources.tables import read_campaign_files, read_messages
+from viewmill.sources.tables import FAST_CLOCK_MESSAGES, read_campaign_files, read_messages
 from viewmill.streaming.progress import ProgressLog
 from viewmill.streaming.replay import SLOT, TimedReplay, WholeReplay
 from viewmill.streaming.report import start_report
@@ -110,8 +110,12 @@ def report_stream_campaign_reload(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def report_stream_clock_guard(spark: SparkSession, data_dir: str, max_clock_lead: str = "5 seconds") -> DataFrame:
-    """Run the live report without the records whose sender's clock is ahead, which close minutes too early."""
-    with TimedReplay(spark, data_dir, max_clock_lead=max_clock_lead) as replay:
+    """Run the live report without the records whose sender's clock is ahead, which close minutes too early.
+
+    The table fast_clock_messages, if there is one, is replayed with the recording. A record that is left out
+    doesn't use up its view_id, so the view still counts if it comes again with believable times.
+    """
+    with TimedReplay(spark, data_dir, also=[FAST_CLOCK_MESSAGES], max_clock_lead=max_clock_lead) as replay:
         return read_report(spark, replay.with_current_campaigns().run(start_report))
 
 

@@ -1,4 +1,5 @@
-WITH ${decoded},
+WITH view_messages AS (FROM main.view_messages UNION ALL BY NAME FROM fast_clock_messages),
+${decoded},
 consumed AS (FROM decoded),
 kept AS (
     FROM consumed WHERE end_timestamp IS NULL OR end_timestamp <= msg_timestamp + INTERVAL 5 SECOND
