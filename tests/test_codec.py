@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from tests.odd_tables import NOT_VIEWS
-from tests.support import assert_same_rows, at, frame, message, payload, rows_of
+from tests.support import assert_same_rows, at, campaign_file, frame, message, payload, rows_of, write_tables
 from viewmill import jobs, schemas
 from viewmill.operators.codec import decode_messages, encode_views
 from viewmill.plans.quality.messages import count_payload_fields, judge_messages
@@ -122,3 +122,20 @@ def test_salvage_recovers_slips_but_guesses_nothing(spark):
     others = [changed(), changed(campaign_id=10.5), changed(campaign_id=2**31), changed(end_timestamp="soon"), b"[1]"]
     found = rows_of(salvage(messages(spark, recoverable + others)).drop("msg_partition"))
     assert found == [(offset, element_no, *USUAL.values()) for offset, element_no in enumerate([1, 1, 1, 2, 1])]
+
+
+def test_other_values_in_an_array_do_not_cost_its_views(spark):
+    mixed = b'[null, "ping", 5, [1], "{} x", ' + changed() + b", true]"
+    assert rows_of(salvage(messages(spark, [mixed, mixed[:-3]])).drop("msg_partition")) == [(0, 6, *USUAL.values())]
+
+
+def test_the_supplement_counts_the_first_copy_of_views_that_never_came_in_proper_form(spark, tmp_path):
+    proper = [message(0, 99, payload("proper too", 0, 5, 10)), message(1, 0, payload("quoted", 0, 20, "10"))]
+    batch = b"[%b]" % b",".join(payload(*view, 10) for view in [("proper too", 0, 5), ("b", 0, 9), ("b", 0, 61)])
+    loose = [message(0, 30, payload("b", 0, 40, "10"), 7), message(1, 20, batch, 7), message(2, 50, batch, 7)]
+    files = campaign_file(0, "1,10,Spring")
+    data_dir = write_tables(tmp_path, view_messages=proper, loose_messages=loose, campaign_files=files)
+    assert rows_of(jobs.report_salvaged_views(spark, data_dir)) == [(10, 1, "2025-03-17_00-00-00", 14.5, 2)]
+
+    (tmp_path / "loose_messages.parquet").unlink()
+    assert rows_of(jobs.report_salvaged_views(spark, data_dir)) == [(10, 1, "2025-03-17_00-00-00", 20.0, 1)]

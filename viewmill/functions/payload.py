@@ -68,10 +68,6 @@ def _using(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _object_list(text: Column, options: dict[str, str]) -> Column:
-    return F.from_json(text, "array<map<string,string>>", options)
-
-
 def _whole_object(text: Column, options: dict[str, str] = _STANDARD_JSON) -> Column:
     """The top-level fields as a map to their text, or null unless the text is one JSON object and no more.
 
@@ -79,17 +75,19 @@ def _whole_object(text: Column, options: dict[str, str] = _STANDARD_JSON) -> Col
     as the second element only if nothing follows the object. No text can hold its own seal, which is its digest.
     """
     seal = F.md5(text)
-    values = _object_list(F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]')), options)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    values = F.from_json(sealed, "array<map<string,string>>", options)
     return _using(values, lambda found: F.when(F.get(found, 1)["seal"] == seal, F.get(found, 0)))
 
 
 def json_objects(text: Column) -> Column:
-    """The objects in a JSON array of objects, or a lone object, each as a map of its fields to their text.
+    """The elements of a JSON array, or a lone value: each object as a map of its fields to their text, others null.
 
-    Strings may be in single quotes too.
+    Strings may be in single quotes too. An element that is an object encoded once more, as a string, counts as one.
     """
     options = _STANDARD_JSON | {"allowSingleQuotes": "true"}
-    return F.when(text.rlike(r"\A\s*\["), _object_list(text, options)).otherwise(F.array(_whole_object(text, options)))
+    elements = F.when(text.rlike(r"\A\s*\["), F.from_json(text, "array<string>", options)).otherwise(F.array(text))
+    return F.transform(elements, lambda element: _whole_object(element, options))
 
 
 def is_json_object(text: Column) -> Column:

@@ -32,7 +32,7 @@ from viewmill.plans.models.nowcast import nowcast_final_counts
 from viewmill.plans.models.rhythms import campaign_daypart_clusters
 from viewmill.plans.quality.messages import payload_field_census, quarantine_bad_messages
 from viewmill.plans.quality.records import duplicate_view_audit, view_log_rule_check
-from viewmill.plans.quality.salvage import salvage_rejected_messages
+from viewmill.plans.quality.salvage import report_salvaged_views, salvage_rejected_messages
 from viewmill.plans.quality.suspects import replayed_view_suspects
 from viewmill.plans.reports.backfill import report_backfill, report_configured_windows, report_in_sender_zone
 from viewmill.plans.reports.incremental import report_incremental_upsert
@@ -121,6 +121,7 @@ __all__ = [
     "report_in_sender_zone",
     "report_incremental_upsert",
     "report_late_corrections",
+    "report_salvaged_views",
     "report_slice_read",
     "report_stream",
     "report_stream_after_data_loss",

@@ -1,14 +1,18 @@
 """Recovering views from messages whose senders made a slip that leaves no doubt about what they meant."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.functions.measures import is_countable
 from viewmill.functions.payload import json_objects, parse_view, payload_text
 from viewmill.operators.codec import decode_messages
+from viewmill.operators.dedup import TOPIC_ORDER, keep_first, unseen_views
+from viewmill.operators.report import campaign_report
 from viewmill.scratch import output_folder
 from viewmill.sinks.tables import store
-from viewmill.sources.tables import read_messages
+from viewmill.sources.tables import LOOSE_MESSAGES, read_current_campaigns, read_messages
 
 
 def _field(name: str) -> Column:
@@ -25,14 +29,14 @@ def _instant(text: Column) -> Column:
     return F.coalesce(F.timestamp_seconds(_whole_number(text)), spelled)
 
 
-def salvage(messages: DataFrame) -> DataFrame:
+def salvage(messages: DataFrame, keep: Sequence[str] = ("msg_partition", "msg_offset")) -> DataFrame:
     """The countable views that a lenient reading finds in messages in which the strict one finds none.
 
     Names may be in any case, strings in single quotes, and whole numbers quoted or ending in ``.0``. A message
-    may be an array of objects, which element_no counts from 1. Missing values are never guessed.
+    may be an array, whose elements element_no counts from 1; those that are no views don't spoil the others.
+    Missing values are never guessed.
     """
-    position = ["msg_partition", "msg_offset"]
-    records = decode_messages(messages, [*position, "msg_value"], skip=["start_timestamp", "banner_id"])
+    records = decode_messages(messages, [*keep, "msg_value"], skip=["start_timestamp", "banner_id"])
     objects = F.posexplode(json_objects(payload_text(F.col("msg_value")))).alias("index", "fields")
     view = F.struct(
         _field("view_id").alias("view_id"),
@@ -41,12 +45,34 @@ def salvage(messages: DataFrame) -> DataFrame:
     )
     return (
         records.where(~is_countable())
-        .select(*position, objects)
-        .select(*position, (F.col("index") + 1).alias("element_no"), F.inline(F.array(view)))
+        .select(*keep, objects)
+        .select(*keep, (F.col("index") + 1).alias("element_no"), F.inline(F.array(view)))
         .where(is_countable())
     )
 
 
 def salvage_rejected_messages(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Store the views that can be recovered from messages that the report loses, ready to be published again."""
-    return store(salvage(read_messages(spark, data_dir)), output_folder(spark, table_dir, "salvaged"))
+    """Store the views that can be recovered from messages that the report loses.
+
+    The table loose_messages, if there is one, is read with the recording. Every copy of a view is listed.
+    """
+    messages = read_messages(spark, data_dir, also=[LOOSE_MESSAGES])
+    return store(salvage(messages), output_folder(spark, table_dir, "salvaged"))
+
+
+def recovered_views(messages: DataFrame) -> DataFrame:
+    """The first salvaged copy of each view that no message, earlier or later, brings in countable form."""
+    firsts = keep_first(salvage(messages, TOPIC_ORDER), "view_id", [*TOPIC_ORDER, "element_no"])
+    proper = decode_messages(messages, [], skip=["start_timestamp", "banner_id"]).where(is_countable())
+    return unseen_views(firsts, proper)
+
+
+def report_salvaged_views(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Store, per campaign and minute, the views that only salvage finds, as a supplement to the report.
+
+    Sending them again would not do: the live report takes them for late, or has used up their ids on the faulty
+    messages. Each view counts once, and none is also in ``report_from_landed_views`` for the same messages.
+    """
+    views = recovered_views(read_messages(spark, data_dir, also=[LOOSE_MESSAGES]))
+    report = campaign_report(views, read_current_campaigns(spark, data_dir))
+    return store(report, output_folder(spark, table_dir, "supplement"), compression="gzip")
