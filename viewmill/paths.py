@@ -81,19 +81,25 @@ class SharedPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file that is never seen half written. It must not exist yet."""
         draft = self.parent() / f"_draft-{uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.move_to(self)
