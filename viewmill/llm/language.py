@@ -12,10 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.llm.batches import annotate, byte_view, offsets_of, ranges
+from viewmill.llm.tables import read_arrays, write_arrays
+from viewmill.paths import SharedPath
 
 UNDETERMINED = "und"
 
@@ -171,6 +173,16 @@ def train_language_model(
     return train_network(table["excerpt"].combine_chunks(), table["lang"].to_pylist(), steps, seed)
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write a model to a new file, so that later corpora without labels are judged by the same one."""
+    write_arrays(SharedPath(spark, path), **vars(model))
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    weights = read_arrays(SharedPath(spark, path))
+    return LanguageModel(tuple(weights.pop("languages").tolist()), **weights)
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, *, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of every row, with ``lang_pred`` and its ``score`` from 0 to 1. No shuffle.
 

@@ -14,13 +14,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmill.llm.batches import offsets_of, portions, ranges
 from viewmill.llm.dimension_scan import Leaderboard, Tile, unit_vectors
-from viewmill.llm.tables import shuffle_width, store
+from viewmill.llm.tables import read_arrays, shuffle_width, store, write_arrays
 from viewmill.operators.joins import broadcast_if_small
+from viewmill.paths import SharedPath
 
 _LOG = logging.getLogger(__name__)
 
@@ -165,6 +166,20 @@ def build_index(
     return VectorIndex(layout, store(tiled.groupBy("tile").applyInArrow(lambda rows: _packed(rows, layout), _TILE)))
 
 
+def save_index(index: VectorIndex, path: str) -> None:
+    """Write an index to a new folder, to outlive the application. The layout comes last, so it marks a whole one."""
+    folder = SharedPath(index.tiles.sparkSession, path)
+    index.tiles.write.parquet(str(folder / "tiles"))
+    write_arrays(folder / "layout.npz", **vars(index.layout))
+
+
+def load_index(spark: SparkSession, path: str) -> VectorIndex:
+    folder = SharedPath(spark, path)
+    arrays = read_arrays(folder / "layout.npz")
+    layout = Layout(tiles_per_cell=int(arrays.pop("tiles_per_cell")), **arrays)
+    return VectorIndex(layout, spark.read.schema(_TILE).parquet(str(folder / "tiles")))
+
+
 def _found(board: Leaderboard) -> pa.RecordBatch:
     filled = board.scores > -np.inf
     return pa.record_batch(

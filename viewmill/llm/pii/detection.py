@@ -6,14 +6,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.llm.batches import annotate, map_texts, text_slices
 from viewmill.llm.pii.labelers import LABELERS, Labeler
 from viewmill.llm.pii.model import FEATURES_PER_SPAN, SpanClassifier, estimate_reliabilities, features_of, votes_on
 from viewmill.llm.pii.spans import KINDS, Candidate, Span, base_spans, search_texts
-from viewmill.llm.tables import store
+from viewmill.llm.tables import read_arrays, store, write_arrays
+from viewmill.paths import SharedPath
 
 _SPANS = "spans array<struct<kind: string, start: long, end: long, is_base: boolean, score: double>>"
 
@@ -58,6 +59,21 @@ def train_span_classifier(
     return SpanClassifier.train(labelers, reliabilities, votes, features)
 
 
+def save_span_classifier(spark: SparkSession, classifier: SpanClassifier, path: str) -> None:
+    """Write a classifier to a new file. Of its labelers, only the names are kept."""
+    names = [labeler.__name__ for labeler in classifier.labelers]
+    write_arrays(SharedPath(spark, path), **vars(classifier) | {"labelers": names})
+
+
+def load_span_classifier(spark: SparkSession, path: str, labelers: Sequence[Labeler] = LABELERS) -> SpanClassifier:
+    """Read a classifier back. ``labelers`` must be those that it was trained with, in the same order."""
+    weights = read_arrays(SharedPath(spark, path))
+    names, bias = weights.pop("labelers").tolist(), float(weights.pop("bias"))
+    if names != [labeler.__name__ for labeler in labelers]:
+        raise ValueError(f"the classifier in {path} was trained with the labelers {names}")
+    return SpanClassifier(tuple(labelers), bias=bias, **weights)
+
+
 def _all_spans(text: str, candidates: list[Candidate], classifier: SpanClassifier, threshold: float) -> list[Span]:
     spans = base_spans(text)
     covered = np.zeros(len(text), bool)

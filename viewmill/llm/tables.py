@@ -1,7 +1,9 @@
-"""The corpus tables, the tokenizer files, and interim tables in the shared working folder."""
+"""The corpus tables, the tokenizer files, fitted arrays, and interim tables in the shared working folder."""
 
 import os
+from io import BytesIO
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from viewmill.paths import SharedPath
@@ -49,6 +51,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def write_arrays(file: SharedPath, /, **arrays: np.typing.ArrayLike) -> None:
+    """Keep what has been fitted in a new file of plain arrays. Nothing is pickled, so reading it runs no code."""
+    packed = BytesIO()
+    np.savez(packed, **arrays)
+    file.write_bytes(packed.getvalue())
+
+
+def read_arrays(file: SharedPath) -> dict[str, np.ndarray]:
+    if not file.exists():
+        raise FileNotFoundError(f"{file} is missing")
+    return dict(np.load(BytesIO(file.read_bytes())))
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions.
 
