@@ -1,5 +1,6 @@
 """The operators that split hot groups, against plain Python, with blocks so small that every seam is crossed."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 from random import Random
@@ -7,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, message, plan_of, record, rows_of
+from tests.support import MIDNIGHT, assert_same_rows, frame, message, plan_of, record, rows_of
 from viewmill import schemas
 from viewmill.functions.clock import floor_div
 from viewmill.operators.components import connected_components
@@ -16,6 +17,7 @@ from viewmill.operators.joins import broadcast_if_small
 from viewmill.operators.quantiles import cumulative_counts, median, percentile
 from viewmill.operators.running import interval_load, with_preceding
 from viewmill.plans.audience.sharing import measure_overlap
+from viewmill.plans.quality import suspects
 from viewmill.plans.quality.suspects import find_replays
 from viewmill.plans.topic.health import find_offset_gaps
 from viewmill.session import session_options
@@ -134,3 +136,37 @@ def test_replays_are_counted_exactly_however_crowded_they_are(spark, crowd, bloc
         if earlier:
             expected.append((view_id, campaign_id, banner_id, len(earlier), min(earlier)[1]))
     assert rows_of(find_replays(frame(spark, views, schemas.ARCHIVED_VIEW), crowd, block_rows)) == sorted(expected)
+
+
+@pytest.mark.parametrize("pairs, id_length", [(1_000, 36), (4_000, 36), (200, 2_000)])
+def test_more_or_longer_views_are_compared_in_more_tasks(spark, monkeypatch, pairs, id_length):
+    task_bytes = 2**16
+    monkeypatch.setattr("viewmill.session._INPUT_BYTES_PER_SHUFFLE_PARTITION", task_bytes)
+    ids = [str(n).zfill(id_length) for n in range(2 * pairs)]
+    views = [record(view_id, n // 2 * 7, n // 2 * 7 + n % 2, 10) for n, view_id in enumerate(ids)]
+    with session_options(spark, {"spark.sql.shuffle.partitions": 2, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = find_replays(frame(spark, views, schemas.ARCHIVED_VIEW))
+        (tasks,) = set(re.findall(r"Exchange hashpartitioning\(start_tile.*, (\d+)\)", plan_of(found)))
+        assert rows_of(found) == [(replay, 10, 1, 1, original) for original, replay in zip(ids[::2], ids[1::2])]
+    ids_on_both_sides = 2 * len(ids) * id_length
+    assert ids_on_both_sides / int(tasks) <= task_bytes
+
+
+def test_a_crowd_at_the_corner_of_a_tile_does_not_pile_up_in_its_neighbours(spark, monkeypatch):
+    compare_directly, fullest = suspects._compare_directly, []
+
+    def watched(askers, *rest):
+        fullest.append(askers.groupBy("start_tile", "end_tile").count().agg(F.max("count")).first()[0])
+        return compare_directly(askers, *rest)
+
+    monkeypatch.setattr(suspects, "_compare_directly", watched)
+    edge = -int(MIDNIGHT.timestamp()) * 10**6 % suspects._TILE / 10**6
+    views = [record(f"replay-{n:02}", edge, edge, 10, received=1) for n in range(60)]
+    views += [record("before", edge - 1, edge - 1, 10, received=0), record("after", edge - 1, edge, 10, received=2)]
+    views += [record("far", 500, 510, 10), record("far again", 501, 511, 10)]
+    assert rows_of(find_replays(frame(spark, views, schemas.ARCHIVED_VIEW), crowd=10)) == [
+        ("after", 10, 1, 61, "before"),
+        ("far again", 10, 1, 1, "far"),
+        *((f"replay-{n:02}", 10, 1, n + 1, "before") for n in range(60)),
+    ]
+    assert fullest == [2]

@@ -2,7 +2,7 @@
 
 A view is a point (start, end) in the plane of its campaign and banner, and its matches lie in a square
 around it. The plane is cut into cells of the square's size, so a square touches four cells, and cells are
-grouped into tiles. Matches in a tile with few views are found by comparing with each. Matches in a crowded
+grouped into tiles. Matches in a tile that few squares touch are found by comparing with each. Matches in a crowded
 tile are counted without ever forming a pair, so a view that is replayed a billion times costs a sort.
 """
 
@@ -13,7 +13,8 @@ from viewmill.functions.clock import floor_div
 from viewmill.functions.measures import all_present
 from viewmill.operators.dominance import BLOCK_ROWS, count_dominated
 from viewmill.operators.joins import broadcast_if_small
-from viewmill.scratch import materialize, materialize_measuring
+from viewmill.scratch import materialize_measuring
+from viewmill.session import shuffle_partitions_for
 from viewmill.sources.tables import read_views
 
 TOLERANCE_MICROS = 2_000_000
@@ -29,6 +30,11 @@ _PLANE = ["campaign_id", "banner_id"]
 _TILE_KEY = ["start_tile", "end_tile", *_PLANE]
 _CORNER_KEY = [*_PLANE, "start_cell", "end_cell", "start_side", "end_side"]
 
+# What a shuffled view takes besides the text of its id.
+_ROW_BYTES = 72
+# A view asks in up to four tiles and is a candidate in one.
+_MOST_COPIES = 5
+
 
 def _arrival() -> Column:
     return F.struct(F.unix_micros("received_at").alias("received"), "view_id")
@@ -42,13 +48,21 @@ def _in_reached_tiles(views: DataFrame) -> DataFrame:
     return views
 
 
-def _compare_directly(askers: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row per asker and earlier match among ``candidates``, of which no tile has more than a crowd."""
+def _compare_directly(askers: DataFrame, candidates: DataFrame, view_bytes: int) -> DataFrame:
+    """One row per asker and earlier match among ``candidates``. No tile has more than a crowd of either.
+
+    The join moves each view several times, so a partition count that suits other shuffles can be too low for it.
+    It gets as many as ``view_bytes`` of views need, which also keeps a task's candidates few enough to hash.
+    """
     others = candidates.select(
         *_TILE_KEY, *(F.col(axis).alias(f"other_{axis}") for axis in _AXES), _arrival().alias("original")
     )
+    at_least = int(askers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions_for(_MOST_COPIES * view_bytes, at_least)
+    askers, others = (side.repartition(partitions, *_TILE_KEY) for side in (askers, others))
+    pairs = askers.join(others.hint("shuffle_hash"), _TILE_KEY)
     close = [F.abs(F.col(axis) - F.col(f"other_{axis}")) <= TOLERANCE_MICROS for axis in _AXES]
-    matched = askers.join(others, _TILE_KEY).where(close[0] & close[1] & (F.col("original") < _arrival()))
+    matched = pairs.where(close[0] & close[1] & (F.col("original") < _arrival()))
     return matched.select("view_id", *_PLANE, F.lit(1).cast("long").alias("matches"), "original")
 
 
@@ -88,22 +102,25 @@ def find_replays(views: DataFrame, crowd: int = CROWD, block_rows: int = BLOCK_R
     seconds. ``crowd`` only decides which of the two exact methods a tile gets, and ``block_rows`` how much
     of a crowded one a task takes.
     """
-    views = materialize(
+    views, stored = materialize_measuring(
         views.where(all_present(*_PLANE, "start_timestamp", "end_timestamp")).select(
             "view_id", "received_at", *_PLANE, *(F.unix_micros(f"{axis}_timestamp").alias(axis) for axis in _AXES)
-        )
+        ),
+        bytes=F.sum(_ROW_BYTES + F.zeroifnull(F.octet_length("view_id"))),
     )
+    view_bytes = stored["bytes"] or 0
     tiled = views.withColumns({f"{axis}_tile": floor_div(F.col(axis), _TILE) for axis in _AXES})
+    askers = _in_reached_tiles(views)
+    # Askers are counted, because a crowd at the edge of one tile also lands in the next, however empty that is.
     crowded, found = materialize_measuring(
-        tiled.groupBy(*_TILE_KEY).count().where(F.col("count") > crowd), tiles=F.count("*")
+        askers.groupBy(*_TILE_KEY).count().where(F.col("count") > crowd), tiles=F.count("*")
     )
-    askers = _in_reached_tiles(views)
     if found["tiles"]:
         crowded = broadcast_if_small(crowded.select(*_TILE_KEY))
-        matches = _compare_directly(*(side.join(crowded, _TILE_KEY, "left_anti") for side in (askers, tiled)))
-        matches = matches.unionByName(_count_by_rank(views, crowded, block_rows))
+        sparse = (side.join(crowded, _TILE_KEY, "left_anti") for side in (askers, tiled))
+        matches = _compare_directly(*sparse, view_bytes).unionByName(_count_by_rank(views, crowded, block_rows))
     else:
-        matches = _compare_directly(askers, tiled)
+        matches = _compare_directly(askers, tiled, view_bytes)
     return matches.groupBy("view_id", *_PLANE).agg(
         F.sum("matches").alias("earlier_matches"), F.min("original")["view_id"].alias("original_view_id")
     )
