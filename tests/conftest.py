@@ -1,11 +1,12 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.deployment import Deployment
 from tests.odd_tables import write_odd_tables
-from tests.support import write_tables
+from tests.support import Write, plan_of, write_tables
+from viewmill.session import session_options
 
 # The tests run thousands of tiny plans, so quick compilation pays more than fast code.
 JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -60,3 +61,17 @@ def data_dir(request) -> str:
 @pytest.fixture
 def deployment(spark, tmp_path) -> Deployment:
     return Deployment(spark, tmp_path)
+
+
+@pytest.fixture
+def writes(spark, monkeypatch):
+    """A list that gains every Parquet write of the test, planned as for tables too large to broadcast."""
+    noted, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, path, **options):
+        write(writer, path, **options)
+        noted.append(Write(plan_of(writer._df), spark.read.schema(writer._df.schema).parquet(path).count()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield noted

@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from io import StringIO
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pandas
@@ -121,6 +122,11 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+class Write(NamedTuple):
+    plan: str
+    row_count: int
+
+
 def data_files(folder: Path | str) -> list[Path]:
     """The Parquet files below a folder, relative to it."""
     return sorted(file.relative_to(folder) for file in Path(folder).rglob("*.parquet"))

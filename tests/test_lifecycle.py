@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import HEADER, assert_same_rows, at, data_files, payload, rows_of, write_tables
-from viewmill import jobs
+from tests.support import HEADER, assert_same_rows, at, data_files, frame, payload, record, rows_of, write_tables
+from viewmill import jobs, schemas
+from viewmill.functions.clock import DAY
 from viewmill.paths import OwnFolder, SharedPath
 from viewmill.plans.archive.retention import CUTOFFS, RetainedArchive
 from viewmill.settings import CAMPAIGN_FILE
@@ -95,3 +96,37 @@ def test_an_interrupted_or_repeated_expiry_equals_the_last_cutoff_alone(spark, o
     for day in (8, 9, 9, 10, 8):
         archive.expire(date(2025, 3, day))
     assert_same_rows(archive.summary(), jobs.archive_retention(spark, odd_dir, cutoffs=CUTOFFS[-1:]))
+
+
+def test_an_expiry_stores_no_copy_of_the_expiring_views(spark, tmp_path, writes):
+    log = [record(str(number), 0, 10, 10) for number in range(500)] + [record("7", 0, 10, 10, received=DAY)]
+    archive = RetainedArchive(SharedPath(spark, str(tmp_path)))
+    archive.create(frame(spark, log, schemas.ARCHIVED_VIEW))
+    writes.clear()
+    archive.expire(date(2025, 3, 18))
+    assert sum(write.row_count for write in writes) < 10
+    assert sum(write.plan.count("partial_max") for write in writes) == 1
+    assert rows_of(archive.summary()) == [(10, date(2025, 3, 17), 500, 500, 5_000, 0, 0)]
+
+
+def test_a_view_expires_once_however_many_days_hold_its_copies_and_null_ids_are_no_copies(spark, tmp_path):
+    log = [
+        *[record("a", 0, 10, 10)] * 2,
+        *[record("a", 0, 99, 20, received=day * DAY) for day in (1, 2, 2, 3)],
+        *[record("", None, None, None, received=day * DAY) for day in (1, 2, 3)],
+        *[record(None, 0, 10, 10, received=day * DAY) for day in (0, 2, 2)],
+        record("b", 9, 5, 10),
+        record("kept", 0, 10, 10, received=2 * DAY),
+        record("kept", 0, 10, 30, received=3 * DAY),
+    ]
+    cutoffs = [date(2025, 3, day) for day in (16, 18, 19, 25)]
+    data_dir, day = write_tables(tmp_path, view_log=log), date(2025, 3, 17)
+    assert rows_of(jobs.archive_retention(spark, data_dir, cutoffs=cutoffs[:3])) == [
+        (10, day, 2, 2, 6, 1, 3),
+        (30, day, 0, 0, 0, 0, 1),
+        (None, None, 1, 0, 0, 0, 0),
+    ]
+    assert rows_of(jobs.archive_retention(spark, data_dir, cutoffs=cutoffs[3:])) == [
+        (10, day, 3, 3, 16, 0, 0),
+        (None, None, 1, 0, 0, 0, 0),
+    ]

@@ -4,16 +4,16 @@ import json
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmill import schemas
 from viewmill.functions.clock import DAY, period_no, utc_date
-from viewmill.functions.measures import view_duration
+from viewmill.functions.measures import all_present, view_duration
 from viewmill.operators.dedup import identified_views
 from viewmill.operators.joins import broadcast_if_small, narrow_to_keys
 from viewmill.paths import SharedPath
-from viewmill.scratch import materialize, materialize_measuring, output_folder
+from viewmill.scratch import materialize_measuring, output_folder
 from viewmill.sinks.tables import PartitionedTable, SnapshotTable
 from viewmill.sources.tables import read_view_log
 
@@ -23,8 +23,8 @@ _KEYS = ["campaign_id", "view_day"]
 _TOTALS = "campaign_id int, view_day date, expired_views bigint, expired_durations bigint, expired_seconds bigint"
 
 
-def _per_campaign_and_day(rows: DataFrame, **figures: Column) -> DataFrame:
-    grouped = rows.groupBy("campaign_id", utc_date("end_timestamp").alias("view_day"))
+def _per_campaign_and_day(rows: DataFrame, *further_keys: str, **figures: Column) -> DataFrame:
+    grouped = rows.groupBy("campaign_id", utc_date("end_timestamp").alias("view_day"), *further_keys)
     return grouped.agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
@@ -39,6 +39,27 @@ def _in_parts(records: DataFrame) -> DataFrame:
     return records.withColumn("part", period_no("received_at", DAY))
 
 
+def _expiring_figures(old: DataFrame, later: DataFrame) -> DataFrame:
+    """Total the views of the old records and find their later copies, both in the shuffle that removes repeats.
+
+    A view with such copies is not added to the others. It has a row for each ``part`` that holds one, with its id as
+    ``copied_id``. These rows repeat its figures, and ``copy_no`` numbers them from 1.
+    """
+    likely_copies = (
+        narrow_to_keys(_in_parts(later), old, "view_id")
+        .select(F.col("view_id").alias("copied_id"), "part")
+        .distinct()
+        .withColumn("copy_no", F.row_number().over(Window.partitionBy("copied_id").orderBy("part")))
+    )
+    return _per_campaign_and_day(
+        identified_views(old).join(likely_copies, F.col("view_id") == F.col("copied_id"), "left"),
+        *likely_copies.columns,
+        expired_views=F.count("*"),
+        expired_durations=F.count(view_duration()),
+        expired_seconds=F.sum(view_duration()),
+    )
+
+
 class RetainedArchive:
     """Two tables: the records, in parts of one day of receipt, and the totals of the views that have expired.
 
@@ -66,21 +87,15 @@ class RetainedArchive:
             return
         days = self.records.parts()
         old_days = {day for day in days if day < first_kept}
-        expiring = materialize(identified_views(self.records.read(old_days)))
+        expiring = _expiring_figures(self.records.read(old_days), self.records.read(days - old_days))
+        expiring, found = materialize_measuring(expiring, days=F.to_json(F.collect_set("part")))
         if not self.totals.has_step(first_kept):
-            additions = _per_campaign_and_day(
-                expiring,
-                expired_views=F.count("*"),
-                expired_durations=F.count(view_duration()),
-                expired_seconds=F.sum(view_duration()),
-            )
+            additions = expiring.where(F.zeroifnull("copy_no") <= 1).select(*self.totals.schema.names)
             self.totals.publish(_added_up(additions, self._current_totals()), first_kept)
 
-        later = _in_parts(self.records.read(days - old_days)).select("view_id", "part")
-        copies = narrow_to_keys(later, expiring, "view_id").distinct().join(expiring, "view_id", "left_semi")
-        copies, found = materialize_measuring(copies, days=F.to_json(F.collect_set("part")))
         touched = set(json.loads(found["days"]))
-        copied_ids = broadcast_if_small(copies.select("view_id"))
+        copies = expiring.where(all_present("copied_id"))
+        copied_ids = broadcast_if_small(copies.select(F.col("copied_id").alias("view_id")))
         remaining = self.records.read(touched).join(copied_ids, "view_id", "left_anti")
         self.records.replace(old_days | touched, _in_parts(remaining), first_kept)
 
