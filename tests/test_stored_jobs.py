@@ -161,6 +161,24 @@ def test_a_load_rewrites_only_the_days_that_it_touches(spark, tmp_path):
     assert rows_of(report.read()) == [(10, at(0), 1, 10.0, 1, 1), (10, at(86_400), 2, 3.0, 1, 2)]
 
 
+def test_the_first_load_writes_its_views_once(spark, tmp_path, writes):
+    report = HourlyReport(SharedPath(spark, str(tmp_path)))
+    report.apply(1, frame(spark, [record(str(number), 0, 10, 10) for number in range(500)], schemas.ARCHIVED_VIEW))
+    assert [write.row_count for write in writes].count(500) == 1
+    assert rows_of(report.read()) == [(10, at(0), 500, 10.0, 1, 1)]
+
+
+@pytest.mark.parametrize("empty_loads", [0, 1])
+def test_loads_skip_null_ids_and_remember_views_that_they_cannot_count(spark, tmp_path, empty_loads):
+    first = [record("a", 0, 10, 10), record("", None, 10, 10), record(None, 0, 10, 10), record("b", 0, 10, None)] * 2
+    second = [record(view_id, 0, 20, 10) for view_id in ("a", "", None, "b", "c", "c")] + [record("c", 0, 99, 20)]
+    report = HourlyReport(SharedPath(spark, str(tmp_path)))
+    for load_no, load in enumerate([[]] * empty_loads + [first, second], start=1):
+        report.apply(load_no, frame(spark, load, schemas.ARCHIVED_VIEW))
+    assert rows_of(report.read()) == [(10, at(0), 3, 15.0, 1 + empty_loads, 2 + empty_loads)]
+    assert rows_of(report.seen.read().select("view_id")) == [("",), ("a",), ("b",), ("c",)]
+
+
 def test_where_loads_are_cut_does_not_change_the_figures(spark, odd_dir):
     in_two = jobs.report_incremental_upsert(spark, odd_dir, cuts=[datetime(2025, 3, 9, tzinfo=UTC)])
     at_once = jobs.report_incremental_upsert(spark, odd_dir, cuts=[])

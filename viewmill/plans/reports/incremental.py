@@ -44,7 +44,8 @@ class HourlyReport:
         if blocking:
             raise ValueError(f"loads must be finished in order, and {load_no} conflicts with {blocking}")
         if load_no not in seen:
-            self.seen.publish(unseen_views(identified_views(view_log), self.seen.read_steps(seen)), load_no)
+            views = identified_views(view_log)
+            self.seen.publish(unseen_views(views, self.seen.read_steps(seen)) if seen else views, load_no)
 
         additions = (
             self.seen.read_steps([load_no])
