@@ -1,6 +1,8 @@
 """Releasing campaign files, retiring a report and expiring the archive. All rows are made up."""
 
+import re
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,9 @@ import pytest
 from tests.support import HEADER, assert_same_rows, at, data_files, frame, payload, record, rows_of, write_tables
 from viewmill import jobs, schemas
 from viewmill.functions.clock import DAY
+from viewmill.operators.joins import broadcast_if_small
 from viewmill.paths import OwnFolder, SharedPath
+from viewmill.plans.archive import retention
 from viewmill.plans.archive.retention import CUTOFFS, RetainedArchive
 from viewmill.settings import CAMPAIGN_FILE
 from viewmill.sources.campaign_csv import read_campaign_csv
@@ -109,6 +113,21 @@ def test_an_expiry_stores_no_copy_of_the_expiring_views(spark, tmp_path, writes)
     assert rows_of(archive.summary()) == [(10, date(2025, 3, 17), 500, 500, 5_000, 0, 0)]
 
 
+@pytest.mark.parametrize("limit, join", [(51, "BroadcastHashJoin"), (50, "SortMergeJoin")])
+def test_an_expiry_measures_the_copied_ids_without_a_scan(spark, tmp_path, writes, monkeypatch, limit, join):
+    """The three ids that both days hold count as 51 bytes. Repeats and null ids add nothing to that."""
+    first = [record(view_id, 0, 10, 10) for view_id in ("a", "", "é", None, "never copied")]
+    second = [record(view_id, 0, 10, 10, received=DAY) for view_id in ("a", "", "é", None, "kept")]
+    archive = RetainedArchive(SharedPath(spark, str(tmp_path)))
+    archive.create(frame(spark, (first + second) * 2, schemas.ARCHIVED_VIEW))
+    with monkeypatch.context() as patch:
+        patch.setattr(retention, "broadcast_if_small", partial(broadcast_if_small, limit_bytes=limit))
+        patch.setattr(type(spark.range(0)), "collect", lambda _rows: pytest.fail("a query ran besides the writes"))
+        archive.expire(date(2025, 3, 18))
+    assert re.search(rf"{join} .*LeftAnti", writes[-1].plan)
+    assert rows_of(archive.summary()) == [(10, date(2025, 3, 17), 4, 4, 40, 1, 4)]
+
+
 def test_a_view_expires_once_however_many_days_hold_its_copies_and_null_ids_are_no_copies(spark, tmp_path):
     log = [
         *[record("a", 0, 10, 10)] * 2,

@@ -23,13 +23,22 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
     raise TypeError(f"cannot measure a column of type {data_type.simpleString()}")
 
 
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def row_bytes(lookup: DataFrame) -> Column:
+    """What a row with the lookup's columns counts towards the broadcast limit."""
+    return _bytes_of(F.struct(*lookup.columns), lookup.schema)
+
+
+def broadcast_if_small(
+    lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES, size: int | None = None
+) -> DataFrame:
     """Measure a lookup table and mark it for broadcast if it fits the limit.
 
     A larger one is marked for a shuffle join, in which adaptive execution splits the partitions of hot
     keys. Left unmarked, Spark would go by its size on disk, which compression can make far too small.
+    A caller that has already summed its ``row_bytes`` passes that as ``size``, and saves the scan.
     """
-    size = lookup.agg(F.sum(_bytes_of(F.struct(*lookup.columns), lookup.schema))).first()[0] or 0
+    if size is None:
+        size = lookup.agg(F.sum(row_bytes(lookup))).first()[0] or 0
     return F.broadcast(lookup) if size <= limit_bytes else lookup.hint("merge")
 
 

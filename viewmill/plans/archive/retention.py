@@ -11,7 +11,7 @@ from viewmill import schemas
 from viewmill.functions.clock import DAY, period_no, utc_date
 from viewmill.functions.measures import all_present, view_duration
 from viewmill.operators.dedup import identified_views
-from viewmill.operators.joins import broadcast_if_small, narrow_to_keys
+from viewmill.operators.joins import broadcast_if_small, narrow_to_keys, row_bytes
 from viewmill.paths import SharedPath
 from viewmill.scratch import materialize_measuring, output_folder
 from viewmill.sinks.tables import PartitionedTable, SnapshotTable
@@ -88,14 +88,19 @@ class RetainedArchive:
         days = self.records.parts()
         old_days = {day for day in days if day < first_kept}
         expiring = _expiring_figures(self.records.read(old_days), self.records.read(days - old_days))
-        expiring, found = materialize_measuring(expiring, days=F.to_json(F.collect_set("part")))
+        is_copy = all_present("copied_id")
+        expiring, found = materialize_measuring(
+            expiring,
+            days=F.to_json(F.collect_set("part")),
+            id_bytes=F.zeroifnull(F.sum(F.when(is_copy, row_bytes(expiring.select("copied_id"))))),
+        )
         if not self.totals.has_step(first_kept):
             additions = expiring.where(F.zeroifnull("copy_no") <= 1).select(*self.totals.schema.names)
             self.totals.publish(_added_up(additions, self._current_totals()), first_kept)
 
         touched = set(json.loads(found["days"]))
-        copies = expiring.where(all_present("copied_id"))
-        copied_ids = broadcast_if_small(copies.select(F.col("copied_id").alias("view_id")))
+        copies = expiring.where(is_copy)
+        copied_ids = broadcast_if_small(copies.select(F.col("copied_id").alias("view_id")), size=found["id_bytes"])
         remaining = self.records.read(touched).join(copied_ids, "view_id", "left_anti")
         self.records.replace(old_days | touched, _in_parts(remaining), first_kept)
 
