@@ -1,5 +1,6 @@
 """What the batch jobs leave in storage, and that running them again does no harm."""
 
+import re
 from collections import Counter
 from datetime import UTC, datetime
 from itertools import product
@@ -47,6 +48,12 @@ def spoil(folder, keep) -> None:
             (folder / file).write_text("deliberately not Parquet")
 
 
+def joins_where_repeats_are_removed(plan: str) -> bool:
+    """Whether the views go from the removal of repeats into the anti join with no exchange in between."""
+    between = re.search(r"LeftAnti(.*?)functions=\[max\(", plan, re.DOTALL)
+    return bool(between) and "Exchange" not in between[1]
+
+
 def test_a_backfill_is_gzip_and_a_rerun_replaces_it(spark, odd_dir, tmp_path):
     first = jobs.report_backfill(spark, odd_dir, str(tmp_path))
     assert_same_rows(jobs.report_backfill(spark, odd_dir, str(tmp_path)), first)
@@ -168,6 +175,26 @@ def test_the_first_load_writes_its_views_once(spark, tmp_path, writes):
     assert rows_of(report.read()) == [(10, at(0), 500, 10.0, 1, 1)]
 
 
+def test_a_later_load_shuffles_and_writes_its_views_once(spark, tmp_path, writes):
+    report = HourlyReport(SharedPath(spark, str(tmp_path)))
+    for load_no, ids in enumerate([range(10), range(510)], start=1):
+        writes.clear()
+        report.apply(load_no, frame(spark, [record(str(number), 0, 10, 10) for number in ids], schemas.ARCHIVED_VIEW))
+    assert [write.row_count for write in writes] == [500, 1, 1]
+    assert joins_where_repeats_are_removed(writes[0].plan)
+    assert rows_of(report.read()) == [(10, at(0), 510, 10.0, 1, 2)]
+
+
+def test_a_seen_id_stays_seen_whatever_its_later_copies_lack(spark, tmp_path):
+    bare = [(view_id, None, None, None, None, None) for view_id in ("a", "", None, "b")] * 2
+    whole = [record(view_id, 0, 10, 10) for view_id in ("a", "", None, "b")]
+    report = HourlyReport(SharedPath(spark, str(tmp_path)))
+    for load_no, load in enumerate([whole[:2], bare, [], whole], start=1):
+        report.apply(load_no, frame(spark, load, schemas.ARCHIVED_VIEW))
+    assert rows_of(report.read()) == [(10, at(0), 2, 10.0, 1, 1)]
+    assert rows_of(report.seen.read().select("view_id")) == [("",), ("a",), ("b",)]
+
+
 @pytest.mark.parametrize("empty_loads", [0, 1])
 def test_loads_skip_null_ids_and_remember_views_that_they_cannot_count(spark, tmp_path, empty_loads):
     first = [record("a", 0, 10, 10), record("", None, 10, 10), record(None, 0, 10, 10), record("b", 0, 10, None)] * 2

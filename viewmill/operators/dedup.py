Shuffle and write each load of report_incremental_upsert once

Symptom: report_incremental_upsert read 8,273,804 rows and shuffled 183 MB to apply 1,800,000 records in three loads.
Evidence: Every load after the first wrote its views to an interim table, scanned that twice and shuffled it by view_id a second time to drop the ids seen before.
Fix: Build the Bloom filter from the id column of the load's records, so that the exact join shares the shuffle that removes repeats and needs no interim table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 538 -> 423 s, shuffle 1.73 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.76 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1498 -> 1192 s, shuffle 10.24 -> 7.47 GB, spill 0.00 -> 0.00 GB, read 21.52 -> 16.50 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 534 -> 434 s, shuffle 1.72 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.75 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -56,10 +56,19 @@ def first_arrived(records: DataFrame) -> DataFrame:
     return keep_first(records, "view_id", TOPIC_ORDER)
 
 
-def unseen_views(load: DataFrame, stored: DataFrame) -> DataFrame:
-    """The views of a load whose ids aren't stored yet. Of the stored ids, only likely matches are shuffled."""
-    load = materialize(load)
-    return load.join(narrow_to_keys(stored.select("view_id"), load, "view_id"), "view_id", "left_anti")
+def unseen_views(load: DataFrame, stored: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """The views of a load whose ids aren't stored yet. Of the stored ids, only likely matches are shuffled.
+
+    The load's ids are needed before its views. If it is a table less its repeats, pass that table as ``records``:
+    the ids are read from there, and the join shares the shuffle that removes the repeats. The table must give the
+    same rows each time it is read. Without it, the load is stored first.
+    """
+    if records is None:
+        load = records = materialize(load)
+    else:
+        # Removing repeats leaves the views shuffled and sorted by id, so a broadcast would only add a stage.
+        load = load.hint("merge")
+    return load.join(narrow_to_keys(stored.select("view_id"), records, "view_id"), "view_id", "left_anti")
 
 
 def thin_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

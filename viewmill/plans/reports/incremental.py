@@ -36,7 +36,10 @@ class HourlyReport:
         self.hours = PartitionedTable(folder / "hours", _HOURS)
 
     def apply(self, load_no: int, view_log: DataFrame) -> None:
-        """Count a load's new views, inserting new hours and correcting old ones. Only their days are rewritten."""
+        """Count a load's new views, inserting new hours and correcting old ones. Only their days are rewritten.
+
+        The load's ids are read apart from its views, so ``view_log`` must not change during the call.
+        """
         seen, counted = self.seen.steps(), self.hours.steps()
         if load_no in counted:
             return
@@ -45,7 +48,7 @@ class HourlyReport:
             raise ValueError(f"loads must be finished in order, and {load_no} conflicts with {blocking}")
         if load_no not in seen:
             views = identified_views(view_log)
-            self.seen.publish(unseen_views(views, self.seen.read_steps(seen)) if seen else views, load_no)
+            self.seen.publish(unseen_views(views, self.seen.read_steps(seen), view_log) if seen else views, load_no)
 
         additions = (
             self.seen.read_steps([load_no])
